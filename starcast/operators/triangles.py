@@ -1,0 +1,73 @@
+"""Paths of two steps between a user and a business, such as through a friend who rated it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starcast.functions.text import list_items
+from starcast.operators.joins import attach, tiled_join
+from starcast.sources.schemas import PAIR_KEY
+from starcast.sources.storage import materialize
+
+# How a profile says that a list is empty.
+NO_ITEMS = "None"
+
+
+def connecting_paths(pairs: DataFrame, from_user: DataFrame, from_business: DataFrame) -> DataFrame:
+    """Join each distinct pair to every ``via`` that both its user and its business link to.
+
+    ``from_user`` is keyed by ``(user_id, via)`` and ``from_business`` by ``(business_id, via)``.
+    The pair's ``walk_user`` column picks the side whose links are listed; the other side is only
+    probed. Picking the side with fewer links keeps a hot id from multiplying the work.
+    """
+
+    def walk(chosen: DataFrame, listed: DataFrame, probed: DataFrame, key: str) -> DataFrame:
+        (other_key,) = set(PAIR_KEY) - {key}
+        return tiled_join(chosen.select(*PAIR_KEY), listed, key).join(probed, [other_key, "via"])
+
+    by_user = walk(pairs.where("walk_user"), from_user, from_business, "user_id")
+    by_business = walk(pairs.where("NOT walk_user"), from_business, from_user, "business_id")
+    return by_user.unionByName(by_business)
+
+
+def mean_per_pair(ratings: DataFrame) -> DataFrame:
+    """Store one row per user and business, with the mean of that user's stars for it."""
+    return materialize(ratings.groupBy(*PAIR_KEY).agg(F.avg("stars").alias("stars")))
+
+
+def friend_opinions(pairs: DataFrame, friend_lists: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Add ``n_friends``, ``n_friend_raters`` and ``friend_stars`` to every pair.
+
+    ``friend_lists`` has one row per user with the comma-separated ``friends``. Each friend who
+    rated the business counts once, with the mean of their stars for it.
+    """
+    friends = materialize(
+        friend_lists.join(pairs.select("user_id").distinct(), "user_id", "left_semi")
+        .select("user_id", F.explode(list_items(F.col("friends"))).alias("via"))
+        .where((F.col("via") != NO_ITEMS) & (F.col("via") != F.col("user_id")))
+    )
+    raters = mean_per_pair(ratings).withColumnRenamed("user_id", "via")
+    link_counts = {
+        "user_id": friends.groupBy("user_id").agg(F.count("*").alias("n_friends")),
+        "business_id": raters.groupBy("business_id").agg(F.count("*").alias("n_raters")),
+    }
+    asked = materialize(
+        attach(pairs.select(*PAIR_KEY).distinct(), link_counts)
+        .fillna(0, ["n_friends", "n_raters"])
+        .selectExpr(*PAIR_KEY, "n_friends", "n_friends <= n_raters AS walk_user")
+    )
+    opinions = (
+        connecting_paths(asked, friends, raters)
+        .groupBy(*PAIR_KEY)
+        .agg(F.count("*").alias("n_friend_raters"), F.avg("stars").alias("friend_stars"))
+    )
+    answers = asked.drop("walk_user").join(opinions, PAIR_KEY, "left").fillna(0, "n_friend_raters")
+    return attach_by_pair(pairs, answers)
+
+
+def attach_by_pair(pairs: DataFrame, answers: DataFrame) -> DataFrame:
+    """Hand one answer per distinct pair to all of its rows, however often a pair repeats."""
+    pair = F.concat_ws(":", F.length("user_id"), *PAIR_KEY)
+    keyed_answers = materialize(answers.withColumn("_pair", pair).drop(*PAIR_KEY))
+    return attach(pairs.withColumn("_pair", pair), {"_pair": keyed_answers}).drop("_pair")
