@@ -41,18 +41,23 @@ def _as_business_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.select("id_1", "id_2", "similarity").toDF(*BUSINESS_PAIR, "similarity")
 
 
-def similar_businesses_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, source: str | None = None
-) -> DataFrame:
-    """Export, sorted, all pairs of businesses in a ratings file that share half their raters."""
-    folder = job_folder(spark, output_dir)
-    ratings = RATINGS_CSV.load(spark, source or RATINGS_CSV.path_in(spark, data_dir), folder)
+def export_similar_businesses(spark: SparkSession, ratings_file: str, output_dir: str) -> DataFrame:
+    """Write the similar businesses of a ratings file to ``output_dir``, and return them numbered."""
+    ratings = RATINGS_CSV.load(spark, ratings_file, output_dir)
     pairs = _as_business_pairs(similar_pairs(build_index(_raters(ratings))))
     numbered = number_rows(pairs, *BUSINESS_PAIR)
-    write_similar_pairs(numbered, f"{folder}/similar_businesses")
+    write_similar_pairs(numbered, f"{output_dir}/similar_businesses")
     return numbered
 
 
+def similar_businesses_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export, sorted, all pairs of businesses in the ratings file that share half their raters."""
+    ratings_file = RATINGS_CSV.path_in(spark, data_dir)
+    return export_similar_businesses(spark, ratings_file, job_folder(spark, output_dir))
+
+
 def similar_pairs_with_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

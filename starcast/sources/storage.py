@@ -105,7 +105,9 @@ def write_once(rows: DataFrame, path: str) -> DataFrame:
 
 def content_digest(rows: DataFrame) -> str:
     """Summarise a table's content, whatever its row order, file names or file times."""
-    row_hash = F.xxhash64(*rows.columns).cast("decimal(38,0)")
+    # The hash skips nulls, so each value is followed by whether it is one.
+    values = ", ".join(f"{name}, {name} IS NULL" for name in rows.columns)
+    row_hash = F.expr(f"xxhash64({values})").cast("decimal(38,0)")
     return signature(*rows.agg(F.count("*"), F.sum(row_hash)).first())
 
 

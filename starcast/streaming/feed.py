@@ -24,7 +24,7 @@ RATING_DAY = "to_date(coalesce(rated_at, received_at)) AS rating_day"
 IS_LATE = "coalesce(received_at > rated_at + INTERVAL 24 HOURS, false) AS is_late"
 
 
-def first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def _first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed with every rating once.
 
     There is no watermark, because a copy may arrive at any time. The state is one id per rating.
@@ -33,7 +33,7 @@ def first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _valid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_deliveries(spark, data_dir).where(is_valid_rating())
+    return _first_deliveries(spark, data_dir).where(is_valid_rating())
 
 
 def _accumulate(
@@ -72,7 +72,7 @@ def stream_append_ratings(
         quarantine.append(label, rejected.withColumn("reason", reason))
         ratings.append(label, accepted(batch))
 
-    feed = first_deliveries(spark, data_dir)
+    feed = _first_deliveries(spark, data_dir)
     drain(feed, ratings, store)
     return ratings.read() if ratings.exists() else accepted(no_rows(feed))
 
