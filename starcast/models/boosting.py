@@ -23,7 +23,7 @@ Result = TypeVar("Result")
 
 # Every tree level is one Spark job in which each partition ships a full set of histograms. Smaller
 # partitions than the minimum spend more on that than on their rows.
-MIN_PARTITION_ROWS = 25_000
+MIN_PARTITION_ROWS = 50_000
 MAX_PARTITION_ROWS = 1_000_000
 
 # A single fit leaves the executors idle between its many short jobs.

@@ -8,15 +8,16 @@ hubs and size, and the rest, which exists only between businesses that share an
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import attach, tiled_join
 from starcast.operators.similarity.index import SetIndex, as_side, build_index
-from starcast.operators.similarity.nearest import direct_overlaps
+from starcast.operators.similarity.nearest import both_ways, direct_overlaps
 from starcast.operators.similarity.threshold import jaccard
-from starcast.operators.totals import overall_mean
-from starcast.operators.triangles import attach_by_pair, connecting_paths, mean_per_pair
+from starcast.operators.totals import mean_per_pair, overall_mean
 from starcast.sources.schemas import PAIR_KEY
 from starcast.sources.storage import materialize
 
@@ -25,24 +26,38 @@ MAX_NEIGHBOR_WEIGHT = 0.15
 HALF_WEIGHT_NEIGHBORS = 20
 
 
-def _votes(rows: DataFrame, key: list[str], count: str, weight: Column, stars: str) -> DataFrame:
+def _votes(rows: DataFrame, key: Sequence[str], count: str, weight: Column) -> DataFrame:
     """Sum the neighbour count, the weights and the weighted stars per key."""
     return rows.groupBy(*key).agg(
         F.sum(F.expr(count)).alias("n_neighbors"),
         F.sum(weight).alias("weight"),
-        F.sum(weight * F.expr(stars)).alias("weighted_stars"),
+        F.sum(weight * F.col("stars")).alias("weighted_stars"),
     )
 
 
 def _direct_votes(asked: DataFrame, rated: DataFrame, index: SetIndex) -> DataFrame:
-    hubs = index.hub_entries.selectExpr("member AS user_id", "false AS walk_user").distinct()
-    paths = connecting_paths(
-        attach(asked, {"user_id": hubs}).fillna(True, "walk_user"),
-        rated.withColumnRenamed("business_id", "via"),
-        direct_overlaps(index).withColumnsRenamed({"set_id_a": "business_id", "set_id_b": "via"}),
+    """An ordinary user's pair walks their ratings; a hub's walks the business's overlaps."""
+    overlaps = direct_overlaps(index)
+    others = rated.withColumnRenamed("business_id", "other_id")
+    hubs = {"user_id": index.hub_entries.selectExpr("member AS user_id").distinct()}
+    ordered_ids = {
+        "set_id_a": F.least("business_id", "other_id"),
+        "set_id_b": F.greatest("business_id", "other_id"),
+    }
+    of_ordinary_users = (
+        tiled_join(attach(asked, hubs, "left_anti"), others, "user_id")
+        .withColumns(ordered_ids)
+        .join(overlaps, list(ordered_ids))
     )
+    neighbors = of_ordinary_users.drop(*ordered_ids)
+    if index.has_hubs:
+        partners = materialize(both_ways(overlaps)).withColumnsRenamed(
+            {"set_id_a": "business_id", "set_id_b": "other_id"}
+        )
+        of_hubs = tiled_join(attach(asked, hubs, "left_semi"), partners, "business_id")
+        neighbors = neighbors.unionByName(of_hubs.join(others, ["user_id", "other_id"]))
     beyond_hubs = jaccard() - jaccard("shared_hubs")
-    return _votes(paths, PAIR_KEY, "int(shared_hubs = 0)", beyond_hubs, "stars")
+    return _votes(neighbors, PAIR_KEY, "int(shared_hubs = 0)", beyond_hubs)
 
 
 def _hub_votes(asked: DataFrame, rated: DataFrame, index: SetIndex) -> DataFrame:
@@ -51,7 +66,7 @@ def _hub_votes(asked: DataFrame, rated: DataFrame, index: SetIndex) -> DataFrame
         cohorts = as_side(businesses, side, "hub_key", "size", "n_hubs", keep="business_id")
         return attach(pairs, {"business_id": cohorts}, "inner")
 
-    question = ["user_id", "hub_key_a", "size_a"]
+    question = ("user_id", "hub_key_a", "size_a")
     targets = materialize(with_cohort(asked, "a"))
     opinions = materialize(
         with_cohort(rated, "b")
@@ -61,11 +76,12 @@ def _hub_votes(asked: DataFrame, rated: DataFrame, index: SetIndex) -> DataFrame
     related = tiled_join(targets.select(*question).distinct(), opinions, "user_id").join(
         index.hub_overlaps, ["hub_key_a", "hub_key_b"]
     )
-    answers = _votes(related, question, "n_rated", jaccard("shared_hubs") * F.col("n_rated"), "stars")
+    cohort_weight = jaccard("shared_hubs") * F.col("n_rated")
+    answers = materialize(_votes(related, question, "n_rated", cohort_weight))
     # A business is no neighbour of itself, but its cohort's sum includes it if the user rated it.
     own_weight = F.expr("n_hubs_a / (2 * size_a - n_hubs_a)")
-    own = _votes(targets.join(rated, PAIR_KEY), PAIR_KEY, "-1", -own_weight, "stars")
-    return targets.join(answers, question).select(*own.columns).unionByName(own)
+    own = _votes(targets.join(rated, list(PAIR_KEY)), PAIR_KEY, "-1", -own_weight)
+    return attach(targets, {question: answers}, "inner").select(*own.columns).unionByName(own)
 
 
 def predict_from_neighbors(
@@ -78,7 +94,7 @@ def predict_from_neighbors(
     votes = _direct_votes(asked, rated, index)
     if index.has_hubs:
         votes = votes.unionByName(_hub_votes(asked, rated, index))
-    answers = (
+    answers = materialize(
         votes.groupBy(*PAIR_KEY)
         .agg(
             F.sum("n_neighbors").alias("n_neighbors"),
@@ -87,7 +103,7 @@ def predict_from_neighbors(
         .where("n_neighbors > 0")
     )
     fallback = {"n_neighbors": 0, "prediction": overall_mean(ratings)}
-    return attach_by_pair(pairs, answers).fillna(fallback)
+    return attach(pairs, {PAIR_KEY: answers}).fillna(fallback)
 
 
 def neighbor_weight(n_neighbors: Column) -> Column:

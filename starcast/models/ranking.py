@@ -18,9 +18,10 @@ from starcast.functions.stars import blend
 from starcast.models.boosting import Boosting, concurrently, training_rows
 from starcast.models.ensemble import Ensemble
 from starcast.operators.features import BUSINESS_FEATURES
-from starcast.operators.joins import attach
+from starcast.operators.joins import attach, shuffle_width
 from starcast.operators.ordering import number_rows, top_per_group
 from starcast.operators.scaling import MISSING
+from starcast.sources.schemas import PAIR_KEY
 from starcast.sources.storage import materialize
 
 # The edges between bands. With a band for missing values, they make at most 13 x 4 segments.
@@ -28,7 +29,7 @@ BAND_EDGES = {
     "u_average_stars": (2.0, 2.5, 2.75, 3.0, 3.25, 3.5, 3.75, 4.0, 4.25, 4.5, 4.75),
     "u_review_count": (10, 50),
 }
-SEGMENT = list(BAND_EDGES)
+SEGMENT = tuple(BAND_EDGES)
 
 
 def segment_users(user_ids: DataFrame, users: DataFrame) -> DataFrame:
@@ -48,29 +49,23 @@ def fit_rankers(
     """Train both models on segments and on the scaled business features in ``catalog``."""
     features = (*SEGMENT, *BUSINESS_FEATURES)
     rows = training_rows(attach(ratings, {"user_id": segments, "business_id": catalog}))
-    spark = ratings.sparkSession
-    return Ensemble(concurrently(spark, lambda model: model.fit(rows, features), settings), features)
+    models = concurrently(rows.sparkSession, lambda model: model.fit(rows, features), settings)
+    return Ensemble(models, features)
 
 
 def rank_catalog(ensemble: Ensemble, segments: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Return ``(segment, place, business_id, prediction)``, with places from 1 in each segment.
+    """Give every business a ``prediction`` and a ``place``, from 1, in each segment that has users.
 
     Scores beyond the scale still decide the order; ties go to the smaller id.
     """
-    in_use = segments.select(*SEGMENT).distinct().agg(F.collect_list(F.struct(*SEGMENT)))
-    scored = materialize(
-        ensemble.predict(
-            catalog.withColumn("bands", F.explode(in_use.scalar())).select("*", "bands.*")
-        ).select(
-            F.concat_ws("/", *(f"bands.{name}" for name in SEGMENT)).alias("segment"),
-            "business_id",
-            blend(F.col("score_a"), F.col("score_b")).alias("score"),
-            "prediction",
-        )
-    )
-    numbered = number_rows(scored, "segment", F.desc("score"), "business_id")
+    in_use = segments.select(*SEGMENT).distinct().agg(F.collect_list(F.struct(*SEGMENT))).scalar()
+    spread = catalog.repartition(shuffle_width(catalog.sparkSession), "business_id")
+    cases = spread.withColumn("bands", F.explode(in_use)).select("*", "bands.*")
+    score = blend(F.col("score_a"), F.col("score_b")).alias("score")
+    scored = ensemble.predict(cases).select("bands.*", "business_id", score, "prediction")
+    numbered = number_rows(materialize(scored), *SEGMENT, F.desc("score"), "business_id")
     place = (F.col("row_pos") - 1) % catalog.count() + 1
-    return numbered.select("segment", place.alias("place"), "business_id", "prediction")
+    return numbered.select(*SEGMENT, place.alias("place"), "business_id", "prediction")
 
 
 def best_unrated(ranking: DataFrame, segments: DataFrame, ratings: DataFrame, k: int) -> DataFrame:
@@ -79,25 +74,22 @@ def best_unrated(ranking: DataFrame, segments: DataFrame, ratings: DataFrame, k:
     A user's first ``k`` free places are among the first ``k`` of the ranking, or at most ``k``
     behind a place that they have rated.
     """
-    users = segments.select("user_id", F.concat_ws("/", *SEGMENT).alias("segment"))
-    rated = materialize(attach(ratings.select("user_id", "business_id").distinct(), {"user_id": users}))
-    listing = F.concat_ws("/", "segment", "business_id").alias("listing")
-    slot = F.concat_ws("/", "segment", "place").alias("slot")
+    rated = materialize(attach(ratings, {"user_id": segments}).select(*PAIR_KEY, *SEGMENT).distinct())
     lookups = {
-        "listing": ranking.select(listing, "place"),
+        (*SEGMENT, "business_id"): ranking,
         "user_id": rated.groupBy("user_id").agg(F.count("*").alias("n_rated")),
     }
     taken = materialize(
-        attach(rated.select("user_id", "segment", listing), lookups, "inner")
+        attach(rated, lookups, "inner")
         .where(F.col("place") <= F.col("n_rated") + k)
-        .select("user_id", "segment", "place")
+        .select("user_id", *SEGMENT, "place")
     )
     free = (
-        taken.unionByName(users.withColumn("place", F.lit(0)))
+        taken.unionByName(segments.withColumn("place", F.lit(0)))
         .withColumn("place", F.expr(f"explode(sequence(place + 1, place + {k}))"))
         .distinct()
-        .join(taken, ["user_id", "segment", "place"], "left_anti")
+        .join(taken, taken.columns, "left_anti")
     )
-    chosen = materialize(top_per_group(free, ["user_id"], ["place"], k).select("user_id", "rank_no", slot))
-    offers = ranking.select(slot, "business_id", "prediction")
-    return attach(chosen, {"slot": offers}, "inner").drop("slot")
+    chosen = materialize(top_per_group(free, ["user_id"], ["place"], k))
+    offered = attach(chosen, {(*SEGMENT, "place"): ranking}, "inner")
+    return offered.select("user_id", "rank_no", "business_id", "prediction")

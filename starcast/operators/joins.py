@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
-from itertools import chain
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.sources.storage import materialize
 
+Key = str | tuple[str, ...]
+
 # Only the heaviest keys are salted. Any other key holds under a thousandth of the rows, and
 # adaptive execution splits its partition if need be.
 MAX_SALTED_KEYS = 1000
 
+# Hot keys are spotted in a sample of this many bytes per shuffle partition. The sample decides
+# only how rows are spread, never which rows are joined.
+SAMPLE_BYTES = 128 * 1024
+MIN_SAMPLE_ROWS = 100
+
 # Rows per side in one tile of a many-to-many join.
 TILE_ROWS = 1024
 
@@ -24,23 +30,34 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Tell whether the table's estimated size is within the session's broadcast limit."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Tell whether the optimizer's size estimate is within the session's broadcast limit."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return _estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+
 
+def _key_hash(key: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'string({name})' for name in key)})"
 
-def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
-    """Find the keys that would overfill a shuffle partition, and how many shares each needs."""
-    heaviest = rows.rollup(key).count().orderBy(F.desc("count")).take(MAX_SALTED_KEYS + 1)
-    if not heaviest:
-        return {}
-    share = max(1, heaviest[0]["count"] / (4 * shuffle_width(rows.sparkSession)))
-    return {
-        value: math.ceil(count / share)
-        for value, count in heaviest
-        if value is not None and count > share
-    }
+
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+    """Map the hash of each key that would overfill a partition to the shares that it needs."""
+    width = shuffle_width(rows.sparkSession)
+    hashes = rows.selectExpr(f"{_key_hash(key)} AS key_hash")
+    sampled = min(1.0, width * SAMPLE_BYTES / max(1, _estimated_bytes(rows)))
+    # A size estimate can be far too high. If that leaves a tiny sample, all rows are counted.
+    for fraction in sorted({sampled, 1.0}):
+        counts = hashes.sample(fraction, seed=0).rollup("key_hash").count()
+        heaviest = dict(counts.orderBy(F.desc("count")).take(MAX_SALTED_KEYS + 1))
+        total = heaviest.pop(None, 0)
+        if total >= width * MIN_SAMPLE_ROWS:
+            break
+    share = max(1, total / width / 4)
+    return {code: math.ceil(count / share) for code, count in heaviest.items() if count > share}
 
 
 def _own_share(rows: DataFrame, n_shares: Column) -> Column:
@@ -54,32 +71,34 @@ def _every_share(n_shares: Column) -> Column:
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str, shares: Mapping[object, int]
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, shares: Mapping[int, int]
 ) -> DataFrame:
     n_shares = F.lit(1)
     if shares:
-        listed = F.create_map(*map(F.lit, chain.from_iterable(shares.items())))
-        n_shares = F.when(F.col(key).isin(*shares), listed[F.col(key)]).otherwise(1)
+        code, codes = _key_hash(key), ", ".join(f"{code}L" for code in shares)
+        entries = ", ".join(f"{code}L, {count}" for code, count in shares.items())
+        n_shares = F.expr(f"if({code} IN ({codes}), map({entries})[{code}], 1)")
     salted = rows.withColumn("_salt", _own_share(rows, n_shares))
     copies = table.withColumn("_salt", _every_share(n_shares))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
-def attach(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
-    """Join lookup tables to ``rows``, each on the column it is listed under.
+def attach(rows: DataFrame, tables: Mapping[Key, DataFrame], how: str = "left") -> DataFrame:
+    """Join lookup tables to ``rows``, each on the column or columns it is listed under.
 
-    A lookup table has one or a few rows per key, while ``rows`` may be arbitrarily skewed. Spark
-    broadcasts a table within its size limit. For a larger one, the rows of each hot key are
+    A lookup table has one or a few rows per key, while ``rows`` may be arbitrarily skewed. A table
+    within the session's size limit is broadcast. For a larger one, the rows of each hot key are
     spread over several partitions, and only that key's lookup rows are copied to them. Finding
-    the hot keys reads the key column once more, so ``rows`` should be cheap to compute.
+    the hot keys reads the key columns once more, so ``rows`` should be cheap to compute.
     """
     joined = rows
-    for key, table in tables.items():
+    for names, table in tables.items():
+        key = [names] if isinstance(names, str) else list(names)
         if fits_broadcast(table):
-            joined = joined.join(table, key, how)
+            joined = joined.join(F.broadcast(table), key, how)
         else:
             joined = _salted_join(joined, table, key, how, hot_keys(rows, key))
-    return joined
+    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
 def tiled_join(
@@ -87,19 +106,21 @@ def tiled_join(
 ) -> DataFrame:
     """Inner-join two tables that may both have many rows per key.
 
-    Such a join is skewed by its output, which adaptive execution cannot see. The matches of a
-    crowded key are therefore cut into tiles of about ``tile_rows`` rows from each side, and the
-    tiles are spread over all partitions. Both sides are read twice.
+    Such a join is skewed by its output, which adaptive execution cannot see. Each side of a
+    crowded key is therefore cut into strips of about ``tile_rows`` rows, at most one strip per
+    partition, and every two strips meet in a tile of their own. Both sides are read twice.
     """
-    sides = left.select(key, F.lit(True).alias("is_left")).unionByName(
-        right.select(key, F.lit(False).alias("is_left"))
-    )
+    width = shuffle_width(left.sparkSession)
+
+    def strips(on_side: Column) -> Column:
+        return F.least(F.ceil(F.count_if(on_side) / tile_rows), F.lit(width))
+
+    is_left = F.col("is_left")
     crowded = materialize(
-        sides.groupBy(key)
-        .agg(
-            F.ceil(F.count_if("is_left") / tile_rows).alias("_left_strips"),
-            F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("_right_strips"),
-        )
+        left.select(key, F.lit(True).alias("is_left"))
+        .union(right.select(key, F.lit(False)))
+        .groupBy(key)
+        .agg(strips(is_left).alias("_left_strips"), strips(~is_left).alias("_right_strips"))
         .where("_left_strips > 1 OR _right_strips > 1")
     )
     tile = [key, "_left_strip", "_right_strip"]
@@ -114,7 +135,7 @@ def tiled_join(
                 _own_share(rows, own_strips).alias(own),
                 _every_share(other_strips).alias(other),
             )
-            .repartition(shuffle_width(rows.sparkSession), *tile)
+            .repartition(width, *tile)
         )
 
     left_tiles = into_tiles(left, "_left_strip", "_right_strip")

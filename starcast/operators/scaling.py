@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,4 +86,4 @@ def scale(rows: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def assemble(matrix: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Add the given feature columns, in that order, as the one vector that MLlib models read."""
-    return VectorAssembler(inputCols=list(features), outputCol=VECTOR_COLUMN).transform(matrix)
+    return matrix.withColumn(VECTOR_COLUMN, array_to_vector(F.array(*features)))

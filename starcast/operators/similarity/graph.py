@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.components import connected_components
@@ -28,10 +28,6 @@ from starcast.sources.storage import materialize
 _BOTH_ENDS = "explode(array(set_id_a, set_id_b)) AS set_id"
 
 
-def _cohort(hub_key: str, size: str) -> Column:
-    return F.concat_ws("/", hub_key, size).alias("cohort")
-
-
 @dataclass(frozen=True)
 class _Graph:
     """The links at one threshold. A pair of sets may be in both tables.
@@ -47,9 +43,10 @@ class _Graph:
 
     def per_set(self, *summaries: str) -> DataFrame:
         """Summarise each cohort's links and hand the result to every set in the cohort."""
-        links = self.cohort_links.groupBy(_cohort("hub_key_a", "size_a"))
-        sets = self.index.sets_with_hubs.select("set_id", _cohort("hub_key", "size"))
-        return attach(sets, {"cohort": links.agg(*map(F.expr, summaries))}, "inner").drop("cohort")
+        cohort = ("hub_key_a", "size_a")
+        per_cohort = self.cohort_links.groupBy(*cohort).agg(*map(F.expr, summaries))
+        sets = as_side(self.index.sets_with_hubs, "a", "hub_key", "size", keep="set_id")
+        return attach(sets, {cohort: per_cohort}, "inner").drop(*cohort)
 
 
 def _build_graph(index: SetIndex, threshold: Threshold) -> _Graph:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators.joins import attach, tiled_join
 from starcast.sources.storage import materialize
+from starcast.sources.tables import small_table
 
 # Members are ordered by tier: a step on a log scale of popularity, subdivided by a hash.
 _STEPS_PER_DOUBLING = 4
@@ -68,7 +69,10 @@ class SetIndex:
     @cached_property
     def hub_overlaps(self) -> DataFrame:
         """``(hub_key_a, hub_key_b, shared_hubs)`` for keys with a hub in common, both ways."""
-        keys = self.hub_entries.select("hub_key", "member").distinct()
+        if not self.has_hubs:
+            schema = "hub_key_a bigint, hub_key_b bigint, shared_hubs bigint"
+            return small_table(self.entries.sparkSession, [], schema)
+        keys = materialize(self.hub_entries.select("hub_key", "member").distinct())
         sides = (as_side(keys, side, "hub_key", keep="member") for side in "ab")
         matches = tiled_join(*sides, "member")
         return materialize(

@@ -12,7 +12,7 @@ from starcast.operators.similarity.threshold import PAIR, jaccard
 
 
 def direct_overlaps(index: SetIndex) -> DataFrame:
-    """List, both ways, the sets that share a member other than a hub.
+    """List the sets that share a member other than a hub, once and with the smaller id first.
 
     ``n_shared`` counts everything they share, and ``shared_hubs`` the hubs among that. Sets that
     share only hubs are the caller's to handle, through ``index.hub_overlaps``.
@@ -20,24 +20,25 @@ def direct_overlaps(index: SetIndex) -> DataFrame:
     described = ("set_id", "size", "hub_key")
     sides = (as_side(index.ordinary_entries, side, *described, keep="member") for side in "ab")
     hub_keys = ["hub_key_a", "hub_key_b"]
+    carried = (F.max(name).alias(name) for name in ("size_a", "size_b", *hub_keys))
     return (
         tiled_join(*sides, "member")
         .where("set_id_a < set_id_b")
-        .groupBy(*PAIR, *hub_keys)
-        .agg(F.count("*").alias("shared_others"))
+        .groupBy("set_id_a", "set_id_b")
+        .agg(F.count("*").alias("shared_others"), *carried)
         .join(index.hub_overlaps, hub_keys, "left")
         .fillna(0, "shared_hubs")
-        .selectExpr(
-            """inline(array(
-                struct(set_id_a, set_id_b, size_a, size_b),
-                struct(set_id_b AS set_id_a, set_id_a AS set_id_b,
-                       size_b AS size_a, size_a AS size_b)))""",
-            "shared_others + shared_hubs AS n_shared",
-            "shared_hubs",
-        )
+        .selectExpr(*PAIR, "shared_others + shared_hubs AS n_shared", "shared_hubs")
     )
 
 
+def both_ways(overlaps: DataFrame) -> DataFrame:
+    """List every pair a second time, with its two sides swapped."""
+    swapped = "set_id_b AS set_id_a, set_id_a AS set_id_b, size_b AS size_a, size_a AS size_b"
+    sides = f"inline(array(struct({', '.join(PAIR)}), struct({swapped})))"
+    return overlaps.selectExpr(sides, "n_shared", "shared_hubs")
+
+
 def _best_through_hubs(index: SetIndex, k: int) -> DataFrame:
     """The partners that could be among a set's best ``k`` while sharing nothing but hubs.
 
@@ -68,7 +69,7 @@ def nearest_sets(index: SetIndex, k: int) -> DataFrame:
         return top_per_group(scored, ["set_id_a"], [F.desc("similarity"), "set_id_b"], k)
 
     contenders = (
-        best(direct_overlaps(index))
+        best(both_ways(direct_overlaps(index)))
         .select(*PAIR, "n_shared")
         .unionByName(_best_through_hubs(index, k))
         .groupBy(*PAIR)

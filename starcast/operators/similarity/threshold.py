@@ -23,8 +23,10 @@ from starcast.sources.storage import materialize
 
 PAIR = ("set_id_a", "set_id_b", "size_a", "size_b")
 
-# One more match is asked for with every so many members that two sets have to share.
+# One more match is asked for with every so many members that two sets have to share. Fronts may
+# be longer where hubs have been taken out, since no member is then too popular to join on.
 _SHARED_PER_EXTRA_MATCH = 4
+_SHARED_PER_EXTRA_MATCH_WITHOUT_HUBS = 2
 
 
 def _ceil_times(value: str, factor: Fraction) -> str:
@@ -60,14 +62,6 @@ def jaccard(shared: str = "n_shared") -> Column:
     return F.expr(f"{shared} / (size_a + size_b - {shared})")
 
 
-def _extra_matches(needed: str) -> str:
-    return f"({needed} DIV {_SHARED_PER_EXTRA_MATCH})"
-
-
-def _in_front(tail: str, needed: str) -> str:
-    return f"{tail} >= {needed} - {_extra_matches(needed)}"
-
-
 def candidate_pairs(
     smaller: DataFrame, larger: DataFrame, threshold: Threshold, without_hubs: bool = False
 ) -> DataFrame:
@@ -76,9 +70,14 @@ def candidate_pairs(
     ``without_hubs`` says that the entries of hubs were left out. The result then covers the
     similar pairs that share some other member.
     """
+    spacing = _SHARED_PER_EXTRA_MATCH_WITHOUT_HUBS if without_hubs else _SHARED_PER_EXTRA_MATCH
+
+    def in_front(tail: str, needed: str) -> str:
+        return f"{tail} >= {needed} - {needed} DIV {spacing}"
+
     columns = ("set_id", "size", "tail", "n_hubs")
-    fronts_a = smaller.where(_in_front("tail", threshold.needed("2 * size")))
-    fronts_b = larger.where(_in_front("tail", threshold.needed_with_any()))
+    fronts_a = smaller.where(in_front("tail", threshold.needed("2 * size")))
+    fronts_b = larger.where(in_front("tail", threshold.needed_with_any()))
     needed = threshold.needed()
     unseen = "max(least(n_hubs_a, n_hubs_b))" if without_hubs else "0"
     return (
@@ -88,10 +87,10 @@ def candidate_pairs(
             "member",
         )
         .where("size_a < size_b OR (size_a = size_b AND set_id_a < set_id_b)")
-        .where(f"size_a >= {needed} AND {_in_front('least(tail_a, tail_b)', needed)}")
+        .where(f"size_a >= {needed} AND {in_front('least(tail_a, tail_b)', needed)}")
         .groupBy(*PAIR)
         .agg(F.expr(f"count(*) + {unseen}").alias("matches"))
-        .where(f"matches > {_extra_matches(needed)}")
+        .where(f"matches > {needed} DIV {spacing}")
         .drop("matches")
     )
 

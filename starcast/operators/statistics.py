@@ -9,6 +9,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starcast.operators.joins import shuffle_width
+
+Batches = Iterator[pd.DataFrame]
+
 # An estimated quantile is off by at most 1/2000 of the rows.
 QUANTILE_ACCURACY = 2000
 
@@ -24,13 +28,47 @@ def quantiles(rows: DataFrame, group: str, value: str, percents: Sequence[int])
     return per_level.select(group, "pct", "n_values", F.get("estimates", "place").alias("estimate"))
 
 
-def _moment_summariser(n_columns: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def weighted_quantiles(values: DataFrame, group: str, percents: Sequence[int]) -> DataFrame:
+    """Like :func:`quantiles`, for rows whose ``value`` stands for ``weight`` equal values.
+
+    Spark's sketch takes no weights. So each group's distinct values are dealt to shards, and each
+    shard merges runs of neighbouring values that weigh less than the allowed error. That leaves at
+    most ``QUANTILE_ACCURACY`` values per shard, from which the quantiles are read off.
+    """
+
+    def share_before(*partition: str) -> Column:
+        ordered = Window.partitionBy(*partition).orderBy("value")
+        before = F.sum("weight").over(ordered) - F.col("weight")
+        return before / F.sum("weight").over(Window.partitionBy(*partition))
+
+    weight = F.sum("weight").alias("weight")
+    summary = (
+        values.where("value IS NOT NULL")
+        .groupBy(group, "value")
+        .agg(weight)
+        .withColumn("shard", F.pmod(F.xxhash64("value"), shuffle_width(values.sparkSession)))
+        .withColumn("run", F.floor(share_before(group, "shard") * QUANTILE_ACCURACY))
+        .groupBy(group, "shard", "run")
+        .agg(F.max("value").alias("value"), weight)
+        .withColumn("share_before", share_before(group))
+    )
+    return (
+        summary.withColumn("pct", F.explode(F.lit(list(percents))))
+        .groupBy(group, "pct")
+        .agg(
+            F.sum("weight").alias("n_values"),
+            F.expr("max(value) FILTER (WHERE share_before <= pct / 100)").alias("estimate"),
+        )
+    )
+
+
+def _moment_summariser(n_columns: int) -> Callable[[Batches], Batches]:
     """Build the task that reduces a partition to one row of moments per pair of columns.
 
     Cell ``[i, j]`` of each matrix describes column ``i`` over the rows where ``j`` is present too.
     """
 
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def summarise(batches: Batches) -> Batches:
         n, sums, squares, products = np.zeros((4, n_columns, n_columns))
         low, high = np.full((2, n_columns, n_columns), np.nan)
         origin = np.full(n_columns, np.nan)
@@ -45,10 +83,12 @@ def _moment_summariser(n_columns: int) -> Callable[[Iterator[pd.DataFrame]], Ite
             sums += centred.T @ weights
             squares += (centred**2).T @ weights
             products += centred.T @ centred
-            for j, has_j in enumerate(present.T):
-                both = values[has_j]
-                low[:, j] = np.fmin(low[:, j], np.fmin.reduce(both, initial=np.nan))
-                high[:, j] = np.fmax(high[:, j], np.fmax.reduce(both, initial=np.nan))
+            # The bounds only have to tell constant from varying, so two different values suffice.
+            for j in np.flatnonzero(~(low < high).all(axis=0)):
+                undecided = ~(low[:, j] < high[:, j])
+                bounds = low[undecided, j], high[undecided, j]
+                seen = np.vstack([values[:, undecided][present[:, j]], *bounds])
+                low[undecided, j], high[undecided, j] = np.fmin.reduce(seen), np.fmax.reduce(seen)
         x, y = np.nonzero(np.triu(n, 1))
         moments = {"x": x, "y": y, "n": n[x, y]}
         moments["spread_xy"] = products[x, y] - sums[x, y] * sums[y, x] / n[x, y]

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from starcast.functions.stars import NEUTRAL_STARS
 from starcast.operators.joins import attach
-from starcast.operators.triangles import attach_by_pair
 from starcast.sources.schemas import ENTITIES, PAIR_KEY
 from starcast.sources.storage import materialize
 
@@ -43,21 +42,24 @@ def overall_mean(ratings: DataFrame) -> float:
     return ratings.agg(F.coalesce(F.avg("stars"), F.lit(NEUTRAL_STARS))).first()[0]
 
 
+def mean_per_pair(ratings: DataFrame) -> DataFrame:
+    """Store one row per user and business, with the mean of that user's stars for it."""
+    return materialize(ratings.groupBy(*PAIR_KEY).agg(F.avg("stars").alias("stars")))
+
+
 def leave_pair_out_means(ratings: DataFrame) -> DataFrame:
     """Add ``user_n``, ``user_mean``, ``business_n`` and ``business_mean`` to every rating.
 
     All ratings that the same user gave the same business are left out of these, so that the label
     does not leak into its own features.
     """
-    own = materialize(star_totals(ratings, *PAIR_KEY))
-    sides, others = {}, []
+    # Most pairs occur once, and then the rating itself is all there is to leave out.
+    totals = {PAIR_KEY: materialize(star_totals(ratings, *PAIR_KEY).where("n_ratings > 1"))}
+    features = []
     for entity in ENTITIES:
-        count, total = f"{entity.kind}_count", f"{entity.kind}_sum"
-        sides[entity.key] = own.groupBy(entity.key).agg(
-            F.sum("n_ratings").alias(count), F.sum("star_sum").alias(total)
-        )
-        others += [
-            f"{count} - n_ratings AS {entity.kind}_n",
-            f"try_divide({total} - star_sum, {count} - n_ratings) AS {entity.kind}_mean",
-        ]
-    return attach_by_pair(ratings, attach(own, sides).selectExpr(*PAIR_KEY, *others))
+        kind, key = entity.kind, entity.key
+        totals[key] = star_totals(ratings, key).toDF(key, f"{kind}_count", f"{kind}_sum")
+        count = f"{kind}_count - coalesce(n_ratings, 1)"
+        total = f"{kind}_sum - coalesce(star_sum, stars)"
+        features += [f"{count} AS {kind}_n", f"try_divide({total}, {count}) AS {kind}_mean"]
+    return attach(ratings, totals).selectExpr(*ratings.columns, *features)

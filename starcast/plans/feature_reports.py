@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from starcast.functions.encoders import text_code
 from starcast.operators.features import FEATURES, enrich
 from starcast.operators.scaling import feature_list, weighted_values
-from starcast.operators.statistics import label_correlations, pairwise_correlations, quantiles
+from starcast.operators.statistics import (
+    label_correlations,
+    pairwise_correlations,
+    weighted_quantiles,
+)
 from starcast.operators.totals import star_totals
 from starcast.plans.history import History
 from starcast.sources.schemas import BUSINESS
 
 PLACE_FIELDS = ("neighborhood", "city", "state", "address")
-FEATURE_PERCENTS = (1, 25, 50, 75, 99)
+FEATURE_PERCENTS = [1, 25, 50, 75, 99]
 
 
 def _side_summary(ranges: DataFrame, side: str) -> DataFrame:
@@ -66,12 +70,10 @@ def feature_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles of each feature, to show which long tails scaling squeezes to zero."""
     history = History(spark, data_dir)
-    enriched = enrich(history.ratings, history.users, history.businesses)
-    values = enriched.unpivot([], list(FEATURES), "feature", "value")
-    # A null for each feature keeps it in the report even without ratings.
-    placeholders = feature_list(spark).select("feature")
-    every_feature = values.unionByName(placeholders, allowMissingColumns=True)
-    return quantiles(every_feature, "feature", "value", FEATURE_PERCENTS)
+    values = weighted_values(history.ratings, history.users, history.businesses)
+    wanted = feature_list(spark).select("feature", F.explode(F.lit(FEATURE_PERCENTS)).alias("pct"))
+    estimates = weighted_quantiles(values, "feature", FEATURE_PERCENTS)
+    return wanted.join(estimates, ["feature", "pct"], "left").fillna(0, "n_values")
 
 
 def text_code_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.text import list_items
+from starcast.operators.friends import friend_opinions
 from starcast.operators.joins import attach
 from starcast.operators.totals import leave_pair_out_means, per_entity, star_totals, with_mean
-from starcast.operators.triangles import friend_opinions
 from starcast.plans.history import History
 from starcast.sources.schemas import BUSINESS, ENTITIES, PAIR_KEY, USER, Entity
 from starcast.sources.storage import materialize

@@ -127,7 +127,7 @@ def recommend_similar_businesses(spark: SparkSession, data_dir: str, top: int =
             F.max("similarity").alias("score"),
             F.expr("min(struct(-similarity, because_of)).because_of").alias("because_of"),
         )
-        .join(rated, PAIR_KEY, "left_anti")
+        .join(rated, list(PAIR_KEY), "left_anti")
     )
     best = top_per_group(candidates, ["user_id"], [F.desc("score"), "business_id"], top)
     return best.select("user_id", "rank_no", "business_id", "score", "because_of")

@@ -72,12 +72,18 @@ class KeyedTable:
         live = self._live(before)
         if not live:
             raise FileNotFoundError(f"no table has been created at {self.path}")
-        rows = self.spark.read.parquet(*(batch.path for batch in live))
-        if keys is not None:
-            rows = rows.join(keys, list(self.key), "left_semi")
-        if any(batch.kind == _MERGE for batch in live):
-            rows = latest_per_key(rows, *self.key, order="_batch_no").where("NOT _deleted")
-        return rows.drop("_batch_no", "_deleted")
+
+        def rows_of(batches: Sequence[_Batch]) -> DataFrame:
+            rows = self.spark.read.parquet(*(batch.path for batch in batches))
+            return rows if keys is None else rows.join(keys, list(self.key), "left_semi")
+
+        # Up to the first merge no key repeats, so the bulk of the table needs no aggregation.
+        settled = list(takewhile(lambda batch: batch.kind != _MERGE, live)) or live[:1]
+        rows = rows_of(settled)
+        if later := live[len(settled) :]:
+            changes = latest_per_key(rows_of(later), *self.key, order="_batch_no")
+            rows = rows.join(changes, list(self.key), "left_anti").unionByName(changes)
+        return rows.where("NOT _deleted").drop("_batch_no", "_deleted")
 
     def _batches(self) -> list[_Batch]:
         markers = storage.find(self.spark, f"{self.path}/*/_SUCCESS")

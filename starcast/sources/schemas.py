@@ -110,4 +110,4 @@ class Entity:
 USER = Entity("user", "user_id", "user_profiles", "average_stars")
 BUSINESS = Entity("business", "business_id", "business_profiles", "stars")
 ENTITIES = (USER, BUSINESS)
-PAIR_KEY = [USER.key, BUSINESS.key]
+PAIR_KEY = (USER.key, BUSINESS.key)

@@ -17,27 +17,39 @@ from starcast.sources.lines import BAD_VALUE, NO_ID
 from starcast.sources.schemas import BUSINESS, ENTITIES, RATING_RECORD
 from starcast.sources.storage import job_folder, materialize, write_once
 from starcast.sources.tables import stream_table
-from starcast.streaming.runner import append_all, drain, no_rows
+from starcast.streaming.runner import Store, drain, no_rows
 
 RATING = ("rating_id", *RATING_RECORD.names)
 RATING_DAY = "to_date(coalesce(rated_at, received_at)) AS rating_day"
 IS_LATE = "coalesce(received_at > rated_at + INTERVAL 24 HOURS, false) AS is_late"
 
 
-def _first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed with every rating once.
+def _drain_first_deliveries(feed: DataFrame, table: KeyedTable, store: Store) -> None:
+    """Like :func:`drain`, but every rating reaches ``store`` only once.
 
-    There is no watermark, because a copy may arrive at any time. The state is one id per rating.
+    A copy may arrive at any time, so no watermark could ever expire an id from Spark's state. The
+    ids seen so far are a Parquet table instead. They rise over time, so a batch reads only the
+    recent part of it, and copies within a batch are merged before they are shuffled.
     """
-    return stream_table(spark, data_dir, "rating_feed").dropDuplicates(["rating_id"])
+    seen = KeyedTable(table.spark, f"{table.path}/seen_ids", ["rating_id"])
+    seen.create(no_rows(feed).select("rating_id"))
+
+    def store_new(batch: DataFrame, label: str) -> None:
+        lowest, highest = batch.agg(F.min("rating_id"), F.max("rating_id")).first()
+        earlier = seen.read(before=label).where(F.col("rating_id").between(lowest, highest))
+        new = materialize(batch.distinct().join(earlier, "rating_id", "left_anti"))
+        store(new, label)
+        seen.append(label, new.select("rating_id"))
+
+    drain(feed, table, store_new)
 
 
 def _valid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _first_deliveries(spark, data_dir).where(is_valid_rating())
+    return stream_table(spark, data_dir, "rating_feed").where(is_valid_rating())
 
 
 def _accumulate(
-    stream: DataFrame,
+    feed: DataFrame,
     table: KeyedTable,
     summarise: Callable[[DataFrame], DataFrame],
     combine: Callable[..., DataFrame] = add_totals,
@@ -45,20 +57,18 @@ def _accumulate(
     """Fold each batch's summary into the stored rows with the same keys, and return the table."""
 
     def store(batch: DataFrame, label: str) -> None:
-        changes = summarise(batch)
-        if table.exists():
-            changes = materialize(changes)
-            changes = combine(table.read(keys=changes), changes, *table.key)
-        table.merge(label, changes)
+        changes = materialize(summarise(batch))
+        table.merge(label, combine(table.read(keys=changes), changes, *table.key))
 
-    drain(stream, table, store)
-    return table.read() if table.exists() else summarise(no_rows(stream))
+    table.create(summarise(no_rows(feed)))
+    _drain_first_deliveries(feed, table, store)
+    return table.read()
 
 
 def stream_append_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append each valid rating of the feed to a table, under its own day, and quarantine the rest."""
+    """Append each valid rating of the feed to a table under its own day; quarantine the rest."""
     folder = job_folder(spark, output_dir)
     ratings = KeyedTable(spark, f"{folder}/feed_ratings", ["rating_id"])
     quarantine = KeyedTable(spark, f"{folder}/quarantine/rating_feed", ["rating_id"])
@@ -72,9 +82,10 @@ def stream_append_ratings(
         quarantine.append(label, rejected.withColumn("reason", reason))
         ratings.append(label, accepted(batch))
 
-    feed = _first_deliveries(spark, data_dir)
-    drain(feed, ratings, store)
-    return ratings.read() if ratings.exists() else accepted(no_rows(feed))
+    feed = stream_table(spark, data_dir, "rating_feed")
+    ratings.create(accepted(no_rows(feed)))
+    _drain_first_deliveries(feed, ratings, store)
+    return ratings.read()
 
 
 def stream_business_totals(
@@ -101,31 +112,37 @@ def stream_training_rows(
     history, folder = History(spark, data_dir), job_folder(spark, output_dir)
     table = KeyedTable(spark, f"{folder}/training_rows", ["rating_id"])
     ranges = write_once(history.ranges_of(history.ratings), f"{folder}/training_rows_ranges")
+
+    def store(batch: DataFrame, label: str) -> None:
+        table.append(label, history.matrix(batch, ranges))
+
     feed = _valid_ratings(spark, data_dir).select(*RATING)
-    return append_all(feed, table, lambda batch: history.matrix(batch, ranges))
+    table.create(history.matrix(no_rows(feed), ranges))
+    _drain_first_deliveries(feed, table, store)
+    return table.read()
 
 
 def stream_daily_error(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Track the profile baseline's RMSE and error buckets per day; late ratings correct their day."""
+    """Track the profile baseline's RMSE and error buckets per day, late ratings included."""
     history = History(spark, data_dir)
     table = KeyedTable(spark, f"{job_folder(spark, output_dir)}/daily_error", ["rating_day"])
     stated = [materialize(history.stated_stars(entity)) for entity in ENTITIES]
-    buckets = {f"n_error_{bucket}": bucket for bucket in ERROR_BUCKETS}
+    error = prediction_error()
+    in_bucket = {f"n_error_{bucket}": error_bucket(error) == bucket for bucket in ERROR_BUCKETS}
 
     def summarise(batch: DataFrame) -> DataFrame:
-        error = F.col("error")
-        judged = profile_blend(batch, *stated).withColumn("error", prediction_error())
-        return judged.groupBy(F.expr(RATING_DAY)).agg(
+        by_day = profile_blend(batch, *stated).groupBy(F.expr(RATING_DAY))
+        return by_day.agg(
             F.count("*").alias("n_ratings"),
             F.sum(error * error).alias("squared_error"),
-            *(F.count_if(error_bucket(error) == bucket).alias(name) for name, bucket in buckets.items()),
+            *(F.count_if(condition).alias(name) for name, condition in in_bucket.items()),
         )
 
     days = _accumulate(_valid_ratings(spark, data_dir), table, summarise)
     return days.selectExpr(
-        "rating_day", "n_ratings", "sqrt(squared_error / n_ratings) AS rmse", *buckets
+        "rating_day", "n_ratings", "sqrt(squared_error / n_ratings) AS rmse", *in_bucket
     )
 
 
@@ -144,7 +161,7 @@ def _merge_sightings(stored: DataFrame, seen: DataFrame, *key: str) -> DataFrame
 def stream_new_entities(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Spot users and businesses that the history has no rating of, and whether they have a profile."""
+    """Spot users and businesses without a rating in the history, and tell if they have profiles."""
     history, key = History(spark, data_dir), ["kind", "entity_id"]
     table = KeyedTable(spark, f"{job_folder(spark, output_dir)}/new_entities", key)
     known = materialize(per_entity(history.ratings).distinct())

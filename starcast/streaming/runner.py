@@ -7,23 +7,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from starcast.sources.keyed_table import KeyedTable
-from starcast.sources.storage import materialize
 
+Store = Callable[[DataFrame, str], None]
 
-def drain(stream: DataFrame, table: KeyedTable, store: Callable[[DataFrame, str], None]) -> None:
+
+def drain(stream: DataFrame, table: KeyedTable, store: Store) -> None:
     """Hand every waiting micro-batch to ``store``, with a label for its change to the table.
 
     After a stop, Spark replays the unfinished batch with the same rows under the same label, and
     the table applies a label only once. The checkpoint lies inside the table's folder, because
     batch numbers mean nothing without it.
     """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # Storing the batch first lets stateful operators run and commit exactly one time.
-        store(materialize(batch), f"stream-{batch_id}")
-
     query = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(lambda batch, number: store(batch, f"stream-{number}"))
         .option("checkpointLocation", f"{table.path}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -37,11 +33,3 @@ def drain(stream: DataFrame, table: KeyedTable, store: Callable[[DataFrame, str]
 def no_rows(stream: DataFrame) -> DataFrame:
     """An empty batch with the stream's columns, from which an empty table can be derived."""
     return stream.sparkSession.createDataFrame([], stream.schema).limit(0)
-
-
-def append_all(
-    stream: DataFrame, table: KeyedTable, transform: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Append each transformed micro-batch to the table, and return the table."""
-    drain(stream, table, lambda batch, label: table.append(label, transform(batch)))
-    return table.read() if table.exists() else transform(no_rows(stream))

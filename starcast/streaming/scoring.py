@@ -11,7 +11,7 @@ from starcast.plans.predictors import saved_models
 from starcast.sources.keyed_table import KeyedTable
 from starcast.sources.storage import job_folder
 from starcast.sources.tables import stream_table
-from starcast.streaming.runner import append_all
+from starcast.streaming.runner import drain, no_rows
 
 
 def stream_score_pairs(
@@ -29,4 +29,7 @@ def stream_score_pairs(
         return ensemble.predict(history.matrix(batch, ranges)).drop("score_a", "score_b")
 
     pairs = stream_table(spark, data_dir, "holdout_pairs").where(has_both_ids()).drop("stars")
-    return append_all(pairs, KeyedTable(spark, f"{folder}/scored_pairs", ["line_no"]), predict)
+    table = KeyedTable(spark, f"{folder}/scored_pairs", ["line_no"])
+    table.create(predict(no_rows(pairs)))
+    drain(pairs, table, lambda batch, label: table.append(label, predict(batch)))
+    return table.read()

@@ -49,10 +49,17 @@ def test_attach_equals_a_plain_join(wide_session, how):
 def test_attach_spreads_a_hot_key(wide_session):
     rows = skewed(wide_session, 30_000, "row")
     table = wide_session.range(30_000).selectExpr("id AS key", "id AS looked_up")
-    assert list(hot_keys(rows, "key")) == [0]
+    assert len(hot_keys(rows, ["key"])) == 1
     assert largest_share(attach(rows, {"key": table})) < 0.15
 
 
+def test_hot_keys_are_found_from_a_sample_and_despite_a_wild_size_estimate(wide_session):
+    many = skewed(wide_session, 1_000_000, "row")
+    overestimated = skewed(wide_session, 30_000, "row").join(many.select("row"), "row")
+    for rows in (many, overestimated):
+        assert list(hot_keys(rows, ["key"]).values()) == [22]
+
+
 def test_tiled_join_equals_a_plain_join_and_spreads_its_output(wide_session):
     left, right = skewed(wide_session, 600, "left"), skewed(wide_session, 450, "right")
     tiled = tiled_join(left, right, "key", tile_rows=16)

@@ -135,25 +135,20 @@ def test_best_unrated_skips_everything_that_a_user_rated(spark_at_scale):
     orders = {band: rng.sample(businesses, 30) for band in (0.0, 1.0)}
     users = {f"u{n}": (float(n % 2), rng.sample(businesses, n)) for n in range(31)}
     users["top down"] = (0.0, orders[0.0][:20])
-    places = [
-        (f"{band}/0.0", place, business, 5.0 / place)
-        for band, order in orders.items()
-        for place, business in enumerate(order, 1)
-    ]
-    best = ranking.best_unrated(
-        small_table(spark_at_scale, places, "segment string, place int, business_id string, prediction double"),
-        small_table(
-            spark_at_scale,
-            [(user, band, 0.0) for user, (band, _) in users.items()],
-            "user_id string, u_average_stars double, u_review_count double",
-        ),
-        small_table(
-            spark_at_scale,
-            [(user, business) for user, (_, rated) in users.items() for business in rated * 2],
-            "user_id string, business_id string",
-        ),
-        k=4,
-    )
+    segment = "u_average_stars double, u_review_count double"
+    tables = {
+        f"{segment}, place int, business_id string, prediction double": [
+            (band, 0.0, place, business, 5.0 / place)
+            for band, order in orders.items()
+            for place, business in enumerate(order, 1)
+        ],
+        f"user_id string, {segment}": [(user, band, 0.0) for user, (band, _) in users.items()],
+        "user_id string, business_id string": [
+            (user, business) for user, (_, rated) in users.items() for business in rated * 2
+        ],
+    }
+    inputs = (small_table(spark_at_scale, rows, schema) for schema, rows in tables.items())
+    best = ranking.best_unrated(*inputs, k=4)
     expected = [
         (user, rank, business)
         for user, (band, rated) in users.items()
