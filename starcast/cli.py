@@ -1,4 +1,4 @@
-"""The command line: ``python -m starcast``, or ``spark-submit starcast/__main__.py`` on a cluster."""
+"""The command line: ``python -m starcast``, or ``spark-submit starcast/__main__.py``."""
 
 from __future__ import annotations
 
@@ -84,7 +84,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     predict = commands.add_parser("predict", help="Predict the stars of every pair in a file.")
-    predict.add_argument("data_dir", help="the folder with ratings.csv, user.json and business.json")
+    predict.add_argument("data_dir", help="holds ratings.csv, user.json and business.json")
     predict.add_argument("pairs_file")
     predict.add_argument("output_dir")
     predict.add_argument(
@@ -97,7 +97,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     predict.set_defaults(job=delivery.predict_ratings)
 
-    similar = commands.add_parser("similar", help="Export the similar businesses of a ratings file.")
+    similar = commands.add_parser("similar", help="Find the similar businesses in a ratings file.")
     similar.add_argument("ratings_file")
     similar.add_argument("output_dir")
     similar.set_defaults(job=similarity.export_similar_businesses)
@@ -110,7 +110,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command."""
     options = vars(build_parser().parse_args(argv))
-    job, master, result_path = options.pop("job"), options.pop("master"), options.pop("result", None)
+    job, master, result_path = (options.pop(name, None) for name in ("job", "master", "result"))
     result = job(spark or build_session(master), **options)
     if result_path:
         write_table(result, result_path)

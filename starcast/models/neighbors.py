@@ -38,6 +38,8 @@ def _votes(rows: DataFrame, key: Sequence[str], count: str, weight: Column) -> D
 def _direct_votes(asked: DataFrame, rated: DataFrame, index: SetIndex) -> DataFrame:
     """An ordinary user's pair walks their ratings; a hub's walks the business's overlaps."""
     overlaps = direct_overlaps(index)
+    if index.has_hubs:
+        overlaps = materialize(overlaps)
     others = rated.withColumnRenamed("business_id", "other_id")
     hubs = {"user_id": index.hub_entries.selectExpr("member AS user_id").distinct()}
     ordered_ids = {
@@ -51,7 +53,7 @@ def _direct_votes(asked: DataFrame, rated: DataFrame, index: SetIndex) -> DataFr
     )
     neighbors = of_ordinary_users.drop(*ordered_ids)
     if index.has_hubs:
-        partners = materialize(both_ways(overlaps)).withColumnsRenamed(
+        partners = both_ways(overlaps).withColumnsRenamed(
             {"set_id_a": "business_id", "set_id_b": "other_id"}
         )
         of_hubs = tiled_join(attach(asked, hubs, "left_semi"), partners, "business_id")
@@ -73,9 +75,8 @@ def _hub_votes(asked: DataFrame, rated: DataFrame, index: SetIndex) -> DataFrame
         .groupBy("user_id", "hub_key_b", "size_b")
         .agg(F.count("*").alias("n_rated"), F.avg("stars").alias("stars"))
     )
-    related = tiled_join(targets.select(*question).distinct(), opinions, "user_id").join(
-        index.hub_overlaps, ["hub_key_a", "hub_key_b"]
-    )
+    cohort_pairs = tiled_join(targets.select(*question).distinct(), opinions, "user_id")
+    related = index.with_shared_hubs(cohort_pairs).where("shared_hubs > 0")
     cohort_weight = jaccard("shared_hubs") * F.col("n_rated")
     answers = materialize(_votes(related, question, "n_rated", cohort_weight))
     # A business is no neighbour of itself, but its cohort's sum includes it if the user rated it.

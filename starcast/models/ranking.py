@@ -74,7 +74,8 @@ def best_unrated(ranking: DataFrame, segments: DataFrame, ratings: DataFrame, k:
     A user's first ``k`` free places are among the first ``k`` of the ranking, or at most ``k``
     behind a place that they have rated.
     """
-    rated = materialize(attach(ratings, {"user_id": segments}).select(*PAIR_KEY, *SEGMENT).distinct())
+    segmented = attach(ratings, {"user_id": segments})
+    rated = materialize(segmented.select(*PAIR_KEY, *SEGMENT).distinct())
     lookups = {
         (*SEGMENT, "business_id"): ranking,
         "user_id": rated.groupBy("user_id").agg(F.count("*").alias("n_rated")),

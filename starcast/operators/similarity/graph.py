@@ -106,7 +106,8 @@ def threshold_sweep(index: SetIndex, steps: int = 10) -> DataFrame:
 
     def link_ends(links: DataFrame, shared: str, n_ends: str) -> DataFrame:
         on_the_step = f"({steps} * {shared}) % (size_a + size_b - {shared}) = 0"
-        return links.selectExpr(step_reached(shared), n_ends, f"if({on_the_step}, {n_ends}, 0)", "0")
+        exact_ends = f"if({on_the_step}, {n_ends}, 0)"
+        return links.selectExpr(step_reached(shared), n_ends, exact_ends, "0")
 
     best_steps = (
         graph.direct.selectExpr(_BOTH_ENDS, f"{step_reached('n_shared')} AS reached")

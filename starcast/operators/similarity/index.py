@@ -17,6 +17,11 @@ from starcast.sources.tables import small_table
 _STEPS_PER_DOUBLING = 4
 _TIERS_PER_STEP = 256
 
+# Rows of three integers: some tens of megabytes.
+_MAX_BROADCAST_OVERLAPS = 500_000
+
+HUB_KEYS = ("hub_key_a", "hub_key_b")
+
 
 def memberships(rows: DataFrame, set_key: str, member_key: str) -> DataFrame:
     """Store the distinct ``(set_id, member)`` rows, such as each business with its raters."""
@@ -75,9 +80,17 @@ class SetIndex:
         keys = materialize(self.hub_entries.select("hub_key", "member").distinct())
         sides = (as_side(keys, side, "hub_key", keep="member") for side in "ab")
         matches = tiled_join(*sides, "member")
-        return materialize(
-            matches.groupBy("hub_key_a", "hub_key_b").agg(F.count("*").alias("shared_hubs"))
-        )
+        return materialize(matches.groupBy(*HUB_KEYS).agg(F.count("*").alias("shared_hubs")))
+
+    def with_shared_hubs(self, pairs: DataFrame) -> DataFrame:
+        """Add ``shared_hubs`` to rows that have ``hub_key_a`` and ``hub_key_b``."""
+        if not self.has_hubs:
+            return pairs.withColumn("shared_hubs", F.lit(0).cast("bigint"))
+        if self.hub_overlaps.count() <= _MAX_BROADCAST_OVERLAPS:
+            joined = pairs.join(F.broadcast(self.hub_overlaps), list(HUB_KEYS), "left")
+        else:
+            joined = attach(materialize(pairs), {HUB_KEYS: self.hub_overlaps})
+        return joined.fillna(0, "shared_hubs")
 
 
 def build_index(members: DataFrame, hub_size: int | None = None) -> SetIndex:

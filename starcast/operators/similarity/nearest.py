@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators.joins import attach, tiled_join
 from starcast.operators.ordering import top_per_group
-from starcast.operators.similarity.index import SetIndex, as_side
+from starcast.operators.similarity.index import HUB_KEYS, SetIndex, as_side
 from starcast.operators.similarity.threshold import PAIR, jaccard
 
 
@@ -19,16 +19,15 @@ def direct_overlaps(index: SetIndex) -> DataFrame:
     """
     described = ("set_id", "size", "hub_key")
     sides = (as_side(index.ordinary_entries, side, *described, keep="member") for side in "ab")
-    hub_keys = ["hub_key_a", "hub_key_b"]
-    carried = (F.max(name).alias(name) for name in ("size_a", "size_b", *hub_keys))
-    return (
+    carried = (F.max(name).alias(name) for name in ("size_a", "size_b", *HUB_KEYS))
+    counted = (
         tiled_join(*sides, "member")
         .where("set_id_a < set_id_b")
         .groupBy("set_id_a", "set_id_b")
         .agg(F.count("*").alias("shared_others"), *carried)
-        .join(index.hub_overlaps, hub_keys, "left")
-        .fillna(0, "shared_hubs")
-        .selectExpr(*PAIR, "shared_others + shared_hubs AS n_shared", "shared_hubs")
+    )
+    return index.with_shared_hubs(counted).selectExpr(
+        *PAIR, "shared_others + shared_hubs AS n_shared", "shared_hubs"
     )
 
 

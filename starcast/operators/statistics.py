@@ -18,7 +18,7 @@ QUANTILE_ACCURACY = 2000
 
 
 def quantiles(rows: DataFrame, group: str, value: str, percents: Sequence[int]) -> DataFrame:
-    """Return ``(group, pct, n_values, estimate)`` from mergeable sketches of the non-null values."""
+    """Return ``(group, pct, n_values, estimate)`` from sketches of the non-null values."""
     levels = [percent / 100 for percent in percents]
     sketched = rows.groupBy(group).agg(
         F.count(value).alias("n_values"),

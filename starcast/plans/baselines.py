@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.stars import rmse
-from starcast.operators.errors import error_histogram, prediction_error, report_total
+from starcast.operators.errors import error_histogram, prediction_error, report_total, side_by_side
 from starcast.operators.joins import attach
 from starcast.operators.statistics import quantiles
 from starcast.operators.totals import overall_mean
@@ -63,7 +63,7 @@ def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     judged = _with_rating_summary(history, F.avg("stars"), "mean")
-    return judged.agg(F.array(*map(figures, predictors)).alias("report")).select(F.inline("report"))
+    return side_by_side(judged, map(figures, predictors))
 
 
 def baseline_error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,9 +35,8 @@ def entity_universe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _prune(history: History, entity: Entity, folder: str) -> DataFrame:
     key, records = entity.key, history.profiles(entity)
-    needed = history.ratings.select(key).union(history.pairs.select(key)).distinct()
     last_lines = records.groupBy(key).agg(F.max("line_no").alias("used_line"))
-    used_lines = materialize(last_lines.join(needed, key, "left_semi"))
+    used_lines = materialize(last_lines.join(history.needed_ids(entity), key, "left_semi"))
     used = records.join(used_lines.selectExpr("used_line AS line_no"), "line_no", "left_semi")
     write_table(used, f"{folder}/{entity.profile_table}")
 

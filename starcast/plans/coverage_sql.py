@@ -26,7 +26,8 @@ COLD_START_COVERAGE = f"""
 SELECT *, count(*) AS n_pairs, count(*) / (SELECT count(*) FROM {VALID_PAIRS}) AS pair_share
 FROM (
     SELECT EXISTS (FROM user_profiles WHERE user_id = p.user_id) AS has_user_profile,
-           EXISTS (FROM business_profiles WHERE business_id = p.business_id) AS has_business_profile,
+           EXISTS (FROM business_profiles WHERE business_id = p.business_id)
+               AS has_business_profile,
            EXISTS (FROM {VALID_RATINGS} WHERE user_id = p.user_id) AS has_user_history,
            EXISTS (FROM {VALID_RATINGS} WHERE business_id = p.business_id) AS has_business_history,
            EXISTS (FROM {VALID_RATINGS} WHERE user_id = p.user_id AND business_id = p.business_id)

@@ -19,6 +19,7 @@ WITH users AS (SELECT user_id, {USER_ENCODINGS} FROM {DELIVERED_USERS}),
      businesses AS (SELECT business_id, {BUSINESS_ENCODINGS} FROM {DELIVERED_BUSINESSES}),
      train AS {enriched(f"({LOADED_RATINGS})", "FROM users", "FROM businesses")},
      score AS {enriched(f"({LOADED_PAIRS})", "FROM users", "FROM businesses")}
-SELECT 'train' AS side, user_id, business_id, {FEATURE_COLUMNS}, stars FROM {scaled("train", "train")}
+SELECT 'train' AS side, user_id, business_id, {FEATURE_COLUMNS}, stars
+FROM {scaled("train", "train")}
 UNION ALL
 SELECT 'score', user_id, business_id, {FEATURE_COLUMNS}, NULL FROM {scaled("score", "score")}"""

@@ -30,7 +30,7 @@ def _side_summary(ranges: DataFrame, side: str) -> DataFrame:
 
 
 def feature_range_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each feature between ratings and pairs, and count pairs outside the training range."""
+    """Compare each feature between ratings and pairs; count pairs outside the training range."""
     history = History(spark, data_dir)
     # One row per feature.
     train = F.broadcast(_side_summary(history.training_ranges, "train"))

@@ -34,7 +34,8 @@ GROUP BY feature"""
 FEATURE_PAIR_CORRELATION = f"""
 WITH listed AS (FROM {FEATURE_NAMES}),
      cells AS (
-         SELECT line_no, feature, value FROM {feature_values(TRAINING_ROWS)} WHERE value IS NOT NULL)
+         SELECT line_no, feature, value FROM {feature_values(TRAINING_ROWS)}
+         WHERE value IS NOT NULL)
 SELECT feature_1, feature_2, {_CORRELATION}
 FROM (SELECT a.feature AS feature_1, b.feature AS feature_2
       FROM listed a JOIN listed b ON a.feature < b.feature)

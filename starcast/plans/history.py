@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcast.functions.encoders import finite
 from starcast.functions.stars import has_both_ids, is_valid_rating
@@ -58,10 +59,13 @@ class History:
     def profiled_ids(self) -> DataFrame:
         """``(kind, entity_id)`` for every profile record with an id; ids may repeat."""
         users, businesses = (
-            self.profiles(entity).selectExpr(f"'{entity.kind}' AS kind", f"{entity.key} AS entity_id")
-            for entity in ENTITIES
+            self.profiles(entity).select(F.lit(entity.kind), entity.key) for entity in ENTITIES
         )
-        return users.unionByName(businesses).dropna()
+        return users.union(businesses).toDF("kind", "entity_id").dropna()
+
+    def needed_ids(self, entity: Entity) -> DataFrame:
+        """The distinct ids of one kind that occur in a rating or a pair."""
+        return self.ratings.select(entity.key).union(self.pairs.select(entity.key)).distinct()
 
     def with_baseline(self, pairs: DataFrame) -> DataFrame:
         """Add the prediction that blends the star averages of the two profiles."""

@@ -18,6 +18,7 @@ from starcast.sources import storage
 from starcast.sources.inputs import BUSINESSES_JSON, PAIRS_CSV, RATINGS_CSV, USERS_JSON
 from starcast.sources.lines import OUTCOMES, REJECTIONS, read_lines
 from starcast.sources.schemas import BUSINESS_RECORD, PAIR_KEY, TEXT_MAP
+from starcast.sources.tables import small_table
 
 
 def load_ratings_csv(
@@ -83,7 +84,9 @@ def load_business_json(
     return spelled_out.withColumnsRenamed({name: f"{name}_text" for name in maps})
 
 
-def input_file_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def input_file_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Account for every line of the four input files by outcome, and store the rejected ones."""
     folder = storage.job_folder(spark, output_dir)
     files = (RATINGS_CSV, PAIRS_CSV, USERS_JSON, BUSINESSES_JSON)
@@ -96,7 +99,7 @@ def input_file_audit(spark: SparkSession, data_dir: str, output_dir: str | None
     lines = storage.materialize(reduce(DataFrame.unionByName, verdicts))
     storage.write_table(lines.where(F.col("outcome").isin(*REJECTIONS)), f"{folder}/rejected_lines")
 
-    names = F.explode(F.lit([file.name for file in files])).alias("file_name")
-    every_case = spark.range(1).select(names).withColumn("outcome", F.explode(F.lit(list(OUTCOMES))))
+    cases = [(file.name, outcome) for file in files for outcome in OUTCOMES]
+    every_case = small_table(spark, cases, "file_name string, outcome string")
     counts = lines.groupBy("file_name", "outcome").agg(F.count("*").alias("n_lines"))
     return every_case.join(counts, ["file_name", "outcome"], "left").fillna(0, "n_lines")

@@ -52,7 +52,8 @@ def _json_outcomes(table: str, record: StructType) -> str:
 
 
 def _map_text(column: str) -> str:
-    entries = f"list_transform(list_sort(map_entries({column})), lambda e: concat_ws('=', e.key, e.value))"
+    in_order = f"list_sort(map_entries({column}))"
+    entries = f"list_transform({in_order}, lambda e: concat_ws('=', e.key, e.value))"
     return f"CASE WHEN {column} IS NOT NULL THEN coalesce(array_to_string({entries}, ';'), '') END"
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcast.functions.encoders import WEEKDAYS, WEEKEND, listed_days
 from starcast.operators.features import FEATURES, encode_businesses, encode_users, enrich
 from starcast.operators.ordering import latest_per_key
 from starcast.operators.scaling import VECTOR_COLUMN, assemble
 from starcast.plans.history import History
-from starcast.sources.schemas import BUSINESS, PAIR_KEY, USER
+from starcast.sources.schemas import BUSINESS, PAIR_KEY, USER, Entity
 from starcast.sources.storage import job_folder, write_table
 
 
@@ -34,6 +35,27 @@ def opening_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(counts, BUSINESS.key).drop("line_no")
 
 
+def entity_feature_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the features of exactly the users and businesses that training or scoring needs.
+
+    Every needed id has a row, so a lookup never misses; without a profile its features are null,
+    as are those of the other kind.
+    """
+    history = History(spark, data_dir)
+
+    def of_kind(entity: Entity, features: DataFrame) -> DataFrame:
+        described = history.needed_ids(entity).join(features.drop("line_no"), entity.key, "left")
+        labelled = described.select(F.lit(entity.kind).alias("kind"), "*")
+        return labelled.withColumnRenamed(entity.key, "entity_id")
+
+    users = of_kind(USER, encode_users(history.profiles(USER)))
+    businesses = of_kind(BUSINESS, encode_businesses(history.profiles(BUSINESS)))
+    table = users.unionByName(businesses, allowMissingColumns=True)
+    return write_table(table, f"{job_folder(spark, output_dir)}/entity_features")
+
+
 def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the unscaled user and business features to every valid rating."""
     history = History(spark, data_dir)
@@ -64,7 +86,8 @@ def training_matrix(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     history = History(spark, data_dir)
     matrix = assemble(history.matrix(history.ratings))
-    return write_table(matrix, f"{job_folder(spark, output_dir)}/training_matrix").drop(VECTOR_COLUMN)
+    stored = write_table(matrix, f"{job_folder(spark, output_dir)}/training_matrix")
+    return stored.drop(VECTOR_COLUMN)
 
 
 def scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

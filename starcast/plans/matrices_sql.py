@@ -1,6 +1,7 @@
 """Features and matrices in DuckDB SQL."""
 
 from starcast.operators.features import BUSINESS_FEATURES, FEATURES, USER_FEATURES
+from starcast.plans.coverage_sql import ENTITY_UNIVERSE
 from starcast.plans.history_sql import CURRENT_BUSINESSES, CURRENT_USERS, VALID_PAIRS, VALID_RATINGS
 
 FEATURE_COLUMNS = ", ".join(FEATURES)
@@ -46,15 +47,18 @@ _DERIVED = {
     "b_take_out": _flag("RestaurantsTakeOut"),
     "b_price_range": _attribute(
         "RestaurantsPriceRange2",
-        r"try_cast(regexp_extract(attributes['RestaurantsPriceRange2'], '^\d+(\.\d+)?$') AS DOUBLE)",
+        r"""try_cast(regexp_extract(attributes['RestaurantsPriceRange2'], '^\d+(\.\d+)?$')
+            AS DOUBLE)""",
     ),
     "b_open_day_count": "coalesce(cardinality(hours), 0)",
 }
 
 
 def _encodings(features: tuple[str, ...]) -> str:
-    copies = {name: f"CASE WHEN isfinite({name[2:]}::DOUBLE) THEN {name[2:]} END" for name in features}
-    return ", ".join(f"({_DERIVED.get(name, copies[name])})::DOUBLE AS {name}" for name in features)
+    def encoding(name: str) -> str:
+        return _DERIVED.get(name, f"CASE WHEN isfinite({name[2:]}::DOUBLE) THEN {name[2:]} END")
+
+    return ", ".join(f"({encoding(name)})::DOUBLE AS {name}" for name in features)
 
 
 USER_ENCODINGS = _encodings(USER_FEATURES)
@@ -75,7 +79,7 @@ def enriched(rows: str, users: str = ENCODED_USERS, businesses: str = ENCODED_BU
 
 def scaled(rows: str, fitted_on: str) -> str:
     """Enriched rows, scaled by the ranges of other enriched rows and then filled."""
-    bounds = ", ".join(f"min({name}) AS {name}_low, max({name}) AS {name}_high" for name in FEATURES)
+    bounds = ", ".join(f"min({name}) {name}_low, max({name}) {name}_high" for name in FEATURES)
     values = ", ".join(
         f"""coalesce(({name} - {name}_low)
             / if({name}_high = {name}_low, 1, {name}_high - {name}_low), -1) AS {name}"""
@@ -102,6 +106,12 @@ SELECT business_id,
            AS weekend_days
 FROM {CURRENT_BUSINESSES}"""
 
+ENTITY_FEATURES = f"""
+SELECT kind, entity_id, {FEATURE_COLUMNS}
+FROM ({ENTITY_UNIVERSE})
+LEFT JOIN ({ENCODED_USERS}) ON user_id = if(kind = 'user', entity_id, NULL)
+LEFT JOIN ({ENCODED_BUSINESSES}) ON business_id = if(kind = 'business', entity_id, NULL)"""
+
 ENRICHED_RATINGS = f"""
 SELECT line_no, user_id, business_id, {FEATURE_COLUMNS}, stars FROM {TRAINING_ROWS}"""
 

@@ -42,7 +42,7 @@ def _upsert(table: KeyedTable, label: str, incoming: DataFrame, when_in_both: Co
 def upsert_user_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, source: str | None = None
 ) -> DataFrame:
-    """Merge a user file into the stored profiles; an incoming record replaces a stored one whole."""
+    """Merge a user file into the stored profiles; a new record replaces a stored one whole."""
     folder = job_folder(spark, output_dir)
     table = KeyedTable(spark, f"{folder}/user_profiles", [USER.key])
     table.create(latest_per_key(History(spark, data_dir).profiles(USER), USER.key).drop("line_no"))

@@ -18,7 +18,8 @@ PROFILE_AVERAGE_GAPS = f"""
 SELECT kind, entity_id, n_ratings, stated_stars, mean_stars AS observed_stars,
        mean_stars - stated_stars AS gap
 FROM ({RATING_TOTALS})
-JOIN (SELECT 'user' AS kind, user_id AS entity_id, average_stars AS stated_stars FROM {CURRENT_USERS}
+JOIN (SELECT 'user' AS kind, user_id AS entity_id, average_stars AS stated_stars
+      FROM {CURRENT_USERS}
       UNION ALL SELECT 'business', business_id, stars FROM {CURRENT_BUSINESSES})
     USING (kind, entity_id)
 WHERE isfinite(stated_stars) AND n_ratings >= 5 AND round(abs(gap), 9) >= 0.5"""
@@ -57,6 +58,7 @@ GROUP BY category"""
 
 EXACT_DISTINCT_BY_STATE = f"""
 SELECT coalesce(state, '') AS state, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users,
-       count(DISTINCT business_id) AS n_businesses, count(DISTINCT (user_id, business_id)) AS n_pairs
+       count(DISTINCT business_id) AS n_businesses,
+       count(DISTINCT (user_id, business_id)) AS n_pairs
 FROM {VALID_RATINGS} LEFT JOIN {CURRENT_BUSINESSES} USING (business_id)
 GROUP BY 1"""

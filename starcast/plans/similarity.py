@@ -1,4 +1,4 @@
-"""Jobs on the Jaccard similarity of businesses by their raters, and of users by their businesses."""
+"""Jobs on Jaccard similarity: of businesses by their raters, and of users by their businesses."""
 
 from __future__ import annotations
 
@@ -42,7 +42,7 @@ def _as_business_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def export_similar_businesses(spark: SparkSession, ratings_file: str, output_dir: str) -> DataFrame:
-    """Write the similar businesses of a ratings file to ``output_dir``, and return them numbered."""
+    """Write the similar businesses of a ratings file to ``output_dir``; return them numbered."""
     ratings = RATINGS_CSV.load(spark, ratings_file, output_dir)
     pairs = _as_business_pairs(similar_pairs(build_index(_raters(ratings))))
     numbered = number_rows(pairs, *BUSINESS_PAIR)
@@ -119,9 +119,9 @@ def recommend_similar_businesses(spark: SparkSession, data_dir: str, top: int =
             "set_id AS because_of", "neighbor_id AS business_id", "similarity"
         )
     )
-    liked = rated.where(F.col("stars") >= LIKED_STARS)
+    liked = rated.where(f"stars >= {LIKED_STARS}").withColumnRenamed("business_id", "because_of")
     candidates = (
-        attach(liked.selectExpr("user_id", "business_id AS because_of"), {"because_of": neighbors}, "inner")
+        attach(liked, {"because_of": neighbors}, "inner")
         .groupBy(*PAIR_KEY)
         .agg(
             F.max("similarity").alias("score"),
@@ -159,7 +159,10 @@ def _apply_ratings(pairs: KeyedTable, raters: KeyedTable, batch: DataFrame, labe
     index = build_index(raters.read().unionByName(gained))
     fresh = _as_business_pairs(similar_pairs_involving(index, changed))
 
-    flagged = {key: changed.selectExpr(f"set_id AS {key}", f"true AS {key}_changed") for key in BUSINESS_PAIR}
+    flagged = {
+        key: changed.selectExpr(f"set_id AS {key}", f"true AS {key}_changed")
+        for key in BUSINESS_PAIR
+    }
     stale = attach(pairs.read(), flagged).where("business_id_1_changed OR business_id_2_changed")
     changes = materialize(_compare_pairs(stale.select(*fresh.columns), fresh))
     upserts = changes.where("change_kind IN ('added', 'changed')")

@@ -44,7 +44,8 @@ def _counts(rng: random.Random, record) -> dict:
 
 
 def _user(rng: random.Random) -> dict:
-    friends = rng.choice([", ", ","]).join(rng.choices([*USERS[:-1], "hot user"], k=rng.randrange(40)))
+    friend_ids = rng.choices([*USERS[:-1], "hot user"], k=rng.randrange(40))
+    friends = rng.choice([", ", ","]).join(friend_ids)
     return {
         **_counts(rng, USER_RECORD),
         "user_id": _pair(rng)[0],
@@ -58,7 +59,7 @@ def _user(rng: random.Random) -> dict:
 
 
 def _business(rng: random.Random) -> dict:
-    attributes = {key: rng.choice(values) for key, values in ATTRIBUTES.items() if rng.random() < 0.7}
+    attributes = {key: rng.choice(ATTRIBUTES[key]) for key in ATTRIBUTES if rng.random() < 0.7}
     hours = {day: rng.choice(["9:0-17:0", None]) for day in rng.sample(DAYS, rng.randrange(6))}
     return {
         **_counts(rng, BUSINESS_RECORD),
@@ -119,7 +120,7 @@ def _scattered(rng: random.Random, rows: list) -> list:
 def awkward_tables(seed: int = 7) -> dict[str, list]:
     """Rows for all nine tables."""
     rng = random.Random(seed)
-    twins = [(f"twin{user}", f"b{business}", 4.0) for user in range(4) for business in range(user + 3)]
+    twins = [(f"twin{user}", f"b{n}", 4.0) for user in range(4) for n in range(user + 3)]
     tables = {
         "ratings": [_pair(rng) for _ in range(600)] + twins,
         "holdout_pairs": [_pair(rng) for _ in range(300)],
@@ -130,4 +131,5 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
         "user_lines": [(_json_line(rng, _user(rng)),) for _ in range(150)],
         "business_lines": [(_json_line(rng, _business(rng)),) for _ in range(250)],
     }
-    return {"rating_feed": _feed(rng), **{name: _scattered(rng, rows) for name, rows in tables.items()}}
+    scattered = {name: _scattered(rng, rows) for name, rows in tables.items()}
+    return {**scattered, "rating_feed": _feed(rng)}

@@ -39,7 +39,8 @@ def files(medium_data, tmp_path_factory) -> Path:
 @pytest.fixture(scope="module")
 def finished_run(spark, files, tmp_path_factory):
     output = tmp_path_factory.mktemp("run")
-    return output, sorted(delivery.predict_ratings(spark, str(files), str(output), models=MODELS).collect())
+    predictions = delivery.predict_ratings(spark, str(files), str(output), models=MODELS)
+    return output, sorted(predictions.collect())
 
 
 @pytest.fixture
@@ -54,12 +55,13 @@ def output(finished_run, tmp_path) -> Path:
 
 
 def test_the_production_models():
-    described = [(model.trees, model.depth, model.learning_rate, model.seed) for model in FULL_MODELS]
+    described = [(m.trees, m.depth, m.learning_rate, m.seed) for m in FULL_MODELS]
     assert described == [(325, 8, 0.07, 555), (525, 10, 0.1, 555)]
 
 
 def test_every_pair_line_gets_one_prediction_in_file_order(predictions, output, medium_data):
-    assert [row[:3] for row in predictions] == sorted(run_sql(loading_sql.LOADED_PAIRS, medium_data)[1])
+    _, pairs = run_sql(loading_sql.LOADED_PAIRS, medium_data)
+    assert [row[:3] for row in predictions] == sorted(pairs)
     assert all(1 <= row.prediction <= 5 for row in predictions)
     assert len({row[1:] for row in predictions}) == len({row[1:3] for row in predictions})
     header, exported = read_export(output / "predictions")
@@ -74,7 +76,7 @@ def test_text_files_give_the_same_matrices_as_archived_lines(spark, files, outpu
         assert spark.read.parquet(f"{output}/matrices/{side}_ranges").count() == 38
 
 
-def test_the_report_judges_each_line_by_its_own_stars(spark, files, predictions, output, medium_data):
+def test_each_line_is_judged_by_its_own_stars(spark, files, predictions, output, medium_data):
     pair_lines = loading_sql.ACCEPTED_LINES["pair_lines"]
     _, labels = run_sql(f"SELECT stars FROM {pair_lines} ORDER BY line_no", medium_data)
     _, [(mean,)] = run_sql(f"SELECT avg(stars) FROM ({loading_sql.LOADED_RATINGS})", medium_data)
@@ -107,7 +109,7 @@ def test_another_pairs_file_replaces_the_output_and_its_stars_have_no_effect(
     pairs_file.write_text("\n".join(["header", *backwards]), "utf-8")
     model_before = file_times(output / "models" / "b")
     again = delivery.predict_ratings(spark, str(files), str(output), str(pairs_file), MODELS)
-    assert [row[1:] for row in sorted(again.collect())] == [row[1:] for row in reversed(predictions)]
+    assert [row[1:] for row in sorted(again.collect())] == [row[1:] for row in predictions[::-1]]
     assert file_times(output / "models" / "b") == model_before
 
 
@@ -141,9 +143,10 @@ def test_the_similar_command_exports_sorted_pairs(spark, files, medium_data, tmp
     cli.main(["similar", str(files / "ratings.csv"), str(tmp_path)], spark)
     _, expected = run_sql(similarity_sql.EXPORTED_SIMILAR_BUSINESSES, medium_data)
     _, exported = read_export(tmp_path / "similar_businesses")
-    assert [(*ids, float(value)) for *ids, value in exported] == [row[1:] for row in sorted(expected)]
+    assert exported == [[first, second, str(value)] for _, first, second, value in sorted(expected)]
 
 
 def test_any_job_runs_from_the_command_line_with_its_options(spark, small_data, tmp_path):
-    cli.main(["worst_predicted_businesses", small_data, "--top", "3", "--result", str(tmp_path)], spark)
+    options = ["--top", "3", "--result", str(tmp_path)]
+    cli.main(["worst_predicted_businesses", small_data, *options], spark)
     assert spark.read.parquet(str(tmp_path)).count() == 3

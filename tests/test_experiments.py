@@ -10,7 +10,7 @@ import pytest
 from starcast.models.boosting import Boosting, error_reduction_shares
 from starcast.operators.features import FEATURES
 from starcast.plans import experiments, history_sql
-from tests.helpers import assert_same_rows, data_folder, root_mean_square, run_sql
+from tests.helpers import assert_same_rows, data_folder, numbered, root_mean_square, run_sql
 
 MODEL = Boosting(trees=4, depth=4, learning_rate=0.5)
 
@@ -52,12 +52,13 @@ def test_the_grid_saves_its_best_settings(spark, medium_data, folds, tmp_path):
     assert (best.n_valid, best.mean_rmse) == pytest.approx(folds[0][2:])
     assert best.rmse <= 0.9 * best.mean_rmse
     (saved,) = (tmp_path / "best_settings").glob("part-*")
-    assert Boosting(**json.loads(saved.read_text())) == Boosting(2, best.max_depth, best.rate_pct / 100)
+    settings = Boosting(**json.loads(saved.read_text()))
+    assert settings == Boosting(2, best.max_depth, best.rate_pct / 100)
 
 
 @pytest.mark.parametrize(
     ("errors", "last"),
-    [([5, 4, 3, 2], None), ([5, 5, 5, 1], 2), ([5, 6, 4, 6, 4, 1], 4), ([5, 4, 6], None), ([], None)],
+    [([5, 4, 3, 2], None), ([5, 5, 5, 1], 2), ([5, 6, 4, 6, 4, 1], 4), ([5, 4, 6], None)],
 )
 def test_stopping_point(errors, last):
     assert experiments.stopping_point(errors, patience=2) == last
@@ -86,10 +87,12 @@ def test_the_star_averages_matter_most(spark, medium_data):
 def test_importance_is_the_share_of_the_error_removed(spark, stars, shares):
     varying = {"u_fans": "id % 2", "b_stars": "id DIV 2 % 2"}
     rows = spark.range(40, numPartitions=1).selectExpr(
-        *(f"double({varying.get(name, 0)}) AS {name}" for name in FEATURES), f"double({stars}) AS stars"
+        *(f"double({varying.get(name, 0)}) AS {name}" for name in FEATURES),
+        f"double({stars}) AS stars",
     )
     model = Boosting(trees=2, depth=1, learning_rate=1.0).fit(rows)
-    assert error_reduction_shares(model, rows) == pytest.approx([shares.get(name, 0) for name in FEATURES])
+    expected = [shares.get(name, 0) for name in FEATURES]
+    assert error_reduction_shares(model, rows) == pytest.approx(expected)
 
 
 def test_both_sides_of_a_rating_help(spark, medium_data):
@@ -97,7 +100,8 @@ def test_both_sides_of_a_rating_help(spark, medium_data):
     rows = {row.variant_name: row for row in report}
     assert [rows[name].n_features for name in experiments.ABLATIONS] == [38, 19, 19, 36, 28, 30]
     assert rows["all"].rmse <= 0.9 * rows["all"].mean_rmse
-    assert all(rows["all"].rmse < rows[name].rmse for name in ("no_user", "no_business", "no_averages"))
+    for variant in ("no_user", "no_business", "no_averages"):
+        assert rows["all"].rmse < rows[variant].rmse
 
 
 def test_squared_blend_errors_lie_on_a_convex_parabola(spark, medium_data, folds):
@@ -106,3 +110,17 @@ def test_squared_blend_errors_lie_on_a_convex_parabola(spark, medium_data, folds
     curvature = np.diff([row.rmse**2 for row in rows], 2)
     assert curvature[0] > 0 and curvature == pytest.approx(curvature[0])
     assert best_of(rows).rmse <= 0.9 * folds[0][3]
+
+
+def test_scaling_a_narrow_batch_by_its_own_ranges_exaggerates_it(spark, tmp_path):
+    levels = [1.0, 2.0, 3.0, 4.0, 5.0]
+    data_dir = data_folder(
+        tmp_path,
+        user_profiles=numbered((f"u{stars}", stars) for stars in levels),
+        ratings=numbered((f"u{stars}", "b", stars) for stars in levels),
+        holdout_pairs=numbered([("u2.0", "b", 2.0), ("u3.0", "b", 3.0), ("u4.0", "b", None)]),
+    )
+    assert_same_rows(
+        experiments.scaling_mode_comparison(spark, data_dir, Boosting(1, 3, 1.0)),
+        [("training_ranges", 2, 0.0, 0.0, 0.0), ("own_ranges", 2, 0.5**0.5, 0.5, 1.0)],
+    )

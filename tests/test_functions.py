@@ -84,7 +84,8 @@ def test_text_code_sums_the_code_points_of_any_text(spark, texts):
 
 
 def test_clamp_limits_without_rounding_and_keeps_missing_values(spark):
-    clamped = evaluate(spark, stars.clamp(F.col("x")), "double", [5.3, 0.2, 3.14159, None, math.nan])
+    scores = [5.3, 0.2, 3.14159, None, math.nan]
+    clamped = evaluate(spark, stars.clamp(F.col("x")), "double", scores)
     assert_same_rows([clamped], [(5.0, 1.0, 3.14159, None, math.nan)])
 
 

@@ -82,7 +82,8 @@ def test_every_feed_rating_is_either_appended_or_quarantined_once(spark, stream_
     assert_matches_sql(result, feed_sql.APPENDED_RATINGS, data_dir)
     quarantine = KeyedTable(spark, f"{output}/quarantine/rating_feed", ["rating_id"]).read()
     invalid = f"""
-        SELECT DISTINCT rating_id, if(user_id || business_id IS NULL, 'no_id', 'bad_value') AS reason
+        SELECT DISTINCT rating_id,
+               if(user_id || business_id IS NULL, 'no_id', 'bad_value') AS reason
         FROM rating_feed ANTI JOIN ({feed_sql.APPENDED_RATINGS}) USING (rating_id)"""
     assert_matches_sql(quarantine.select("rating_id", "reason"), invalid, data_dir)
 
@@ -94,7 +95,8 @@ def test_a_users_last_profile_line_wins_whenever_it_arrives(stream_in_pieces):
 
 def test_streamed_predictions_do_not_depend_on_their_batch(spark, stream_in_pieces):
     result, data_dir, output = stream_in_pieces(stream_score_pairs, "holdout_pairs")
-    assert_same_rows(result, score_with_saved_models(spark, data_dir, output).select(*result.columns))
+    in_batch = score_with_saved_models(spark, data_dir, output)
+    assert_same_rows(result, in_batch.select(*result.columns))
 
 
 def test_a_stream_without_any_delivery_gives_an_empty_table(spark, tmp_path):
@@ -106,7 +108,11 @@ def test_a_stream_without_any_delivery_gives_an_empty_table(spark, tmp_path):
     ("job", "sql", "table"),
     [
         (merging.upsert_user_profiles, merging_sql.MERGED_USER_PROFILES, "user_profiles"),
-        (merging.upsert_business_features, merging_sql.MERGED_BUSINESS_FEATURES, "business_features"),
+        (
+            merging.upsert_business_features,
+            merging_sql.MERGED_BUSINESS_FEATURES,
+            "business_features",
+        ),
         (merging.merge_rating_totals, merging_sql.MERGED_RATING_TOTALS, "user_totals"),
     ],
     ids=["users", "businesses", "totals"],

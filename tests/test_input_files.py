@@ -106,7 +106,8 @@ def test_json_values_are_decoded_and_other_types_kept_as_compact_text(spark):
 
 
 def test_business_maps(spark):
-    maps = ['{"k":"a","t":true,"n":2,"z":null,"o":{"x": 1},"k":"b"}', "{}", "null", '"{}"', "[]", "1"]
+    mixed = '{"k":"a","t":true,"n":2,"z":null,"o":{"x": 1},"k":"b"}'
+    maps = [mixed, "{}", "null", '"{}"', "[]", "1"]
     rows = judge(spark, BUSINESSES_JSON, [f'{{"business_id":"b","attributes":{m}}}' for m in maps])
     assert [row.outcome for row in rows] == ["accepted"] * 3 + ["bad_value"] * 3
     first = {"k": "b", "t": "true", "n": "2", "z": None, "o": '{"x":1}'}
@@ -114,7 +115,8 @@ def test_business_maps(spark):
 
 
 def test_a_repeated_map_key_is_stored_once(spark, tmp_path):
-    (tmp_path / "business.json").write_text('{"business_id":"b","hours":{"k":"1","j":"2","k":null}}')
+    line = '{"business_id":"b","hours":{"k":"1","j":"2","k":null}}'
+    (tmp_path / "business.json").write_text(line)
     (row,) = loading.load_business_json(spark, str(tmp_path), str(tmp_path / "out")).collect()
     assert (row.hours_text, row.attributes_text) == ("j=2;k", None)
     stored = spark.read.parquet(str(tmp_path / "out" / "businesses"))

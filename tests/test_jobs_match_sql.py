@@ -47,6 +47,7 @@ SQL_OF_JOB = {
     matrices.user_features: matrices_sql.ENCODED_USERS,
     matrices.business_features: matrices_sql.ENCODED_BUSINESSES,
     matrices.opening_day_counts: matrices_sql.OPENING_DAY_COUNTS,
+    matrices.entity_feature_table: matrices_sql.ENTITY_FEATURES,
     matrices.enrich_ratings: matrices_sql.ENRICHED_RATINGS,
     matrices.enrich_pairs: matrices_sql.ENRICHED_PAIRS,
     matrices.feature_ranges: matrices_sql.FEATURE_RANGES,
@@ -97,7 +98,8 @@ def _compare(job, session, data_dir):
 @pytest.fixture(scope="module")
 def comparisons(request):
     """Start the selected comparisons side by side; one at a time they leave most cores idle."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = request.session.items
+    selected = [item.callspec.params for item in items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
     yield {
         (case["job"], case["data"]): pool.submit(

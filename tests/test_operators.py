@@ -75,7 +75,8 @@ def test_rows_are_numbered_in_order_even_if_most_are_equal(spark_at_scale):
 
 def test_the_latest_record_is_taken_whole(spark):
     records = [("a", 9, None), ("a", 2, "old"), ("A", 1, "other"), (None, 3, "no id")]
-    latest = latest_per_key(small_table(spark, records, "id string, line_no int, text string"), "id")
+    table = small_table(spark, records, "id string, line_no int, text string")
+    latest = latest_per_key(table, "id")
     assert_same_rows(latest, [("a", 9, None), ("A", 1, "other")])
 
 
@@ -89,7 +90,7 @@ def test_components_span_long_chains_stars_and_rings(spark):
 
 
 def test_scaling_fills_afterwards_and_does_not_clip(spark):
-    ranges = [("flag", -1.0, 1.0), ("constant", 7.0, 7.0), ("unseen", None, None), ("tiny", 0.0, 1e-7)]
+    ranges = [("flag", -1, 1), ("constant", 7, 7), ("unseen", None, None), ("tiny", 0, 1e-7)]
     rows = [(-1.0, 7.0, 3.0, 1e-7), (0.0, 9.0, None, 0.0), (3.0, 7.0, 3.0, 0.0), (None,) * 4]
     scaled = scale(
         small_table(spark, rows, "flag double, constant double, unseen double, tiny double"),

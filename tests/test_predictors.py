@@ -55,7 +55,7 @@ def test_the_training_report(trained):
     assert blend.train_rmse <= (a.train_rmse + b.train_rmse) / 2
 
 
-def test_saved_models_score_like_fresh_ones_in_batch_and_stream(spark, medium_data, trained, tmp_path):
+def test_saved_models_score_like_fresh_ones(spark, medium_data, trained, tmp_path):
     model_dir, history = trained[0], History(spark, medium_data)
     before = file_times(model_dir)
     scored = predictors.score_with_saved_models(spark, medium_data, str(tmp_path), str(model_dir))
@@ -84,7 +84,8 @@ def test_the_hybrid_mixes_neighbours_and_model(spark, medium_data):
     assert_good_predictions(rows, medium_data)
     _, neighbors = run_sql(predictors_sql.NEIGHBOR_PREDICTIONS, medium_data)
     assert_same_rows([row[:5] for row in rows], neighbors)
-    weights = [weight for _, weight in sorted({(row.n_neighbors, row.neighbor_weight) for row in rows})]
+    by_count = sorted({(row.n_neighbors, row.neighbor_weight) for row in rows})
+    weights = [weight for _, weight in by_count]
     assert weights[0] == 0 and weights == sorted(set(weights)) and weights[-1] < 1
     for *_, neighbor_score, model_score, weight, prediction in rows:
         assert prediction == pytest.approx(weight * neighbor_score + (1 - weight) * model_score)
@@ -94,10 +95,9 @@ def test_the_hybrid_mixes_neighbours_and_model(spark, medium_data):
 def test_offsets_equal_the_direct_ridge_solution(spark, data, request):
     data_dir = request.getfixturevalue(data)
     _, ratings = run_sql(history_sql.VALID_RATINGS, data_dir)
-    entities = sorted({("user", r[1]) for r in ratings} | {("business", r[2]) for r in ratings})
-    design = np.array(
-        [[entity in (("user", r[1]), ("business", r[2])) for entity in entities] for r in ratings], float
-    )
+    sides = [{("user", user), ("business", business)} for _, user, business, _ in ratings]
+    entities = sorted(set().union(*sides))
+    design = np.array([[entity in both for entity in entities] for both in sides], float)
     stars = np.array([r[3] for r in ratings])
     normal = design.T @ design + 5 * np.eye(len(entities))
     adjusted = stars.mean() + np.linalg.solve(normal, design.T @ (stars - stars.mean()))
@@ -113,20 +113,22 @@ def test_latent_factors_fall_back_on_the_mean_for_unrated_ids(spark, medium_data
     assert_good_predictions(rows, medium_data)
     _, users, businesses, stars = zip(*run_sql(history_sql.VALID_RATINGS, medium_data)[1])
     users, businesses = set(users), set(businesses)
-    assert all(row.is_cold != (row.user_id in users and row.business_id in businesses) for row in rows)
+    for row in rows:
+        assert row.is_cold != (row.user_id in users and row.business_id in businesses)
     (fallback,) = {row.prediction for row in rows if row.is_cold}
     assert fallback == pytest.approx(np.mean(stars))
 
 
 def test_factors_learn_tastes_that_offsets_cannot_even_when_ids_are_sharded(spark):
-    cells = [(f"u{u}", f"b{b}", 5.0 if u % 2 == b % 2 else 1.0) for u in range(150) for b in range(20)]
+    cells = [(f"u{u}", f"b{b}", 5.0 - (u + b) % 2 * 4) for u in range(150) for b in range(20)]
     random.Random(4).shuffle(cells)
     held_out, ratings = (
         spark.createDataFrame(numbered(part), TABLE_SCHEMAS["ratings"])
         for part in (cells[:300], cells[300:])
     )
     model = Factorization(rank=2, shard_ratings=50).fit(ratings)
-    assert root_mean_square(row.prediction - row.stars for row in model.predict(held_out).collect()) < 0.5
+    errors = [row.prediction - row.stars for row in model.predict(held_out).collect()]
+    assert root_mean_square(errors) < 0.5
 
 
 def test_best_unrated_skips_everything_that_a_user_rated(spark_at_scale):

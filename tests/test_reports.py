@@ -49,7 +49,8 @@ def test_feature_quantiles(spark, data_dir):
     rows = feature_reports.approx_feature_quantiles(spark, data_dir).collect()
     assert len({row[:2] for row in rows}) == len(rows) == 38 * 5
     values = matrices_sql.feature_values(matrices_sql.TRAINING_ROWS)
-    assert_good_quantiles(rows, f"SELECT feature, value FROM {values} WHERE value NOTNULL", data_dir)
+    present = f"SELECT feature, value FROM {values} WHERE value IS NOT NULL"
+    assert_good_quantiles(rows, present, data_dir)
 
 
 def test_error_quantiles(spark, data_dir):
@@ -83,7 +84,8 @@ def test_pruning_stores_the_used_records_whole(spark, awkward_data, tmp_path):
 
 
 def test_baseline_predictions_are_exported_in_line_order(spark, awkward_data, tmp_path):
-    rows = sorted(baselines.profile_baseline_predictions(spark, awkward_data, str(tmp_path)).collect())
+    predictions = baselines.profile_baseline_predictions(spark, awkward_data, str(tmp_path))
+    rows = sorted(predictions.collect())
     _, exported = read_export(tmp_path / "predictions")
     expected = [(row.user_id, row.business_id, row.prediction) for row in rows]
     assert [(*ids, float(value)) for *ids, value in exported] == expected

@@ -77,6 +77,14 @@ def test_nearest_sets(index):
     assert_same_rows(nearest_sets(index, 4), expected)
 
 
+def test_hub_overlaps_that_are_too_many_to_broadcast(members, monkeypatch):
+    index = build_index(members, hub_size=12)
+    broadcast = nearest_sets(index, 4).collect()
+    monkeypatch.setattr("starcast.operators.similarity.index._MAX_BROADCAST_OVERLAPS", 0)
+    monkeypatch.setattr("starcast.operators.joins.fits_broadcast", lambda table: False)
+    assert_same_rows(nearest_sets(index, 4), broadcast)
+
+
 def test_threshold_sweep(index):
     expected = []
     for step in range(1, 11):
@@ -109,7 +117,8 @@ def test_neighbor_predictions(spark, hub_size):
         weights = {b: JACCARD[name, b] for b in SETS if (user, b) in stars and (name, b) in JACCARD}
         if not weights:
             return 0, sum(stars.values()) / len(stars)
-        return len(weights), sum(w * stars[user, b] for b, w in weights.items()) / sum(weights.values())
+        weighted = sum(weight * stars[user, other] for other, weight in weights.items())
+        return len(weights), weighted / sum(weights.values())
 
     schema = "line_no int, user_id string, business_id string"
     ratings = numbered((*pair, value) for pair, value in stars.items())
@@ -149,7 +158,8 @@ def test_a_member_of_every_set_is_never_paired_off(spark):
 
     sweep = {row.step: row.n_pairs for row in threshold_sweep(index).collect()}
     within_half = (n // 2) * (n // 2 - 1) // 2
-    assert (sweep[3], sweep[5], sweep[10]) == (n * (n - 1) // 2, sweep[3] - within_half, within_half)
+    assert sweep[3] == n * (n - 1) // 2
+    assert (sweep[5], sweep[10]) == (sweep[3] - within_half, within_half)
     groups = similar_groups(index).groupBy("group_id", "group_size", "n_links").count()
     assert_same_rows(groups, [("s00000", n, n - 1, n // 2), ("s00000", n, n // 2, n // 2)])
     nearest = nearest_sets(index, 1).groupBy("neighbor_id").count()

@@ -33,7 +33,8 @@ def test_a_digest_follows_content_but_not_order(spark):
         return storage.content_digest(small_table(spark, rows, "a int, b int"))
 
     assert digest((1, 2), (3, 4)) == digest((3, 4), (1, 2))
-    different = [digest(), digest((1, 2)), digest((1, 2), (1, 2)), digest((1, None)), digest((None, 1))]
+    tables = [[], [(1, 2)], [(1, 2), (1, 2)], [(1, None)], [(None, 1)]]
+    different = [digest(*rows) for rows in tables]
     assert len(set(different)) == len(different)
 
 
@@ -51,7 +52,8 @@ def test_predictions_keep_their_order_and_replace_earlier_ones(spark_at_scale, t
     schema = "row_pos bigint, user_id string, business_id string, prediction double"
     for count in (900, 200):
         rows = [(n, HOSTILE_IDS[n % len(HOSTILE_IDS)], "b", 1 + 4 / n) for n in range(1, count + 1)]
-        exports.write_predictions(small_table(spark_at_scale, rows[::-1], schema), str(tmp_path), "row_pos")
+        backwards = small_table(spark_at_scale, rows[::-1], schema)
+        exports.write_predictions(backwards, str(tmp_path), "row_pos")
     assert len(list(tmp_path.glob("part-*"))) > 1
     assert read_export(tmp_path)[0] == ["user_id", "business_id", "prediction"]
     assert_same_rows(exports.read_predictions(spark_at_scale, str(tmp_path)), rows, tolerance=0)
