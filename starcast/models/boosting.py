@@ -21,9 +21,9 @@ from starcast.sources.storage import shared_root
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Every tree level is one Spark job in which each partition ships a full set of histograms. Smaller
-# partitions than the minimum spend more on that than on their rows.
-MIN_PARTITION_ROWS = 50_000
+# Every tree level is one Spark job in which each partition ships a full set of histograms. That
+# costs about as much as this many rows, so the best partition count grows with a square root.
+ROWS_WORTH_A_PARTITION = 6_000
 MAX_PARTITION_ROWS = 1_000_000
 
 # A single fit leaves the executors idle between its many short jobs.
@@ -81,7 +81,8 @@ def training_rows(matrix: DataFrame) -> DataFrame:
     spark = matrix.sparkSession
     shared_root(spark)
     n_rows = matrix.count()
-    busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // MIN_PARTITION_ROWS)
+    worthwhile = math.isqrt(n_rows // ROWS_WORTH_A_PARTITION)
+    busy_cores = min(spark.sparkContext.defaultParallelism, worthwhile)
     partitions = max(1, busy_cores, math.ceil(n_rows / MAX_PARTITION_ROWS))
     laid_out = matrix.drop("user_id", "business_id").repartition(partitions, "line_no")
     return laid_out.sortWithinPartitions("line_no").checkpoint()

@@ -8,13 +8,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.sources.storage import materialize
-
 Key = str | tuple[str, ...]
 
-# Only the heaviest keys are salted. Any other key holds under a thousandth of the rows, and
-# adaptive execution splits its partition if need be.
-MAX_SALTED_KEYS = 1000
+# Only the heaviest keys are split. Any other key causes under a thousandth of the work, and is
+# joined like in a plain join.
+MAX_SPLIT_KEYS = 1000
 
 # Hot keys are spotted in a sample of this many bytes per shuffle partition. The sample decides
 # only how rows are spread, never which rows are joined.
@@ -52,7 +50,7 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     # A size estimate can be far too high. If that leaves a tiny sample, all rows are counted.
     for fraction in sorted({sampled, 1.0}):
         counts = hashes.sample(fraction, seed=0).rollup("key_hash").count()
-        heaviest = dict(counts.orderBy(F.desc("count")).take(MAX_SALTED_KEYS + 1))
+        heaviest = dict(counts.orderBy(F.desc("count")).take(MAX_SPLIT_KEYS + 1))
         total = heaviest.pop(None, 0)
         if total >= width * MIN_SAMPLE_ROWS:
             break
@@ -70,14 +68,19 @@ def _every_share(n_shares: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), n_shares.cast("int") - 1))
 
 
+def _shares_of(key: Sequence[str], shares: Mapping[int, int]) -> Column:
+    """The number of shares of a row's key: as listed under the key's hash, or else 1."""
+    if not shares:
+        return F.lit(1)
+    listed = ", ".join(f"{code}L" for code in shares)
+    entries = ", ".join(f"{code}L, {count}" for code, count in shares.items())
+    return F.expr(f"if({_key_hash(key)} IN ({listed}), map({entries})[{_key_hash(key)}], 1)")
+
+
 def _salted_join(
     rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, shares: Mapping[int, int]
 ) -> DataFrame:
-    n_shares = F.lit(1)
-    if shares:
-        code, codes = _key_hash(key), ", ".join(f"{code}L" for code in shares)
-        entries = ", ".join(f"{code}L, {count}" for code, count in shares.items())
-        n_shares = F.expr(f"if({code} IN ({codes}), map({entries})[{code}], 1)")
+    n_shares = _shares_of(key, shares)
     salted = rows.withColumn("_salt", _own_share(rows, n_shares))
     copies = table.withColumn("_salt", _every_share(n_shares))
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
@@ -111,33 +114,27 @@ def tiled_join(
     partition, and every two strips meet in a tile of their own. Both sides are read twice.
     """
     width = shuffle_width(left.sparkSession)
+    sizes = (
+        left.selectExpr(f"{_key_hash([key])} AS key_hash", "true AS is_left")
+        .union(right.selectExpr(_key_hash([key]), "false"))
+        .groupBy("key_hash")
+        .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
+    )
+    work = F.expr("(n_left + 1D) * (n_right + 1D)")
+    is_crowded = F.greatest("n_left", "n_right") > tile_rows
+    crowded = sizes.where(is_crowded).orderBy(work.desc()).take(MAX_SPLIT_KEYS)
 
-    def strips(on_side: Column) -> Column:
-        return F.least(F.ceil(F.count_if(on_side) / tile_rows), F.lit(width))
+    def strips(side: str) -> Column:
+        counts = {row.key_hash: math.ceil(row[f"n_{side}"] / tile_rows) for row in crowded}
+        return F.least(_shares_of([key], counts), F.lit(width))
 
-    is_left = F.col("is_left")
-    crowded = materialize(
-        left.select(key, F.lit(True).alias("is_left"))
-        .union(right.select(key, F.lit(False)))
-        .groupBy(key)
-        .agg(strips(is_left).alias("_left_strips"), strips(~is_left).alias("_right_strips"))
-        .where("_left_strips > 1 OR _right_strips > 1")
-    )
     tile = [key, "_left_strip", "_right_strip"]
 
     def into_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        own_strips, other_strips = (F.coalesce(f"{name}s", F.lit(1)) for name in (own, other))
-        return (
-            attach(rows, {key: crowded})
-            .where(other_strips > 0)
-            .select(
-                *rows.columns,
-                _own_share(rows, own_strips).alias(own),
-                _every_share(other_strips).alias(other),
-            )
-            .repartition(width, *tile)
-        )
-
-    left_tiles = into_tiles(left, "_left_strip", "_right_strip")
-    right_tiles = into_tiles(right, "_right_strip", "_left_strip")
+        own_strip = _own_share(rows, strips(own)).alias(f"_{own}_strip")
+        other_strips = _every_share(strips(other)).alias(f"_{other}_strip")
+        matchable = rows.where(strips(other) > 0)
+        return matchable.select("*", own_strip, other_strips).repartition(width, *tile)
+
+    left_tiles, right_tiles = into_tiles(left, "left", "right"), into_tiles(right, "right", "left")
     return left_tiles.join(right_tiles.hint("merge"), tile).drop(*tile[1:])

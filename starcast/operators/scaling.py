@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,3 +87,12 @@ def scale(rows: DataFrame, ranges: DataFrame) -> DataFrame:
 def assemble(matrix: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Add the given feature columns, in that order, as the one vector that MLlib models read."""
     return matrix.withColumn(VECTOR_COLUMN, array_to_vector(F.array(*features)))
+
+
+def disassemble(matrix: DataFrame) -> DataFrame:
+    """Put the 38 feature columns back in the place of their vector."""
+    columns = list(matrix.columns)
+    place = columns.index(VECTOR_COLUMN)
+    elements = [f"{VECTOR_COLUMN}[{n}] AS {name}" for n, name in enumerate(FEATURES)]
+    columns[place : place + 1] = elements
+    return matrix.withColumn(VECTOR_COLUMN, vector_to_array(VECTOR_COLUMN)).selectExpr(*columns)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starcast.functions.encoders import WEEKDAYS, WEEKEND, listed_days
 from starcast.operators.features import FEATURES, encode_businesses, encode_users, enrich
 from starcast.operators.ordering import latest_per_key
-from starcast.operators.scaling import VECTOR_COLUMN, assemble
+from starcast.operators.scaling import VECTOR_COLUMN, assemble, disassemble
 from starcast.plans.history import History
 from starcast.sources.schemas import BUSINESS, PAIR_KEY, USER, Entity
 from starcast.sources.storage import job_folder, write_table
@@ -82,12 +82,12 @@ def feature_ranges(spark: SparkSession, data_dir: str, output_dir: str | None =
 def training_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the ratings with their features scaled to [0, 1] and missing values filled with -1.
 
-    The stored table also holds the 38 features as one vector, ready for MLlib.
+    The table holds the 38 features as one vector, ready for MLlib; the returned view spreads them.
     """
     history = History(spark, data_dir)
     matrix = assemble(history.matrix(history.ratings))
-    stored = write_table(matrix, f"{job_folder(spark, output_dir)}/training_matrix")
-    return stored.drop(VECTOR_COLUMN)
+    packed = matrix.select("line_no", *PAIR_KEY, VECTOR_COLUMN, "stars")
+    return disassemble(write_table(packed, f"{job_folder(spark, output_dir)}/training_matrix"))
 
 
 def scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,9 +41,9 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
 
 
-def file_stamps(spark: SparkSession, path: str) -> str:
-    """Summarise the names, sizes and change times of the files at a path, without reading them."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+def file_stamps(spark: SparkSession, paths: list[str]) -> str:
+    """Summarise the names, sizes and change times of files, without reading them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
     return content_digest(files.select("path", "length", "modificationTime"))
 
 
@@ -60,12 +60,17 @@ def shared_root(spark: SparkSession) -> str:
     setting falls back on a temporary folder.
     """
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not root and not context.master.startswith("local"):
+    in_use = context.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
+    if not root:
+        if not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="starcast-"))
-    return (root or context.getCheckpointDir()).rstrip("/")
+        root = tempfile.mkdtemp(prefix="starcast-")
+    file_system, location = _locate(spark, root)
+    root = file_system.makeQualified(location).toString()
+    if not f"{in_use}/".startswith(f"{root}/"):
+        context.setCheckpointDir(root)
+    return root
 
 
 def job_folder(spark: SparkSession, output_dir: str | None) -> str:

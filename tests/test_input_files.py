@@ -75,6 +75,8 @@ def test_user_line_outcomes(spark):
                 *(whole + rest for rest in ("x", "}", "]", ",", whole, f",{whole}", ' "')),
                 whole + ',{"_end":"end"}]',
                 '{"user_id":"u",}',
+                '{"user_id":"u}',
+                '{"user_id":"u","friends":"' + '\\"' * 300_000,
                 *with_field("average_stars", "NaN", "Infinity", "01", "+1"),
                 *with_field("name", r'"\q"', '"raw\ttab"'),
             ],

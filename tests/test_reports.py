@@ -7,7 +7,6 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from starcast.operators.features import FEATURES
 from starcast.plans import (
     baselines,
     baselines_sql,
@@ -69,9 +68,9 @@ def test_distinct_counts(spark, data_dir):
 
 def test_the_stored_matrix_has_its_features_as_one_vector(spark, awkward_data, tmp_path):
     matrices.training_matrix(spark, awkward_data, str(tmp_path))
-    rows = spark.read.parquet(str(tmp_path / "training_matrix")).collect()
-    assert rows
-    assert all(row.features.toArray().tolist() == [row[name] for name in FEATURES] for row in rows)
+    stored = spark.read.parquet(str(tmp_path / "training_matrix")).collect()
+    spread = [(*ids, *features.toArray().tolist(), stars) for *ids, features, stars in stored]
+    assert_same_rows(spread, run_sql(matrices_sql.TRAINING_MATRIX, awkward_data)[1])
 
 
 def test_pruning_stores_the_used_records_whole(spark, awkward_data, tmp_path):
