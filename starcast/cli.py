@@ -23,7 +23,6 @@ from starcast.plans import (
     similarity,
 )
 from starcast.session import build_session
-from starcast.sources.storage import write_table
 from starcast.streaming import feed, profiles, scoring
 
 Job = Callable[..., DataFrame]
@@ -67,7 +66,7 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Job) -> None:
     summary = about.splitlines()[0].replace("%", "%%")
     command = commands.add_parser(name, help=summary, description=about)
     command.add_argument("data_dir", help="the folder with the input tables")
-    command.add_argument("--result", help="store the result as Parquet here instead of showing it")
+    command.add_argument("--result", help="a new folder to store the result in, as Parquet")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         flag = f"--{parameter.name.replace('_', '-')}"
         if parameter.annotation == "bool":
@@ -95,6 +94,11 @@ def build_parser() -> argparse.ArgumentParser:
         default=FULL_MODELS,
         help="train two small models instead of the full-size ones",
     )
+    predict.add_argument(
+        "--training-ranges",
+        action="store_true",
+        help="scale the pairs by the training ranges instead of their own",
+    )
     predict.set_defaults(job=delivery.predict_ratings)
 
     similar = commands.add_parser("similar", help="Find the similar businesses in a ratings file.")
@@ -113,6 +117,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     job, master, result_path = (options.pop(name, None) for name in ("job", "master", "result"))
     result = job(spark or build_session(master), **options)
     if result_path:
-        write_table(result, result_path)
+        result.write.parquet(result_path)
     else:
         result.show(truncate=40)

@@ -77,15 +77,6 @@ def _shares_of(key: Sequence[str], shares: Mapping[int, int]) -> Column:
     return F.expr(f"if({_key_hash(key)} IN ({listed}), map({entries})[{_key_hash(key)}], 1)")
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, shares: Mapping[int, int]
-) -> DataFrame:
-    n_shares = _shares_of(key, shares)
-    salted = rows.withColumn("_salt", _own_share(rows, n_shares))
-    copies = table.withColumn("_salt", _every_share(n_shares))
-    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
-
-
 def attach(rows: DataFrame, tables: Mapping[Key, DataFrame], how: str = "left") -> DataFrame:
     """Join lookup tables to ``rows``, each on the column or columns it is listed under.
 
@@ -100,7 +91,10 @@ def attach(rows: DataFrame, tables: Mapping[Key, DataFrame], how: str = "left")
         if fits_broadcast(table):
             joined = joined.join(F.broadcast(table), key, how)
         else:
-            joined = _salted_join(joined, table, key, how, hot_keys(rows, key))
+            n_shares = _shares_of(key, hot_keys(rows, key))
+            salted = joined.withColumn("_salt", _own_share(rows, n_shares))
+            copies = table.withColumn("_salt", _every_share(n_shares))
+            joined = salted.join(copies, [*key, "_salt"], how).drop("_salt")
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 

@@ -1,4 +1,4 @@
-"""Correlations and quantiles, each in one pass over the rows."""
+"""Correlations and quantiles, from partial summaries of a bounded size."""
 
 from __future__ import annotations
 
@@ -9,12 +9,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.operators.joins import shuffle_width
-
 Batches = Iterator[pd.DataFrame]
 
 # An estimated quantile is off by at most 1/2000 of the rows.
 QUANTILE_ACCURACY = 2000
+QUANTILE_SHARDS = 256
 
 
 def quantiles(rows: DataFrame, group: str, value: str, percents: Sequence[int]) -> DataFrame:
@@ -46,7 +45,7 @@ def weighted_quantiles(values: DataFrame, group: str, percents: Sequence[int]) -
         values.where("value IS NOT NULL")
         .groupBy(group, "value")
         .agg(weight)
-        .withColumn("shard", F.pmod(F.xxhash64("value"), shuffle_width(values.sparkSession)))
+        .withColumn("shard", F.pmod(F.xxhash64("value"), QUANTILE_SHARDS))
         .withColumn("run", F.floor(share_before(group, "shard") * QUANTILE_ACCURACY))
         .groupBy(group, "shard", "run")
         .agg(F.max("value").alias("value"), weight)

@@ -35,15 +35,24 @@ def _with_rating_summary(history: History, summary: Column, name: str) -> DataFr
 def profile_baseline_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Predict every pair by blending and clamping its two profile averages, and export that."""
+    """Predict every pair by blending and clamping its two profile averages, and export that.
+
+    A missing or non-finite average is null and the other stands alone; without either, the
+    prediction is 3.
+    """
     history = History(spark, data_dir)
     predictions = materialize(history.with_baseline(history.pairs))
-    write_predictions(predictions, f"{job_folder(spark, output_dir)}/predictions", "line_no")
+    path = f"{job_folder(spark, output_dir)}/baseline_predictions"
+    write_predictions(predictions, path, "line_no")
     return predictions
 
 
 def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the hold-out error of the four untrained predictors that a model has to beat."""
+    """Compute the hold-out error of the four untrained predictors that a model has to beat.
+
+    They are the overall mean, the user's mean, the business's mean and the profile blend. An id
+    without ratings falls back on the overall mean.
+    """
     history = History(spark, data_dir)
     mean = F.lit(overall_mean(history.ratings))
     predictors = {
@@ -67,13 +76,19 @@ def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the profile baseline's absolute errors in the five reporting buckets."""
+    """Count the profile baseline's absolute errors in the five reporting buckets.
+
+    Buckets 0 to 4 hold errors in [0, 1), [1, 2), [2, 3), [3, 4) and of 4 or more.
+    """
     histogram = error_histogram(_judged(History(spark, data_dir)))
     return histogram.withColumn("pair_share", F.try_divide("n_pairs", report_total("n_pairs")))
 
 
 def error_by_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break the error down by how many ratings the user and the business have."""
+    """Break the error down by how many ratings the user and the business have.
+
+    A band is named after its least rating count. Only combinations that occur get a row.
+    """
 
     def band(kind: str) -> Column:
         n_ratings = F.coalesce(f"{kind}_history", F.lit(0))
@@ -88,7 +103,10 @@ def error_by_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def worst_predicted_businesses(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
-    """List the businesses that add most to the squared error."""
+    """List the businesses that add most to the squared error.
+
+    ``rank_no`` counts from 1, and ties go to the smaller id.
+    """
     # Six decimals keep the order of floating-point additions from deciding ties.
     order = (F.round("squared_error", 6).desc(), "business_id")
     worst = (
@@ -106,7 +124,10 @@ def worst_predicted_businesses(spark: SparkSession, data_dir: str, top: int = 10
 
 
 def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare predicted with actual stars in half-star bands of the prediction."""
+    """Compare predicted with actual stars in half-star bands of the prediction.
+
+    ``band_no`` is twice the prediction, rounded down: 2 for [1, 1.5), up to 10 for exactly 5.
+    """
     return (
         _judged(History(spark, data_dir))
         .groupBy(F.floor(2 * F.col("prediction")).cast("int").alias("band_no"))

@@ -23,7 +23,11 @@ def _presence(key: list[str], **tables: DataFrame) -> DataFrame:
 
 
 def entity_universe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every user and business in a rating or a pair, and whether it has a profile."""
+    """List every user and business in a rating or a pair, and whether it has a profile.
+
+    One row per ``kind`` and ``entity_id``. Ids that occur only in profiles are left out, because no
+    model would ever read their features.
+    """
     history = History(spark, data_dir)
     return _presence(
         ["kind", "entity_id"],
@@ -38,7 +42,7 @@ def _prune(history: History, entity: Entity, folder: str) -> DataFrame:
     last_lines = records.groupBy(key).agg(F.max("line_no").alias("used_line"))
     used_lines = materialize(last_lines.join(history.needed_ids(entity), key, "left_semi"))
     used = records.join(used_lines.selectExpr("used_line AS line_no"), "line_no", "left_semi")
-    write_table(used, f"{folder}/{entity.profile_table}")
+    write_table(used, f"{folder}/used_{entity.profile_table}")
 
     verdict = (
         F.when(F.col("used_line").isNull(), "unneeded")
@@ -53,13 +57,21 @@ def _prune(history: History, entity: Entity, folder: str) -> DataFrame:
 
 
 def prune_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store only the profile records that the models use, and say why each record stays or goes."""
+    """Store only the profile records that the models use, and say why each record stays or goes.
+
+    The ``verdict`` is the first that applies: 'no_id', 'unneeded' if no rating or pair names the
+    id, 'superseded' by a later record, or 'used'.
+    """
     history, folder = History(spark, data_dir), job_folder(spark, output_dir)
     return reduce(DataFrame.unionByName, (_prune(history, entity, folder) for entity in ENTITIES))
 
 
 def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the pairs by what is known about them: profiles, history or the very same pair."""
+    """Count the pairs by what is known about them: profiles, history or the very same pair.
+
+    One row per combination of the five flags that occurs, with its share of all pairs. It shows how
+    much of a batch each kind of predictor can say anything about.
+    """
     history = History(spark, data_dir)
     asked = history.pairs.select(*PAIR_KEY, F.lit(True).alias("is_pair"))
     pairs = materialize(

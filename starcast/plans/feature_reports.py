@@ -30,7 +30,11 @@ def _side_summary(ranges: DataFrame, side: str) -> DataFrame:
 
 
 def feature_range_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each feature between ratings and pairs; count pairs outside the training range."""
+    """Compare each feature between ratings and pairs; count pairs outside the training range.
+
+    Each side has its minimum, maximum, mean and share of missing values. Where they differ, scaling
+    the pairs on their own would distort the predictions.
+    """
     history = History(spark, data_dir)
     # One row per feature.
     train = F.broadcast(_side_summary(history.training_ranges, "train"))
@@ -46,7 +50,10 @@ def feature_range_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate each feature with the stars, over the ratings that have the feature."""
+    """Correlate each feature with the stars, over the ratings that have the feature.
+
+    The correlation is null where the feature or the stars are constant on those ``n_rows``.
+    """
     history = History(spark, data_dir)
     summaries = {
         "star_sum": F.sum("stars"),
@@ -60,7 +67,10 @@ def feature_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find redundant features by correlating every two of them over the ratings."""
+    """Find redundant features by correlating every two of them over the ratings.
+
+    One row for each of the 703 pairs, over the ``n_rows`` ratings that have both features.
+    """
     history = History(spark, data_dir)
     enriched = enrich(history.ratings, history.users, history.businesses)
     names = {"column_1": "feature_1", "column_2": "feature_2"}
@@ -68,7 +78,10 @@ def feature_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of each feature, to show which long tails scaling squeezes to zero."""
+    """Estimate percentiles of each feature, to show which long tails scaling squeezes to zero.
+
+    Every estimate is a value of the feature, and its rank is off by at most 0.05% of the ratings.
+    """
     history = History(spark, data_dir)
     values = weighted_values(history.ratings, history.users, history.businesses)
     wanted = feature_list(spark).select("feature", F.explode(F.lit(FEATURE_PERCENTS)).alias("pct"))
@@ -77,7 +90,10 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_code_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which different place texts get the same code, so that no model can tell them apart."""
+    """Show which different place texts get the same code, so that no model can tell them apart.
+
+    One row per field and code that several texts share, with the first and last of them.
+    """
     businesses = History(spark, data_dir).current_profiles(BUSINESS, *PLACE_FIELDS)
     texts = businesses.unpivot([], list(PLACE_FIELDS), "field_name", "text").dropna()
     return (
@@ -95,7 +111,11 @@ def text_code_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attribute_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weigh every business attribute as a candidate flag: how often it is set, and the stars."""
+    """Weigh every business attribute as a candidate flag: how often it is set, and the stars.
+
+    One row per attribute key. Every business counts as true, false, other or absent, and the two
+    means cover all ratings of the true and of the false businesses.
+    """
     history = History(spark, data_dir)
     businesses = history.current_profiles(BUSINESS, "attributes")
     n_businesses = businesses.agg(F.count("*")).scalar()

@@ -15,12 +15,20 @@ from starcast.sources.storage import job_folder, write_table
 
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode each user's last profile as 19 unscaled features."""
+    """Encode each user's last profile as 19 unscaled features.
+
+    Counts and the star average are copied, with NaN and infinities as null. The friend list, the
+    elite years and the sign-up date become sums; see :mod:`starcast.functions.encoders`.
+    """
     return encode_users(History(spark, data_dir).profiles(USER)).drop("line_no")
 
 
 def business_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode each business's last profile, with its attributes and hours, as 19 features."""
+    """Encode each business's last profile, with its attributes and hours, as 19 features.
+
+    Texts become code-point sums and maps their key counts. An attribute is -1 where it is absent
+    and null where its value is unusable.
+    """
     return encode_businesses(History(spark, data_dir).profiles(BUSINESS)).drop("line_no")
 
 
@@ -57,7 +65,10 @@ def entity_feature_table(
 
 
 def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach the unscaled user and business features to every valid rating."""
+    """Attach the unscaled user and business features to every valid rating.
+
+    Repeated ratings stay, and so do those without a profile, whose features are null.
+    """
     history = History(spark, data_dir)
     enriched = enrich(history.ratings, history.users, history.businesses)
     return enriched.select("line_no", *PAIR_KEY, *FEATURES, "stars")
@@ -99,6 +110,9 @@ def scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoring_matrix_train_ranges(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Scale the pairs by the stored training ranges, so that no pair depends on its batch."""
+    """Scale the pairs by the stored training ranges, so that no pair depends on its batch.
+
+    Values are not clipped, so they may lie outside [0, 1]. Missing values become -1.
+    """
     history = History(spark, data_dir)
     return history.matrix(history.pairs, _store_training_ranges(history, output_dir))

@@ -42,7 +42,10 @@ def _upsert(table: KeyedTable, label: str, incoming: DataFrame, when_in_both: Co
 def upsert_user_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, source: str | None = None
 ) -> DataFrame:
-    """Merge a user file into the stored profiles; a new record replaces a stored one whole."""
+    """Merge a user file into the stored profiles; a new record replaces a stored one whole.
+
+    Returns every user with a ``change_kind``: 'inserted', 'replaced' or 'kept'.
+    """
     folder = job_folder(spark, output_dir)
     table = KeyedTable(spark, f"{folder}/user_profiles", [USER.key])
     table.create(latest_per_key(History(spark, data_dir).profiles(USER), USER.key).drop("line_no"))
@@ -70,7 +73,10 @@ def upsert_business_features(
 def merge_rating_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, source: str | None = None
 ) -> DataFrame:
-    """Add a ratings file to each user's stored rating count and star sum, exactly once."""
+    """Add a ratings file to each user's stored rating count and star sum, exactly once.
+
+    Returns every user's totals after the merge, and in ``n_added`` what the file contributed.
+    """
     folder = job_folder(spark, output_dir)
     table = KeyedTable(spark, f"{folder}/user_totals", [USER.key])
     table.create(star_totals(History(spark, data_dir).ratings, USER.key))

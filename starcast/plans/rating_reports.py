@@ -28,7 +28,11 @@ def rating_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_average_gap(
     spark: SparkSession, data_dir: str, min_ratings: int = 5, min_gap: float = 0.5
 ) -> DataFrame:
-    """Find profiles whose stated star average, the strongest feature, belies their ratings."""
+    """Find profiles whose stated star average, the strongest feature, belies their ratings.
+
+    ``gap`` is the observed mean less the stated one. Ids with fewer than ``min_ratings`` ratings,
+    or an absolute gap below ``min_gap``, are left out.
+    """
     history = History(spark, data_dir)
 
     def compare(entity: Entity) -> DataFrame:
@@ -49,19 +53,29 @@ def profile_average_gap(
 
 
 def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every rating its user's and its business's mean stars, without its own pair."""
+    """Give every rating its user's and its business's mean stars, without its own pair.
+
+    ``user_n`` and ``business_n`` count the ratings behind the means, which are null without any.
+    """
     return leave_pair_out_means(History(spark, data_dir).ratings)
 
 
 def friend_rating_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every pair how the user's friends rated that business."""
+    """Tell for every pair how the user's friends rated that business.
+
+    Friendship is one-way, as listed in the user's last profile. ``friend_stars`` is null if none of
+    the ``n_friends`` has rated the business.
+    """
     history = History(spark, data_dir)
     friend_lists = history.current_profiles(USER, "friends")
     return friend_opinions(history.pairs, friend_lists, history.ratings)
 
 
 def category_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the ratings per business category, which the single category code hides."""
+    """Summarise the ratings per business category, which the single category code hides.
+
+    A rating counts in every category of its business, and unrated businesses count too.
+    """
     history = History(spark, data_dir)
     businesses = history.current_profiles(BUSINESS, "categories")
     listed = materialize(businesses.withColumn("categories", list_items(F.col("categories"))))
@@ -85,7 +99,10 @@ def _distinct_estimate(*columns: str) -> Column:
 
 
 def approx_distinct_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct users, businesses and rated pairs per state, '' where it is unknown."""
+    """Estimate the distinct users, businesses and rated pairs per state, '' where it is unknown.
+
+    The rating count is exact. The estimates come from sketches, so no id is shuffled for them.
+    """
     history = History(spark, data_dir)
     return (
         attach(history.ratings, {BUSINESS.key: history.current_profiles(BUSINESS, "state")})

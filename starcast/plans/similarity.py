@@ -53,7 +53,11 @@ def export_similar_businesses(spark: SparkSession, ratings_file: str, output_dir
 def similar_businesses_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export, sorted, all pairs of businesses in the ratings file that share half their raters."""
+    """Export, sorted, all pairs of businesses in the ratings file that share half their raters.
+
+    Similarity is shared raters over the raters that either business has, and exactly one half
+    counts. Each pair appears once, smaller id first, and ``row_pos`` follows the export's order.
+    """
     ratings_file = RATINGS_CSV.path_in(spark, data_dir)
     return export_similar_businesses(spark, ratings_file, job_folder(spark, output_dir))
 
@@ -61,7 +65,10 @@ def similar_businesses_export(
 def similar_pairs_with_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the similar businesses, read the file back and compare their places and stars."""
+    """Export the similar businesses, read the file back and compare their places and stars.
+
+    ``same_city`` asks for the same city and state, and is null if any of the four is unknown.
+    """
     path = f"{job_folder(spark, output_dir)}/similar_businesses"
     write_similar_pairs(_as_business_pairs(similar_pairs(_business_index(spark, data_dir))), path)
     profiles = History(spark, data_dir).current_profiles(BUSINESS, "city", "state", "stars")
@@ -84,33 +91,51 @@ def similar_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_user_pairs(spark: SparkSession, data_dir: str, min_shared: int = 3) -> DataFrame:
-    """Find users who have at least half of their businesses in common."""
+    """Find users who have at least half of their businesses in common.
+
+    They must share at least ``min_shared``, or any two raters of one popular business would match.
+    """
     index = build_index(memberships(History(spark, data_dir).ratings, "user_id", "business_id"))
     pairs = similar_pairs(index, Threshold(min_shared=min_shared))
     return pairs.withColumnsRenamed({"id_1": "user_id_1", "id_2": "user_id_2"})
 
 
 def similar_business_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group businesses that are similar to each other, directly or through others."""
+    """Group businesses that are similar to each other, directly or through others.
+
+    One row per business with a similar partner. ``group_id`` is the group's smallest business id,
+    and ``n_links`` counts the business's own partners.
+    """
     groups = similar_groups(_business_index(spark, data_dir))
     return groups.withColumnRenamed("set_id", "business_id")
 
 
 def similarity_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the pairs and businesses that each threshold from 10% to 100% would keep."""
+    """Count the pairs and businesses that each threshold from 10% to 100% would keep.
+
+    ``n_at_threshold`` counts the pairs exactly on a threshold: those that a strict bound would
+    lose.
+    """
     return threshold_sweep(_business_index(spark, data_dir), steps=10).selectExpr(
         "step * 10 AS threshold_pct", "n_pairs", "n_at_threshold", "n_sets AS n_businesses"
     )
 
 
 def top_similar_businesses(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """Give every business its nearest businesses, however low their similarity."""
+    """Give every business its nearest businesses, however low their similarity.
+
+    Any business that shares a rater is a candidate, and ties go to the smaller ``neighbor_id``.
+    """
     nearest = nearest_sets(_business_index(spark, data_dir), top)
     return nearest.withColumnRenamed("set_id", "business_id")
 
 
 def recommend_similar_businesses(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
-    """Recommend to each user unrated businesses that are nearest to ones they liked."""
+    """Recommend to each user unrated businesses that are nearest to ones they liked.
+
+    The candidates are the ten nearest of each business that the user gave at least 4 stars.
+    ``score`` is a candidate's best similarity, and ``because_of`` the liked business behind it.
+    """
     ratings = History(spark, data_dir).ratings
     rated = materialize(ratings.groupBy(*PAIR_KEY).agg(F.max("stars").alias("stars")))
     index = build_index(rated.selectExpr("business_id AS set_id", "user_id AS member"))
@@ -180,6 +205,9 @@ def similar_pairs_refresh(
     """Bring the stored similar businesses up to date with the rating feed, and report changes.
 
     The first run stores the pairs and raters of the history under ``output_dir``.
+
+    Returns every old or new pair with both similarities and a ``change_kind``: 'added', 'removed',
+    'changed' or 'unchanged'.
     """
     folder = job_folder(spark, output_dir)
     raters = KeyedTable(spark, f"{folder}/business_raters", ["set_id", "member"])

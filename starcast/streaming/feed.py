@@ -68,7 +68,11 @@ def _accumulate(
 def stream_append_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append each valid rating of the feed to a table under its own day; quarantine the rest."""
+    """Append each valid rating of the feed to a table under its own day; quarantine the rest.
+
+    A rating's day is when it was given, or else received. It ``is_late`` if it was received more
+    than 24 hours after it was given.
+    """
     folder = job_folder(spark, output_dir)
     ratings = KeyedTable(spark, f"{folder}/feed_ratings", ["rating_id"])
     quarantine = KeyedTable(spark, f"{folder}/quarantine/rating_feed", ["rating_id"])
@@ -91,7 +95,10 @@ def stream_append_ratings(
 def stream_business_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each business's rating count, star sum and mean current, starting from the history."""
+    """Keep each business's rating count, star sum and mean current, starting from the history.
+
+    ``n_streamed`` counts the ratings that came from the feed.
+    """
     table = KeyedTable(spark, f"{job_folder(spark, output_dir)}/business_totals", [BUSINESS.key])
     start = star_totals(History(spark, data_dir).ratings, BUSINESS.key)
     table.create(start.selectExpr("*", "0L AS n_streamed"))
@@ -125,7 +132,10 @@ def stream_training_rows(
 def stream_daily_error(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Track the profile baseline's RMSE and error buckets per day, late ratings included."""
+    """Track the profile baseline's RMSE and error buckets per day, late ratings included.
+
+    The table keeps sums, so a late rating simply corrects the row of its own day.
+    """
     history = History(spark, data_dir)
     table = KeyedTable(spark, f"{job_folder(spark, output_dir)}/daily_error", ["rating_day"])
     stated = [materialize(history.stated_stars(entity)) for entity in ENTITIES]
@@ -161,7 +171,10 @@ def _merge_sightings(stored: DataFrame, seen: DataFrame, *key: str) -> DataFrame
 def stream_new_entities(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Spot users and businesses without a rating in the history, and tell if they have profiles."""
+    """Spot users and businesses without a rating in the history, and tell if they have profiles.
+
+    Each comes with the count and the earliest day of its ratings in the feed.
+    """
     history, key = History(spark, data_dir), ["kind", "entity_id"]
     table = KeyedTable(spark, f"{job_folder(spark, output_dir)}/new_entities", key)
     known = materialize(per_entity(history.ratings).distinct())

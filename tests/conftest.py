@@ -18,7 +18,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -113,6 +113,17 @@ def test_another_pairs_file_replaces_the_output_and_its_stars_have_no_effect(
     assert file_times(output / "models" / "b") == model_before
 
 
+def test_with_training_ranges_a_prediction_ignores_its_batch(spark, files, output, tmp_path):
+    def predict(pairs_file):
+        return delivery.predict_ratings(
+            spark, str(files), str(output), str(pairs_file), MODELS, training_ranges=True
+        )
+
+    among_all = predict(files / "pairs.csv").orderBy("row_pos").first()
+    (tmp_path / "one.csv").write_text(f"header\n{among_all.user_id},{among_all.business_id}")
+    assert predict(tmp_path / "one.csv").collect() == [among_all]
+
+
 def test_the_learning_curve_falls_to_the_finished_models_error(spark, files, output):
     curve = delivery.training_learning_curve(spark, str(files), str(output), MODELS[1])
     iterations, errors, counts = zip(*sorted(curve.collect()))
@@ -147,6 +158,6 @@ def test_the_similar_command_exports_sorted_pairs(spark, files, medium_data, tmp
 
 
 def test_any_job_runs_from_the_command_line_with_its_options(spark, small_data, tmp_path):
-    options = ["--top", "3", "--result", str(tmp_path)]
+    options = ["--top", "3", "--result", str(tmp_path / "worst")]
     cli.main(["worst_predicted_businesses", small_data, *options], spark)
-    assert spark.read.parquet(str(tmp_path)).count() == 3
+    assert spark.read.parquet(str(tmp_path / "worst")).count() == 3

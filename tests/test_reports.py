@@ -78,14 +78,14 @@ def test_pruning_stores_the_used_records_whole(spark, awkward_data, tmp_path):
     for entity in ENTITIES:
         used = verdicts.where(f"kind = '{entity.kind}' AND verdict = 'used'")
         records = read_table(spark, awkward_data, entity.profile_table)
-        stored = spark.read.parquet(str(tmp_path / entity.profile_table))
+        stored = spark.read.parquet(str(tmp_path / f"used_{entity.profile_table}"))
         assert_same_rows(stored, records.join(used, "line_no", "left_semi"))
 
 
 def test_baseline_predictions_are_exported_in_line_order(spark, awkward_data, tmp_path):
     predictions = baselines.profile_baseline_predictions(spark, awkward_data, str(tmp_path))
     rows = sorted(predictions.collect())
-    _, exported = read_export(tmp_path / "predictions")
+    _, exported = read_export(tmp_path / "baseline_predictions")
     expected = [(row.user_id, row.business_id, row.prediction) for row in rows]
     assert [(*ids, float(value)) for *ids, value in exported] == expected
 
