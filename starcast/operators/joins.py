@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 Key = str | tuple[str, ...]
@@ -42,6 +42,11 @@ def _key_hash(key: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'string({name})' for name in key)})"
 
 
+def _heaviest(counts: DataFrame, weight: Column, n: int) -> list[Row]:
+    """Fetch only ``n`` rows. A plain ``take`` would fetch that many from every partition."""
+    return counts.orderBy(weight.desc()).limit(n).coalesce(1).collect()
+
+
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     """Map the hash of each key that would overfill a partition to the shares that it needs."""
     width = shuffle_width(rows.sparkSession)
@@ -50,7 +55,7 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     # A size estimate can be far too high. If that leaves a tiny sample, all rows are counted.
     for fraction in sorted({sampled, 1.0}):
         counts = hashes.sample(fraction, seed=0).rollup("key_hash").count()
-        heaviest = dict(counts.orderBy(F.desc("count")).take(MAX_SPLIT_KEYS + 1))
+        heaviest = dict(_heaviest(counts, F.col("count"), MAX_SPLIT_KEYS + 1))
         total = heaviest.pop(None, 0)
         if total >= width * MIN_SAMPLE_ROWS:
             break
@@ -116,7 +121,7 @@ def tiled_join(
     )
     work = F.expr("(n_left + 1D) * (n_right + 1D)")
     is_crowded = F.greatest("n_left", "n_right") > tile_rows
-    crowded = sizes.where(is_crowded).orderBy(work.desc()).take(MAX_SPLIT_KEYS)
+    crowded = _heaviest(sizes.where(is_crowded), work, MAX_SPLIT_KEYS)
 
     def strips(side: str) -> Column:
         counts = {row.key_hash: math.ceil(row[f"n_{side}"] / tile_rows) for row in crowded}

@@ -41,8 +41,8 @@ class Threshold:
     min_shared: int = 1
 
     def __post_init__(self) -> None:
-        if not 0 < self.similarity <= 1:
-            raise ValueError(f"similarity must lie in (0, 1], not {self.similarity}")
+        if not (isinstance(self.similarity, Fraction) and 0 < self.similarity <= 1):
+            raise ValueError(f"similarity must be a Fraction in (0, 1], not {self.similarity!r}")
 
     def needed(self, both_sizes: str = "size_a + size_b") -> str:
         """SQL for the number of members that two sets of these sizes have to share."""

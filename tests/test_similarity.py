@@ -68,6 +68,12 @@ def test_similar_pairs(members, threshold):
     assert_same_rows(similar_pairs(build_index(members), threshold), true_pairs(threshold))
 
 
+@pytest.mark.parametrize("value", [0.5, Fraction(0), Fraction(3, 2)])
+def test_a_threshold_has_to_be_an_exact_share(value):
+    with pytest.raises(ValueError, match="Fraction"):
+        Threshold(value)
+
+
 def test_nearest_sets(index):
     expected = []
     for name in SETS:
