@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from starcast.session import build_session
+from starcast.sources.storage import CHECKPOINT_SETTING
 from tests.awkward import awkward_tables
 from tests.helpers import data_folder
 
@@ -21,10 +22,11 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("local[*]", settings)
+    if not session.conf.get(CHECKPOINT_SETTING, None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ HOSTILE_IDS = [*ODD_IDS, "back\\slash", '"', "null", "\ttab", "carriage\rreturn"
 
 def test_scratch_tables_go_to_the_shared_folder(spark):
     (file, *_) = storage.materialize(spark.range(3)).inputFiles()
-    assert spark.conf.get("spark.checkpoint.dir") in file
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert urlparse(file).path.startswith(urlparse(shared).path)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
