@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import attach
-from starcast.sources.storage import materialize
+from starcast.sources.storage import materialize, supersede
 
 
 def _lowest_neighbors(edges: DataFrame, name: str) -> DataFrame:
@@ -51,6 +51,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = materialize(ordered.where("high != low").distinct())
     contractions = cycle((_large_star, _small_star))
     while not _is_star_forest(edges):
-        edges = materialize(next(contractions)(edges).distinct())
+        edges = supersede(edges, next(contractions)(edges).distinct())
     centres = edges.select("low").distinct().select("low", "low")
     return edges.select("high", "low").union(centres).toDF("node", "component")

@@ -28,14 +28,15 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _estimated_bytes(table: DataFrame) -> int:
+def estimated_bytes(table: DataFrame) -> int:
+    """The optimizer's estimate of a table's size."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Tell whether the optimizer's size estimate is within the session's broadcast limit."""
     settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return _estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
 def _key_hash(key: Sequence[str]) -> str:
@@ -51,7 +52,7 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     """Map the hash of each key that would overfill a partition to the shares that it needs."""
     width = shuffle_width(rows.sparkSession)
     hashes = rows.selectExpr(f"{_key_hash(key)} AS key_hash")
-    sampled = min(1.0, width * SAMPLE_BYTES / max(1, _estimated_bytes(rows)))
+    sampled = min(1.0, width * SAMPLE_BYTES / max(1, estimated_bytes(rows)))
     # A size estimate can be far too high. If that leaves a tiny sample, all rows are counted.
     for fraction in sorted({sampled, 1.0}):
         counts = hashes.sample(fraction, seed=0).rollup("key_hash").count()

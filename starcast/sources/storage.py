@@ -9,6 +9,8 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+import weakref
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SCRATCH_FOLDER = f"starcast-scratch-{uuid.uuid4().hex}"
+_SCRATCH_TABLES: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def _locate(spark: SparkSession, path: str):
@@ -49,8 +52,14 @@ def file_stamps(spark: SparkSession, paths: list[str]) -> str:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
+    write_bytes(spark, path, b"")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file."""
     file_system, location = _locate(spark, path)
-    file_system.create(location).close()
+    with closing(file_system.create(location)) as stream:
+        stream.write(content)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -78,19 +87,42 @@ def job_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or f"{shared_root(spark)}/starcast-output-{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """Name a new file or folder in shared storage that goes away when this process ends."""
+    scratch = f"{shared_root(spark)}/{_SCRATCH_FOLDER}"
+    file_system, location = _locate(spark, scratch)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return f"{scratch}/{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch table in shared storage and read them from there.
 
     The result survives the loss of any executor, carries no lineage and has a size that the
-    optimizer knows. The scratch folder belongs to this process and goes away when it ends.
+    optimizer knows. It lasts until it is released or this process ends.
     """
     spark = rows.sparkSession
-    scratch = f"{shared_root(spark)}/{_SCRATCH_FOLDER}"
-    path = f"{scratch}/{uuid.uuid4().hex}"
+    path = scratch_path(spark)
     rows.write.parquet(path)
-    file_system, location = _locate(spark, scratch)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _SCRATCH_TABLES[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free results of ``materialize`` that nothing will read again. Other tables are left alone."""
+    for table in tables:
+        if path := _SCRATCH_TABLES.pop(table, None):
+            file_system, location = _locate(table.sparkSession, path)
+            file_system.delete(location, True)
+
+
+def supersede(earlier: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next state of a loop, then free the state that it was computed from."""
+    table = materialize(rows)
+    release(earlier)
+    return table
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
