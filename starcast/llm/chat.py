@@ -57,8 +57,8 @@ class Template:
     """Marks each message as ``opening + role + separator + text + closing``.
 
     Inside roles and texts, backslashes are doubled and one more is put after the first character
-    of any marker, so that no text can forge a turn. Markers must therefore start with a character
-    that occurs nowhere else in them.
+    of any marker, so that no text can forge a turn. Markers must therefore have at least two
+    characters, no backslash, and a first character that occurs nowhere else in any of them.
     """
 
     opening: str = "<turn>"
@@ -68,7 +68,7 @@ class Template:
     def __post_init__(self) -> None:
         firsts, rests = {m[:1] for m in self.markers}, [m[1:] for m in self.markers]
         if not all(rests) or "\\" in "".join(self.markers) or firsts & set("".join(rests)):
-            raise ValueError("markers need a first character of their own, and no backslash")
+            raise ValueError("a marker needs a first character of its own, a rest and no backslash")
 
     @property
     def markers(self) -> tuple[str, str, str]:
