@@ -1,7 +1,7 @@
 """Near-duplicate embeddings by spherical-cap filters.
 
 Equal vectors are first reduced to one node with a weight. Each node is decoded to the filters of a
-``ProductCode``, and nodes with the same closest filter form a cell. The join on filters pairs cells,
+``FilterFamily``, and nodes with the same closest filter form a cell. The join on filters pairs cells,
 not vectors, so it stays small however many near copies there are. Every two vectors of paired cells
 are then verified exactly once: wholesale if the cones around the cells prove that all of them link
 or that none do, and otherwise by matrix products in bounded tiles. No pairs are ever emitted, only
@@ -21,14 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.arrays import from_lists, offsets_of, spanning_links, to_lists
-from starcast.llm.product_code import ProductCode, calibrate, unit_rows
+from starcast.llm.product_code import FilterFamily, calibrate, unit_rows
 from starcast.llm.tasks import Batches, Columns, map_batches, spread
 from starcast.operators.components import connected_components
 from starcast.operators.joins import attach, shuffle_width, tiled_join
 from starcast.sources.storage import materialize, release
 
 MIN_COSINE = 0.9
-RECALL_AT_THRESHOLD = 0.97
+RECALL_AT_THRESHOLD = 0.98
 TILE_ROWS = 512
 DECODED_ROWS = 256
 
@@ -42,16 +42,16 @@ def _angle(a: str, b: str) -> Column:
     return F.acos(F.greatest(F.least(cosine, F.lit(1.0)), F.lit(-1.0)))
 
 
-def _decode(nodes: DataFrame, code: ProductCode) -> DataFrame:
+def _decode(nodes: DataFrame, family: FilterFamily) -> DataFrame:
     """Replace each vector by its direction, and add its filters and the closest as ``home``."""
-    shared = nodes.sparkSession.sparkContext.broadcast(code)
+    shared = nodes.sparkSession.sparkContext.broadcast(family)
 
     def work(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             for start in range(0, len(batch), DECODED_ROWS):
                 part = batch.slice(start, DECODED_ROWS)
                 values, sizes = from_lists(part["embedding"])
-                is_component = np.arange(len(shared.value.rotation)) < sizes[:, None]
+                is_component = np.arange(shared.value.dimensions) < sizes[:, None]
                 padded = np.zeros(is_component.shape)
                 padded[is_component] = values
                 units = unit_rows(padded)
@@ -186,10 +186,10 @@ def _verified_links(judged: DataFrame, members: DataFrame, min_cosine: float) ->
     )
 
 
-def _link_nodes(nodes: DataFrame, code: ProductCode, min_cosine: float) -> DataFrame:
+def _link_nodes(nodes: DataFrame, family: FilterFamily, min_cosine: float) -> DataFrame:
     """Rows of ``(node, n_links, other)``: counts to add up, and links that span each group."""
     max_angle = math.acos(min_cosine)
-    points = materialize(_decode(nodes, code))
+    points = materialize(_decode(nodes, family))
     pairs = _paired_homes(points)
     involved = pairs.select(F.explode(F.array("home_a", "home_b")).alias("home")).distinct()
     candidates = points.drop("filters").join(involved, "home", "left_semi")
@@ -234,8 +234,8 @@ def embedding_groups(
         )
     )
     n_nodes, dimensions = nodes.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    code = calibrate(n_nodes, dimensions or 1, min_cosine, recall, seed)
-    links = _link_nodes(nodes, code, min_cosine)
+    family = calibrate(n_nodes, dimensions or 1, min_cosine, recall, seed)
+    links = _link_nodes(nodes, family, min_cosine)
     groups = (
         nodes.join(links.groupBy("node").agg(F.sum("n_links").alias("gained")), "node", "left")
         .join(connected_components(links.select("node", "other")), "node", "left")

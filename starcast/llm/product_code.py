@@ -2,8 +2,11 @@
 
 After a random rotation a vector is cut into a few blocks, each with its own random codewords. Every
 choice of one codeword per block is a filter direction, so there are far more filters than stored
-codewords. A vector passes a filter if their inner product reaches a threshold. Close vectors very
-likely share a filter, and unrelated ones almost never do.
+codewords. A vector passes a filter if their inner product reaches a threshold. Close vectors often
+share a filter, and unrelated ones almost never do.
+
+The filters of one code have codewords in common and so tend to miss the same pairs. Several
+independent codes with short lists therefore reach a given recall with far fewer filters per vector.
 """
 
 from __future__ import annotations
@@ -18,12 +21,13 @@ from starcast.llm.arrays import ranges, run_numbers
 MIN_BLOCK_DIMENSIONS = 16
 MAX_CODEWORDS = 2048
 
-# Mean numbers of filters per vector that calibration tries, cheapest first.
-LIST_SIZES = (8, 16, 32, 48, 64, 96, 128, 192, 256, 512, 1024)
-CALIBRATION_PAIRS = 1000
+# A code has this many filters for each vector of the table, so a vector meets about equally few
+# unrelated ones whatever the table's size. On average it passes LIST_SIZE of a code's filters.
+FILTERS_PER_VECTOR = 256
+LIST_SIZE = 6
 
-# Unrelated vectors that one vector is to meet in its filters, whatever the size of the table.
-CHANCE_PARTNERS = 2
+CALIBRATION_PAIRS = 2000
+MAX_CODES = 500
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -91,34 +95,55 @@ def _list_decode(scores: np.ndarray, words: np.ndarray, cap: float) -> tuple[np.
 def _cap_for(code: ProductCode, units: np.ndarray, list_size: int) -> float:
     """Lower the cap until the vectors pass ``list_size`` filters on average."""
     scores, words = _by_falling_score(code.block_scores(units))
-    cap = float(np.median(scores[:, :, 0].sum(axis=0)))
+    cap = float(scores[:, :, 0].sum(axis=0).max())
     while len(_list_decode(scores, words, cap)[0]) < list_size * len(units):
         cap *= 0.993
     return cap
 
 
+@dataclass(frozen=True)
+class FilterFamily:
+    """Independent codes of one shape, with their filters numbered apart."""
+
+    codes: tuple[ProductCode, ...]
+
+    @property
+    def dimensions(self) -> int:
+        """The size of the vectors that can be decoded."""
+        return len(self.codes[0].rotation)
+
+    def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``ProductCode.decode``, with each vector's lists one after the other."""
+        lists, counts = zip(*(code.decode(units) for code in self.codes))
+        filters = np.concatenate([found * len(lists) + n for n, found in enumerate(lists)])
+        owners = np.concatenate([run_numbers(sizes) for sizes in counts])
+        return filters[np.argsort(owners, kind="stable")], np.sum(counts, axis=0)
+
+
 def calibrate(
     n_vectors: int, dimensions: int, min_cosine: float, recall: float, seed: int
-) -> ProductCode:
-    """Find the cheapest code under which pairs at exactly ``min_cosine`` meet with ``recall``.
+) -> FilterFamily:
+    """Draw as many codes as it takes for pairs at exactly ``min_cosine`` to meet with ``recall``.
 
-    The rotation is random, so every pair at one angle has the same chance, and simulated pairs
-    stand for all data. Closer pairs meet more surely.
+    Rotations are random, so every pair at one angle has the same chance, and simulated pairs stand
+    for all data. Closer pairs meet more surely.
     """
-    rng = np.random.default_rng(seed)
-    for list_size in LIST_SIZES:
-        n_filters = max(n_vectors, 1000) * list_size**2 / CHANCE_PARTNERS
-        code = ProductCode.random(dimensions, n_filters, rng)
-        unrotated = replace(code, rotation=np.eye(code.rotation.shape[1]))
-        first, noise = rng.normal(size=(2, CALIBRATION_PAIRS, code.rotation.shape[1]))
-        first = unit_rows(first)
-        aside = unit_rows(noise - first * np.vecdot(first, noise)[:, None])
-        second = min_cosine * first + math.sqrt(1 - min_cosine**2) * aside
-        unrotated = replace(unrotated, cap=_cap_for(unrotated, first[:200], list_size))
-        lists = [
-            np.split(filters, np.cumsum(counts)[:-1])
-            for filters, counts in map(unrotated.decode, (first, second))
-        ]
-        if np.mean([len(np.intersect1d(a, b)) > 0 for a, b in zip(*lists)]) >= recall:
-            return replace(code, cap=unrotated.cap)
-    raise ValueError(f"no code finds {recall:.0%} of the pairs at cosine {min_cosine}")
+    rng, n_filters = np.random.default_rng(seed), max(n_vectors, 1000) * FILTERS_PER_VECTOR
+    trial = ProductCode.random(dimensions, n_filters, rng)
+    trial = replace(trial, rotation=np.eye(trial.rotation.shape[1]))
+    first, noise = map(unit_rows, rng.normal(size=(2, CALIBRATION_PAIRS, len(trial.rotation))))
+    aside = unit_rows(noise - first * np.vecdot(first, noise)[:, None])
+    second = min_cosine * first + math.sqrt(1 - min_cosine**2) * aside
+    trial = replace(trial, cap=_cap_for(trial, first[:500], LIST_SIZE))
+    visits = (
+        filters * CALIBRATION_PAIRS + run_numbers(counts)
+        for filters, counts in map(trial.decode, (first, second))
+    )
+    n_met = len(np.unique(np.intersect1d(*visits) % CALIBRATION_PAIRS))
+    # Two standard errors below the simulated rate.
+    chance = (n_met - 2 * math.sqrt(n_met)) / CALIBRATION_PAIRS
+    if (1 - chance) ** MAX_CODES > 1 - recall:
+        raise ValueError(f"cap filters cannot find {recall:.1%} of pairs at cosine {min_cosine}")
+    n_codes = math.ceil(math.log(1 - recall, 1 - chance))
+    codes = (ProductCode.random(dimensions, n_filters, rng) for _ in range(n_codes))
+    return FilterFamily(tuple(replace(code, cap=trial.cap) for code in codes))
