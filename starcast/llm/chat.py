@@ -26,7 +26,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.tasks import SLICE_BYTES, Batches, Columns, map_batches, slices
+from starcast.llm.tasks import SLICE_BYTES, slices
+from starcast.operators.batches import Batches, Columns, map_batches
 
 TURNS_PER_PART = 128
 TRAINED_ROLE = "assistant"

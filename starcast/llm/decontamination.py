@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from starcast.llm.arrays import bounded_ranges, offsets_of, ranges, run_numbers
 from starcast.llm.characters import Characters
-from starcast.llm.tasks import Batches, Columns, id_and_text, map_batches, slices, spread
+from starcast.llm.tasks import id_and_text, slices, spread
+from starcast.operators.batches import Batches, Columns, map_batches
 from starcast.sources.storage import materialize
 
 # Shared q-grams that are counted in one step, and regions that are aligned in one step.

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from starcast.llm.arrays import from_lists, offsets_of, spanning_links, to_lists
 from starcast.llm.product_code import FilterFamily, calibrate, unit_rows
-from starcast.llm.tasks import Batches, Columns, map_batches, spread
+from starcast.llm.tasks import spread
+from starcast.operators.batches import Batches, Columns, map_batches
 from starcast.operators.components import connected_components
 from starcast.operators.joins import attach, shuffle_width, tiled_join
 from starcast.sources.storage import materialize, release

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.arrays import from_lists, to_lists
-from starcast.llm.tasks import Batches, Columns, id_and_text, map_batches, slices, spread
+from starcast.llm.tasks import id_and_text, slices, spread
+from starcast.operators.batches import Batches, Columns, map_batches
 from starcast.sources.storage import materialize, release
 from starcast.sources.tables import small_table
 

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from starcast.llm.arrays import offsets_of, to_lists
 from starcast.llm.attention import Architecture, AttentionModel
 from starcast.llm.subwords import Subwords
-from starcast.llm.tasks import Batches, Columns, map_batches, map_texts, slices, tally
+from starcast.llm.tasks import map_texts, slices, tally
+from starcast.operators.batches import Batches, Columns, map_batches
 from starcast.operators.joins import shuffle_width
 from starcast.sources.storage import materialize
 

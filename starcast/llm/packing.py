@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from starcast.llm.arrays import ranges, run_numbers, to_lists
 from starcast.llm.configurations import Configuration, plan_sequences
 from starcast.llm.subwords import Subwords, ids_crc32
-from starcast.llm.tasks import Batches, Columns, id_and_text, map_batches, slices, spread
+from starcast.llm.tasks import id_and_text, slices, spread
+from starcast.operators.batches import Batches, Columns, map_batches
 from starcast.operators.ordering import number_rows
 from starcast.sources.storage import materialize, release
 from starcast.sources.tables import small_table

@@ -26,7 +26,8 @@ from starcast.llm.linear import (
     fit_cumulative_logit,
     sigmoid,
 )
-from starcast.llm.tasks import Columns, map_texts
+from starcast.llm.tasks import map_texts
+from starcast.operators.batches import Columns
 from starcast.sources.storage import materialize, release
 
 # The most common function words of English, German, French and Spanish.

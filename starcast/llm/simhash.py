@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from starcast.llm.arrays import bounded_ranges, offsets_of, ranges, run_numbers, spanning_links
 from starcast.llm.pigeonhole import HammingPlan, bits_of, plan_search
-from starcast.llm.tasks import Batches, Columns, map_batches, map_texts
+from starcast.llm.tasks import map_texts
+from starcast.operators.batches import Batches, Columns, map_batches
 from starcast.operators.components import connected_components
 from starcast.operators.joins import attach
 from starcast.sources.storage import materialize, release

@@ -1,28 +1,18 @@
-"""Running NumPy and Arrow code inside Spark tasks, a bounded slice of rows at a time."""
+"""Working through a corpus inside Spark tasks, a bounded slice of text at a time."""
 
 from __future__ import annotations
 
-import io
-import weakref
-import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from starcast.llm.arrays import bounded_ranges
+from starcast.operators.batches import Batches, Columns, map_batches
 from starcast.operators.joins import estimated_bytes
-from starcast.sources.storage import scratch_path, write_bytes
-
-Batches = Iterable[pa.RecordBatch]
-Columns = Sequence[np.ndarray | pa.Array | Sequence]
 
 # Text handled in one step. Its working arrays are some dozen times as large.
 SLICE_BYTES = 1 << 19
@@ -30,25 +20,6 @@ SLICE_BYTES = 1 << 19
 # A table with less than this per core has too few file splits to keep every core busy.
 SPLIT_BYTES = 4 << 20
 
-_SUPPLIED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make Starcast importable on the executors, whether or not it is installed there."""
-    if spark.sparkContext in _SUPPLIED:
-        return
-    package = Path(__file__).resolve().parents[1]
-    # A package that is not a folder came in an archive, which spark-submit has shipped already.
-    if package.is_dir():
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            for source in package.rglob("*.py"):
-                archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-        path = f"{scratch_path(spark)}.zip"
-        write_bytes(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
-    _SUPPLIED.add(spark.sparkContext)
-
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small table out to all cores. A large one keeps its splits and is not shuffled."""
@@ -63,25 +34,6 @@ def id_and_text(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     )
 
 
-def map_batches(
-    rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str
-) -> DataFrame:
-    """Run ``work`` over each partition's batches. It yields lists of columns in schema order."""
-    ship_library(rows.sparkSession)
-    declared = StructType.fromDDL(schema)
-    fields = to_arrow_schema(declared)
-
-    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for columns in work(batches):
-            arrays = [
-                column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
-                for column, kind in zip(columns, fields.types, strict=True)
-            ]
-            yield pa.RecordBatch.from_arrays(arrays, schema=fields)
-
-    return rows.mapInArrow(run, declared)
-
-
 def slices(
     batches: Batches, column: str = "text", max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

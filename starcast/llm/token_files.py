@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from starcast.llm.arrays import offsets_of, to_lists
 from starcast.llm.simple8b import CodedIds
 from starcast.llm.subwords import Subwords, ids_crc32
-from starcast.llm.tasks import Batches, Columns, id_and_text, map_batches, slices
+from starcast.llm.tasks import id_and_text, slices
+from starcast.operators.batches import Batches, Columns, map_batches
 from starcast.operators.joins import shuffle_width
 from starcast.sources.storage import materialize, qualified, release, write_table
 

@@ -23,7 +23,8 @@ from starcast.llm.linear import (
     draw_sample,
     fit_cumulative_logit,
 )
-from starcast.llm.tasks import Columns, map_texts, ship_library, slices, spread
+from starcast.llm.tasks import map_texts, slices, spread
+from starcast.operators.batches import Columns, ship_library
 
 MAX_GRADE = 9
 L1_PENALTY = 0.5
