@@ -157,7 +157,8 @@ def keep_representatives(docs: DataFrame, groups: DataFrame) -> DataFrame:
     kept = materialize(groups.where("kept").groupBy("doc_id").count())
 
     def rows_of(ids: DataFrame) -> DataFrame:
-        return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_semi")
+        # The ids grow with the corpus, so they are not broadcast at any size.
+        return docs.join(ids.hint("shuffle_hash"), docs["doc_id"] == ids["doc_id"], "left_semi")
 
     single, repeated = kept.where("count = 1"), kept.where("count > 1")
     if repeated.isEmpty():

@@ -93,7 +93,7 @@ def replace_personal_data(
     the new length wherever a text changes. The same key and corpus give the same result.
 
     A null or empty text stays as it is, and so does one without mentions. Rows without an id and
-    repeated rows are rewritten like any other. Texts are shuffled once at most; an entity that
+    repeated rows are rewritten like any other. Texts are shuffled once; an entity that
     many documents mention is salted in the join that fetches its stand-in.
     """
     mentions = materialize(find_mentions(docs).drop("doc_id"))
@@ -119,5 +119,6 @@ def replace_personal_data(
             columns[name] = F.when(edits["texts"].isNull(), columns[name]).otherwise(value)
     if count_column:
         columns[count_column] = F.coalesce(F.array_size(edits["texts"]), F.lit(0))
-    joined = docs.join(edits, _row_key() == edits["row_key"], "left")
+    # The edits grow with the corpus, so they are not broadcast at any size.
+    joined = docs.join(edits.hint("shuffle_hash"), _row_key() == edits["row_key"], "left")
     return joined.select(*(column.alias(name) for name, column in columns.items()))
