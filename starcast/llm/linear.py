@@ -25,7 +25,12 @@ FEATURE_BITS = 24
 # A feature enters the fit if its score statistic reaches this value (chi-squared, p = 0.01).
 MIN_ASSOCIATION = 6.63
 MAX_FEATURES = 50_000
-FIT_STEPS = 300
+
+# A short fit finds the features that the penalty leaves, and a longer one their weights.
+FIT_STEPS = (60, 240)
+
+# Features are screened in ranges of this many bits, which keeps the working arrays small.
+_RANGE_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -46,11 +51,10 @@ class SparseRows:
 
     def restricted(self, features: np.ndarray) -> SparseRows:
         """Keep the given sorted features and renumber them from 0."""
-        wanted = np.zeros(1 << FEATURE_BITS, bool)
-        wanted[features] = True
-        kept = wanted[self.features]
-        numbers = np.searchsorted(features, self.features[kept])
-        return SparseRows(self.n_rows, self.rows[kept], numbers, self.values[kept])
+        places = np.searchsorted(features.astype(self.features.dtype), self.features)
+        kept = np.append(features, -1).astype(np.int32)[places] == self.features
+        rows = self.rows[kept].astype(np.intp, copy=False)
+        return SparseRows(self.n_rows, rows, places[kept], self.values[kept])
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """Each row's weighted sum."""
@@ -165,14 +169,17 @@ def draw_sample(
 def _associated_features(sample: Sample, grades: np.ndarray) -> np.ndarray:
     """Screen the features by a score test against the model without any (Fan and Lv, 2008)."""
     matrix = sample.matrix
-    deviations = (grades - grades.mean()).astype(np.float32)
-    covariance, energy = np.zeros((2, 1 << FEATURE_BITS), np.float32)
-    np.add.at(covariance, matrix.features, deviations[matrix.rows] * matrix.values)
-    np.add.at(energy, matrix.features, np.square(matrix.values, dtype=np.float32))
-    seen = np.flatnonzero(energy)
-    statistic = covariance[seen] ** 2 / energy[seen] / max(deviations.var(), 1e-9)
-    strongest = np.argsort(-statistic, kind="stable")[:MAX_FEATURES]
-    return np.sort(seen[strongest[statistic[strongest] >= MIN_ASSOCIATION]])
+    deviations = (grades - grades.mean()) / max(grades.std(), 1e-6)
+    passing = []
+    for high in range(1 << (FEATURE_BITS - _RANGE_BITS)):
+        entries = np.flatnonzero(matrix.features >> _RANGE_BITS == high)
+        low, values = matrix.features[entries] % (1 << _RANGE_BITS), matrix.values[entries]
+        covariance = np.bincount(low, deviations[matrix.rows[entries]] * values)
+        statistic = covariance**2 / np.maximum(np.bincount(low, values**2), 1e-30)
+        found = np.flatnonzero(statistic >= MIN_ASSOCIATION)
+        passing.append((high << _RANGE_BITS | found, statistic[found]))
+    features, statistics = map(np.concatenate, zip(*passing))
+    return np.sort(features[np.argsort(-statistics, kind="stable")[:MAX_FEATURES]])
 
 
 def link_gradient(margins: np.ndarray, thresholds: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -182,31 +189,42 @@ def link_gradient(margins: np.ndarray, thresholds: np.ndarray, targets: np.ndarr
     return -np.diff(targets / np.maximum(chances, 1e-15)) * above * (1 - above)
 
 
-def fit_cumulative_logit(sample: Sample, targets: np.ndarray, l1: float) -> CumulativeLogit:
-    """Minimise cross-entropy plus ``l1`` times the absolute weights, by proximal Adam steps.
-
-    ``targets`` has a probability for every row and grade, so labels may be uncertain. Without any
-    rows the result is a model that gives every text grade 0.
-    """
-    n_rows, n_grades = targets.shape
-    if not n_rows:
-        return CumulativeLogit(np.zeros(0, int), np.zeros(0), np.full(n_grades - 1, np.inf))
-    features = _associated_features(sample, targets @ np.arange(n_grades))
-    matrix, n_weights = sample.matrix.restricted(features), len(features)
-    targets = targets * sample.weights[:, None]
-    below = np.cumsum(targets.sum(axis=0) + 0.5)
-    state = np.concatenate((np.zeros(n_weights), np.log(below[:-1] / (below[-1] - below[:-1]))))
+def _descend(
+    matrix: SparseRows, targets: np.ndarray, start: CumulativeLogit, l1: float, n_steps: int
+) -> CumulativeLogit:
+    """Take proximal Adam steps of falling size, and drop the features that end without weight."""
+    matrix, n_weights = matrix.restricted(start.features), len(start.features)
+    state = np.concatenate((start.weights, start.thresholds))
     weights, thresholds = state[:n_weights], state[n_weights:]
+    least_gaps = 1e-3 * np.arange(len(thresholds))
     momentum, scale = np.zeros((2, len(state)))
-    for step in range(1, FIT_STEPS + 1):
+    for step in range(1, n_steps + 1):
         slopes = link_gradient(matrix.times(weights), thresholds, targets)
         by_entry = slopes.sum(axis=1)[matrix.rows] * matrix.values
         gradient = np.append(np.bincount(matrix.features, by_entry, n_weights), -slopes.sum(axis=0))
         momentum += 0.2 * (gradient - momentum)
         scale += 0.05 * (gradient**2 - scale)
-        rate = 0.5 * (1 - step / FIT_STEPS) / (np.sqrt(scale / (1 - 0.95**step)) + 1e-3)
+        rate = 0.5 * (1 - step / n_steps) / (np.sqrt(scale / (1 - 0.95**step)) + 1e-3)
         state -= rate * momentum / (1 - 0.8**step)
         weights -= np.clip(weights, -l1 * rate[:n_weights], l1 * rate[:n_weights])
-        least_gaps = 1e-3 * np.arange(n_grades - 1)
         thresholds[:] = np.maximum.accumulate(thresholds - least_gaps) + least_gaps
-    return CumulativeLogit(features[weights != 0], weights[weights != 0], thresholds.copy())
+    return CumulativeLogit(start.features[weights != 0], weights[weights != 0], thresholds.copy())
+
+
+def fit_cumulative_logit(sample: Sample, targets: np.ndarray, l1: float) -> CumulativeLogit:
+    """Minimise cross-entropy plus ``l1`` times the absolute weights.
+
+    ``targets`` has a probability for every row and grade, so labels may be uncertain. Without any
+    rows the result is a model that gives every text grade 0.
+    """
+    n_rows, n_grades = targets.shape
+    if not n_rows:
+        return CumulativeLogit(np.zeros(0, int), np.zeros(0), np.full(n_grades - 1, np.inf))
+    features = _associated_features(sample, targets @ np.arange(n_grades))
+    weighted = targets * sample.weights[:, None]
+    below = np.cumsum(weighted.sum(axis=0) + 0.5)
+    thresholds = np.log(below[:-1] / (below[-1] - below[:-1]))
+    model = CumulativeLogit(features, np.zeros(len(features)), thresholds)
+    for n_steps in FIT_STEPS:
+        model = _descend(sample.matrix, weighted, model, l1, n_steps)
+    return model
