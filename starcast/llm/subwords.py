@@ -5,30 +5,35 @@ from __future__ import annotations
 import json
 import os
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from starcast.llm.arrays import offsets_of, ranges, run_sums
+from starcast.llm.characters import scramble
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 
-# Words whose ids a Python worker remembers, and the most bytes that such a word may have.
-REMEMBERED_WORDS = 400_000
-REMEMBERED_WORD_BYTES = 32
+# A Python worker remembers words in 2 ** 21 slots of about 50 bytes. Longer words are not kept.
+MEMORY_BITS = 21
+_SLOT_BYTES = 24
+_SLOT_IDS = 12
 
 ID_TYPE = np.dtype("<u4")
 
+_Encode = Callable[[Sequence[str]], tuple[np.ndarray, np.ndarray]]
+
 
 def ids_crc32(ids: np.ndarray, lengths: np.ndarray) -> list[int]:
     """The CRC-32 of each run of ids, as little-endian unsigned 32-bit integers."""
@@ -48,12 +53,16 @@ def _encodes_words_alone(settings: dict) -> bool:
     )
 
 
-def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where a space or line break follows a word; also return each text's first part."""
+def _bytes_and_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     texts = texts.cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
+    return data, offsets - offsets[0]
+
+
+def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where a space or line break follows a word; also return each text's first part."""
+    data, offsets = _bytes_and_offsets(texts)
     is_cut = np.append((data == ord(" ")) | (data == ord("\n")), True)
     is_cut[1:] &= data > ord(" ")
     # All other white space is encoded as two bytes from C2 or as three bytes from E1, E2 or E3.
@@ -66,6 +75,39 @@ def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return parts, np.searchsorted(cuts, offsets)
 
 
+class _WordMemory:
+    """The ids of recent words. Each word has one slot, which a later word may take over."""
+
+    def __init__(self, id_type: np.dtype, bits: int) -> None:
+        self.bits = bits
+        self.keys = np.zeros((1 << bits, _SLOT_BYTES // 8), np.uint64)
+        self.ids = np.zeros((1 << bits, _SLOT_IDS), id_type)
+        self.lengths = np.zeros(1 << bits, np.uint8)
+
+    def encode(self, words: pa.Array, encode_new: _Encode) -> tuple[np.ndarray, ...]:
+        """Return a pool of ids, and where and how long each of the distinct words is in it."""
+        data, offsets = _bytes_and_offsets(words)
+        sizes = np.minimum(np.diff(offsets), _SLOT_BYTES).astype(np.uint8)
+        padded = sliding_window_view(np.pad(data, (0, _SLOT_BYTES)), _SLOT_BYTES)[offsets[:-1]]
+        padded *= np.arange(_SLOT_BYTES, dtype=np.uint8) < sizes[:, None]
+        padded[:, -1] = sizes
+        keys = padded.view(np.uint64)
+        slots = (reduce(lambda h, part: scramble(h + part), keys.T, 0) >> 64 - self.bits).view("i8")
+
+        new = np.flatnonzero((self.keys.take(slots, axis=0) != keys).any(axis=1))
+        new_ids, new_lengths = encode_new(words.take(new).cast(pa.string()).to_numpy(False).tolist())
+        pool = np.concatenate((self.ids.take(slots, axis=0).ravel(), new_ids))
+        starts, lengths = np.arange(len(words)) * _SLOT_IDS, self.lengths[slots].astype(np.int64)
+        starts[new], lengths[new] = len(words) * _SLOT_IDS + offsets_of(new_lengths)[:-1], new_lengths
+
+        fitting = new[(sizes[new] < _SLOT_BYTES) & (new_lengths <= _SLOT_IDS)]
+        taken, firsts = np.unique(slots[fitting], return_index=True)
+        kept = fitting[firsts]
+        self.keys[taken], self.lengths[taken] = keys[kept], lengths[kept]
+        self.ids[taken] = pool.take(starts[kept, None] + np.arange(_SLOT_IDS), mode="clip")
+        return pool, starts, lengths
+
+
 class _Encoder:
     """A loaded tokenizer that, where this gives the same ids, encodes a frequent word only once."""
 
@@ -77,36 +119,22 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = _encodes_words_alone(json.loads(definition))
-        self.remembered: dict[bytes, bytes] = {}
+        highest_id = max(self.tokenizer.get_vocab().values())
+        self.memory = _WordMemory(np.min_scalar_type(highest_id), MEMORY_BITS)
 
     def _encode_each(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
         return ids, np.fromiter(map(len, encodings), np.int64, len(encodings))
 
-    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.remembered) > REMEMBERED_WORDS:
-            self.remembered = {w: self.remembered[w] for w in words if w in self.remembered}
-        packed = list(map(self.remembered.get, words))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        ids, lengths = self._encode_each([words[place].decode() for place in unknown])
-        content, bounds = ids.tobytes(), offsets_of(lengths) * ID_TYPE.itemsize
-        for place, (start, stop) in zip(unknown, pairwise(bounds.tolist())):
-            packed[place] = content[start:stop]
-            if len(words[place]) <= REMEMBERED_WORD_BYTES:
-                self.remembered[words[place]] = packed[place]
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed))
-        return np.frombuffer(b"".join(packed), ID_TYPE), sizes // ID_TYPE.itemsize
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self.by_word:
             return self._encode_each(texts.to_pylist())
         parts, first_parts = _cut_after_words(texts)
         words = parts.dictionary_encode()
-        ids, lengths = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        places = words.indices.to_numpy()
-        gathered = ids[ranges(offsets_of(lengths)[places], lengths[places])]
-        return gathered, run_sums(lengths[places], first_parts)
+        pool, starts, lengths = self.memory.encode(words.dictionary, self._encode_each)
+        places = words.indices.to_numpy().astype(np.intp)
+        return pool[ranges(starts[places], lengths[places])], run_sums(lengths[places], first_parts)
 
 
 _encoder = lru_cache(maxsize=1)(_Encoder)

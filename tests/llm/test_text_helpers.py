@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from itertools import chain
 
 import numpy as np
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 from starcast.llm.arrays import bounded_ranges, spanning_links
 from starcast.llm.characters import Characters
-from starcast.llm.subwords import TOKENIZER_FOLDER_VARIABLE, Subwords
+from starcast.llm.subwords import TOKENIZER_FOLDER_VARIABLE, Subwords, _Encoder
 
 TRICKY = [*" \n\t\r\x0b\x1c\x85\xa0   　aZé1.'😀日—", "'s", "  ", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(TRICKY), max_size=20).map("".join) | st.text(), max_size=5)
@@ -64,10 +65,12 @@ def test_encoding_word_by_word_gives_the_librarys_ids(subwords, plain_ids, texts
     assert lengths.tolist() == [len(plain_ids(text)) for text in texts]
 
 
-def test_forgetting_words_changes_no_id(subwords, plain_ids, monkeypatch):
-    monkeypatch.setattr("starcast.llm.subwords.REMEMBERED_WORDS", 2)
-    for text in ("one two three four", "four five one two", "one two"):
-        assert subwords.encode(pa.array([text]))[0].tolist() == plain_ids(text)
+def test_words_that_compete_for_memory_or_overflow_it_keep_their_ids(subwords, plain_ids, monkeypatch):
+    monkeypatch.setattr("starcast.llm.subwords.MEMORY_BITS", 3)
+    encoder, rng = _Encoder(subwords.definition.value), random.Random(1)
+    words = ["a", "a\0", "one", "two", "😀😀😀😀😀", "1a" * 10, *("x" * 21 + end for end in ("a", "bc", "bd"))]
+    for text in (" ".join(rng.choices(words, k=9)) for _ in range(200)):
+        assert encoder.encode(pa.array([text]))[0].tolist() == plain_ids(text)[:-1]
 
 
 def test_a_tokenizer_that_normalises_sees_whole_texts(spark):
