@@ -25,7 +25,6 @@ from starcast.llm.attention import Architecture, AttentionModel
 from starcast.llm.subwords import Subwords
 from starcast.llm.tasks import map_texts, slices, tally
 from starcast.operators.batches import Batches, Columns, map_batches
-from starcast.operators.joins import shuffle_width
 from starcast.sources.storage import materialize
 
 # Where each phase ends in a random order of the documents, and its learning rate. The early phases
@@ -66,22 +65,22 @@ def store_subwords(docs: DataFrame, subwords: Subwords) -> DataFrame:
 def _train_phase(
     model: AttentionModel, rows: DataFrame, id_type: np.dtype, n_shards: int, rate: float
 ) -> AttentionModel:
-    spark = rows.sparkSession
-    shared = spark.sparkContext.broadcast(model)
+    shared = rows.sparkSession.sparkContext.broadcast(model)
 
-    def train_shard(shard: pa.Table) -> pa.Table:
-        ordered = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
-        ids, lengths = _stored_ids(ordered, id_type)
+    def train_shard(batches: Batches) -> Iterator[Columns]:
+        if not (held := list(batches)):
+            return
+        shard = pa.Table.from_batches(held).sort_by([("doc_id", "ascending"), ("ids", "ascending")])
+        ids, lengths = _stored_ids(shard, id_type)
         learned = shared.value.learn(ids, lengths, rate, seed=shard["shard"][0].as_py())
         sizes = np.bincount(np.arange(len(learned)) // _SLAB)
-        slabs = {"slab": np.arange(len(sizes)), "values": to_lists(learned, sizes)}
-        return pa.table({**slabs, "n_tokens": np.full(len(sizes), len(ids))})
-
-    copies = (
-        rows.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(n_shards)))
-        .repartition(max(n_shards, shuffle_width(spark)), "shard")
-        .groupBy("shard")
-        .applyInArrow(train_shard, "slab long, values array<float>, n_tokens long")
+        yield [np.arange(len(sizes)), to_lists(learned, sizes), np.full(len(sizes), len(ids))]
+
+    shards = rows.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(n_shards)))
+    copies = map_batches(
+        shards.repartitionById(n_shards, "shard"),
+        train_shard,
+        "slab long, values array<float>, n_tokens long",
     )
     mean = Summarizer.mean(array_to_vector(F.col("values")), F.col("n_tokens").cast("double"))
     slabs = sorted(copies.groupBy("slab").agg(vector_to_array(mean)).collect())
