@@ -1,11 +1,11 @@
 """Near-duplicate embeddings by spherical-cap filters.
 
 Equal vectors are first reduced to one node with a weight. Each node is decoded to the filters of a
-``FilterFamily``, and nodes with the same closest filter form a cell. The join on filters pairs cells,
-not vectors, so it stays small however many near copies there are. Every two vectors of paired cells
-are then verified exactly once: wholesale if the cones around the cells prove that all of them link
-or that none do, and otherwise by matrix products in bounded tiles. No pairs are ever emitted, only
-each node's number of links and a spanning forest.
+``FilterFamily``, and nodes with the same closest filter form a cell. The join on filters pairs
+cells, not vectors, so it stays small however many near copies there are. Every two vectors of
+paired cells are then verified exactly once: wholesale if the cones around the cells prove that all
+of them link or that none do, and otherwise by matrix products in bounded tiles. No pairs of vectors
+are emitted, only each node's number of links and a spanning forest.
 """
 
 from __future__ import annotations
@@ -67,7 +67,7 @@ def _decode(nodes: DataFrame, family: FilterFamily) -> DataFrame:
 
 
 def _paired_homes(points: DataFrame) -> DataFrame:
-    """Join on filters: every two cells that share one, and each cell of several nodes with itself."""
+    """Pair every two cells that share a filter, and each cell of several nodes with itself."""
     passes = points.select("home", F.explode("filters").alias("filter"))
     extremes = passes.groupBy("filter").agg(F.min("home").alias("low"), F.max("home").alias("high"))
     meeting_points = materialize(extremes.where("low < high").select("filter"))
@@ -90,7 +90,8 @@ def _cone_members(points: DataFrame, max_angle: float) -> DataFrame:
         .selectExpr("home", "transform(total, x -> if(norm > 0, x / norm, 0D)) AS axis")
     )
     placed = attach(points, {"home": axes}).withColumn("angle", _angle("unit", "axis"))
-    return placed.withColumn("cone", F.struct("home", (F.col("angle") < max_angle / 2).alias("tight")))
+    is_tight = F.col("angle") < max_angle / 2
+    return placed.withColumn("cone", F.struct("home", is_tight.alias("tight")))
 
 
 def _judge_cones(pairs: DataFrame, members: DataFrame, max_angle: float) -> DataFrame:
@@ -125,7 +126,9 @@ def _wholesale_links(judged: DataFrame, members: DataFrame) -> DataFrame:
         whole.selectExpr("cone_a AS cone", "weight_b AS gain", "leader_a", "cone_a = cone_b AS own")
         .union(whole.where("cone_a < cone_b").selectExpr("cone_b", "weight_a", "leader_b", "false"))
         .groupBy("cone")
-        .agg(F.sum("gain").alias("gain"), F.min("leader_a").alias("other"), F.max("own").alias("own"))
+        .agg(
+            F.sum("gain").alias("gain"), F.min("leader_a").alias("other"), F.max("own").alias("own")
+        )
     )
     within = attach(members.select("cone", "node", "weight"), {"cone": gains}, "inner")
     counted = within.selectExpr("node", "gain - if(own, weight, 0) AS n_links", "other")

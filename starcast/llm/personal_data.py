@@ -22,7 +22,7 @@ GIVEN_NAMES = {
         Pablo Paul Pedro Peter Philippe Pierre Richard Robert Stefan Steven Thomas William Wolfgang
     """,
     ("cyrillic", "female"): "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
-    ("cyrillic", "male"): "Александр Алексей Андрей Дмитрий Иван Максим Михаил Николай Павел Сергей",
+    ("cyrillic", "male"): "Александр Алексей Андрей Дмитрий Иван Михаил Николай Павел Сергей Юрий",
     ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ειρήνη Ελένη Μαρία Σοφία",
     ("greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Μιχάλης Νίκος Χρήστος",
 }
@@ -41,7 +41,7 @@ IDENTIFIERS = {
     "email": r"[\p{L}\d_][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}",
     "ipv4": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "ipv6": rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}",
-    "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4})(?: ?\d{4})(?: ?(?=[A-Z]*\d)[A-Z\d]{4}){1,5}(?: ?\d{1,3})?",
+    "iban": r"[A-Z]{2}\d{2} ?[A-Z\d]{4} ?\d{4}(?: ?(?=[A-Z]*\d)[A-Z\d]{4}){1,5}(?: ?\d{1,3})?",
     "card": r"(?<!\d\.)(?:\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|\d{15,16})",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "phone": (

@@ -95,10 +95,12 @@ class _WordMemory:
         slots = (reduce(lambda h, part: scramble(h + part), keys.T, 0) >> 64 - self.bits).view("i8")
 
         new = np.flatnonzero((self.keys.take(slots, axis=0) != keys).any(axis=1))
-        new_ids, new_lengths = encode_new(words.take(new).cast(pa.string()).to_numpy(False).tolist())
+        texts = words.take(new).cast(pa.string()).to_numpy(zero_copy_only=False)
+        new_ids, new_lengths = encode_new(texts.tolist())
         pool = np.concatenate((self.ids.take(slots, axis=0).ravel(), new_ids))
         starts, lengths = np.arange(len(words)) * _SLOT_IDS, self.lengths[slots].astype(np.int64)
-        starts[new], lengths[new] = len(words) * _SLOT_IDS + offsets_of(new_lengths)[:-1], new_lengths
+        starts[new] = len(words) * _SLOT_IDS + offsets_of(new_lengths)[:-1]
+        lengths[new] = new_lengths
 
         fitting = new[(sizes[new] < _SLOT_BYTES) & (new_lengths <= _SLOT_IDS)]
         taken, firsts = np.unique(slots[fitting], return_index=True)

@@ -29,16 +29,17 @@ def _row_key() -> Column:
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
-    """List each mention's ``doc_id``, ``place`` in the text from 0, ``surface``, ``kind``, ``entity``.
+    """List each mention's ``doc_id``, ``place``, ``surface``, ``kind`` and ``entity``.
 
-    The first mention of a document also carries the document's ``names``.
+    Places count from 0. The first mention of a document also carries the document's ``names``.
     """
     scanned = spread(docs).select(
         "doc_id", "text", _row_key().alias("row_key"), name_words(F.col("text")).alias("names")
     )
     surfaces = F.regexp_extract_all("text", mention_pattern(F.col("names")), 0)
     return (
-        scanned.select("doc_id", "row_key", "names", F.posexplode(surfaces).alias("place", "surface"))
+        scanned.select("*", F.posexplode(surfaces).alias("place", "surface"))
+        .drop("text")
         .withColumn("kind", kind_of(F.col("surface"), F.col("names")))
         .withColumn("entity", entity_of(F.col("kind"), F.col("surface")))
         .withColumn("names", F.when(F.col("place") == 0, F.col("names")))

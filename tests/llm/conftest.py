@@ -8,7 +8,12 @@ from collections.abc import Callable
 import pytest
 from tokenizers import Tokenizer
 
-from starcast.llm.subwords import DEFAULT_TOKENIZER_FILE, END_ID, TOKENIZER_FOLDER_VARIABLE, Subwords
+from starcast.llm.subwords import (
+    DEFAULT_TOKENIZER_FILE,
+    END_ID,
+    TOKENIZER_FOLDER_VARIABLE,
+    Subwords,
+)
 
 
 @pytest.fixture(scope="session")

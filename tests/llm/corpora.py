@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 from starcast.sources.tables import small_table
 
-_SYLLABLES = "ba be co da el fi gu ha in jo ka lu me no or pi qua re si tu ul ve wo xi yo zen".split()
+_SYLLABLES = """
+    ba be co da el fi gu ha in jo ka lu me no or pi qua re si tu ul ve wo xi yo zen
+""".split()
 _FUNCTION_WORDS = "the of and to a in is that it for".split()
 
 # Names that the operators use for their own columns.
-CLASHING_COLUMNS = (
-    "label priority row stratum votes keep toxic grade score n word gain ids shard fingerprint node "
-    "component_id kept count item_id edits names texts growth row_key kind entity place length rank "
-    "piece start offset digest weight home part seq _salt"
-).split()
+CLASHING_COLUMNS = """
+    label priority row stratum votes keep toxic grade score n word gain ids shard fingerprint node
+    component_id kept count item_id edits names texts growth row_key kind entity place length rank
+    piece start offset digest weight home part seq _salt
+""".split()
 
 ODD_TEXTS = [None, "", " \t\n", "\x00", "é", "😀 日本語　text\xa0 here ", "x" * 5000, "a b"]
 
@@ -31,7 +33,9 @@ def word(rng: random.Random) -> str:
 
 def prose(rng: random.Random, n_words: int) -> str:
     """Sentences of invented words with English function words between them."""
-    words = [rng.choice(_FUNCTION_WORDS) if rng.random() < 0.35 else word(rng) for _ in range(n_words)]
+    words = [
+        rng.choice(_FUNCTION_WORDS) if rng.random() < 0.35 else word(rng) for _ in range(n_words)
+    ]
     sentences = (" ".join(words[start : start + 11]) for start in range(0, n_words, 11))
     return " ".join(f"{sentence.capitalize()}." for sentence in sentences)
 

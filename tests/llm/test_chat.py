@@ -32,7 +32,9 @@ def sha256(text):
 
 
 @pytest.mark.parametrize("template", TEMPLATES)
-@given(st.lists(st.builds(Message, HOSTILE | st.just("assistant"), HOSTILE | st.text()), max_size=5))
+@given(
+    st.lists(st.builds(Message, HOSTILE | st.just("assistant"), HOSTILE | st.text()), max_size=5)
+)
 def test_no_text_can_forge_a_turn_or_move_the_mask(template, messages):
     text, spans = template.render(messages)
     assert list(template.parse(text)) == messages
@@ -76,7 +78,9 @@ def test_a_shuffled_log_folds_into_its_final_messages(spark):
 def test_a_huge_conversation_is_split_and_reads_back_whole(spark_at_scale):
     huge = [(n, ("user", "assistant")[n % 2], f"😀 \\ </turn> {n}") for n in range(-300, 3000)]
     long = [(n, "assistant", "long " * 150_000) for n in range(3)]
-    odd = [(0, "user", "a"), (0, "user", "a"), (0, "user", "b"), (0, None, "c"), (1, "assistant", None)]
+    odd = [
+        (0, "user", "a"), (0, "user", "a"), (0, "user", "b"), (0, None, "c"), (1, "assistant", None)
+    ]
     conversations = {1: huge, 2: long, 3: [*odd, (None, "assistant", "last")]}
     rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in turns]
     random.Random(2).shuffle(rows)

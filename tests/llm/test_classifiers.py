@@ -41,8 +41,12 @@ def test_the_link_gradient_matches_finite_differences():
         chances = -np.diff(sigmoid(margins[:, None] - cuts), prepend=1, append=0)
         return -(targets * np.log(chances)).sum(axis=1)
 
-    slopes = [(loss(thresholds - step) - loss(thresholds + step)) / 2e-6 for step in 1e-6 * np.eye(3)]
-    assert link_gradient(margins, thresholds, targets).T == pytest.approx(np.array(slopes), abs=1e-6)
+    slopes = [
+        (loss(thresholds - step) - loss(thresholds + step)) / 2e-6 for step in 1e-6 * np.eye(3)
+    ]
+    assert link_gradient(margins, thresholds, targets).T == pytest.approx(
+        np.array(slopes), abs=1e-6
+    )
 
 
 def test_held_out_texts_get_their_grades(spark, severity_model):
@@ -74,9 +78,13 @@ def test_flags_alone_give_rising_severities(spark):
         return " ".join([prose(rng, 40), *rng.sample(insults, n_insults)])
 
     counts = [rng.choice([0, 0, 0, 1, 3, 5]) for _ in range(500)]
-    flags = small_table(spark, [(n, c > 0) for n, c in enumerate(counts)], "doc_id long, toxic boolean")
+    flags = small_table(
+        spark, [(n, c > 0) for n, c in enumerate(counts)], "doc_id long, toxic boolean"
+    )
     model = toxicity.fit_severity_from_flags(documents(spark, enumerate(map(text, counts))), flags)
-    scores = by_id(toxicity.score_severity(documents(spark, [(n, text(n)) for n in range(7)]), model))
+    scores = by_id(
+        toxicity.score_severity(documents(spark, [(n, text(n)) for n in range(7)]), model)
+    )
     assert [scores[n].grade for n in (0, 1, 3, 6)] == [0, 1, 2, 3]
 
 
@@ -108,7 +116,9 @@ def test_expectation_maximisation_recovers_the_labellers_accuracies():
     truth = np.where(rng.random((30_000, 1)) < 0.7, 1, -1)
     votes = np.where(rng.random((30_000, 5)) < accuracies, truth, -truth)
     votes *= rng.random(votes.shape) < [0.9, 0.5, 0.7, 0.8, 0.3]
-    good_share, estimated = quality.estimate_accuracies(*np.unique(votes, axis=0, return_counts=True))
+    good_share, estimated = quality.estimate_accuracies(
+        *np.unique(votes, axis=0, return_counts=True)
+    )
     assert good_share == pytest.approx(0.7, abs=0.02)
     assert estimated == pytest.approx(accuracies, abs=0.02)
 

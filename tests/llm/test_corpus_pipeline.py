@@ -39,7 +39,9 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, texts, plain_ids,
     folder = corpus_folder(
         tmp_path,
         documents=rows.withColumn("n_chars", F.length("text").cast("long")),
-        labels=small_table(spark, [(n, int(n % 4 == 0)) for n in range(160)] + [(NULL, None)], LABEL),
+        labels=small_table(
+            spark, [(n, int(n % 4 == 0)) for n in range(160)] + [(NULL, None)], LABEL
+        ),
         benchmark=small_table(spark, [(1, texts[LEAK][50:250]), (2, None)], ITEM),
     )
     docs = spark.read.parquet(f"{folder}/documents.parquet")

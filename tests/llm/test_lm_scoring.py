@@ -80,10 +80,13 @@ def test_the_gradient_matches_finite_differences(model):
     counted = (rng.random(12) < 0.8).astype(float)
 
     def loss(parameters):
-        return -ForwardPass(SMALL.unflatten(parameters), context).log_probabilities(classes) @ counted
+        forward = ForwardPass(SMALL.unflatten(parameters), context)
+        return -forward.log_probabilities(classes) @ counted
 
     steps = 1e-6 * np.eye(len(model.parameters))
-    slopes = [(loss(model.parameters + step) - loss(model.parameters - step)) / 2e-6 for step in steps]
+    slopes = [
+        (loss(model.parameters + step) - loss(model.parameters - step)) / 2e-6 for step in steps
+    ]
     gradient = ForwardPass(SMALL.unflatten(model.parameters), context).gradient(classes, counted)
     assert gradient == pytest.approx(slopes, abs=1e-6)
 
@@ -91,7 +94,9 @@ def test_the_gradient_matches_finite_differences(model):
 @pytest.mark.parametrize("broadcast_words", [0, 50])
 def test_unigram_scores_do_not_depend_on_what_is_broadcast(spark_at_scale, corpus, broadcast_words):
     docs = documents(spark_at_scale, [*corpus, corpus[20], (None, "no id")])
-    scores = unigram_scores(docs, count_words(docs.where(~lm_scoring.is_held_out())), broadcast_words)
+    scores = unigram_scores(
+        docs, count_words(docs.where(~lm_scoring.is_held_out())), broadcast_words
+    )
     assert_same_rows(scores, unigram_rows([*corpus, corpus[20]]))
 
 
@@ -102,7 +107,8 @@ def test_the_job_scores_everything_and_learns_from_context(spark, corpus, plain_
     for doc_id, text in corpus:
         row = scores[doc_id]
         assert (row.held_out, row.n_subwords) == (held_out(doc_id), len(plain_ids(text)))
-        assert row.score < 0 and row.perplexity == pytest.approx(10 ** (-row.score / row.n_subwords))
+        assert row.score < 0
+        assert row.perplexity == pytest.approx(10 ** (-row.score / row.n_subwords))
 
     learned = np.concatenate([plain_ids(text) for n, text in corpus if not held_out(n)])
     frequencies = (np.bincount(learned, minlength=50_257) + 0.1) / (len(learned) + 5025.7)
@@ -117,7 +123,9 @@ def test_the_model_does_not_depend_on_partitions(spark, spark_at_scale, subwords
         return lm_scoring.train_language_model(stored, subwords, SMALL).parameters
 
     rows = [*corpus[:40], corpus[30]]
-    assert parameters(spark, rows) == pytest.approx(parameters(spark_at_scale, rows[::-1]), abs=1e-4)
+    assert parameters(spark, rows) == pytest.approx(
+        parameters(spark_at_scale, rows[::-1]), abs=1e-4
+    )
 
 
 @pytest.mark.parametrize("n_docs", [0, 1], ids=["no rows", "held out only"])

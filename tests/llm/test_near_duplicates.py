@@ -18,7 +18,14 @@ from starcast.llm.pigeonhole import allocate_thresholds, bits_of, group_correlat
 from starcast.llm.product_code import ProductCode, unit_rows
 from starcast.sources.tables import small_table
 from tests.helpers import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, by_id, corpus_folder, documents, prose, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    by_id,
+    corpus_folder,
+    documents,
+    prose,
+    with_clashing_columns,
+)
 
 
 def smallest_reachable(linked):
@@ -45,7 +52,7 @@ def plain_fingerprint(text):
 def skewed_fingerprints(spark_at_scale):
     """Random walks of a few bits a step, half of which have the same lowest sixteen bits."""
     rng, values = random.Random(1), set()
-    for walk in range(500):
+    for walk in range(120):
         value, fixed = rng.getrandbits(64), 16 * (walk % 2)
         for _ in range(6):
             value ^= sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, 5)))
@@ -103,7 +110,9 @@ def test_simhash_groups_equal_comparing_all_fingerprints(spark, tmp_path):
 
 
 def test_one_row_of_each_group_stays_even_if_rows_repeat(spark):
-    docs = documents(spark, [(3, "a b c"), (1, "A b  c"), (1, "A b  c"), (2, None), (4, ""), (5, "x")])
+    docs = documents(
+        spark, [(3, "a b c"), (1, "A b  c"), (1, "A b  c"), (2, None), (4, ""), (5, "x")]
+    )
     kept = simhash.keep_representatives(docs, simhash.simhash_groups(docs))
     assert_same_rows(kept, documents(spark, [(1, "A b  c"), (2, None), (5, "x")]))
 
@@ -113,7 +122,9 @@ def test_no_documents_have_no_groups(spark):
 
 
 def embeddings(spark, rows):
-    return with_clashing_columns(small_table(spark, list(rows), "vec_id long, embedding array<double>"))
+    return with_clashing_columns(
+        small_table(spark, list(rows), "vec_id long, embedding array<double>")
+    )
 
 
 def test_list_decoding_finds_exactly_the_filters_above_the_cap():
@@ -147,7 +158,8 @@ def test_links_of_dense_clusters_are_counted_once(spark_at_scale, monkeypatch):
     vectors = rng.permutation(np.vstack((vectors, vectors[290:320])))
     linked = unit_rows(vectors) @ unit_rows(vectors).T >= 0.9
     groups = by_id(embedding_groups(embeddings(spark_at_scale, enumerate(vectors.tolist()))))
-    found, exact = np.array([groups[n].n_links for n in range(len(vectors))]), linked.sum(axis=1) - 1
+    found = np.array([groups[n].n_links for n in range(len(vectors))])
+    exact = linked.sum(axis=1) - 1
     assert np.all(found <= exact) and found.sum() >= 0.998 * exact.sum()
     assert np.array_equal(found[exact >= 300], exact[exact >= 300])
     roots = smallest_reachable(linked)

@@ -17,7 +17,9 @@ from starcast.llm.characters import Characters
 from starcast.llm.subwords import TOKENIZER_FOLDER_VARIABLE, Subwords, _Encoder
 
 TRICKY = [*" \n\t\r\x0b\x1c\x85\xa0   　aZé1.'😀日—", "'s", "  ", "<|endoftext|>"]
-TEXTS = st.lists(st.lists(st.sampled_from(TRICKY), max_size=20).map("".join) | st.text(), max_size=5)
+TEXTS = st.lists(
+    st.lists(st.sampled_from(TRICKY), max_size=20).map("".join) | st.text(), max_size=5
+)
 
 
 @given(st.lists(st.integers(0, 30)), st.integers(1, 20))
@@ -65,10 +67,11 @@ def test_encoding_word_by_word_gives_the_librarys_ids(subwords, plain_ids, texts
     assert lengths.tolist() == [len(plain_ids(text)) for text in texts]
 
 
-def test_words_that_compete_for_memory_or_overflow_it_keep_their_ids(subwords, plain_ids, monkeypatch):
+def test_words_that_share_or_overflow_a_slot_keep_their_ids(subwords, plain_ids, monkeypatch):
     monkeypatch.setattr("starcast.llm.subwords.MEMORY_BITS", 3)
     encoder, rng = _Encoder(subwords.definition.value), random.Random(1)
-    words = ["a", "a\0", "one", "two", "😀😀😀😀😀", "1a" * 10, *("x" * 21 + end for end in ("a", "bc", "bd"))]
+    words = ["a", "a\0", "one", "two", "😀😀😀😀😀", "1a" * 10]
+    words += ["x" * 21 + end for end in ("a", "bc", "bd")]
     for text in (" ".join(rng.choices(words, k=9)) for _ in range(200)):
         assert encoder.encode(pa.array([text]))[0].tolist() == plain_ids(text)[:-1]
 
@@ -77,4 +80,5 @@ def test_a_tokenizer_that_normalises_sees_whole_texts(spark):
     path = os.path.join(os.environ[TOKENIZER_FOLDER_VARIABLE], "word_bpe_49k.json")
     text = "Mixed  CASE, and\nlines"
     expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
-    assert Subwords.load(spark, path, end_id=7).encode(pa.array([text]))[0].tolist() == [*expected, 7]
+    ids, _ = Subwords.load(spark, path, end_id=7).encode(pa.array([text]))
+    assert ids.tolist() == [*expected, 7]

@@ -76,7 +76,9 @@ def test_files_hold_every_document_in_order(spark_at_scale, subwords, plain_ids,
     expected, start = [], 0
     for doc_id, text in sorted(rows):
         ids = plain_ids(text)
-        expected.append((doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)), ids))
+        expected.append(
+            (doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)), ids)
+        )
         start += len(ids)
     assert_same_rows(read_token_files(spark_at_scale, folder), expected)
     segments = index.orderBy("file", "byte_offset").collect()
