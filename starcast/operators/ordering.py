@@ -41,7 +41,11 @@ def number_runs(rows: DataFrame, run: Sequence[str], counter: str, name: str) ->
 
     A run is a partition or a file split, and runs follow each other in the order of the ``run``
     columns. Only one summary row per run passes through the running total.
+
+    The rows are stored first. Computed again, perhaps with more or fewer executors, they could be
+    cut into other runs than the ones that were counted.
     """
+    rows = materialize(rows)
     earlier = Window.orderBy(*run).rowsBetween(Window.unboundedPreceding, -1)
     rows_before = F.coalesce(F.sum("_length").over(earlier), F.lit(0))
     shifts = materialize(
@@ -55,14 +59,10 @@ def number_runs(rows: DataFrame, run: Sequence[str], counter: str, name: str) ->
 
 
 def number_rows(rows: DataFrame, *order: Column | str, name: str = "row_pos") -> DataFrame:
-    """Number all rows from 1, without gaps, by a distributed sort.
-
-    The sorted partitions are stored first, because a recomputed sort could cut its ranges
-    elsewhere and no longer match the counted ones.
-    """
+    """Number all rows from 1, without gaps, by a distributed sort."""
     placed = rows.orderBy(*order).select(
         "*",
         F.spark_partition_id().alias("_partition"),
         F.monotonically_increasing_id().alias("_counter"),
     )
-    return number_runs(materialize(placed), ["_partition"], "_counter", name)
+    return number_runs(placed, ["_partition"], "_counter", name)

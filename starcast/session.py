@@ -15,10 +15,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Recording the Python call site of every expression is slow for wide feature tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streams remember every rating id, so their state has to live on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starcast.sources import storage
 from starcast.sources.csv_lines import classify_csv
 from starcast.sources.json_lines import classify_json
 from starcast.sources.lines import ACCEPTED, REJECTIONS, read_lines
 from starcast.sources.schemas import BUSINESS_RECORD, PAIR_RECORD, RATING_RECORD, USER_RECORD
-from starcast.sources.storage import exists, materialize, write_table
 from starcast.sources.tables import table_path
 
 
@@ -51,7 +52,11 @@ class InputFormat:
     def path_in(self, spark: SparkSession, folder: str) -> str:
         """Find this input in a folder: as a table of archived lines, or else as a text file."""
         archived = table_path(folder, self.name)
-        return archived if exists(spark, archived) else f"{folder}/{self.text_file}"
+        return archived if storage.exists(spark, archived) else f"{folder}/{self.text_file}"
+
+    def renaming(self, keys: Mapping[str, str]) -> InputFormat:
+        """This JSON format for a file whose top-level keys have to be renamed."""
+        return replace(self, classify=partial(self.classify, renames=keys))
 
     def judge(self, lines: DataFrame) -> DataFrame:
         """Add the outcome and the typed fields. Only rejected lines keep their text."""
@@ -60,7 +65,7 @@ class InputFormat:
 
     def check(self, lines: DataFrame) -> CheckedLines:
         """Judge numbered lines and store the result, so that they are parsed only once."""
-        return CheckedLines(materialize(self.judge(lines)))
+        return CheckedLines(storage.materialize(self.judge(lines)))
 
     def load(
         self, spark: SparkSession, path: str, output_dir: str, strict: bool = False
@@ -69,8 +74,21 @@ class InputFormat:
 
         In strict mode, the first rejected line raises :class:`RejectedLineError`.
         """
-        checked = self.check(read_lines(spark, path))
-        rejected = write_table(checked.rejected, f"{output_dir}/quarantine/{self.name}")
+        return self._accept(read_lines(spark, path), path, output_dir, strict)
+
+    def receive(self, spark: SparkSession, path: str, output_dir: str) -> tuple[DataFrame, str]:
+        """Like :meth:`load`, with a label that only this very file has.
+
+        The label covers every raw line and the file's name and time. So a new file is never taken
+        for an earlier one, even if it restates the same records.
+        """
+        lines = read_lines(spark, path)
+        label = storage.signature(storage.content_digest(lines), storage.file_stamps(spark, [path]))
+        return self._accept(lines, path, output_dir, strict=False), label
+
+    def _accept(self, lines: DataFrame, path: str, output_dir: str, strict: bool) -> DataFrame:
+        checked = self.check(lines)
+        rejected = storage.write_table(checked.rejected, f"{output_dir}/quarantine/{self.name}")
         if strict and (first := rejected.orderBy("line_no").first()):
             raise RejectedLineError(f"{path}, line {first.line_no}: {first.reason}")
         return checked.accepted

@@ -10,9 +10,10 @@ import hashlib
 import tempfile
 import uuid
 import weakref
+from collections.abc import Sequence
 from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -146,12 +147,16 @@ def write_once(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of the given columns."""
+    # The hash skips nulls, so each value is followed by whether it is one.
+    return F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)})")
+
+
 def content_digest(rows: DataFrame) -> str:
     """Summarise a table's content, whatever its row order, file names or file times."""
-    # The hash skips nulls, so each value is followed by whether it is one.
-    values = ", ".join(f"{name}, {name} IS NULL" for name in rows.columns)
-    row_hash = F.expr(f"xxhash64({values})").cast("decimal(38,0)")
-    return signature(*rows.agg(F.count("*"), F.sum(row_hash)).first())
+    total = F.sum(row_hash(rows.columns).cast("decimal(38,0)"))
+    return signature(*rows.agg(F.count("*"), total).first())
 
 
 def signature(*parts: object) -> str:

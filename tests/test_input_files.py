@@ -9,6 +9,7 @@ import math
 import pytest
 
 from starcast.plans import loading
+from starcast.sources.exports import read_predictions
 from starcast.sources.inputs import (
     BUSINESSES_JSON,
     PAIRS_CSV,
@@ -107,6 +108,28 @@ def test_json_values_are_decoded_and_other_types_kept_as_compact_text(spark):
     assert (row.average_stars, row.fans, row.friends) == (math.inf, None, friends)
 
 
+def test_numbers_in_text_fields_stay_as_they_were_written(spark):
+    line = (
+        '{"business_id":1.50,"address":12345678.5,"city":0.0001,"state":"-1.0 \\"2.0\\"",'
+        '"categories":[1E2, {"3.0": -0}],"latitude":0.0001,"attributes":{"a":1e999,"b":[2.50]}}'
+    )
+    (row,) = judge(spark, BUSINESSES_JSON, [line])
+    assert (row.business_id, row.address, row.city) == ("1.50", "12345678.5", "0.0001")
+    assert (row.state, row.categories) == ('-1.0 "2.0"', '[1E2,{"3.0":-0}]')
+    assert (row.latitude, row.attributes) == (0.0001, {"a": "1e999", "b": "[2.50]"})
+
+
+def test_keys_can_be_renamed_swapped_and_given_away(spark):
+    renames = {"the.id": "user_id", "cool": "fans", "fans": "cool", "elite": "unused"}
+    line = '{"the.id":"u","user_id":"hidden","cool":1,"fans":2,"elite":"2016","useful":3}'
+    accepted, rejected = judge(spark, USERS_JSON.renaming(renames), [line, '{"user_id":"u"}'])
+    fields = ("user_id", "fans", "cool", "elite", "useful")
+    assert [accepted[name] for name in fields] == ["u", 1, 2, None, 3]
+    assert rejected.outcome == "no_id"
+    with pytest.raises(ValueError, match="same name"):
+        judge(spark, USERS_JSON.renaming({"a": "fans", "b": "fans"}), [])
+
+
 def test_business_maps(spark):
     mixed = '{"k":"a","t":true,"n":2,"z":null,"o":{"x": 1},"k":"b"}'
     maps = [mixed, "{}", "null", '"{}"', "[]", "1"]
@@ -136,6 +159,24 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     assert sorted(read_lines(session, str(tmp_path)).collect()) == numbered(lines)
 
 
+def test_numbers_survive_a_change_in_the_number_of_executors(spark, tmp_path):
+    lines = [f"u{number},b,3.0" for number in range(8000)]
+    (tmp_path / "lines.txt").write_text("\n".join(lines))
+    (tmp_path / "export").mkdir()
+    for part in range(8):
+        content = ["user_id,business_id,prediction", *lines[1000 * part : 1000 * (part + 1)]]
+        (tmp_path / "export" / f"part-{part:05d}-x.csv").write_text("\n".join(content))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "2")
+    text = read_lines(session, str(tmp_path / "lines.txt"))
+    predictions = read_predictions(session, str(tmp_path / "export"))
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "5")
+    assert sorted(text.collect()) == numbered(lines)
+    assert sorted(predictions.collect()) == numbered((f"u{n}", "b", 3.0) for n in range(8000))
+    assert not any(file.endswith(".txt") for file in RATINGS_CSV.judge(text).inputFiles())
+
+
 def test_a_load_quarantines_rejects_and_a_rerun_replaces_both_outputs(spark, tmp_path):
     file, output = tmp_path / "ratings.csv", tmp_path / "out"
 
