@@ -1,8 +1,9 @@
 """Jobs that merge a newly delivered file into a stored table.
 
-The table lives under ``output_dir`` and starts from the stored history on the first run. A file is
-recognised by its accepted content, so delivering it again changes nothing, whatever its name. Each
-job reports what its file did to the table, also when that happened in an earlier run.
+The table lives under ``output_dir`` and starts from the stored history on the first run. Merging a
+file again changes nothing. Ratings must never count twice, so a ratings file is recognised by its
+accepted content, whatever its name. A profile may return to earlier values, so a profile file is
+recognised only if its name, its time and all its lines are the same.
 """
 
 from __future__ import annotations
@@ -24,9 +25,11 @@ def _upsert(table: KeyedTable, label: str, incoming: DataFrame, when_in_both: Co
     """Merge the rows in, and return the table as they left it with a ``change_kind`` for each key.
 
     ``when_in_both`` names the change of a key that was stored already, given the structs ``old``
-    and ``new``.
+    and ``new``. A file that later ones have overtaken leaves every current row 'kept'.
     """
     table.merge(label, incoming)
+    if not table.is_latest(label):
+        return table.read().withColumn("change_kind", F.lit("kept"))
     fields = F.struct(*(name for name in incoming.columns if name not in table.key))
     old = table.read(before=label).select(*table.key, fields.alias("old"))
     new = incoming.select(*table.key, fields.alias("new"))
@@ -49,9 +52,10 @@ def upsert_user_profiles(
     folder = job_folder(spark, output_dir)
     table = KeyedTable(spark, f"{folder}/user_profiles", [USER.key])
     table.create(latest_per_key(History(spark, data_dir).profiles(USER), USER.key).drop("line_no"))
-    records = USERS_JSON.load(spark, source or USERS_JSON.path_in(spark, data_dir), folder)
+    path = source or USERS_JSON.path_in(spark, data_dir)
+    records, label = USERS_JSON.receive(spark, path, folder)
     incoming = latest_per_key(records, USER.key).drop("line_no")
-    return _upsert(table, content_digest(records), incoming, F.lit("replaced"))
+    return _upsert(table, label, incoming, F.lit("replaced"))
 
 
 def upsert_business_features(
@@ -65,9 +69,10 @@ def upsert_business_features(
     table = KeyedTable(spark, f"{folder}/business_features", [BUSINESS.key])
     table.create(encode_businesses(History(spark, data_dir).profiles(BUSINESS)).drop("line_no"))
     path = source or BUSINESSES_JSON.path_in(spark, data_dir)
-    encoded = materialize(encode_businesses(BUSINESSES_JSON.load(spark, path, folder)))
+    records, label = BUSINESSES_JSON.receive(spark, path, folder)
+    encoded = materialize(encode_businesses(records))
     change = F.when(F.col("old").eqNullSafe(F.col("new")), "unchanged").otherwise("updated")
-    return _upsert(table, content_digest(encoded), encoded.drop("line_no"), change)
+    return _upsert(table, label, encoded.drop("line_no"), change)
 
 
 def merge_rating_totals(
@@ -82,7 +87,7 @@ def merge_rating_totals(
     table.create(star_totals(History(spark, data_dir).ratings, USER.key))
     ratings = RATINGS_CSV.load(spark, source or RATINGS_CSV.path_in(spark, data_dir), folder)
     label, added = content_digest(ratings), star_totals(ratings, USER.key)
-    table.merge(label, add_totals(table.read(keys=added), added, USER.key))
+    table.add(label, added)
 
     before = table.read(before=label).withColumn("n_added", F.lit(0))
     return with_mean(add_totals(before, added.withColumn("n_added", F.col("n_ratings")), USER.key))

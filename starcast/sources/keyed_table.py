@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import takewhile
@@ -14,101 +15,160 @@ from pyspark.sql import functions as F
 from starcast.operators.ordering import latest_per_key
 from starcast.sources import storage
 
-_SNAPSHOT, _APPEND, _MERGE = "snapshot", "append", "merge"
+_APPEND, _MERGE, _ADD = "append", "merge", "add"
 
 
-class _Batch(NamedTuple):
-    path: str
+class _Folder(NamedTuple):
+    """The changes of the batches from ``first`` up to the one that the folder lies under."""
+
+    first: int
     kind: str
     label: str
+    path: str
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, kept as a snapshot and one folder per later batch.
+    """A table with one row per key, kept as its starting rows and numbered batches of changes.
 
     A batch costs only its own rows, and it counts once Spark has written its ``_SUCCESS`` file.
     So a stop at any moment leaves the table as it was before the batch or as it is after it. Each
-    batch has a label, and a label that the table already holds is not applied again. Nothing is
-    ever overwritten. A table takes one writer at a time.
+    batch has a label, and a label that the table already holds is not applied again.
+
+    Every ``fan_in`` folders of one size are folded into one, like digits that carry. So the folders
+    that a read touches, and the times that a row is rewritten, grow only with the logarithm of the
+    number of batches. Nothing is ever overwritten. A table takes one writer at a time.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str]
-    merges_per_snapshot: int = 32
+    fan_in: int = 8
 
     def create(self, rows: DataFrame) -> None:
         """Store the starting rows, unless the table exists."""
         if not self.exists():
-            self._write(_SNAPSHOT, "start", rows)
+            self.append("start", rows)
 
     def exists(self) -> bool:
         """Tell whether the starting rows have been stored."""
-        return bool(self._batches())
+        return bool(self._folders(0))
 
     def holds(self, label: str) -> bool:
         """Tell whether the batch with this label has been applied."""
-        return any(batch.label == label for batch in self._batches())
+        return self._number_of(label) is not None
+
+    def is_latest(self, label: str) -> bool:
+        """Tell whether the batch with this label is the last that has been applied."""
+        return self._number_of(label) == self._n_batches() - 1
 
     def append(self, label: str, rows: DataFrame) -> None:
         """Add rows whose keys are new to the table."""
-        if not self.holds(label):
-            self._write(_APPEND, label, rows)
+        self._apply(_APPEND, label, rows)
+
+    def merge(
+        self,
+        label: str,
+        upserts: DataFrame,
+        deletes: DataFrame | None = None,
+        version: str | None = None,
+    ) -> None:
+        """Insert or replace ``upserts`` whole, and remove the keys of ``deletes``.
 
-    def merge(self, label: str, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Insert or replace ``upserts`` whole, and remove the keys of ``deletes``."""
-        if self.holds(label):
-            return
-        self._write(_MERGE, label, upserts, deletes)
-        if sum(batch.kind == _MERGE for batch in self._live()) >= self.merges_per_snapshot:
-            self._write(_SNAPSHOT, "compacted", self.read())
+        A later batch wins, or else the highest value of the ``version`` column, whenever it came.
+        """
+        self._apply(_MERGE, label, upserts, deletes, version)
 
-    def read(self, before: str | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """Return the current rows, or those from just before the batch labelled ``before``.
+    def add(self, label: str, amounts: DataFrame) -> None:
+        """Add to each key's totals. Such a table holds nothing else, and takes no merges."""
+        self._apply(_ADD, label, amounts)
 
-        ``keys`` restricts the result to some keys, ahead of any shuffle.
-        """
-        live = self._live(before)
+    def read(self, before: str | None = None) -> DataFrame:
+        """Return the current rows, or those from just before the batch labelled ``before``."""
+        stop = self._number_of(before) if before else None
+        live = self._live(self._n_batches() if stop is None else stop)
         if not live:
             raise FileNotFoundError(f"no table has been created at {self.path}")
-
-        def rows_of(batches: Sequence[_Batch]) -> DataFrame:
-            rows = self.spark.read.parquet(*(batch.path for batch in batches))
-            return rows if keys is None else rows.join(keys, list(self.key), "left_semi")
-
-        # Up to the first merge no key repeats, so the bulk of the table needs no aggregation.
-        settled = list(takewhile(lambda batch: batch.kind != _MERGE, live)) or live[:1]
-        rows = rows_of(settled)
+        # Ahead of the first merge no row is replaced, so the bulk of the table is not compared.
+        settled = list(takewhile(lambda folder: folder.kind != _MERGE, live)) or live[:1]
+        rows = self._folded(settled)
         if later := live[len(settled) :]:
-            changes = latest_per_key(rows_of(later), *self.key, order="_batch_no")
+            changes = self._folded(later)
             rows = rows.join(changes, list(self.key), "left_anti").unionByName(changes)
-        return rows.where("NOT _deleted").drop("_batch_no", "_deleted")
-
-    def _batches(self) -> list[_Batch]:
-        markers = storage.find(self.spark, f"{self.path}/*/_SUCCESS")
-        folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
-        return [_Batch(folder, *folder.rsplit("/", 1)[1].split(".")[1:3]) for folder in folders]
-
-    def _live(self, before: str | None = None) -> list[_Batch]:
-        """The last snapshot and the batches after it."""
-        batches = list(takewhile(lambda batch: batch.label != before, self._batches()))
-        snapshots = [place for place, batch in enumerate(batches) if batch.kind == _SNAPSHOT]
-        return batches[max(snapshots, default=0) :]
-
-    def _write(
-        self, kind: str, label: str, rows: DataFrame, deletes: DataFrame | None = None
-    ) -> None:
+        return rows.where("NOT _deleted").drop("_version", "_deleted")
+
+    def _folders(self, number: int) -> list[_Folder]:
+        """What is finished under a batch number: the batch, and perhaps a fold that ends there."""
+        markers = storage.find(self.spark, f"{self.path}/{number:09d}/*/_SUCCESS")
+        paths = [marker.removesuffix("/_SUCCESS") for marker in markers]
+        names = (path.rsplit("/", 1)[1].split(".") for path in paths)
+        return [_Folder(int(name[0]), *name[1:3], path) for name, path in zip(names, paths)]
+
+    def _n_batches(self) -> int:
+        """Batch numbers have no gaps, so a few probes find the last without listing them all."""
+        bound = 1
+        while self._folders(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, bound // 2, key=lambda n: not self._folders(n))
+
+    def _number_of(self, label: str) -> int | None:
         if not label.replace("-", "").isalnum():
             raise ValueError(f"a label holds only letters, digits and dashes, not {label!r}")
+        attempts = storage.find(self.spark, f"{self.path}/labels/{label}/*")
+        numbers = (int(attempt.rsplit("/", 1)[1]) for attempt in attempts)
+        return next((n for n in numbers if label in (f.label for f in self._folders(n))), None)
+
+    def _live(self, stop: int, start: int = 0) -> list[_Folder]:
+        """The fewest folders that hold the batches from ``start`` up to ``stop``, oldest first."""
+        live: list[_Folder] = []
+        while stop > start:
+            live.insert(0, min(self._folders(stop - 1)))
+            stop = live[0].first
+        return live
+
+    def _folded(self, folders: Sequence[_Folder]) -> DataFrame:
+        """One change per key that does what the folders do one after the other."""
+        rows = self.spark.read.parquet(*(folder.path for folder in folders))
+        if len(folders) == 1 or _joint_kind(folders) == _APPEND:
+            return rows
+        if _joint_kind(folders) == _MERGE:
+            return latest_per_key(rows, *self.key, order="_version")
+        combine = {"_version": F.max, "_deleted": F.max}
+        fields = (name for name in rows.columns if name not in self.key)
+        return rows.groupBy(*self.key).agg(*(combine.get(f, F.sum)(f).alias(f) for f in fields))
+
+    def _apply(
+        self,
+        kind: str,
+        label: str,
+        rows: DataFrame,
+        deletes: DataFrame | None = None,
+        version: str | None = None,
+    ) -> None:
+        if self.holds(label):
+            return
         fields = [name for name in rows.columns if name not in self.key]
         changes = rows.select(*self.key, *fields, F.lit(False).alias("_deleted"))
         if deletes is not None:
             removals = deletes.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        batch_no = len(self._batches())
-        (
-            changes.withColumn("_batch_no", F.lit(batch_no))
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.path}/{batch_no:09d}.{kind}.{label}.{uuid.uuid4().hex[:8]}")
-        )
+        number = self._n_batches()
+        order = F.col(version) if version else F.lit(number)
+        storage.touch(self.spark, f"{self.path}/labels/{label}/{number}")
+        self._write(changes.withColumn("_version", order.cast("long")), number, number, kind, label)
+
+        span = 1
+        while number and number % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        if span > 1:
+            first = number + 1 - span
+            folders = self._live(number + 1, first)
+            self._write(self._folded(folders), first, number, _joint_kind(folders), label)
+
+    def _write(self, changes: DataFrame, first: int, last: int, kind: str, label: str) -> None:
+        writer = changes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{last:09d}/{first}.{kind}.{label}.{uuid.uuid4().hex[:8]}")
+
+
+def _joint_kind(folders: Sequence[_Folder]) -> str:
+    return next((folder.kind for folder in folders if folder.kind != _APPEND), _APPEND)

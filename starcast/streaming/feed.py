@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from starcast.functions.stars import ERROR_BUCKETS, error_bucket, has_both_ids, is_valid_rating
 from starcast.models.baselines import profile_blend
 from starcast.operators.errors import prediction_error
-from starcast.operators.totals import add_totals, per_entity, star_totals, with_mean
+from starcast.operators.totals import per_entity, star_totals, with_mean
 from starcast.plans.history import History
 from starcast.sources.keyed_table import KeyedTable
 from starcast.sources.lines import BAD_VALUE, NO_ID
 from starcast.sources.schemas import BUSINESS, ENTITIES, RATING_RECORD
-from starcast.sources.storage import job_folder, materialize, write_once
+from starcast.sources.storage import job_folder, materialize, release, write_once, write_table
 from starcast.sources.tables import stream_table
 from starcast.streaming.runner import Store, drain, no_rows
 
@@ -40,6 +40,7 @@ def _drain_first_deliveries(feed: DataFrame, table: KeyedTable, store: Store) ->
         new = materialize(batch.distinct().join(earlier, "rating_id", "left_anti"))
         store(new, label)
         seen.append(label, new.select("rating_id"))
+        release(new)
 
     drain(feed, table, store_new)
 
@@ -49,19 +50,11 @@ def _valid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _accumulate(
-    feed: DataFrame,
-    table: KeyedTable,
-    summarise: Callable[[DataFrame], DataFrame],
-    combine: Callable[..., DataFrame] = add_totals,
+    feed: DataFrame, table: KeyedTable, summarise: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Fold each batch's summary into the stored rows with the same keys, and return the table."""
-
-    def store(batch: DataFrame, label: str) -> None:
-        changes = materialize(summarise(batch))
-        table.merge(label, combine(table.read(keys=changes), changes, *table.key))
-
+    """Add each batch's totals to the table without reading it, and return the table."""
     table.create(summarise(no_rows(feed)))
-    _drain_first_deliveries(feed, table, store)
+    _drain_first_deliveries(feed, table, lambda batch, label: table.add(label, summarise(batch)))
     return table.read()
 
 
@@ -156,38 +149,28 @@ def stream_daily_error(
     )
 
 
-def _merge_sightings(stored: DataFrame, seen: DataFrame, *key: str) -> DataFrame:
-    return (
-        stored.unionByName(seen)
-        .groupBy(*key)
-        .agg(
-            F.min("first_day").alias("first_day"),
-            F.sum("n_ratings").alias("n_ratings"),
-            F.bool_or("has_profile").alias("has_profile"),
-        )
-    )
-
-
 def stream_new_entities(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Spot users and businesses without a rating in the history, and tell if they have profiles.
 
-    Each comes with the count and the earliest day of its ratings in the feed.
+    Each comes with the count and the earliest day of its ratings in the feed. Every batch adds its
+    ids to ``entity_sightings``. The history is consulted once per run, not once per batch, and the
+    new ids are then stored as ``new_entities``.
     """
-    history, key = History(spark, data_dir), ["kind", "entity_id"]
-    table = KeyedTable(spark, f"{job_folder(spark, output_dir)}/new_entities", key)
-    known = materialize(per_entity(history.ratings).distinct())
-    profiled = materialize(history.profiled_ids().distinct()).withColumn("has_profile", F.lit(True))
+    history, folder = History(spark, data_dir), job_folder(spark, output_dir)
+    key = ["kind", "entity_id"]
+    table = KeyedTable(spark, f"{folder}/entity_sightings", [*key, "rating_day"])
 
     def summarise(batch: DataFrame) -> DataFrame:
-        return (
-            per_entity(batch, RATING_DAY)
-            .groupBy(*key)
-            .agg(F.min("rating_day").alias("first_day"), F.count("*").alias("n_ratings"))
-            .join(known, key, "left_anti")
-            .join(profiled, key, "left")
-            .fillna(False, "has_profile")
-        )
+        return per_entity(batch, RATING_DAY).groupBy(*table.key).count()
 
-    return _accumulate(_valid_ratings(spark, data_dir), table, summarise, _merge_sightings)
+    new_entities = (
+        _accumulate(_valid_ratings(spark, data_dir), table, summarise)
+        .groupBy(*key)
+        .agg(F.min("rating_day").alias("first_day"), F.sum("count").alias("n_ratings"))
+        .join(per_entity(history.ratings).distinct(), key, "left_anti")
+        .join(history.profiled_ids().distinct().withColumn("has_profile", F.lit(True)), key, "left")
+        .fillna(False, "has_profile")
+    )
+    return write_table(new_entities, f"{folder}/new_entities")

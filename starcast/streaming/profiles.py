@@ -10,7 +10,7 @@ from starcast.plans.history import History
 from starcast.sources.inputs import USERS_JSON
 from starcast.sources.keyed_table import KeyedTable
 from starcast.sources.schemas import USER
-from starcast.sources.storage import job_folder, materialize
+from starcast.sources.storage import job_folder, release
 from starcast.sources.tables import stream_table
 from starcast.streaming.runner import drain
 
@@ -36,11 +36,8 @@ def stream_user_feature_upserts(
     def store(batch: DataFrame, label: str) -> None:
         checked = USERS_JSON.check(batch)
         quarantine.append(label, checked.rejected)
-        incoming = materialize(_encode(checked.accepted))
-        stored = table.read(keys=incoming).selectExpr(USER.key, "source_line_no AS stored_line_no")
-        is_newer = "stored_line_no IS NULL OR source_line_no > stored_line_no"
-        winners = incoming.join(stored, USER.key, "left").where(is_newer)
-        table.merge(label, winners.drop("stored_line_no"))
+        table.merge(label, _encode(checked.accepted), version="source_line_no")
+        release(checked.rows)
 
     drain(stream_table(spark, data_dir, "user_lines"), table, store)
     return table.read()

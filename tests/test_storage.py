@@ -24,6 +24,15 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert urlparse(file).path.startswith(urlparse(shared).path)
 
 
+def test_only_superseded_scratch_tables_are_freed(spark, tmp_path):
+    given = storage.write_table(spark.range(3), str(tmp_path))
+    first = storage.supersede(given, given.selectExpr("id + 1 AS id"))
+    (file, *_) = first.inputFiles()
+    second = storage.supersede(first, first.selectExpr("id + 1 AS id"))
+    assert not storage.exists(spark, file)
+    assert_same_rows(given.union(second), [(0,), (1,), (2,), (2,), (3,), (4,)])
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -68,14 +77,13 @@ class TestKeyedTable:
 
     @pytest.fixture
     def table(self, spark, rows, tmp_path):
-        table = KeyedTable(spark, str(tmp_path / "table"), ["id"], merges_per_snapshot=3)
+        table = KeyedTable(spark, str(tmp_path / "table"), ["id"], fan_in=3)
         table.create(rows(("a", 1), ("b", 2)))
         return table
 
     def test_a_merge_inserts_replaces_and_deletes(self, table, rows):
         table.merge("first", rows(("a", None), ("c", 3)), deletes=rows(("b", 0)))
         assert_same_rows(table.read(), [("a", None), ("c", 3)])
-        assert_same_rows(table.read(keys=rows(("b", 0), ("c", 0))), [("c", 3)])
         assert_same_rows(table.read(before="first"), [("a", 1), ("b", 2)])
 
     def test_a_label_is_applied_once(self, table, rows):
@@ -93,9 +101,30 @@ class TestKeyedTable:
         table.merge("batch", rows(("a", 9)))
         assert_same_rows(table.read(), [("a", 9), ("b", 2)])
 
-    def test_many_merges_are_folded_into_a_snapshot(self, table, rows):
-        for value in range(4):
+    def test_folding_keeps_every_change_and_every_label(self, table, rows):
+        table.merge("removal", rows(), deletes=rows(("b", 0)))
+        table.append("addition", rows(("c", 7)))
+        for value in range(8):
             table.merge(f"batch-{value}", rows(("a", value)))
-        assert_same_rows(table.read(), [("a", 3), ("b", 2)])
-        assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) == 2
-        assert table.holds("batch-0")
+        table.merge("batch-0", rows(("a", -1)))
+        assert_same_rows(table.read(), [("a", 7), ("c", 7)])
+        assert_same_rows(table.read(before="batch-2"), [("a", 1), ("c", 7)])
+        assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) == 3
+
+    def test_the_highest_version_wins_whenever_it_came(self, table, rows):
+        for value in (5, 9, -4, 7):
+            table.merge(f"batch{value}", rows(("a", value), ("b", -abs(value))), version="value")
+        assert_same_rows(table.read(), [("a", 9), ("b", -4)])
+
+    def test_a_hundred_batches_leave_few_folders_and_never_read_the_start(self, spark, tmp_path):
+        table = KeyedTable(spark, str(tmp_path), ["id"])
+        amounts = spark.range(1, numPartitions=1).selectExpr("id", "1L AS total")
+        table.create(amounts)
+        (start,) = tmp_path.rglob("part-*")
+        content = start.read_bytes()
+        start.write_bytes(b"unreadable on purpose")
+        for number in range(100):
+            table.add(f"stream-{number}", amounts)
+        start.write_bytes(content)
+        assert_same_rows(table.read(), [(0, 101)])
+        assert len(table.read().inputFiles()) == 10
