@@ -58,19 +58,35 @@ def _build_graph(index: SetIndex, threshold: Threshold) -> _Graph:
         .agg(F.count("*").alias("n_shared"), F.count_if("is_hub").alias("shared_hubs"))
         .where(f"n_shared >= {threshold.needed()}")
     )
-    # Hubs alone can only link sets that consist largely of hubs: a few sizes for each hub key.
+    return _Graph(index, materialize(direct), _cohort_links(index, threshold))
+
+
+def _cohort_links(index: SetIndex, threshold: Threshold) -> DataFrame:
+    """Hubs alone can only link sets that consist largely of hubs; their leaders are searched."""
     cohorts = (
         index.sets_with_hubs.where(f"n_hubs >= {threshold.needed_with_any()}")
         .groupBy("hub_key", "size")
         .agg(F.count("*").alias("n_sets"), F.min("set_id").alias("leader"))
     )
-    sides = {f"hub_key_{side}": as_side(cohorts, side, *cohorts.columns) for side in "ab"}
-    cohort_links = (
-        attach(index.hub_overlaps, sides, "inner")
-        .withColumn("n_partners", F.expr("n_sets_b - int(leader_a = leader_b)"))
-        .where(f"n_partners > 0 AND shared_hubs >= {threshold.needed()}")
+
+    def links_among(pairs: DataFrame) -> DataFrame:
+        sides = {f"leader_{side}": as_side(cohorts, side, *cohorts.columns) for side in "ab"}
+        return (
+            index.with_shared_hubs(attach(pairs.toDF(*sides), sides, "inner"))
+            .withColumn("n_partners", F.expr("n_sets_b - int(leader_a = leader_b)"))
+            .where(f"n_partners > 0 AND shared_hubs >= {threshold.needed()}")
+        )
+
+    if not index.has_hubs:
+        return links_among(cohorts.select("leader", "leader"))
+    cohorts = materialize(cohorts)
+    leaders = {"set_id": cohorts.selectExpr("leader AS set_id")}
+    entries = materialize(attach(index.hub_entries, leaders, "left_semi"))
+    both_ways = candidate_pairs(entries, entries, threshold).selectExpr(
+        "stack(2, set_id_a, set_id_b, set_id_b, set_id_a)"
     )
-    return _Graph(index, materialize(direct), materialize(cohort_links))
+    candidates = materialize(both_ways.union(cohorts.select("leader", "leader")))
+    return materialize(links_among(candidates))
 
 
 def similar_groups(index: SetIndex, threshold: Threshold = HALF) -> DataFrame:

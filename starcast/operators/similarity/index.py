@@ -6,20 +6,16 @@ import math
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.operators.joins import attach, tiled_join
+from starcast.operators.joins import attach, fits_broadcast
 from starcast.sources.storage import materialize
-from starcast.sources.tables import small_table
 
 # Members are ordered by tier: a step on a log scale of popularity, subdivided by a hash.
 _STEPS_PER_DOUBLING = 4
 _TIERS_PER_STEP = 256
 
-# Rows of three integers: some tens of megabytes.
-_MAX_BROADCAST_OVERLAPS = 500_000
-
 HUB_KEYS = ("hub_key_a", "hub_key_b")
 
 
@@ -72,53 +68,62 @@ class SetIndex:
         return self.hub_entries.select("set_id", "size", "n_hubs", "hub_key").distinct()
 
     @cached_property
-    def hub_overlaps(self) -> DataFrame:
-        """``(hub_key_a, hub_key_b, shared_hubs)`` for keys with a hub in common, both ways."""
-        if not self.has_hubs:
-            schema = "hub_key_a bigint, hub_key_b bigint, shared_hubs bigint"
-            return small_table(self.entries.sparkSession, [], schema)
-        keys = materialize(self.hub_entries.select("hub_key", "member").distinct())
-        sides = (as_side(keys, side, "hub_key", keep="member") for side in "ab")
-        matches = tiled_join(*sides, "member")
-        return materialize(matches.groupBy(*HUB_KEYS).agg(F.count("*").alias("shared_hubs")))
+    def hub_lists(self) -> DataFrame:
+        """``(hub_key, hubs)``. Hubs are few: at most the row count over the size of a hub."""
+        hubs = F.collect_set(F.xxhash64("member")).alias("hubs")
+        return materialize(self.hub_entries.groupBy("hub_key").agg(hubs))
 
     def with_shared_hubs(self, pairs: DataFrame) -> DataFrame:
         """Add ``shared_hubs`` to rows that have ``hub_key_a`` and ``hub_key_b``."""
         if not self.has_hubs:
             return pairs.withColumn("shared_hubs", F.lit(0).cast("bigint"))
-        if self.hub_overlaps.count() <= _MAX_BROADCAST_OVERLAPS:
-            joined = pairs.join(F.broadcast(self.hub_overlaps), list(HUB_KEYS), "left")
-        else:
-            joined = attach(materialize(pairs), {HUB_KEYS: self.hub_overlaps})
-        return joined.fillna(0, "shared_hubs")
+        lists = {f"hub_key_{s}": as_side(self.hub_lists, s, "hub_key", "hubs") for s in "ab"}
+        joined = attach(pairs if fits_broadcast(self.hub_lists) else materialize(pairs), lists)
+        shared = "bigint(ifnull(array_size(array_intersect(hubs_a, hubs_b)), 0)) AS shared_hubs"
+        return joined.selectExpr(*pairs.columns, shared)
 
 
-def build_index(members: DataFrame, hub_size: int | None = None) -> SetIndex:
-    """Index the result of :func:`memberships`.
+def _tier(n_sets: Column) -> Column:
+    step = F.floor(_STEPS_PER_DOUBLING * F.log2(n_sets))
+    return step * _TIERS_PER_STEP + F.pmod(F.xxhash64("member"), _TIERS_PER_STEP)
+
+
+def order_members(members: DataFrame, hub_size: int | None = None) -> DataFrame:
+    """Return ``(member, tier, is_hub)`` for the result of :func:`memberships`.
 
     A member of about ``hub_size`` sets or more is a hub. The default, the square root of the row
     count, means that no other member links many more pairs of sets than the input has rows.
-
-    Places within a set come from a running total over its counts per tier. There are some tens of
-    thousands of tiers at most, so even the largest set is never sorted in one task.
     """
     hub_size = hub_size or max(2, math.isqrt(members.count()))
     first_hub_tier = math.ceil(_STEPS_PER_DOUBLING * math.log2(hub_size)) * _TIERS_PER_STEP
-    is_hub = F.col("tier") >= first_hub_tier
+    tiers = members.groupBy("member").agg(_tier(F.count("*")).alias("tier"))
+    return tiers.withColumn("is_hub", F.col("tier") >= first_hub_tier)
 
-    step = F.floor(_STEPS_PER_DOUBLING * F.log2(F.count("*")))
-    tier = step * _TIERS_PER_STEP + F.pmod(F.xxhash64("member"), _TIERS_PER_STEP)
-    tiered = attach(members, {"member": members.groupBy("member").agg(tier.alias("tier"))}, "inner")
 
+def build_index(members: DataFrame, hub_size: int | None = None) -> SetIndex:
+    """Index the result of :func:`memberships` in the order of its own members' popularity."""
+    return index_in_order(members, order_members(members, hub_size))
+
+
+def index_in_order(members: DataFrame, order: DataFrame) -> SetIndex:
+    """Index sets under a result of :func:`order_members`; members that it lacks count as rare.
+
+    Searches are exact under any order that all sets share, so some sets can be indexed again alone.
+    Places within a set come from a running total over its counts per tier. There are some tens of
+    thousands of tiers at most, so even the largest set is never sorted in one task.
+    """
+    is_hub = F.col("is_hub")
+    tiered = attach(members, {"member": order}).withColumns(
+        {"tier": F.coalesce("tier", _tier(F.lit(1))), "is_hub": is_hub.eqNullSafe(True)}
+    )
     from_the_back = Window.partitionBy("set_id").orderBy(F.desc("tier"))
     whole_set = from_the_back.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     places = (
-        tiered.groupBy("set_id", "tier")
+        tiered.groupBy("set_id", "tier", "is_hub")
         .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("member")).alias("fingerprint"))
         .select(
             "set_id",
             "tier",
-            is_hub.alias("is_hub"),
             F.sum("n").over(from_the_back).alias("tail"),
             F.sum("n").over(whole_set).alias("size"),
             F.sum(F.when(is_hub, F.col("n")).otherwise(0)).over(whole_set).alias("n_hubs"),

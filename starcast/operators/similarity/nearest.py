@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import attach, tiled_join
-from starcast.operators.ordering import top_per_group
+from starcast.operators.ordering import number_rows, top_per_group
+from starcast.operators.search import best_candidates
 from starcast.operators.similarity.index import HUB_KEYS, SetIndex, as_side
 from starcast.operators.similarity.threshold import PAIR, jaccard
+from starcast.sources.storage import materialize
 
 
 def direct_overlaps(index: SetIndex) -> DataFrame:
     """List the sets that share a member other than a hub, once and with the smaller id first.
 
     ``n_shared`` counts everything they share, and ``shared_hubs`` the hubs among that. Sets that
-    share only hubs are the caller's to handle, through ``index.hub_overlaps``.
+    share only hubs are the caller's to handle.
     """
     described = ("set_id", "size", "hub_key")
     sides = (as_side(index.ordinary_entries, side, *described, keep="member") for side in "ab")
@@ -38,20 +42,51 @@ def both_ways(overlaps: DataFrame) -> DataFrame:
     return overlaps.selectExpr(sides, "n_shared", "shared_hubs")
 
 
+def _similarity_through_hubs(cohorts: pa.StructArray, partners: pa.StructArray) -> np.ndarray:
+    lists = [side.field("hubs") for side in (cohorts, partners)]
+    common = np.intersect1d(*(hubs.flatten().to_numpy() for hubs in lists))
+
+    def incidence(hubs: pa.ListArray) -> np.ndarray:
+        rows, codes = hubs.value_parent_indices().to_numpy(), hubs.flatten().to_numpy()
+        matrix, is_common = np.zeros((len(hubs), len(common)), np.float32), np.isin(codes, common)
+        matrix[rows[is_common], np.searchsorted(common, codes[is_common])] = 1
+        return matrix
+
+    shared = (incidence(lists[0]) @ incidence(lists[1]).T).astype(np.int64)
+    sizes = cohorts.field("size").to_numpy()[:, None] + partners.field("size").to_numpy()
+    return np.where(shared > 0, shared / (sizes - shared), -np.inf)
+
+
 def _best_through_hubs(index: SetIndex, k: int) -> DataFrame:
     """The partners that could be among a set's best ``k`` while sharing nothing but hubs.
 
-    Of the sets that share equally many hubs with it, the smallest are the most similar. Any set
-    behind the first ``k + 1``, one of which may be the set itself, is beaten ``k`` times over.
+    Sets with the same hubs and size share one search for the ``k + 1`` best by hubs alone, one of
+    which may be the set itself. Partners are visited by rising size, because a larger one can only
+    be less similar for the same hubs, and only the smallest of each hub key take part at all.
     """
-    order = ["size_b", "set_id_b"]
-    partners = as_side(index.sets_with_hubs, "b", "set_id", "size", "hub_key")
-    smallest = top_per_group(partners, ["hub_key_b"], order, k + 1).drop("rank_no")
-    offers = attach(index.hub_overlaps, {"hub_key_b": smallest}, "inner")
-    shortlists = top_per_group(offers, ["hub_key_a", "shared_hubs"], order, k + 1)
-    sets = as_side(index.sets_with_hubs, "a", "set_id", "size", "hub_key")
+    sets = materialize(index.sets_with_hubs)
+    cohorts = sets.drop("set_id").distinct().join(index.hub_lists, "hub_key")
+    search = {"query": F.monotonically_increasing_id(), "depth": F.lit(k + 1)}
+    cohorts = materialize(cohorts.withColumns(search))
+    smallest = top_per_group(sets, ["hub_key"], ["size", "set_id"], k + 1)
+    offered = smallest.join(index.hub_lists, "hub_key").select("set_id", "size", "hubs")
+    partners = number_rows(offered, "size", "set_id", name="place")
+
+    def bound(partner: Row) -> Column:
+        return F.expr(f"n_hubs / (size + greatest({partner.size} - n_hubs, 0))")
+
+    candidates = partners.withColumnRenamed("set_id", "candidate")
+    lists = best_candidates(cohorts, candidates, _similarity_through_hubs, bound)
+    listed = attach(
+        lists.selectExpr("query", "candidate AS set_id_b"),
+        {
+            "query": as_side(cohorts, "a", "hub_key", "size", keep="query"),
+            "set_id_b": as_side(sets, "b", "set_id", "size", "hub_key"),
+        },
+    )
+    shortlists = {("hub_key_a", "size_a"): materialize(index.with_shared_hubs(listed))}
     return (
-        attach(sets, {"hub_key_a": shortlists}, "inner")
+        attach(as_side(sets, "a", "set_id", "size", "hub_key"), shortlists, "inner")
         .where("set_id_a != set_id_b")
         .select(*PAIR, F.col("shared_hubs").alias("n_shared"))
     )
@@ -67,13 +102,10 @@ def nearest_sets(index: SetIndex, k: int) -> DataFrame:
         scored = overlaps.withColumn("similarity", jaccard())
         return top_per_group(scored, ["set_id_a"], [F.desc("similarity"), "set_id_b"], k)
 
-    contenders = (
-        best(both_ways(direct_overlaps(index)))
-        .select(*PAIR, "n_shared")
-        .unionByName(_best_through_hubs(index, k))
-        .groupBy(*PAIR)
-        .agg(F.max("n_shared").alias("n_shared"))
-    )
-    return best(contenders).selectExpr(
+    nearest = best(both_ways(direct_overlaps(index)))
+    if index.has_hubs:
+        contenders = nearest.select(*PAIR, "n_shared").unionByName(_best_through_hubs(index, k))
+        nearest = best(contenders.groupBy(*PAIR).agg(F.max("n_shared").alias("n_shared")))
+    return nearest.selectExpr(
         "set_id_a AS set_id", "rank_no", "set_id_b AS neighbor_id", "n_shared", "similarity"
     )

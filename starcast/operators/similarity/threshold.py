@@ -17,7 +17,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.joins import attach, tiled_join
+from starcast.operators.joins import tiled_join
 from starcast.operators.similarity.index import SetIndex, as_side
 from starcast.sources.storage import materialize
 
@@ -126,12 +126,14 @@ def similar_pairs(index: SetIndex, threshold: Threshold = HALF) -> DataFrame:
 
 
 def similar_pairs_involving(
-    index: SetIndex, set_ids: DataFrame, threshold: Threshold = HALF
+    index: SetIndex, others: SetIndex, threshold: Threshold = HALF
 ) -> DataFrame:
-    """Like :func:`similar_pairs`, but only for pairs with at least one of the distinct ids."""
-    inside = attach(index.entries, {"set_id": set_ids}, "left_semi")
-    outside = attach(index.entries, {"set_id": set_ids}, "left_anti")
-    candidates = candidate_pairs(inside, index.entries, threshold).unionByName(
-        candidate_pairs(outside, inside, threshold)
+    """Like :func:`similar_pairs`, with the pairs between ``index`` and other sets besides.
+
+    Both must be indexed in one order. ``others`` may lack the members that ``index`` does not have.
+    """
+    everything = index.entries.unionByName(others.entries)
+    candidates = candidate_pairs(index.entries, everything, threshold).unionByName(
+        candidate_pairs(others.entries, index.entries, threshold)
     )
-    return confirm(candidates, index.entries, threshold)
+    return confirm(candidates, everything, threshold)

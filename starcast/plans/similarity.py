@@ -6,10 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.stars import is_valid_rating
+from starcast.models.popularity import most_popular_unrated
 from starcast.operators.joins import attach
 from starcast.operators.ordering import number_rows, top_per_group
 from starcast.operators.similarity.graph import similar_groups, threshold_sweep
-from starcast.operators.similarity.index import SetIndex, as_side, build_index, memberships
+from starcast.operators.similarity.index import (
+    SetIndex,
+    as_side,
+    build_index,
+    index_in_order,
+    memberships,
+    order_members,
+)
 from starcast.operators.similarity.minhash import approximate_pairs
 from starcast.operators.similarity.nearest import nearest_sets
 from starcast.operators.similarity.threshold import (
@@ -22,7 +30,7 @@ from starcast.sources.exports import read_similar_pairs, write_similar_pairs
 from starcast.sources.inputs import RATINGS_CSV
 from starcast.sources.keyed_table import KeyedTable
 from starcast.sources.schemas import BUSINESS, PAIR_KEY
-from starcast.sources.storage import content_digest, job_folder, materialize
+from starcast.sources.storage import content_digest, job_folder, materialize, release, write_once
 from starcast.sources.tables import read_table
 
 BUSINESS_PAIR = ["business_id_1", "business_id_2"]
@@ -158,6 +166,38 @@ def recommend_similar_businesses(spark: SparkSession, data_dir: str, top: int =
     return best.select("user_id", "rank_no", "business_id", "score", "because_of")
 
 
+def recommendation_quality(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """Judge the 'similar' recommendations on held-out ratings, beside a most 'popular' list.
+
+    A user's targets are the businesses outside their history that they later gave at least 4 stars.
+    Over all users with targets, each recommender gets its reach, its hits, and the means of recall
+    and of normalised discounted gain; a user without a list scores 0.
+    """
+    history = History(spark, data_dir)
+    rated = materialize(history.ratings.select(*PAIR_KEY).distinct())
+    liked = history.judged_pairs.where(f"stars >= {LIKED_STARS}").select(*PAIR_KEY).distinct()
+    targets = materialize(liked.join(rated, list(PAIR_KEY), "left_anti"))
+    users = materialize(targets.groupBy("user_id").agg(F.count("*").alias("n_targets")))
+    n_users = users.count()
+    ideal = f"aggregate(sequence(1, least({top}, n_targets)), 0D, (s, n) -> s + 1 / log2(n + 1))"
+
+    def judge(name: str, lists: DataFrame) -> DataFrame:
+        marked = lists.join(targets.withColumn("hit", F.lit(1.0)), list(PAIR_KEY), "left")
+        return marked.join(users, "user_id").selectExpr(
+            f"'{name}' AS recommender",
+            f"{n_users}L AS n_users",
+            "count_if(rank_no = 1) AS n_served",
+            "count(DISTINCT business_id) AS n_businesses",
+            "count(hit) AS n_hits",
+            f"try_divide(ifnull(sum(hit / n_targets), 0), {n_users}) AS recall",
+            f"try_divide(ifnull(sum(hit / log2(rank_no + 1) / {ideal}), 0), {n_users}) AS ndcg",
+        )
+
+    return judge("similar", recommend_similar_businesses(spark, data_dir, top)).union(
+        judge("popular", most_popular_unrated(users, rated, top))
+    )
+
+
 def _compare_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
     before, after = F.col("old_similarity"), F.col("new_similarity")
     change_kind = (
@@ -173,16 +213,24 @@ def _compare_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _apply_ratings(pairs: KeyedTable, raters: KeyedTable, batch: DataFrame, label: str) -> None:
-    """Search again only around the businesses that gained a rater.
+def _apply_ratings(
+    pairs: KeyedTable, index: KeyedTable, order: DataFrame, batch: DataFrame, label: str
+) -> None:
+    """Index again only the businesses that gained a rater, and search only around them.
 
-    The pairs are stored before the raters. So after a stop between the two, the new raters still
+    The pairs are stored before the index. So after a stop between the two, the new raters still
     count as new, and no later batch can overlook their businesses.
     """
-    gained = materialize(batch.join(raters.read(), list(raters.key), "left_anti"))
-    changed = materialize(gained.select("set_id").distinct())
-    index = build_index(raters.read().unionByName(gained))
-    fresh = _as_business_pairs(similar_pairs_involving(index, changed))
+    stored, key = index.read(), list(index.key)
+    named = materialize(batch.select("set_id").distinct())
+    known = materialize(attach(stored.select(key), {"set_id": named}, "left_semi"))
+    changed = materialize(batch.join(known, key, "left_anti").select("set_id").distinct())
+    raters = materialize(attach(known.union(batch), {"set_id": changed}, "left_semi").distinct())
+    renewed = index_in_order(raters, order)
+    involved = {"member": raters.select("member").distinct()}
+    related = materialize(attach(stored, involved, "left_semi"))
+    others = SetIndex(attach(related, {"set_id": changed}, "left_anti"))
+    fresh = _as_business_pairs(similar_pairs_involving(renewed, others))
 
     flagged = {
         key: changed.selectExpr(f"set_id AS {key}", f"true AS {key}_changed")
@@ -196,7 +244,8 @@ def _apply_ratings(pairs: KeyedTable, raters: KeyedTable, batch: DataFrame, labe
         upserts.selectExpr(*BUSINESS_PAIR, "new_similarity AS similarity"),
         deletes=changes.where("change_kind = 'removed'"),
     )
-    raters.append(label, gained)
+    index.merge(label, renewed.entries)
+    release(named, known, changed, raters, related, renewed.entries, changes)
 
 
 def similar_pairs_refresh(
@@ -204,20 +253,23 @@ def similar_pairs_refresh(
 ) -> DataFrame:
     """Bring the stored similar businesses up to date with the rating feed, and report changes.
 
-    The first run stores the pairs and raters of the history under ``output_dir``.
+    The first run stores the history's pairs and index under ``output_dir``, with the order of the
+    raters that the index then keeps. As popularity drifts, a new folder makes refreshes faster.
 
     Returns every old or new pair with both similarities and a ``change_kind``: 'added', 'removed',
     'changed' or 'unchanged'.
     """
     folder = job_folder(spark, output_dir)
-    raters = KeyedTable(spark, f"{folder}/business_raters", ["set_id", "member"])
+    index = KeyedTable(spark, f"{folder}/business_raters", ["set_id", "member"])
     pairs = KeyedTable(spark, f"{folder}/similar_pairs", BUSINESS_PAIR)
+    order_path = f"{folder}/rater_order"
     if not pairs.exists():
-        raters.create(_raters(History(spark, data_dir).ratings))
-        pairs.create(_as_business_pairs(similar_pairs(build_index(raters.read()))))
+        raters = _raters(History(spark, data_dir).ratings)
+        index.create(index_in_order(raters, write_once(order_members(raters), order_path)).entries)
+        pairs.create(_as_business_pairs(similar_pairs(SetIndex(index.read()))))
 
     batch = _raters(read_table(spark, data_dir, "rating_feed").where(is_valid_rating()))
     label = content_digest(batch)
-    if not raters.holds(label):
-        _apply_ratings(pairs, raters, batch, label)
+    if not index.holds(label):
+        _apply_ratings(pairs, index, spark.read.parquet(order_path), batch, label)
     return _compare_pairs(pairs.read(before=label), pairs.read())

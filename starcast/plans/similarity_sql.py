@@ -1,6 +1,6 @@
 """The similarity jobs in DuckDB SQL, by comparing all sets that share a member."""
 
-from starcast.plans.history_sql import CURRENT_BUSINESSES, VALID_FEED, VALID_RATINGS
+from starcast.plans.history_sql import CURRENT_BUSINESSES, JUDGED_PAIRS, VALID_FEED, VALID_RATINGS
 from starcast.plans.loading_sql import LOADED_RATINGS
 
 
@@ -77,6 +77,31 @@ SELECT user_id,
 FROM candidates ANTI JOIN {VALID_RATINGS} USING (user_id, business_id)
 QUALIFY rank_no <= 5"""
 
+RECOMMENDATION_QUALITY = f"""
+WITH targets AS (
+    SELECT user_id, business_id FROM {JUDGED_PAIRS} WHERE stars >= 4
+    EXCEPT SELECT user_id, business_id FROM {VALID_RATINGS}),
+users AS (SELECT user_id, count(*) AS n_targets FROM targets GROUP BY user_id),
+raters AS (SELECT business_id, count(DISTINCT user_id) AS n FROM {VALID_RATINGS} GROUP BY 1),
+lists AS (
+    SELECT 'similar' AS recommender, user_id, business_id, rank_no FROM ({RECOMMENDED_NEIGHBORS})
+    UNION ALL
+    SELECT 'popular', user_id, business_id,
+           row_number() OVER (PARTITION BY user_id ORDER BY n DESC, business_id) AS rank_no
+    FROM (FROM users, raters) ANTI JOIN {VALID_RATINGS} USING (user_id, business_id)
+    QUALIFY rank_no <= 5),
+marked AS (
+    SELECT *, list_sum([1 / log2(n + 2) FOR n IN range(least(5, n_targets))]) AS ideal
+    FROM lists JOIN users USING (user_id)
+    LEFT JOIN (SELECT *, 1 AS hit FROM targets) USING (user_id, business_id))
+SELECT recommender, n_users, count(DISTINCT user_id) AS n_served,
+       count(DISTINCT business_id) AS n_businesses, count(hit) AS n_hits,
+       coalesce(sum(hit / n_targets), 0) / nullif(n_users, 0) AS recall,
+       coalesce(sum(hit / log2(rank_no + 1) / ideal), 0) / nullif(n_users, 0) AS ndcg
+FROM (SELECT unnest(['similar', 'popular']) AS recommender, count(*) AS n_users FROM users)
+LEFT JOIN marked USING (recommender)
+GROUP BY recommender, n_users"""
+
 SIMILAR_PAIR_CHANGES = f"""
 SELECT business_id_1, business_id_2, o.similarity AS old_similarity, n.similarity AS new_similarity,
        CASE WHEN o.similarity IS NULL THEN 'added' WHEN n.similarity IS NULL THEN 'removed'

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 
 import pytest
@@ -18,6 +19,7 @@ from tests.helpers import (
     assert_same_rows,
     data_folder,
     file_times,
+    numbered,
     run_sql,
 )
 
@@ -28,16 +30,18 @@ def stopped(monkeypatch):
 
     def run(job, after_writing):
         def interrupt(change):
-            def interrupted(*args, **options):
-                if after_writing:
-                    change(*args, **options)
-                raise RuntimeError("stopped on purpose")
+            def interrupted(table, *args, **options):
+                is_creation = args[0] == "start"
+                if after_writing or is_creation:
+                    change(table, *args, **options)
+                if not is_creation:
+                    raise RuntimeError("stopped on purpose")
 
             return interrupted
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-            patch.setattr(KeyedTable, "merge", interrupt(KeyedTable.merge))
-            patch.setattr(KeyedTable, "append", interrupt(KeyedTable.append))
+            for change in ("append", "merge", "add"):
+                patch.setattr(KeyedTable, change, interrupt(getattr(KeyedTable, change)))
             job()
 
     return run
@@ -128,6 +132,31 @@ def test_a_file_is_merged_once(spark, awkward_data, stopped, tmp_path, job, sql,
     assert_same_rows(stored, report.select(*stored.columns))
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "key", "field", "column"),
+    [
+        (merging.upsert_user_profiles, "user_profiles", "user_id", "fans", "fans"),
+        (
+            merging.upsert_business_features,
+            "business_features",
+            "business_id",
+            "is_open",
+            "b_is_open",
+        ),
+    ],
+    ids=["users", "businesses"],
+)
+def test_a_profile_can_return_to_an_earlier_value(spark, tmp_path, job, table, key, field, column):
+    data_dir, output = data_folder(tmp_path / "data"), str(tmp_path / "out")
+    for name, value in (("monday", 1), ("tuesday", 0), ("wednesday", 1)):
+        (tmp_path / name).write_text(json.dumps({key: "x", field: value}))
+    for name, value in (("monday", 1), ("tuesday", 0), ("wednesday", 1), ("tuesday", 1)):
+        (reported,) = job(spark, data_dir, output, str(tmp_path / name)).collect()
+        (stored,) = KeyedTable(spark, f"{output}/{table}", [key]).read().collect()
+        assert reported[column] == stored[column] == value
+    assert reported.change_kind == "kept"
+
+
 def test_totals_know_a_file_by_its_content(spark, tmp_path):
     data_dir = data_folder(tmp_path / "data", ratings=[(1, "u", "b", 1.0)])
     for name, stars in (("monday", 2), ("tuesday", 4), ("monday again", 2)):
@@ -154,3 +183,13 @@ def test_refreshed_pairs_equal_a_search_over_all_ratings(spark, stopped, tmp_pat
     _, changes = run_sql(similarity_sql.SIMILAR_PAIR_CHANGES, data_dir)
     stored = KeyedTable(spark, str(tmp_path / "out" / "similar_pairs"), similarity.BUSINESS_PAIR)
     assert_same_rows(stored.read(), [(a, b, new) for a, b, _, new, _ in changes if new])
+
+
+def test_a_refresh_indexes_only_the_businesses_that_gained_a_rater(spark, tmp_path):
+    ratings = [(user, business, 4.0) for business in "abcd" for user in (business, "all")]
+    arrivals = [(1, "a", "b", 5.0), (2, "all", "c", 5.0)]
+    data_dir = data_folder(tmp_path / "data", ratings=numbered(ratings), rating_feed=arrivals)
+    changes = similarity.similar_pairs_refresh(spark, data_dir, str(tmp_path))
+    assert_same_rows(changes, [("a", "b", None, 2 / 3, "added")])
+    (written,) = (tmp_path / "business_raters").glob("*1/*/")
+    assert [row.set_id for row in spark.read.parquet(str(written)).collect()] == ["b"] * 3

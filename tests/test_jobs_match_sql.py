@@ -77,6 +77,7 @@ SQL_OF_JOB = {
     similarity.similarity_threshold_sweep: similarity_sql.THRESHOLD_SWEEP,
     similarity.top_similar_businesses: similarity_sql.NEAREST_BUSINESSES,
     similarity.recommend_similar_businesses: similarity_sql.RECOMMENDED_NEIGHBORS,
+    similarity.recommendation_quality: similarity_sql.RECOMMENDATION_QUALITY,
     similarity.similar_pairs_refresh: similarity_sql.SIMILAR_PAIR_CHANGES,
     predictors.neighbor_rating_predictions: predictors_sql.NEIGHBOR_PREDICTIONS,
     feed.stream_append_ratings: feed_sql.APPENDED_RATINGS,

@@ -9,6 +9,8 @@ from itertools import permutations
 import pytest
 
 from starcast.models.neighbors import predict_from_neighbors
+from starcast.operators import search
+from starcast.operators.similarity import threshold as threshold_search
 from starcast.operators.similarity.graph import similar_groups, threshold_sweep
 from starcast.operators.similarity.index import build_index, memberships
 from starcast.operators.similarity.minhash import approximate_pairs
@@ -74,7 +76,8 @@ def test_a_threshold_has_to_be_an_exact_share(value):
         Threshold(value)
 
 
-def test_nearest_sets(index):
+def test_nearest_sets(index, monkeypatch):
+    monkeypatch.setattr("starcast.operators.search.BLOCK_ROWS", 16)
     expected = []
     for name in SETS:
         ranked = sorted((-value, b) for (a, b), value in JACCARD.items() if a == name)
@@ -83,10 +86,10 @@ def test_nearest_sets(index):
     assert_same_rows(nearest_sets(index, 4), expected)
 
 
-def test_hub_overlaps_that_are_too_many_to_broadcast(members, monkeypatch):
+def test_hub_lists_that_are_too_many_to_broadcast(members, monkeypatch):
     index = build_index(members, hub_size=12)
     broadcast = nearest_sets(index, 4).collect()
-    monkeypatch.setattr("starcast.operators.similarity.index._MAX_BROADCAST_OVERLAPS", 0)
+    monkeypatch.setattr("starcast.operators.similarity.index.fits_broadcast", lambda table: False)
     monkeypatch.setattr("starcast.operators.joins.fits_broadcast", lambda table: False)
     assert_same_rows(nearest_sets(index, 4), broadcast)
 
@@ -170,3 +173,31 @@ def test_a_member_of_every_set_is_never_paired_off(spark):
     assert_same_rows(groups, [("s00000", n, n - 1, n // 2), ("s00000", n, n // 2, n // 2)])
     nearest = nearest_sets(index, 1).groupBy("neighbor_id").count()
     assert_same_rows(nearest, [("s00000", n - 1), ("s00002", 1)])
+
+
+def test_overlapping_hubs_do_not_square_the_intermediate_rows(spark, monkeypatch):
+    """Thirty members are each in 30% of the sets, so nearly every set has hubs of its own."""
+    counts = []
+
+    def counted(make_rows):
+        def make_and_count(*args):
+            rows = make_rows(*args)
+            counts.append(rows.count())
+            return rows
+
+        return make_and_count
+
+    def intermediate_rows(n_sets):
+        hubs = "filter(sequence(-30L, -1L), hub -> pmod(xxhash64(id, hub), 10) < 3)"
+        items = f"explode(concat({hubs}, sequence(20 * id, 20 * id + 19))) AS item"
+        rows = spark.range(n_sets).selectExpr("string(id) AS name", items)
+        index = build_index(memberships(rows, "name", "item"))
+        counts.clear()
+        assert similar_groups(index).isEmpty()
+        assert nearest_sets(index, 10).count() == 10 * n_sets
+        return sum(counts)
+
+    monkeypatch.setattr(threshold_search, "tiled_join", counted(threshold_search.tiled_join))
+    monkeypatch.setattr(search, "map_batches", counted(search.map_batches))
+    smaller, larger = intermediate_rows(1500), intermediate_rows(3000)
+    assert larger < 3 * smaller and larger < 60 * 3000
