@@ -24,6 +24,7 @@ Result = TypeVar("Result")
 # Every tree level is one Spark job in which each partition ships a full set of histograms. That
 # costs about as much as this many rows, so the best partition count grows with a square root.
 ROWS_WORTH_A_PARTITION = 6_000
+MIN_PARTITIONS = 4
 MAX_PARTITION_ROWS = 1_000_000
 
 # A single fit leaves the executors idle between its many short jobs.
@@ -73,17 +74,16 @@ COMPACT_MODELS = (COMPACT_A, COMPACT_B)
 
 
 def training_rows(matrix: DataFrame) -> DataFrame:
-    """Lay a matrix out for training and checkpoint it in shared storage.
+    """Lay a stored matrix out for training and checkpoint it in shared storage.
 
-    Partitions and row order follow from ``line_no``, so the same rows give the same split
-    candidates however they were stored. A lost executor costs only a re-read of its partitions.
+    MLlib samples its split candidates per partition. Partitions and row order therefore follow from
+    the rows alone, so that the same rows give the same model on any cluster, however they were
+    stored. A lost executor costs only a re-read of its partitions.
     """
-    spark = matrix.sparkSession
-    shared_root(spark)
+    shared_root(matrix.sparkSession)
     n_rows = matrix.count()
     worthwhile = math.isqrt(n_rows // ROWS_WORTH_A_PARTITION)
-    busy_cores = min(spark.sparkContext.defaultParallelism, worthwhile)
-    partitions = max(1, busy_cores, math.ceil(n_rows / MAX_PARTITION_ROWS))
+    partitions = max(MIN_PARTITIONS, worthwhile, math.ceil(n_rows / MAX_PARTITION_ROWS))
     laid_out = matrix.drop("user_id", "business_id").repartition(partitions, "line_no")
     return laid_out.sortWithinPartitions("line_no").checkpoint()
 

@@ -100,3 +100,8 @@ class History:
         enriched = enrich(rows, self.users, self.businesses)
         unscaled = enriched.select(*leading, *PAIR_KEY, *FEATURES, *label)
         return scale(unscaled, self.training_ranges if ranges is None else ranges)
+
+    @cached_property
+    def training_matrix(self) -> DataFrame:
+        """The scaled features and the stars of every rating."""
+        return materialize(self.matrix(self.ratings))
