@@ -1,96 +1,147 @@
-"""Each user's best unrated businesses under a boosted ensemble, without scoring every pair.
+"""Each user's best unrated businesses under a boosted ensemble, exactly and with all its features.
 
-The ranking models see all business features, but of a user only the *segment*: the band that their
-star average falls into and the band of their review count. All users of a segment then rank the
-businesses alike. So each business is scored once per segment, and a user's list is the top of
-their segment's ranking less what they have rated. That is exact for these models, considers every
-business, and takes work in proportion to users plus businesses rather than their product.
+A pair ends in the one leaf of each tree that is open to both its user and its business. Work is
+saved in two ways that change no result. Users with the same open leaves rank all businesses alike,
+so they share one search. And every business has a *lead*: the most that any user's score for it
+could exceed their score for one strong reference business. Businesses are visited by falling lead,
+and a search ends once the lead that is left cannot lift a business into its list.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.stars import blend
-from starcast.models.boosting import Boosting, concurrently, training_rows
-from starcast.models.ensemble import Ensemble
-from starcast.operators.features import BUSINESS_FEATURES
-from starcast.operators.joins import attach, shuffle_width
+from starcast.functions.stars import clamp
+from starcast.models.forest import Forest
+from starcast.operators.batches import Batches, Columns, map_batches
+from starcast.operators.joins import attach
 from starcast.operators.ordering import number_rows, top_per_group
-from starcast.operators.scaling import MISSING
+from starcast.operators.search import BLOCK_ROWS, best_candidates
 from starcast.sources.schemas import PAIR_KEY
 from starcast.sources.storage import materialize
 
-# The edges between bands. With a band for missing values, they make at most 13 x 4 segments.
-BAND_EDGES = {
-    "u_average_stars": (2.0, 2.5, 2.75, 3.0, 3.25, 3.5, 3.75, 4.0, 4.25, 4.5, 4.75),
-    "u_review_count": (10, 50),
-}
-SEGMENT = tuple(BAND_EDGES)
+# Leaf values are rounded to multiples of this. Their sums are then exact in any order, so equal
+# businesses tie exactly and bounds need no margin.
+_RESOLUTION = 2.0**-44
 
 
-def segment_users(user_ids: DataFrame, users: DataFrame) -> DataFrame:
-    """Store each distinct user id with the band numbers of its unscaled features."""
+@dataclass(frozen=True)
+class _Leaves:
+    """Each leaf's value, and where each tree's leaves start."""
 
-    def band(name: str) -> str:
-        edges_reached = " + ".join(f"double({name} >= {edge})" for edge in BAND_EDGES[name])
-        return f"coalesce({edges_reached}, {MISSING}D) AS {name}"
+    values: np.ndarray
+    firsts: np.ndarray
 
-    described = user_ids.join(users, "user_id", "left")
-    return materialize(described.selectExpr("user_id", *map(band, SEGMENT)))
+    @classmethod
+    def of(cls, forest: Forest) -> _Leaves:
+        values = np.round(forest.value[forest.leaves] / _RESOLUTION) * _RESOLUTION
+        return cls(values, np.searchsorted(forest.leaves, forest.roots))
 
+    def unpack(self, packed: pa.Array) -> np.ndarray:
+        """One row of flags for each set of open leaves."""
+        content = np.frombuffer(b"".join(packed.to_pylist()), np.uint8).reshape(len(packed), -1)
+        return np.unpackbits(content, axis=1, count=len(self.values)).view(bool)
 
-def fit_rankers(
-    ratings: DataFrame, segments: DataFrame, catalog: DataFrame, settings: Sequence[Boosting]
-) -> Ensemble:
-    """Train both models on segments and on the scaled business features in ``catalog``."""
-    features = (*SEGMENT, *BUSINESS_FEATURES)
-    rows = training_rows(attach(ratings, {"user_id": segments, "business_id": catalog}))
-    models = concurrently(rows.sparkSession, lambda model: model.fit(rows, features), settings)
-    return Ensemble(models, features)
+    def best_per_tree(self, is_open: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """For each row and tree, the highest of the given values among the open leaves."""
+        return np.maximum.reduceat(np.where(is_open, values, -np.inf), self.firsts, axis=1)
 
+    def scores(self, users: pa.StructArray, businesses: pa.StructArray) -> np.ndarray:
+        """The blended score of every user with every business."""
+        of_users, of_businesses = (self.unpack(side.field("open")) for side in (users, businesses))
+        shared = of_users.any(axis=0) & of_businesses.any(axis=0)
+        return (of_users[:, shared] * self.values[shared]) @ of_businesses[:, shared].T
 
-def rank_catalog(ensemble: Ensemble, segments: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Give every business a ``prediction`` and a ``place``, from 1, in each segment that has users.
 
-    Scores beyond the scale still decide the order; ties go to the smaller id.
-    """
-    in_use = segments.select(*SEGMENT).distinct().agg(F.collect_list(F.struct(*SEGMENT))).scalar()
-    spread = catalog.repartition(shuffle_width(catalog.sparkSession), "business_id")
-    cases = spread.withColumn("bands", F.explode(in_use)).select("*", "bands.*")
-    score = blend(F.col("score_a"), F.col("score_b")).alias("score")
-    scored = ensemble.predict(cases).select("bands.*", "business_id", score, "prediction")
-    numbered = number_rows(materialize(scored), *SEGMENT, F.desc("score"), "business_id")
-    place = (F.col("row_pos") - 1) % catalog.count() + 1
-    return numbered.select(*SEGMENT, place.alias("place"), "business_id", "prediction")
+def _blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(start, BLOCK_ROWS) for start in range(0, len(batch), BLOCK_ROWS))
+
+
+def _with_open_leaves(profiles: DataFrame, key: str, forest: Forest) -> DataFrame:
+    def work(batches: Batches) -> Iterator[Columns]:
+        for block in _blocks(batches):
+            yield [block[key], [row.tobytes() for row in np.packbits(forest.open_leaves(block), 1)]]
+
+    return map_batches(profiles, work, f"{key} string, open binary")
+
+
+def _with_lead(businesses: DataFrame, leaves: _Leaves, values: np.ndarray) -> DataFrame:
+    """Add ``lead``: the most that the given leaf values could sum to for the business."""
+
+    def work(batches: Batches) -> Iterator[Columns]:
+        for block in _blocks(batches):
+            best = leaves.best_per_tree(leaves.unpack(block["open"]), values)
+            yield [*block.columns, best.sum(axis=1)]
 
+    return map_batches(businesses, work, "candidate string, open binary, lead double")
 
-def best_unrated(ranking: DataFrame, segments: DataFrame, ratings: DataFrame, k: int) -> DataFrame:
+
+def _against_reference(
+    searches: DataFrame, leaves: _Leaves, reference: bytes
+) -> tuple[DataFrame, np.ndarray]:
+    """Add each search's score for the reference, and find what each leaf can gain over that."""
+    in_reference = leaves.unpack(pa.array([reference]))
+    reached = partial(leaves.best_per_tree, values=np.where(in_reference, leaves.values, -np.inf))
+    tree_sizes = np.diff(leaves.firsts, append=len(leaves.values))
+
+    def reference_scores(batches: Batches) -> Iterator[Columns]:
+        for block in _blocks(batches):
+            yield [*block.columns, reached(leaves.unpack(block["open"])).sum(axis=1)]
+
+    def leaf_gains(batches: Batches) -> Iterator[Columns]:
+        most = np.full(len(leaves.values), -np.inf)
+        for is_open in (leaves.unpack(block["open"]) for block in _blocks(batches)):
+            gains = leaves.values - np.repeat(reached(is_open), tree_sizes, axis=1)
+            most = np.maximum(most, gains.max(axis=0, where=is_open, initial=-np.inf))
+        yield [np.arange(len(most)), most]
+
+    per_task = map_batches(searches, leaf_gains, "leaf int, gain double")
+    gains = np.array([gain for _, gain in sorted(per_task.groupBy("leaf").max("gain").collect())])
+    schema = "query bigint, open binary, depth bigint, reference_score double"
+    return materialize(map_batches(searches, reference_scores, schema)), gains
+
+
+def best_unrated(
+    forest: Forest, users: DataFrame, businesses: DataFrame, ratings: DataFrame, k: int
+) -> DataFrame:
     """Return ``(user_id, rank_no, business_id, prediction)`` for each user's best ``k``.
 
-    A user's first ``k`` free places are among the first ``k`` of the ranking, or at most ``k``
-    behind a place that they have rated.
+    ``users`` and ``businesses`` hold each id once with its scaled features, and neither is empty.
+    Scores beyond the scale still decide the order; ties go to the smaller id.
     """
-    segmented = attach(ratings, {"user_id": segments})
-    rated = materialize(segmented.select(*PAIR_KEY, *SEGMENT).distinct())
-    lookups = {
-        (*SEGMENT, "business_id"): ranking,
-        "user_id": rated.groupBy("user_id").agg(F.count("*").alias("n_rated")),
-    }
-    taken = materialize(
-        attach(rated, lookups, "inner")
-        .where(F.col("place") <= F.col("n_rated") + k)
-        .select("user_id", *SEGMENT, "place")
+    leaves, rated = _Leaves.of(forest), materialize(ratings.select(*PAIR_KEY).distinct())
+    # A list must outlast what its user has rated. Powers of two let more users share a search.
+    depth = F.expr(f"shiftleft(1L, length(bin(ifnull(count, 0) + {k - 1})))").alias("depth")
+    askers = materialize(
+        _with_open_leaves(users, "user_id", forest)
+        .join(rated.groupBy("user_id").count(), "user_id", "left")
+        .select("user_id", "open", depth)
     )
-    free = (
-        taken.unionByName(segments.withColumn("place", F.lit(0)))
-        .withColumn("place", F.expr(f"explode(sequence(place + 1, place + {k}))"))
-        .distinct()
-        .join(taken, taken.columns, "left_anti")
+    distinct = askers.select("open", "depth").distinct()
+    searches = distinct.select(F.monotonically_increasing_id().alias("query"), "*")
+    catalog = materialize(_with_open_leaves(businesses, "business_id", forest))
+
+    # The business whose worst possible score is highest is near the top for most users.
+    reference = _with_lead(catalog, leaves, -leaves.values).orderBy("lead", "candidate").first()
+    searches, gains = _against_reference(searches, leaves, bytes(reference.open))
+    leading = materialize(_with_lead(catalog, leaves, gains))
+    lists = best_candidates(
+        searches,
+        number_rows(leading, F.desc("lead"), "candidate", name="place"),
+        leaves.scores,
+        lambda business: F.col("reference_score") + business.lead,
     )
-    chosen = materialize(top_per_group(free, ["user_id"], ["place"], k))
-    offered = attach(chosen, {(*SEGMENT, "place"): ranking}, "inner")
-    return offered.select("user_id", "rank_no", "business_id", "prediction")
+    asked = materialize(attach(askers, {("open", "depth"): searches}).select("user_id", "query"))
+    offers = attach(asked, {"query": lists.withColumnRenamed("candidate", "business_id")}, "inner")
+    unrated = offers.join(rated, list(PAIR_KEY), "left_anti")
+    best = top_per_group(unrated, ["user_id"], [F.desc("score"), "business_id"], k)
+    prediction = clamp(F.col("score")).alias("prediction")
+    return best.select("user_id", "rank_no", "business_id", prediction)

@@ -3,24 +3,28 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
-from dataclasses import replace
+from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
+from pyspark import SparkContext
 
-from starcast.models import ranking
-from starcast.models.boosting import Boosting, training_rows
+from starcast.models.boosting import COMPACT_A, Boosting, training_rows
 from starcast.models.ensemble import Ensemble, load_ensemble
 from starcast.models.factors import Factorization
+from starcast.models.popularity import most_popular_unrated
+from starcast.operators.features import FEATURES
 from starcast.plans import history_sql, predictors, predictors_sql
 from starcast.plans.history import History
 from starcast.sources.schemas import TABLE_SCHEMAS
+from starcast.sources.storage import materialize
 from starcast.sources.tables import small_table
 from starcast.streaming.scoring import stream_score_pairs
+from tests.awkward import awkward_tables
 from tests.helpers import (
     assert_same_rows,
+    data_folder,
     file_times,
     numbered,
     read_export,
@@ -64,7 +68,7 @@ def test_saved_models_score_like_fresh_ones(spark, medium_data, trained, tmp_pat
     exported = [float(value) for *_, value in read_export(tmp_path / "predictions")[1]]
     assert exported == [min(5, max(1, (row.score_a + row.score_b) / 2)) for row in rows]
 
-    matrix = training_rows(history.matrix(history.ratings))
+    matrix = training_rows(history.training_matrix)
     fresh = Ensemble([model.fit(matrix) for model in MODELS])
     assert_same_rows(fresh.predict(history.matrix(history.pairs)), rows)
     streamed = stream_score_pairs(spark, medium_data, model_dir=str(model_dir))
@@ -80,7 +84,7 @@ def test_missing_models_and_missing_ratings_are_reported(spark, empty_data, tmp_
 
 
 def test_the_hybrid_mixes_neighbours_and_model(spark, medium_data):
-    rows = predictors.hybrid_predictions(spark, medium_data, MODELS[0]).collect()
+    rows = predictors.hybrid_predictions(spark, medium_data, COMPACT_A).collect()
     assert_good_predictions(rows, medium_data)
     _, neighbors = run_sql(predictors_sql.NEIGHBOR_PREDICTIONS, medium_data)
     assert_same_rows([row[:5] for row in rows], neighbors)
@@ -131,56 +135,86 @@ def test_factors_learn_tastes_that_offsets_cannot_even_when_ids_are_sharded(spar
     assert root_mean_square(errors) < 0.5
 
 
-def test_best_unrated_skips_everything_that_a_user_rated(spark_at_scale):
+def test_a_sharded_ids_vector_is_its_least_squares_solution(spark):
+    rng = random.Random(9)
+    cells = [
+        (f"u{u}", f"b{b}", float(rng.randint(1, 5))) for u in range(90) for b in (0, 1 + u % 9)
+    ]
+    settings = Factorization(rank=3, damping=0.05, iterations=3, shard_ratings=20)
+    model = settings.fit(spark.createDataFrame(numbered(cells), TABLE_SCHEMAS["ratings"]))
+    users = {row.user_id: row for row in model.users.collect()}
+    hot = model.businesses.where("business_id = 'b0'").first()
+    raters = [(users[user], stars) for user, business, stars in cells if business == "b0"]
+    design = np.array([user.user_vector for user, _ in raters])
+    rests = [stars - model.mean - user.user_offset - hot.business_offset for user, stars in raters]
+    normal = design.T @ design + settings.damping * len(raters) * np.eye(3)
+    assert hot.business_vector == pytest.approx(np.linalg.solve(normal, design.T @ rests))
+
+
+def test_a_model_depends_neither_on_cores_nor_on_how_rows_were_stored(spark, monkeypatch):
+    def trees(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        matrix = spark.range(30_000, numPartitions=cores).selectExpr(
+            "id AS line_no",
+            *(f"xxhash64(id, '{name}') / 1e19 AS {name}" for name in FEATURES),
+            "3 + u_fans * b_stars + u_cool AS stars",
+        )
+        rows = training_rows(materialize(matrix))
+        assert rows.rdd.getNumPartitions() > 1
+        return Boosting(2, 4, 0.5).fit(rows).toDebugString.splitlines()[1:]
+
+    assert trees(cores=1) == trees(cores=7)
+
+
+def test_popular_lists_skip_everything_that_a_user_rated(spark_at_scale):
     rng = random.Random(6)
-    businesses = [f"b{n}" for n in range(30)]
-    orders = {band: rng.sample(businesses, 30) for band in (0.0, 1.0)}
-    users = {f"u{n}": (float(n % 2), rng.sample(businesses, n)) for n in range(31)}
-    users["top down"] = (0.0, orders[0.0][:20])
-    segment = "u_average_stars double, u_review_count double"
-    tables = {
-        f"{segment}, place int, business_id string, prediction double": [
-            (band, 0.0, place, business, 5.0 / place)
-            for band, order in orders.items()
-            for place, business in enumerate(order, 1)
-        ],
-        f"user_id string, {segment}": [(user, band, 0.0) for user, (band, _) in users.items()],
-        "user_id string, business_id string": [
-            (user, business) for user, (_, rated) in users.items() for business in rated * 2
-        ],
-    }
-    inputs = (small_table(spark_at_scale, rows, schema) for schema, rows in tables.items())
-    best = ranking.best_unrated(*inputs, k=4)
+    histories = {f"u{n}": rng.sample([f"b{b}" for b in range(30)], n) for n in range(31)}
+    pairs = [(user, business) for user, rated in histories.items() for business in rated]
+    raters = Counter(business for _, business in pairs)
+    ranking = sorted(raters, key=lambda business: (-raters[business], business))
+    users = small_table(spark_at_scale, [(user,) for user in histories], "user_id string")
+    rated = small_table(spark_at_scale, pairs, "user_id string, business_id string")
     expected = [
         (user, rank, business)
-        for user, (band, rated) in users.items()
-        for rank, business in enumerate([b for b in orders[band] if b not in rated][:4], 1)
+        for user, history in histories.items()
+        for rank, business in enumerate([b for b in ranking if b not in history][:4], 1)
     ]
-    assert_same_rows(best.drop("prediction"), expected)
-
-
-def test_recommendations_equal_scoring_every_pair(spark, awkward_data, monkeypatch):
-    seen = {}
-    rank_catalog = ranking.rank_catalog
+    assert_same_rows(most_popular_unrated(users, rated, 4), expected)
 
-    def remember(ensemble, segments, catalog):
-        seen.update(ensemble=ensemble, segments=segments, catalog=catalog)
-        return rank_catalog(ensemble, segments, catalog)
 
-    monkeypatch.setattr(ranking, "rank_catalog", remember)
-    models = [replace(model, trees=3) for model in MODELS]
-    recommended = predictors.top_model_recommendations(spark, awkward_data, models=models)
+def test_recommendations_equal_scoring_every_pair_with_all_features(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starcast.operators.search.BLOCK_ROWS", 20)
+    tables = awkward_tables()
+    ratings = run_sql(history_sql.VALID_RATINGS, data_folder(tmp_path / "given", **tables))[1]
+    rated = {row[1:3] for row in ratings}
+    users, businesses = (
+        {pair[side] for pair in rated} | {row[f"{kind}_id"] for row in tables[f"{kind}_profiles"]}
+        for side, kind in enumerate(("user", "business"))
+    )
+    tables["holdout_pairs"] = numbered(set(product(users, businesses)) - rated)
+    data_dir, output = data_folder(tmp_path / "data", **tables), str(tmp_path / "out")
 
-    users, businesses = seen["segments"].toPandas(), seen["catalog"].toPandas()
-    scored = seen["ensemble"].predict(spark.createDataFrame(users.merge(businesses, how="cross")))
-    rated = {row[1:3] for row in run_sql(history_sql.VALID_RATINGS, awkward_data)[1]}
     options = defaultdict(list)
-    for row in scored.withColumn("score", F.expr("(score_a + score_b) / 2")).collect():
-        if (row.user_id, row.business_id) not in rated:
-            options[row.user_id].append((-row.score, row.business_id, row.prediction))
+    for row in predictors.score_with_saved_models(spark, data_dir, output).collect():
+        options[row.user_id].append((-row.score_a - row.score_b, row.business_id, row.prediction))
     expected = [
         (user, rank, business, prediction)
         for user, offers in options.items()
         for rank, (_, business, prediction) in enumerate(sorted(offers)[:10], 1)
     ]
-    assert_same_rows(recommended, expected)
+    assert_same_rows(predictors.top_model_recommendations(spark, data_dir, output), expected)
+
+
+def test_users_with_the_same_average_and_review_count_can_get_other_lists(spark, tmp_path):
+    users = [{"user_id": f"u{n}", "average_stars": 3.0, "fans": n % 2} for n in range(42)]
+    businesses = [{"business_id": f"b{n}", "is_open": n} for n in range(2)]
+    ratings = [(f"u{u}", f"b{b}", 2.0 + b + (u % 2 == b) * 2) for u in range(40) for b in range(2)]
+    data_dir = data_folder(
+        tmp_path,
+        user_profiles=[{"line_no": n, **user} for n, user in enumerate(users)],
+        business_profiles=[{"line_no": n, **business} for n, business in enumerate(businesses)],
+        ratings=numbered(ratings),
+    )
+    expected = [("u40", 1, "b0"), ("u40", 2, "b1"), ("u41", 1, "b1"), ("u41", 2, "b0")]
+    recommended = predictors.top_model_recommendations(spark, data_dir)
+    assert_same_rows(recommended.drop("prediction"), expected)
