@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ from starcast.plans import (
     merging,
     predictors,
     rating_reports,
+    serving,
     similarity,
 )
 from starcast.session import build_session
@@ -38,6 +40,7 @@ JOB_MODULES = (
     baselines,
     similarity,
     predictors,
+    serving,
     experiments,
     feed,
     profiles,
@@ -60,6 +63,32 @@ def jobs() -> dict[str, Job]:
     }
 
 
+def _rename(option: str) -> tuple[str, str]:
+    key, name = option.rsplit("=", 1)
+    return key, name
+
+
+def _add_naming(command: argparse.ArgumentParser) -> None:
+    """Offer the fields of a delivery's ``Naming`` as options."""
+    for kind in ("ratings", "users", "businesses"):
+        command.add_argument(f"--{kind}-file", help=f"the path of the {kind}, if not the usual one")
+    for kind in ("user", "business"):
+        command.add_argument(
+            f"--{kind}-field",
+            dest=f"{kind}_fields",
+            action="append",
+            default=[],
+            type=_rename,
+            metavar="KEY=FIELD",
+            help=f"read a {kind} field from another key; may be given several times",
+        )
+
+
+def _take_naming(options: dict) -> delivery.Naming:
+    given = (options.pop(field.name) for field in fields(delivery.Naming))
+    return delivery.Naming(*(dict(value) if isinstance(value, list) else value for value in given))
+
+
 def _add_job(commands: argparse._SubParsersAction, name: str, job: Job) -> None:
     """Offer a job as a command, with an option for each of its plain parameters."""
     about = inspect.getdoc(job)
@@ -71,6 +100,8 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Job) -> None:
         flag = f"--{parameter.name.replace('_', '-')}"
         if parameter.annotation == "bool":
             command.add_argument(flag, action="store_true")
+        elif parameter.annotation == "Naming":
+            _add_naming(command)
         elif kind := _OPTION_TYPES.get(parameter.annotation):
             command.add_argument(flag, type=kind, default=parameter.default)
     command.set_defaults(job=job)
@@ -99,6 +130,7 @@ def build_parser() -> argparse.ArgumentParser:
         action="store_true",
         help="scale the pairs by the training ranges instead of their own",
     )
+    _add_naming(predict)
     predict.set_defaults(job=delivery.predict_ratings)
 
     similar = commands.add_parser("similar", help="Find the similar businesses in a ratings file.")
@@ -115,6 +147,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command."""
     options = vars(build_parser().parse_args(argv))
     job, master, result_path = (options.pop(name, None) for name in ("job", "master", "result"))
+    if "user_fields" in options:
+        options["naming"] = _take_naming(options)
     result = job(spark or build_session(master), **options)
     if result_path:
         result.write.parquet(result_path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import shutil
 from collections import Counter
+from dataclasses import astuple
 from pathlib import Path
 
 import pytest
@@ -55,8 +56,10 @@ def output(finished_run, tmp_path) -> Path:
 
 
 def test_the_production_models():
-    described = [(m.trees, m.depth, m.learning_rate, m.seed) for m in FULL_MODELS]
-    assert described == [(325, 8, 0.07, 555), (525, 10, 0.1, 555)]
+    assert [astuple(model) for model in FULL_MODELS] == [
+        (325, 8, 0.07, 0.7, 4, 555),
+        (525, 10, 0.1, 1.0, 200, 555),
+    ]
 
 
 def test_every_pair_line_gets_one_prediction_in_file_order(predictions, output, medium_data):
@@ -76,6 +79,51 @@ def test_text_files_give_the_same_matrices_as_archived_lines(spark, files, outpu
         assert spark.read.parquet(f"{output}/matrices/{side}_ranges").count() == 38
 
 
+def test_other_file_and_field_names_give_the_same_matrices(spark, files, medium_data, tmp_path):
+    users = (files / "user.json").read_text("utf-8").replace('"member_since"', '"joined_on"')
+    (tmp_path / "members.json").write_text(users, "utf-8")
+    shutil.copy(files / "ratings.csv", tmp_path / "history.csv")
+    options = {
+        "ratings-file": tmp_path / "history.csv",
+        "pairs-file": files / "pairs.csv",
+        "users-file": tmp_path / "members.json",
+        "businesses-file": files / "business.json",
+        "output-dir": tmp_path / "out",
+    }
+    command = [
+        "feature_matrices_from_files", "nowhere", *(f"--{o}={v}" for o, v in options.items())
+    ]
+    cli.main(command, spark)
+    cli.main([*command, "--user-field=joined_on=member_since", f"--result={tmp_path}/all"], spark)
+    matrices = spark.read.parquet(f"{tmp_path}/all")
+    assert_matches_sql(matrices, delivery_sql.DELIVERY_MATRICES, medium_data)
+
+
+def test_an_import_accounts_for_every_field_of_every_object(spark, tmp_path):
+    # Made-up lines, some of them broken on purpose.
+    objects = [
+        '{"user_id":"u","joined_\\u006fn":"2015","fans":1,"fans":"x","Name":"","member_since":1}',
+        '{"joined_on":null,"fans":1e999,"Name":{"fans":1},"nick":true}',
+        "{}",
+    ]
+    others = ["", "null", "[{}]", '{"cut":1', '{"a":1}{"b":2}', '{"escape":"\\q"}']
+    contents = {"ratings.csv": "header\nu,b,4", "user.json": "\n".join(objects + others)}
+    for file in (RATINGS_CSV, PAIRS_CSV, USERS_JSON, BUSINESSES_JSON):
+        (tmp_path / file.text_file).write_text(contents.get(file.text_file, ""))
+    renames = {"joined_on": "member_since", "nick": "alias", "never": "seen"}
+    report = delivery.import_delivery(
+        spark, str(tmp_path), naming=delivery.Naming(user_fields=renames)
+    )
+    rows = {row[:2]: row[2:] for row in report.collect()}
+    assert len(rows) == report.count() == 20 + 13 + 2
+    assert rows["user", "member_since"] == ("joined_on", True, 1, 1, 1, 0, 0)
+    assert rows["user", "fans"] == ("fans", True, 1, 0, 1, 1, 0)
+    assert rows["user", "elite"] == ("elite", True, 3, 0, 0, 0, 0)
+    assert rows["user", "Name"] == ("Name", False, 1, 0, 1, 0, 1)
+    assert rows["user", "alias"] == ("nick", False, 2, 0, 0, 0, 1)
+    assert rows["business", "city"] == ("city", True, 0, 0, 0, 0, 0)
+
+
 def test_each_line_is_judged_by_its_own_stars(spark, files, predictions, output, medium_data):
     pair_lines = loading_sql.ACCEPTED_LINES["pair_lines"]
     _, labels = run_sql(f"SELECT stars FROM {pair_lines} ORDER BY line_no", medium_data)
