@@ -6,10 +6,11 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.models.boosting import COMPACT_MODELS, FULL_MODELS
+from starcast.models.boosting import COMPACT_MODELS, FULL_MODELS, with_leaf_floor
 from starcast.plans import (
     baselines,
     coverage,
@@ -50,11 +51,11 @@ JOB_MODULES = (
 _OPTION_TYPES = {"int": int, "float": float, "str | None": str}
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """Every public function that takes ``(spark, data_dir)``, by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -89,7 +90,7 @@ def _take_naming(options: dict) -> delivery.Naming:
     return delivery.Naming(*(dict(value) if isinstance(value, list) else value for value in given))
 
 
-def _add_job(commands: argparse._SubParsersAction, name: str, job: Job) -> None:
+def add_job(commands: argparse._SubParsersAction, name: str, job: Job) -> None:
     """Offer a job as a command, with an option for each of its plain parameters."""
     about = inspect.getdoc(job)
     summary = about.splitlines()[0].replace("%", "%%")
@@ -130,6 +131,11 @@ def build_parser() -> argparse.ArgumentParser:
         action="store_true",
         help="scale the pairs by the training ranges instead of their own",
     )
+    predict.add_argument(
+        "--min-leaf-rows",
+        type=int,
+        help="the fewest ratings in a leaf; some hundred predict better on little data",
+    )
     _add_naming(predict)
     predict.set_defaults(job=delivery.predict_ratings)
 
@@ -139,18 +145,25 @@ def build_parser() -> argparse.ArgumentParser:
     similar.set_defaults(job=similarity.export_similar_businesses)
 
     for name, job in jobs().items():
-        _add_job(commands, name, job)
+        add_job(commands, name, job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command."""
-    options = vars(build_parser().parse_args(argv))
+def run_command(command: argparse.Namespace, spark: SparkSession | None) -> None:
+    """Run a parsed command, and store or show its result."""
+    options = dict(vars(command))
     job, master, result_path = (options.pop(name, None) for name in ("job", "master", "result"))
     if "user_fields" in options:
         options["naming"] = _take_naming(options)
+    if floor := options.pop("min_leaf_rows", None):
+        options["models"] = with_leaf_floor(options["models"], floor)
     result = job(spark or build_session(master), **options)
     if result_path:
         result.write.parquet(result_path)
     else:
         result.show(truncate=40)
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command."""
+    run_command(build_parser().parse_args(argv), spark)

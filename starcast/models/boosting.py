@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import TypeVar
 
 import numpy as np
@@ -61,10 +61,9 @@ class Boosting:
         return trainer.fit(assemble(rows, features))
 
 
-# The two production models. MLlib has no penalty on leaf values, so the deeper one gets a least
-# leaf size instead; without it, it memorises single ratings.
+# The two production models.
 MODEL_A = Boosting(trees=325, depth=8, learning_rate=0.07, feature_share=0.7, min_leaf_rows=4)
-MODEL_B = Boosting(trees=525, depth=10, learning_rate=0.1, min_leaf_rows=200)
+MODEL_B = Boosting(trees=525, depth=10, learning_rate=0.1)
 FULL_MODELS = (MODEL_A, MODEL_B)
 
 # A pair that trains in seconds, for experiments and for jobs that only need some model.
@@ -73,6 +72,15 @@ COMPACT_B = Boosting(trees=16, depth=5, learning_rate=0.3, min_leaf_rows=20)
 COMPACT_MODELS = (COMPACT_A, COMPACT_B)
 
 
+def with_leaf_floor(models: Sequence[Boosting], rows: int) -> tuple[Boosting, ...]:
+    """Let no leaf have fewer training rows than this.
+
+    MLlib has no penalty on leaf values, so deep trees memorise single ratings where data is scarce.
+    A floor of some hundred rows then predicts better and trains faster.
+    """
+    return tuple(replace(model, min_leaf_rows=max(model.min_leaf_rows, rows)) for model in models)
+
+
 def training_rows(matrix: DataFrame) -> DataFrame:
     """Lay a stored matrix out for training and checkpoint it in shared storage.
 

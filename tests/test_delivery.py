@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 
 from starcast import cli
-from starcast.models.boosting import FULL_MODELS, Boosting, score
+from starcast.models.boosting import FULL_MODELS, Boosting, score, with_leaf_floor
 from starcast.models.ensemble import load_ensemble
 from starcast.plans import delivery, delivery_sql, loading_sql, similarity_sql
 from starcast.sources.inputs import BUSINESSES_JSON, PAIRS_CSV, RATINGS_CSV, USERS_JSON
@@ -58,8 +58,9 @@ def output(finished_run, tmp_path) -> Path:
 def test_the_production_models():
     assert [astuple(model) for model in FULL_MODELS] == [
         (325, 8, 0.07, 0.7, 4, 555),
-        (525, 10, 0.1, 1.0, 200, 555),
+        (525, 10, 0.1, 1.0, 1, 555),
     ]
+    assert [model.min_leaf_rows for model in with_leaf_floor(FULL_MODELS, 3)] == [4, 3]
 
 
 def test_every_pair_line_gets_one_prediction_in_file_order(predictions, output, medium_data):
@@ -193,7 +194,7 @@ def test_the_predict_command_scores_pairs_without_any_profile(spark, tmp_path):
     (tmp_path / "user.json").write_text("")
     (tmp_path / "business.json").write_text("\n")
     paths = [str(tmp_path / name) for name in (".", "wanted.csv", "out")]
-    cli.main(["predict", *paths, "--compact"], spark)
+    cli.main(["predict", *paths, "--compact", "--min-leaf-rows", "30"], spark)
     _, exported = read_export(tmp_path / "out" / "predictions")
     assert exported == [["new", '"odd"', "4.5"], ["u", "b", "4.5"]]
 
