@@ -196,7 +196,7 @@ def _link_nodes(nodes: DataFrame, family: FilterFamily, min_cosine: float) -> Da
     points = materialize(_decode(nodes, family))
     pairs = _paired_homes(points)
     involved = pairs.select(F.explode(F.array("home_a", "home_b")).alias("home")).distinct()
-    candidates = points.drop("filters").join(involved, "home", "left_semi")
+    candidates = attach(points.drop("filters"), {"home": involved}, "left_semi")
     members = materialize(_cone_members(candidates, max_angle))
     judged = _judge_cones(pairs, members, max_angle)
     found = _wholesale_links(judged, members).union(_verified_links(judged, members, min_cosine))
