@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from starcast.llm.__main__ import main
 from starcast.llm.chat import (
     Message,
     Template,
@@ -101,3 +102,10 @@ def test_a_huge_conversation_is_split_and_reads_back_whole(spark_at_scale):
 
 def test_an_empty_log(spark):
     assert audit_conversations(format_conversations(small_table(spark, [], EVENT))).isEmpty()
+
+
+def test_the_command_line_formats_a_folders_conversations(spark, small_data, tmp_path):
+    main(["formatted_conversations", small_data, "--result", str(tmp_path / "chats")], spark)
+    texts = spark.read.parquet(str(tmp_path / "chats")).select("text").collect()
+    n_turns = spark.read.parquet(f"{small_data}/conversations.parquet").count()
+    assert sum(text.count("</turn>") for (text,) in texts) == n_turns
