@@ -2,9 +2,10 @@
 
 A pair ends in the one leaf of each tree that is open to both its user and its business. Work is
 saved in two ways that change no result. Users with the same open leaves rank all businesses alike,
-so they share one search. And every business has a *lead*: the most that any user's score for it
-could exceed their score for one strong reference business. Businesses are visited by falling lead,
-and a search ends once the lead that is left cannot lift a business into its list.
+so they share one search, and searches with similar leaves form a team. For each team, a business
+has a *lead*: the most that a member's score for it could exceed their score for one strong
+reference business. Businesses are visited by falling lead, and a search ends once the lead that is
+left cannot lift a business into its list. Most end after a few percent of the businesses.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from starcast.models.forest import Forest
 from starcast.operators.batches import Batches, Columns, map_batches
 from starcast.operators.joins import attach
 from starcast.operators.ordering import number_rows, top_per_group
-from starcast.operators.search import BLOCK_ROWS, best_candidates
+from starcast.operators.search import BLOCK_ROWS, MAX_TEAMS, best_candidates
 from starcast.sources.schemas import PAIR_KEY
 from starcast.sources.storage import materialize
 
@@ -31,6 +32,8 @@ from starcast.sources.storage import materialize
 # businesses tie exactly and bounds need no margin.
 _RESOLUTION = 2.0**-44
 
+MIN_TEAM_SEARCHES = 256
+
 
 @dataclass(frozen=True)
 class _Leaves:
@@ -73,40 +76,43 @@ def _with_open_leaves(profiles: DataFrame, key: str, forest: Forest) -> DataFram
     return map_batches(profiles, work, f"{key} string, open binary")
 
 
-def _with_lead(businesses: DataFrame, leaves: _Leaves, values: np.ndarray) -> DataFrame:
-    """Add ``lead``: the most that the given leaf values could sum to for the business."""
+def _with_leads(businesses: DataFrame, leaves: _Leaves, gains: np.ndarray) -> DataFrame:
+    """List each business per team, with the most that ``gains[team, leaf]`` could sum to for it."""
 
     def work(batches: Batches) -> Iterator[Columns]:
         for block in _blocks(batches):
-            best = leaves.best_per_tree(leaves.unpack(block["open"]), values)
-            yield [*block.columns, best.sum(axis=1)]
+            is_open = leaves.unpack(block["open"])
+            for team, values in enumerate(gains):
+                leads = leaves.best_per_tree(is_open, values).sum(axis=1)
+                yield [*block.columns, np.full(len(block), team), leads]
 
-    return map_batches(businesses, work, "candidate string, open binary, lead double")
+    return map_batches(businesses, work, "candidate string, open binary, team bigint, lead double")
 
 
 def _against_reference(
     searches: DataFrame, leaves: _Leaves, reference: bytes
 ) -> tuple[DataFrame, np.ndarray]:
-    """Add each search's score for the reference, and find what each leaf can gain over that."""
+    """Add each search's score for the reference; find what a leaf can gain over that in a team."""
     in_reference = leaves.unpack(pa.array([reference]))
     reached = partial(leaves.best_per_tree, values=np.where(in_reference, leaves.values, -np.inf))
-    tree_sizes = np.diff(leaves.firsts, append=len(leaves.values))
+    n_leaves = len(leaves.values)
 
     def reference_scores(batches: Batches) -> Iterator[Columns]:
         for block in _blocks(batches):
             yield [*block.columns, reached(leaves.unpack(block["open"])).sum(axis=1)]
 
     def leaf_gains(batches: Batches) -> Iterator[Columns]:
-        most = np.full(len(leaves.values), -np.inf)
-        for is_open in (leaves.unpack(block["open"]) for block in _blocks(batches)):
-            gains = leaves.values - np.repeat(reached(is_open), tree_sizes, axis=1)
-            most = np.maximum(most, gains.max(axis=0, where=is_open, initial=-np.inf))
-        yield [np.arange(len(most)), most]
+        for block in _blocks(batches):
+            is_open, teams = leaves.unpack(block["open"]), block["team"].to_numpy()
+            replaced = np.repeat(reached(is_open), np.diff(leaves.firsts, append=n_leaves), axis=1)
+            gains = np.where(is_open, leaves.values - replaced, -np.inf)
+            for team in np.unique(teams):
+                yield [team * n_leaves + np.arange(n_leaves), gains[teams == team].max(axis=0)]
 
-    per_task = map_batches(searches, leaf_gains, "leaf int, gain double")
-    gains = np.array([gain for _, gain in sorted(per_task.groupBy("leaf").max("gain").collect())])
-    schema = "query bigint, open binary, depth bigint, reference_score double"
-    return materialize(map_batches(searches, reference_scores, schema)), gains
+    per_block = map_batches(searches, leaf_gains, "cell bigint, gain double")
+    gains = per_block.groupBy("cell").max("gain").toArrow().sort_by("cell").column(1).to_numpy()
+    schema = f"{searches.schema.toDDL()}, reference_score double"
+    return materialize(map_batches(searches, reference_scores, schema)), gains.reshape(-1, n_leaves)
 
 
 def best_unrated(
@@ -125,20 +131,20 @@ def best_unrated(
         .join(rated.groupBy("user_id").count(), "user_id", "left")
         .select("user_id", "open", depth)
     )
-    distinct = askers.select("open", "depth").distinct()
-    searches = distinct.select(F.monotonically_increasing_id().alias("query"), "*")
+    numbered = number_rows(askers.select("open", "depth").distinct(), "open", "depth", name="query")
+    n_searches = numbered.count()
+    n_teams = min(MAX_TEAMS, max(1, n_searches // MIN_TEAM_SEARCHES))
+    searches = numbered.withColumn("team", F.expr(f"(query - 1) * {n_teams} DIV {n_searches}"))
     catalog = materialize(_with_open_leaves(businesses, "business_id", forest))
 
     # The business whose worst possible score is highest is near the top for most users.
-    reference = _with_lead(catalog, leaves, -leaves.values).orderBy("lead", "candidate").first()
-    searches, gains = _against_reference(searches, leaves, bytes(reference.open))
-    leading = materialize(_with_lead(catalog, leaves, gains))
-    lists = best_candidates(
-        searches,
-        number_rows(leading, F.desc("lead"), "candidate", name="place"),
-        leaves.scores,
-        lambda business: F.col("reference_score") + business.lead,
-    )
+    losses = _with_leads(catalog, leaves, -leaves.values[None])
+    reference = bytes(losses.orderBy("lead", "candidate").first().open)
+    searches, gains = _against_reference(searches, leaves, reference)
+    leading = materialize(_with_leads(catalog, leaves, gains))
+    ordered = number_rows(leading, "team", F.desc("lead"), "candidate", name="place")
+    placed = ordered.withColumn("place", F.col("place") - F.col("team") * catalog.count())
+    lists = best_candidates(searches, placed, leaves.scores, F.expr("reference_score + next.lead"))
     asked = materialize(attach(askers, {("open", "depth"): searches}).select("user_id", "query"))
     offers = attach(asked, {"query": lists.withColumnRenamed("candidate", "business_id")}, "inner")
     unrated = offers.join(rated, list(PAIR_KEY), "left_anti")

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.operators.batches import Batches, Columns, map_batches
@@ -24,6 +24,9 @@ from starcast.sources.tables import small_table
 BLOCK_ROWS = 1024
 WAVE_GROWTH = 3
 
+# Queries that are alike form a team with its own order of candidates, which tightens their bounds.
+MAX_TEAMS = 64
+
 # Scores a block of queries against a block of candidates; minus infinity rules a pair out.
 Scorer = Callable[[pa.StructArray, pa.StructArray], np.ndarray]
 
@@ -47,45 +50,53 @@ def _improvements(batches: Batches, scorer: Scorer) -> Iterator[Columns]:
             yield [queries.field("query").take(rows), found, ranked[rows, ranks]]
 
 
-def _score_wave(queries: DataFrame, wave: DataFrame, blocks: range, scorer: Scorer) -> DataFrame:
-    spark = queries.sparkSession
-    n_strips = max(math.ceil(queries.count() / BLOCK_ROWS), shuffle_width(spark) // len(blocks))
-    strips = queries.groupBy(F.pmod(F.xxhash64("query"), F.lit(n_strips)).alias("strip")).agg(
-        F.collect_list(F.struct("*")).alias("queries")
-    )
-    fields = F.struct("candidate", *wave.drop("candidate", "place").columns)
-    offered = wave.groupBy(F.expr(f"(place - 1) DIV {BLOCK_ROWS} AS block")).agg(
-        F.sort_array(F.collect_list(fields)).alias("candidates")
+def _score_wave(
+    queries: DataFrame, wave: DataFrame, places: range, n_strips: int, scorer: Scorer
+) -> DataFrame:
+    strip = F.pmod(F.xxhash64("query"), F.lit(n_strips)).alias("strip")
+    strips = queries.groupBy("team", strip).agg(F.collect_list(F.struct("*")).alias("queries"))
+    fields = F.struct("candidate", *wave.drop("candidate", "team", "place").columns)
+    block = F.expr(f"(place - {places.start}) DIV {BLOCK_ROWS} AS block")
+    blocks = wave.groupBy("team", block).agg(F.sort_array(F.collect_list(fields)))
+    every_block = F.expr(f"explode(sequence(0, {(len(places) - 1) // BLOCK_ROWS}))")
+    tiles = (
+        strips.withColumn("block", every_block)
+        .join(blocks.toDF("team", "block", "candidates"), ["team", "block"])
+        .repartition(shuffle_width(queries.sparkSession), "team", "strip", "block")
     )
-    every_block = F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1])))
-    tiles = strips.withColumn("block", every_block).join(offered, "block")
-    spread = tiles.repartition(shuffle_width(spark), "strip", "block")
-    return map_batches(spread, lambda batches: _improvements(batches, scorer), _ENTRY)
+    return map_batches(tiles, lambda batches: _improvements(batches, scorer), _ENTRY)
 
 
 def best_candidates(
-    queries: DataFrame, candidates: DataFrame, scorer: Scorer, bound: Callable[[Row], Column]
+    queries: DataFrame, candidates: DataFrame, scorer: Scorer, bound: Column
 ) -> DataFrame:
     """Return ``(query, candidate, score, rank_no)``; ties go to the smaller candidate.
 
-    ``queries`` is a stored table with a unique number ``query`` and the ``depth`` of its list.
-    ``candidates`` is one with a text id ``candidate`` and a gapless ``place`` from 1. The scorer
-    sees all other columns. Given a candidate, ``bound`` is a query's highest possible score with
-    that or any later one.
+    ``queries`` is a stored table with a unique number ``query``, the ``depth`` of its list, and one
+    of at most ``MAX_TEAMS`` values of ``team``. ``candidates`` is one that gives each text id
+    ``candidate`` a gapless ``place`` from 1 for each team. The scorer sees all other columns.
+    ``bound`` is a query's highest possible score with the candidate ``next`` or any later one.
     """
     lists = small_table(queries.sparkSession, [], f"{_ENTRY}, depth bigint, rank_no int")
     ranking = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "candidate"))
-    blocks = range(1)
-    while first := candidates.where(F.col("place") == blocks.start * BLOCK_ROWS + 1).first():
+    places = range(1, BLOCK_ROWS // WAVE_GROWTH)
+    while True:
+        wave = candidates.where(F.col("place").between(places[0], places[-1]))
+        heads = wave.where(F.col("place") == places[0]).select("team", F.struct("*").alias("next"))
         ends = lists.where("rank_no = depth").selectExpr("query", "score floor", "candidate last")
-        limited = queries.join(ends, "query", "left").fillna({"floor": -math.inf, "last": ""})
-        still_open = materialize(limited.where(bound(first) >= F.col("floor")))
-        if still_open.isEmpty():
-            break
-        wave = candidates.where(F.col("place").between(first.place, blocks.stop * BLOCK_ROWS))
-        found = _score_wave(still_open, wave, blocks, scorer)
+        still_open = materialize(
+            queries.join(ends, "query", "left")
+            .fillna({"floor": -math.inf, "last": ""})
+            .join(F.broadcast(heads), "team")
+            .where(bound >= F.col("floor"))
+            .drop("next")
+        )
+        team_sizes = [size for _, size in still_open.groupBy("team").count().collect()]
+        if not team_sizes:
+            return lists.drop("depth")
+        n_strips = math.ceil(max(team_sizes) / BLOCK_ROWS)
+        found = _score_wave(still_open, wave, places, n_strips, scorer)
         merged = found.join(queries.select("query", "depth"), "query").union(lists.drop("rank_no"))
         lists = supersede(lists, merged.withColumn("rank_no", ranking).where("rank_no <= depth"))
         release(still_open)
-        blocks = range(blocks.stop, blocks.stop * WAVE_GROWTH)
-    return lists.drop("depth")
+        places = range(places.stop, places.stop * WAVE_GROWTH)

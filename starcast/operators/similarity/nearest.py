@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import attach, tiled_join
@@ -66,16 +66,13 @@ def _best_through_hubs(index: SetIndex, k: int) -> DataFrame:
     """
     sets = materialize(index.sets_with_hubs)
     cohorts = sets.drop("set_id").distinct().join(index.hub_lists, "hub_key")
-    search = {"query": F.monotonically_increasing_id(), "depth": F.lit(k + 1)}
+    search = {"query": F.monotonically_increasing_id(), "depth": F.lit(k + 1), "team": F.lit(0)}
     cohorts = materialize(cohorts.withColumns(search))
     smallest = top_per_group(sets, ["hub_key"], ["size", "set_id"], k + 1)
     offered = smallest.join(index.hub_lists, "hub_key").select("set_id", "size", "hubs")
     partners = number_rows(offered, "size", "set_id", name="place")
-
-    def bound(partner: Row) -> Column:
-        return F.expr(f"n_hubs / (size + greatest({partner.size} - n_hubs, 0))")
-
-    candidates = partners.withColumnRenamed("set_id", "candidate")
+    candidates = partners.withColumnRenamed("set_id", "candidate").withColumn("team", F.lit(0))
+    bound = F.expr("n_hubs / (size + greatest(next.size - n_hubs, 0))")
     lists = best_candidates(cohorts, candidates, _similarity_through_hubs, bound)
     listed = attach(
         lists.selectExpr("query", "candidate AS set_id_b"),

@@ -183,7 +183,8 @@ def test_popular_lists_skip_everything_that_a_user_rated(spark_at_scale):
 
 
 def test_recommendations_equal_scoring_every_pair_with_all_features(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("starcast.operators.search.BLOCK_ROWS", 20)
+    monkeypatch.setattr("starcast.operators.search.BLOCK_ROWS", 60)
+    monkeypatch.setattr("starcast.models.ranking.MIN_TEAM_SEARCHES", 3)
     tables = awkward_tables()
     ratings = run_sql(history_sql.VALID_RATINGS, data_folder(tmp_path / "given", **tables))[1]
     rated = {row[1:3] for row in ratings}

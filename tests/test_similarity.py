@@ -77,7 +77,7 @@ def test_a_threshold_has_to_be_an_exact_share(value):
 
 
 def test_nearest_sets(index, monkeypatch):
-    monkeypatch.setattr("starcast.operators.search.BLOCK_ROWS", 16)
+    monkeypatch.setattr("starcast.operators.search.BLOCK_ROWS", 48)
     expected = []
     for name in SETS:
         ranked = sorted((-value, b) for (a, b), value in JACCARD.items() if a == name)
