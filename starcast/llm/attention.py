@@ -21,14 +21,19 @@ from starcast.llm.arrays import offsets_of, ranges, run_numbers
 BATCH_WINDOWS = 192
 MIN_STEPS = 200
 
-# Exponents are limited to this size, which keeps a softmax finite in single precision.
-_MAX_EXPONENT = 30.0
+# Binary exponents are limited to this size, which keeps a softmax finite in single precision.
+_MAX_EXPONENT = 43.0
+_LOG2_E = math.log2(math.e)
+
+# BLAS multiplies narrow matrices about twice as fast in slices of this many rows.
+_SLICE_ROWS = 256
+
 _PADDING_ROW = 0
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """The sizes of the model. The defaults score about a million tokens per second and core."""
+    """The sizes of the model. The width has to be even."""
 
     stride: int = 16
     width: int = 16
@@ -128,8 +133,36 @@ class Windows:
         return np.hstack((self.inputs[self.previous[blocks]], self.inputs[blocks]))
 
 
-def _exponentiate(values: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(values, -_MAX_EXPONENT, _MAX_EXPONENT, out=values), out=values)
+def _powers_of_two(values: np.ndarray) -> np.ndarray:
+    if max(values.max(), -values.min()) > _MAX_EXPONENT:
+        np.clip(values, -_MAX_EXPONENT, _MAX_EXPONENT, out=values)
+    return np.exp2(values, out=values)
+
+
+def _row_slices(matrix: np.ndarray) -> list[slice]:
+    return [slice(start, start + _SLICE_ROWS) for start in range(0, len(matrix), _SLICE_ROWS)]
+
+
+def _times(tall: np.ndarray, small: np.ndarray) -> np.ndarray:
+    """``tall @ small``."""
+    product, small = np.empty((len(tall), small.shape[1]), tall.dtype), np.ascontiguousarray(small)
+    for rows in _row_slices(tall):
+        np.dot(tall[rows], small, out=product[rows])
+    return product
+
+
+def _crossed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """``first.T @ second``."""
+    return sum(first[rows].T @ second[rows] for rows in _row_slices(first))
+
+
+def _sums_by_row(values: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
+    """Add each vector of even width to its row. As complex numbers, two values move at once."""
+    pairs = values.view(np.result_type(values, 1j))
+    sums = np.zeros((n_rows, pairs.shape[-1]), pairs.dtype)
+    cells = np.arange(sums.size).reshape(sums.shape).take(rows, axis=0)
+    np.add.at(sums.ravel(), cells.ravel(), pairs.ravel())
+    return sums.view(values.dtype)
 
 
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
@@ -154,18 +187,18 @@ class ForwardPass:
         self.keys = weights.embedding.take(context, axis=0)
         self.keys_across = np.ascontiguousarray(self.keys.mT)
         self.current = self.keys[:, window // 2 :].reshape(-1, self.keys.shape[2])
-        self.queries = (self.current @ weights.query_key).reshape(self.batched)
-        attention = _exponentiate(self.queries @ self.keys_across)
+        self.queries = _times(self.current, weights.query_key).reshape(self.batched)
+        attention = _powers_of_two((self.queries * _LOG2_E) @ self.keys_across)
         attention *= visibility
         self.attention = attention.reshape(-1, window)
         self.attention *= 1 / _row_sums(self.attention)
         self.mixed = (attention @ self.keys).reshape(self.current.shape)
 
-        self.hidden = self.mixed @ weights.value
-        self.hidden += self.current @ weights.residual
+        self.hidden = _times(self.mixed, weights.value)
+        self.hidden += _times(self.current, weights.residual)
         self.is_active = self.hidden > 0
         self.hidden *= self.is_active
-        self.odds = _exponentiate(self.hidden @ weights.output)
+        self.odds = _powers_of_two(_times(self.hidden, weights.output * _LOG2_E))
         self.priors = np.exp(weights.class_bias)
         self.totals = self.odds @ self.priors
 
@@ -180,10 +213,10 @@ class ForwardPass:
         by_logit = self.odds * (counted / self.totals)[:, None]
         by_logit *= self.priors
         by_logit[np.arange(len(classes)), classes] -= counted
-        by_hidden = by_logit @ weights.output.T
+        by_hidden = _times(by_logit, weights.output.T)
         by_hidden *= self.is_active
 
-        by_mixed = by_hidden @ weights.value.T
+        by_mixed = _times(by_hidden, weights.value.T)
         by_score = (by_mixed.reshape(self.batched) @ self.keys_across).reshape(self.attention.shape)
         by_score -= _row_sums(by_mixed * self.mixed)
         by_score *= self.attention
@@ -193,17 +226,15 @@ class ForwardPass:
 
         by_key = by_score.mT @ self.queries
         by_key += self.attention.reshape(self.batched).mT @ by_mixed.reshape(self.batched)
-        by_current = by_query @ weights.query_key.T + by_hidden @ weights.residual.T
+        by_current = _times(by_query, weights.query_key.T) + _times(by_hidden, weights.residual.T)
         by_key[:, self.batched[1] :] += by_current.reshape(self.batched)
-        rows, n_rows = self.context.ravel().astype(np.intp), len(weights.embedding)
-        by_column = [np.bincount(rows, part, n_rows) for part in by_key.reshape(len(rows), -1).T]
         gradients = Weights(
-            embedding=np.column_stack(by_column),
-            query_key=self.current.T @ by_query,
+            embedding=_sums_by_row(by_key, self.context, len(weights.embedding)),
+            query_key=_crossed(self.current, by_query),
             distance_bias=np.bincount(np.maximum(self.distances.ravel(), 0), by_place),
-            value=self.mixed.T @ by_hidden,
-            residual=self.current.T @ by_hidden,
-            output=self.hidden.T @ by_logit,
+            value=_crossed(self.mixed, by_hidden),
+            residual=_crossed(self.current, by_hidden),
+            output=_crossed(self.hidden, by_logit),
             class_bias=_column_sums(by_logit),
         )
         return np.concatenate([part.ravel() for part in gradients], dtype=self.odds.dtype)
