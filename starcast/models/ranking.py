@@ -144,7 +144,8 @@ def best_unrated(
     leading = materialize(_with_leads(catalog, leaves, gains))
     ordered = number_rows(leading, "team", F.desc("lead"), "candidate", name="place")
     placed = ordered.withColumn("place", F.col("place") - F.col("team") * catalog.count())
-    lists = best_candidates(searches, placed, leaves.scores, F.expr("reference_score + next.lead"))
+    bound = F.expr("reference_score + next.lead")
+    lists = best_candidates(searches, placed, leaves.scores, bound, first_wave=1 / 3)
     asked = materialize(attach(askers, {("open", "depth"): searches}).select("user_id", "query"))
     offers = attach(asked, {"query": lists.withColumnRenamed("candidate", "business_id")}, "inner")
     unrated = offers.join(rated, list(PAIR_KEY), "left_anti")

@@ -68,7 +68,7 @@ def _score_wave(
 
 
 def best_candidates(
-    queries: DataFrame, candidates: DataFrame, scorer: Scorer, bound: Column
+    queries: DataFrame, candidates: DataFrame, scorer: Scorer, bound: Column, first_wave: float = 1
 ) -> DataFrame:
     """Return ``(query, candidate, score, rank_no)``; ties go to the smaller candidate.
 
@@ -76,10 +76,11 @@ def best_candidates(
     of at most ``MAX_TEAMS`` values of ``team``. ``candidates`` is one that gives each text id
     ``candidate`` a gapless ``place`` from 1 for each team. The scorer sees all other columns.
     ``bound`` is a query's highest possible score with the candidate ``next`` or any later one.
+    The first wave is ``first_wave`` blocks long; less than one pays where bounds are tight.
     """
     lists = small_table(queries.sparkSession, [], f"{_ENTRY}, depth bigint, rank_no int")
     ranking = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "candidate"))
-    places = range(1, BLOCK_ROWS // WAVE_GROWTH)
+    places = range(1, math.ceil(BLOCK_ROWS * first_wave))
     while True:
         wave = candidates.where(F.col("place").between(places[0], places[-1]))
         heads = wave.where(F.col("place") == places[0]).select("team", F.struct("*").alias("next"))
