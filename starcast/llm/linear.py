@@ -11,10 +11,11 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.arrays import from_lists, to_lists
+from starcast.llm.arrays import to_lists
 from starcast.llm.tasks import id_and_text, slices, spread
 from starcast.operators.batches import Batches, Columns, map_batches
 from starcast.sources.storage import materialize, release
@@ -31,6 +32,7 @@ FIT_STEPS = (60, 240)
 
 # Features are screened in ranges of this many bits, which keeps the working arrays small.
 _RANGE_BITS = 20
+_RANGE_MASK = (1 << _RANGE_BITS) - 1
 
 
 @dataclass(frozen=True)
@@ -51,10 +53,14 @@ class SparseRows:
 
     def restricted(self, features: np.ndarray) -> SparseRows:
         """Keep the given sorted features and renumber them from 0."""
-        places = np.searchsorted(features.astype(self.features.dtype), self.features)
-        kept = np.append(features, -1).astype(np.int32)[places] == self.features
-        rows = self.rows[kept].astype(np.intp, copy=False)
-        return SparseRows(self.n_rows, rows, places[kept], self.values[kept])
+        # A small table rules out most entries before any is searched for.
+        may_be_wanted = np.zeros(1 << _RANGE_BITS, bool)
+        may_be_wanted[features & _RANGE_MASK] = True
+        entries = np.flatnonzero(may_be_wanted[self.features & _RANGE_MASK])
+        places = np.searchsorted(features, self.features[entries])
+        found = np.append(features, -1)[places] == self.features[entries]
+        rows, values = self.rows[entries[found]].astype(np.intp), self.values[entries[found]]
+        return SparseRows(self.n_rows, rows, places[found], values)
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """Each row's weighted sum."""
@@ -131,6 +137,15 @@ def _within_entries(drawn: DataFrame, bounds: SampleBounds) -> DataFrame:
     return drawn.join(F.broadcast(chosen), "row", "left_semi")
 
 
+def _fetch(chosen: DataFrame) -> tuple[SparseRows, np.ndarray]:
+    """Bring the sample over as plain arrays, so that Arrow holds no second copy of it."""
+    table = chosen.select("label", "features", "values").toArrow()
+    lengths = pc.list_value_length(table["features"]).to_numpy()
+    features, values = (pc.list_flatten(table[name]).to_numpy() for name in ("features", "values"))
+    rows = np.repeat(np.arange(len(table), dtype=np.int32), lengths)
+    return SparseRows(len(table), rows, features, values), table["label"].to_numpy()
+
+
 def draw_sample(
     docs: DataFrame, labels: DataFrame, featurise: Featuriser, bounds: SampleBounds
 ) -> Sample:
@@ -153,17 +168,12 @@ def draw_sample(
     schema = "priority double, label double, features array<int>, values array<float>"
     featurised = map_batches(id_and_text(spread(docs)).join(chosen, "doc_id"), work, schema)
     drawn = materialize(featurised.withColumn("row", F.monotonically_increasing_id()))
-    table = _within_entries(drawn, bounds).toArrow()
+    matrix, sampled = _fetch(_within_entries(drawn, bounds))
     release(drawn)
-
-    features, lengths = from_lists(table["features"].combine_chunks())
-    values, _ = from_lists(table["values"].combine_chunks())
-    rows = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
-    sampled = table["label"].to_numpy()
     strata, place, sizes = np.unique(np.floor(sampled + 0.5), False, True, True)
     weights = (np.array([population[int(stratum)] for stratum in strata]) / sizes)[place]
     weights *= len(weights) / max(1.0, weights.sum())
-    return Sample(SparseRows(len(lengths), rows, features, values), sampled, weights)
+    return Sample(matrix, sampled, weights)
 
 
 def _associated_features(sample: Sample, grades: np.ndarray) -> np.ndarray:
@@ -173,7 +183,7 @@ def _associated_features(sample: Sample, grades: np.ndarray) -> np.ndarray:
     passing = []
     for high in range(1 << (FEATURE_BITS - _RANGE_BITS)):
         entries = np.flatnonzero(matrix.features >> _RANGE_BITS == high)
-        low, values = matrix.features[entries] % (1 << _RANGE_BITS), matrix.values[entries]
+        low, values = matrix.features[entries] & _RANGE_MASK, matrix.values[entries]
         covariance = np.bincount(low, deviations[matrix.rows[entries]] * values)
         statistic = covariance**2 / np.maximum(np.bincount(low, values**2), 1e-30)
         found = np.flatnonzero(statistic >= MIN_ASSOCIATION)
