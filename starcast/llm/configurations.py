@@ -6,8 +6,8 @@ length's demand. Its size depends on the capacity alone, never on the number of
 
 It is solved by multiplicative weights: the price of a length is multiplied up while that length is
 under-covered, and the amount of a configuration is multiplied by what its pieces are worth. An
-unbounded knapsack over the prices finds the configurations worth adding. The amounts are then
-rounded down, and the few pieces left over go in by best fit, longest first.
+unbounded knapsack over the prices finds the configurations worth adding to a greedy first solution.
+The amounts are then rounded down, and the few pieces left over go in by best fit, longest first.
 """
 
 from __future__ import annotations
@@ -24,11 +24,9 @@ Configuration = tuple[tuple[int, int], ...]
 
 PRICING_PASSES = 40
 UPDATES_PER_PASS = 150
-PRICE_STEP = 0.3
 
-# Amounts are scaled by each of these before rounding. A smaller factor leaves best fit more
-# pieces to combine, which pays while demands are small.
-ROUNDING_FACTORS = (1.0, 0.98, 0.9, 0.7, 0.4)
+# Slowly moving prices bring in many nearly full configurations instead of a few extreme ones.
+PRICE_STEP = 0.01
 
 _NEGLIGIBLE = 1e-7
 
@@ -66,10 +64,7 @@ def solve_relaxation(demand: np.ndarray) -> dict[Configuration, float]:
     """Fractional numbers of sequences per configuration; ``demand`` is indexed by length."""
     capacity, wanted = len(demand) - 1, demand > 0
     prices = np.arange(capacity + 1) / capacity * wanted
-    amounts = {
-        ((length, capacity // length),): demand[length] / (capacity // length)
-        for length in np.flatnonzero(wanted).tolist()
-    }
+    amounts = dict(round_down({}, demand))
 
     def most_of(configuration: Configuration) -> float:
         return min(demand[length] / count for length, count in configuration)
@@ -122,9 +117,4 @@ def round_down(amounts: dict[Configuration, float], demand: np.ndarray) -> Count
 
 def plan_sequences(demand: np.ndarray) -> Counter[Configuration]:
     """How many sequences to fill with each configuration so as to hold exactly the demand."""
-    amounts = solve_relaxation(demand)
-    roundings = (
-        round_down({c: amount * factor for c, amount in amounts.items()}, demand)
-        for factor in ROUNDING_FACTORS
-    )
-    return min(roundings, key=Counter.total)
+    return round_down(solve_relaxation(demand), demand)

@@ -60,6 +60,14 @@ def test_sequences_that_were_cut_in_three_are_put_together_again():
     assert plan.total() <= 200_000 * 1.002 < round_down({}, demand).total()
 
 
+def test_on_typical_lengths_the_plan_is_near_the_volume_and_beats_best_fit():
+    lengths = np.random.default_rng(4).lognormal(4.5, 0.5, 50_000).clip(1, 256).astype(int)
+    demand = np.bincount(lengths, minlength=257)
+    n_sequences = plan_sequences(demand).total()
+    assert n_sequences <= 1.002 * lengths.sum() / 256
+    assert n_sequences < round_down({}, demand).total()
+
+
 def test_every_token_is_packed_once_and_can_be_read_back(spark_at_scale, subwords, plain_ids):
     rng, capacity = random.Random(3), 64
     texts = [*ODD_TEXTS, " a" * 63, " a" * 64, " a" * 127, prose(rng, 5000), *["hot copy"] * 150]
