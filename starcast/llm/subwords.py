@@ -41,6 +41,13 @@ def ids_crc32(ids: np.ndarray, lengths: np.ndarray) -> list[int]:
     return [zlib.crc32(ids[start:stop]) for start, stop in pairwise(offsets_of(lengths).tolist())]
 
 
+def _highest_id(settings: dict) -> int:
+    """A vocabulary maps tokens to ids, or lists them in the order of their ids."""
+    vocabulary = settings["model"]["vocab"]
+    ids = vocabulary.values() if isinstance(vocabulary, dict) else range(len(vocabulary))
+    return max(chain(ids, (token["id"] for token in settings["added_tokens"])))
+
+
 def _encodes_words_alone(settings: dict) -> bool:
     """Whether no token can reach from a word into the white space after it."""
     splitter = settings["pre_tokenizer"] or {}
@@ -120,9 +127,9 @@ class _Encoder:
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = _encodes_words_alone(json.loads(definition))
-        highest_id = max(self.tokenizer.get_vocab().values())
-        self.memory = _WordMemory(np.min_scalar_type(highest_id), MEMORY_BITS)
+        settings = json.loads(definition)
+        self.by_word = _encodes_words_alone(settings)
+        self.memory = _WordMemory(np.min_scalar_type(_highest_id(settings)), MEMORY_BITS)
 
     def _encode_each(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -155,7 +162,7 @@ class Subwords:
         """Send a tokenizer file to the executors; by default the one in ``$TOKENIZER_DIR``."""
         file = Path(path or Path(os.environ[TOKENIZER_FOLDER_VARIABLE], DEFAULT_TOKENIZER_FILE))
         definition = file.read_text(encoding="utf-8")
-        highest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+        highest_id = max(end_id, _highest_id(json.loads(definition)))
         return cls(spark.sparkContext.broadcast(definition), highest_id + 1, end_id)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
