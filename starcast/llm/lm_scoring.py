@@ -103,6 +103,7 @@ def train_language_model(
     id_type, n_ids = _id_type(subwords), subwords.vocabulary_size
 
     def count_ids(batch: pa.RecordBatch) -> np.ndarray:
+        Subwords.unload()
         parts = slices([batch], "ids")
         return sum(np.bincount(_stored_ids(part, id_type)[0], minlength=n_ids) for part in parts)
 

@@ -169,3 +169,8 @@ class Subwords:
         """The ids of all texts, each followed by the end id, and how many each text has."""
         ids, lengths = _encoder(self.definition.value).encode(texts)
         return np.insert(ids, np.cumsum(lengths), self.end_id), lengths + 1
+
+    @staticmethod
+    def unload() -> None:
+        """Free the tokenizer and the remembered words that this worker keeps between tasks."""
+        _encoder.cache_clear()
