@@ -1,7 +1,8 @@
 """Finding personal data and secrets in text, with Spark's regular expressions alone.
 
 Identifiers are known by their form. A person is known by a listed given name before a capitalised
-word, or by a title; every other use of those name words in the same document then counts too.
+word, or by a title. The name runs on over up to three capitalised words, with any initials and
+particles between them; every other use of those name words in the same document then counts too.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ GIVEN_NAMES = {
 # Forms of address in English, German, French and Spanish.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
 
+# What may stand before a family name in Dutch, German and the Romance languages.
+PARTICLES = ("da", "de", "de la", "del", "di", "du", "van", "van den", "van der", "von", "von der")
+
 # The fixed beginnings of access keys of well-known services.
 KEY_PREFIX = r"AKIA|ASIA|AIza|gh[opsur]_|github_pat_|xox[abps]-|sk-|[sr]k_(?:live|test)_"
 
@@ -64,17 +68,21 @@ _ANY_IDENTIFIER = rf"{_START}(?:(?:{'|'.join(IDENTIFIERS.values())}){_STOP}|{_AS
 _NAME_WORD = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
 _GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
 _TITLE = rf"(?:{'|'.join(TITLES)})\.? "
+_NEXT_NAME = (
+    rf"(?:\p{{Lu}}\. ?){{0,3}}(?:(?:{'|'.join(PARTICLES)}) )?(?!{_TITLE}){_NAME_WORD}{_STOP}"
+)
 _PERSON = (
-    rf"(?=\p{{Lu}}){_START}(?=\p{{L}}{{2,12}}+\.? \p{{Lu}})"
-    rf"(?:(?:{_TITLE}){{1,3}}+(?:(?:{_GIVEN}) )?|({_GIVEN}) (?!\1\b)){_NAME_WORD}{_STOP}"
+    rf"(?=\p{{Lu}}){_START}(?=\p{{L}}{{2,12}}+\.? (?:[a-z]{{2,3}} ){{0,2}}+\p{{Lu}})"
+    rf"(?:(?:{_TITLE}){{1,3}}+|({_GIVEN}) (?!\1\b)){_NEXT_NAME}(?: {_NEXT_NAME}){{0,2}}"
 )
 
 
 def name_words(text: Column) -> Column:
     """The distinct given and family names of the people whom a text introduces."""
     people = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 0), " ")
-    words = F.split(F.regexp_replace(people, _START + _TITLE, ""), " ")
-    return F.sort_array(F.array_distinct(F.array_remove(words, "")), asc=False)
+    untitled = F.regexp_replace(people, _START + _TITLE, "")
+    words = F.regexp_extract_all(untitled, F.lit(_NAME_WORD), 0)
+    return F.sort_array(F.array_distinct(words), asc=False)
 
 
 def mention_pattern(names: Column) -> Column:
