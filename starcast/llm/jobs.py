@@ -35,14 +35,16 @@ def language_model_scores(
 ) -> DataFrame:
     """Score every document with an attention model and with a word unigram model.
 
-    Both learn from the nine tenths of the documents that are not ``held_out``.
+    Both learn from the nine tenths of the documents that are not ``held_out``. Every row is scored
+    by its own text, even if it is repeated or shares its id.
     """
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), lm_scoring.is_held_out()
     subwords = Subwords.load(spark, tokenizer_file)
     stored = lm_scoring.store_subwords(docs, subwords)
     model = lm_scoring.train_language_model(stored.where(~held_out), subwords)
     baseline = unigram_scores(docs, count_words(docs.where(~held_out)))
-    scores = baseline.join(lm_scoring.score_with_model(stored, subwords, model), "doc_id")
+    modelled = lm_scoring.score_with_model(stored, subwords, model)
+    scores = baseline.join(modelled, ["doc_id", "text_key"]).drop("text_key", "n_rows")
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from starcast.llm.arrays import offsets_of, to_lists
 from starcast.llm.attention import Architecture, AttentionModel
 from starcast.llm.subwords import Subwords
-from starcast.llm.tasks import map_texts, slices, tally
+from starcast.llm.tasks import map_texts, slices, tally, text_keys
 from starcast.operators.batches import Batches, Columns, map_batches
 from starcast.sources.storage import materialize
 
@@ -51,15 +51,16 @@ def _stored_ids(rows: pa.RecordBatch | pa.Table, id_type: np.dtype) -> tuple[np.
 
 
 def store_subwords(docs: DataFrame, subwords: Subwords) -> DataFrame:
-    """Tokenise once for all passes, into ``doc_id``, ``n_subwords`` and packed ``ids``."""
+    """Tokenise once, into ``doc_id``, ``text_key``, ``n_subwords`` and packed ``ids``."""
     id_type = _id_type(subwords)
 
     def measure(texts: pa.Array) -> Columns:
         ids, lengths = subwords.encode(texts)
         content, bounds = ids.astype(id_type).tobytes(), offsets_of(lengths) * id_type.itemsize
-        return [lengths, [content[start:stop] for start, stop in pairwise(bounds.tolist())]]
+        packed = [content[start:stop] for start, stop in pairwise(bounds.tolist())]
+        return [text_keys(texts), lengths, packed]
 
-    return materialize(map_texts(docs, measure, "n_subwords long, ids binary"))
+    return materialize(map_texts(docs, measure, "text_key long, n_subwords long, ids binary"))
 
 
 def _train_phase(
@@ -120,8 +121,8 @@ def train_language_model(
 def score_with_model(stored: DataFrame, subwords: Subwords, model: AttentionModel) -> DataFrame:
     """Score the rows of ``store_subwords`` without a shuffle.
 
-    Returns ``doc_id``, ``score`` (the log10 probability of the whole text and its end),
-    ``n_subwords`` and ``perplexity`` per subword. A null or empty text is its end alone.
+    Returns ``doc_id``, ``text_key``, ``score`` (the log10 probability of the whole text and its
+    end), ``n_subwords`` and ``perplexity`` per subword. A null or empty text is its end alone.
     """
     shared, id_type = stored.sparkSession.sparkContext.broadcast(model), _id_type(subwords)
 
@@ -130,7 +131,8 @@ def score_with_model(stored: DataFrame, subwords: Subwords, model: AttentionMode
             ids, lengths = _stored_ids(part, id_type)
             of_tokens = shared.value.token_log_probabilities(ids, lengths)
             totals = np.add.reduceat(of_tokens, offsets_of(lengths)[:-1])
-            yield [part["doc_id"], totals / math.log(10), lengths, np.exp(-totals / lengths)]
+            scores = totals / math.log(10), lengths, np.exp(-totals / lengths)
+            yield [part["doc_id"], part["text_key"], *scores]
 
-    schema = "doc_id long, score double, n_subwords long, perplexity double"
+    schema = "doc_id long, text_key long, score double, n_subwords long, perplexity double"
     return map_batches(stored, work, schema)

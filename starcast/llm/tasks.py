@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,12 @@ def id_and_text(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     )
 
 
+def text_keys(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each text, which tells rows that share an id apart."""
+    hashes = map(xxhash.xxh3_64_intdigest, texts.cast(pa.binary()).to_pylist())
+    return np.fromiter(hashes, np.uint64, len(texts)).view(np.int64)
+
+
 def slices(
     batches: Batches, column: str = "text", max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.tasks import id_and_text, slices, spread
+from starcast.llm.tasks import id_and_text, slices, spread, text_keys
 from starcast.operators.batches import Batches, Columns, map_batches
 from starcast.sources.storage import materialize
 
@@ -34,10 +34,10 @@ _END = ""
 
 UNIGRAM_SCORES_SQL = r"""
 WITH tokens AS (
-    SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(
+    SELECT row_no, doc_id, held_out, unnest(list_append(regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+'), '')) AS word
-    FROM documents
+    FROM (SELECT row_number() OVER () AS row_no, * FROM documents)
 ), counts AS (
     SELECT word, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY word
 ), totals AS (
@@ -46,7 +46,7 @@ WITH tokens AS (
 SELECT doc_id, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
        sum(log10((coalesce(c, 0) + 0.1)::DOUBLE / (n + 0.1 * (v + 1)))) AS base_score
 FROM tokens LEFT JOIN counts USING (word), totals
-GROUP BY doc_id, n
+GROUP BY row_no, doc_id, n
 """
 
 
@@ -107,9 +107,10 @@ def unigram_scores(
 ) -> DataFrame:
     """Score each document by the smoothed relative frequencies of its tokens.
 
-    Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens that were counted), ``train_tokens`` and
-    ``base_score``, a log10 probability. A null or empty text is its end token alone. Rows that
-    share an id are scored together. ``broadcast_words`` affects only speed.
+    Returns ``doc_id``, ``text_key``, ``n_rows``, ``n_tokens``, ``n_known`` (tokens that were
+    counted), ``train_tokens`` and ``base_score``, a log10 probability. A null or empty text is its
+    end token alone. Texts that share an id are scored apart, and a row that occurs ``n_rows`` times
+    is listed once with the score of one copy. ``broadcast_words`` affects only speed.
     """
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent_words(counts, broadcast_words))
 
@@ -124,23 +125,28 @@ def unigram_scores(
             of_token = np.append(owners, np.arange(len(part)))
             n_known = np.bincount(of_token[places >= 0], minlength=len(part))
             sums = np.bincount(of_token), n_known, np.bincount(of_token, gains[places])
-            yield [part["doc_id"], pa.nulls(len(part)), *sums]
+            keys = part["doc_id"], text_keys(part["text"])
+            yield [*keys, pa.nulls(len(part)), *sums]
             rare = np.flatnonzero(places[: len(words)] < 0)
-            yield [part["doc_id"].take(owners[rare]), words.take(rare), *[pa.nulls(len(rare))] * 3]
+            of_rare = (key.take(owners[rare]) for key in keys)
+            yield [*of_rare, words.take(rare), *[pa.nulls(len(rare))] * 3]
 
-    schema = "doc_id long, word string, n_tokens long, n_known long, gain double"
+    schema = "doc_id long, text_key long, word string, n_tokens long, n_known long, gain double"
     terms = map_batches(id_and_text(spread(docs)), look_up, schema)
     # A document's own row gets a key that no word has, which spreads these rows evenly.
-    keyed = terms.withColumn("word", F.coalesce("word", F.concat(F.lit(" "), "doc_id")))
+    own_key = F.concat_ws(" ", "doc_id", "text_key")
+    keyed = terms.withColumn("word", F.coalesce("word", own_key))
     unseen = math.log10(SMOOTHING / (counts.n_tokens + SMOOTHING * (counts.n_distinct + 1)))
     gain = F.coalesce("gain", F.log10(1 + F.col("n") / SMOOTHING))
+    n_rows, n_tokens = F.count("n_tokens"), F.max("n_tokens")
     return (
         keyed.join(counts.table, "word", "left")
-        .groupBy("doc_id")
+        .groupBy("doc_id", "text_key")
         .agg(
-            F.sum("n_tokens").alias("n_tokens"),
-            (F.sum("n_known") + F.count("n")).alias("n_known"),
+            n_rows.alias("n_rows"),
+            n_tokens.alias("n_tokens"),
+            F.call_function("div", F.sum("n_known") + F.count("n"), n_rows).alias("n_known"),
             F.lit(counts.n_tokens).cast("long").alias("train_tokens"),
-            (F.sum(gain) + F.sum("n_tokens") * unseen).alias("base_score"),
+            (F.sum(gain) / n_rows + n_tokens * unseen).alias("base_score"),
         )
     )

@@ -93,11 +93,22 @@ def test_the_gradient_matches_finite_differences(model):
 
 @pytest.mark.parametrize("broadcast_words", [0, 50])
 def test_unigram_scores_do_not_depend_on_what_is_broadcast(spark_at_scale, corpus, broadcast_words):
-    docs = documents(spark_at_scale, [*corpus, corpus[20], (None, "no id")])
+    rows = [*corpus, corpus[20], (21, corpus[22][1])]
+    docs = documents(spark_at_scale, [*rows, (None, "no id")])
     scores = unigram_scores(
         docs, count_words(docs.where(~lm_scoring.is_held_out())), broadcast_words
     )
-    assert_same_rows(scores, unigram_rows([*corpus, corpus[20]]))
+    of_rows = [(row.doc_id, *row[3:]) for row in scores.collect() for _ in range(row.n_rows)]
+    assert_same_rows(of_rows, unigram_rows(rows))
+
+
+def test_rows_that_share_an_id_are_scored_by_their_own_texts(spark, plain_ids, tmp_path):
+    texts = ["one two three", "one two three", "four", None]
+    folder = corpus_folder(tmp_path, documents=documents(spark, [(1, text) for text in texts]))
+    scores = jobs.language_model_scores(spark, folder).collect()
+    assert_same_rows([(r[0], *r[2:6]) for r in scores], unigram_rows([(1, t) for t in texts]))
+    sizes = [(len((text or "").split()) + 1, len(plain_ids(text))) for text in texts]
+    assert sorted((row.n_tokens, row.n_subwords) for row in scores) == sorted(sizes)
 
 
 def test_the_job_scores_everything_and_learns_from_context(spark, corpus, plain_ids, tmp_path):
