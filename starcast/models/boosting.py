@@ -27,6 +27,11 @@ ROWS_WORTH_A_PARTITION = 6_000
 MIN_PARTITIONS = 4
 MAX_PARTITION_ROWS = 1_000_000
 
+# Each of those jobs also ships all trees since the last checkpoint. A checkpoint costs about as
+# much as shipping this many leaves, so the best interval shrinks with the square root of a tree.
+LEAVES_WORTH_A_CHECKPOINT = 4_096
+MAX_CHECKPOINT_INTERVAL = 10
+
 # A single fit leaves the executors idle between its many short jobs.
 CONCURRENT_FITS = 6
 
@@ -42,6 +47,12 @@ class Boosting:
     min_leaf_rows: int = 1
     seed: int = 555
 
+    @property
+    def checkpoint_interval(self) -> int:
+        """How many trees lie between two checkpoints of the residuals. It affects only speed."""
+        worthwhile = math.isqrt(LEAVES_WORTH_A_CHECKPOINT >> self.depth)
+        return min(max(1, worthwhile), MAX_CHECKPOINT_INTERVAL)
+
     def fit(self, rows: DataFrame, features: Sequence[str] = FEATURES) -> GBTRegressionModel:
         """Learn ``stars`` from the given feature columns of :func:`training_rows`."""
         if rows.isEmpty():
@@ -56,6 +67,7 @@ class Boosting:
             stepSize=self.learning_rate / 2,
             featureSubsetStrategy=str(float(self.feature_share)),
             minInstancesPerNode=self.min_leaf_rows,
+            checkpointInterval=self.checkpoint_interval,
             seed=self.seed,
         )
         return trainer.fit(assemble(rows, features))
