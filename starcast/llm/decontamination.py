@@ -1,12 +1,13 @@
 """Finding benchmark text in a corpus despite edits (after Rasmussen, Stoye and Myers, 2006).
 
 Texts are compared as lower-case words of letters and digits with single spaces between them. A
-benchmark item is cut into overlapping passages, and a document leaks the item if some part of it
-is within a passage's edit budget.
+passage is any long enough part of a benchmark item, wherever it starts and ends. A document leaks
+the item if some part of it is within a passage's edit budget.
 
 By the q-gram lemma, a passage of ``m`` characters and a match with ``k`` edits share at least
-``m + 1 - q * (k + 1)`` q-grams, all on ``k + 1`` neighbouring diagonals. Only bands of diagonals
-with that many hits are aligned, and no match is lost.
+``m + 1 - q * (k + 1)`` q-grams, all on ``k + 1`` neighbouring diagonals. A window slides along each
+band of diagonals, only the item offsets where it holds that many hits are aligned, and no match is
+lost.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ REGIONS_PER_STEP = 1 << 13
 
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 _DIAGONAL_BITS = 36
+_MAIN_DIAGONAL = 1 << (_DIAGONAL_BITS - 1)
 _NO_CHARACTER = np.uint32(0xFFFFFFFF)
 
 
@@ -39,9 +41,9 @@ _NO_CHARACTER = np.uint32(0xFFFFFFFF)
 class MatchRule:
     """What counts as a leak.
 
-    An item has passages of ``passage_chars`` to twice as many characters, or is one passage if it
-    is shorter. A passage may differ by ``edit_rate`` times its length, rounded down. Items under
-    ``min_chars``, such as a bare "yes", are no evidence of a leak. ``q`` affects only speed.
+    Every part of an item with at least ``passage_chars`` characters is a passage, and a shorter
+    item is one passage. A passage may differ by ``edit_rate`` times its length, rounded down. Items
+    under ``min_chars``, such as a bare "yes", are no evidence of a leak. ``q`` affects only speed.
     """
 
     edit_rate: float = 0.1
@@ -53,6 +55,10 @@ class MatchRule:
         if not 0 <= self.edit_rate < 1 or min(self.passage_chars, self.min_chars, self.q) < 1:
             raise ValueError("edit_rate must be at least 0 and below 1, and lengths at least 1")
 
+    def budgets(self, lengths: np.ndarray) -> np.ndarray:
+        """The edits that passages of these lengths may have."""
+        return np.floor(lengths * self.edit_rate + 1e-9).astype(np.int64)
+
 
 def _gram_slots(codes: np.ndarray, q: int, bits: int) -> np.ndarray:
     """Hash the q-gram at each position. A collision adds a hit, so it cannot hide a match."""
@@ -64,83 +70,129 @@ def _gram_slots(codes: np.ndarray, q: int, bits: int) -> np.ndarray:
     return hashes >> (32 - bits)
 
 
-def banded_distances(
-    patterns: np.ndarray, lengths: np.ndarray, windows: np.ndarray
+def _hit_keys(items: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+    """One number per hit that sorts by item and then by diagonal."""
+    return (items << _DIAGONAL_BITS) + _MAIN_DIAGONAL + diagonals
+
+
+def _matching_prefixes(
+    patterns: np.ndarray,
+    shortest: np.ndarray,
+    longest: np.ndarray,
+    windows: np.ndarray,
+    rule: MatchRule,
 ) -> np.ndarray:
-    """The fewest edits that turn each pattern into a part of its window, within a band.
+    """Length and edits of each pattern's shortest prefix that matches in its window, or zeros.
 
-    Each column is one problem. Pattern character ``i`` may meet the window characters from ``i``
-    to ``i + len(windows) - len(patterns)``.
+    Each column is one problem, with prefixes of ``shortest`` to ``longest`` characters. Pattern
+    character ``i`` may meet the window characters from ``i`` to
+    ``i + len(windows) - len(patterns)``.
     """
     width = len(windows) - len(patterns) + 1
-    steps = np.arange(width, dtype=np.int32)[:, None]
-    costs = np.zeros((width, len(lengths)), np.int32)
-    distances = np.zeros(len(lengths), np.int64)
-    for row, characters in enumerate(patterns):
+    budgets = rule.budgets(np.arange(len(patterns) + 1))
+    found = np.zeros((2, len(shortest)), np.int64)
+    pending = np.arange(len(shortest))
+    costs = np.zeros((width, len(pending)), np.min_scalar_type(len(windows) + 1))
+    is_open = np.ones(len(pending), bool)
+    for length in range(1, len(budgets)):
         skipping = costs[1:] + 1
-        costs += windows[row : row + width] != characters
+        costs += windows[:width] != patterns[0]
         np.minimum(costs[:-1], skipping, out=costs[:-1])
-        costs = np.minimum.accumulate(costs - steps) + steps
-        if (ended := lengths == row + 1).any():
-            distances[ended] = costs[:, ended].min(axis=0)
-    return distances
-
-
-@dataclass(frozen=True)
-class _Passages:
-    """Parts of benchmark items, as ranges of ``codes``."""
-
-    codes: np.ndarray
-    item_ids: np.ndarray
-    item_offsets: np.ndarray
-    starts: np.ndarray
-    lengths: np.ndarray
-    budgets: np.ndarray
-
-    @classmethod
-    def cut(cls, item_ids: np.ndarray, texts: Sequence[str], rule: MatchRule) -> _Passages:
-        """Tile each item with passages, and add those that lie halfway between two tiles."""
-        items = Characters.of(texts).folded()
-        sizes = np.diff(items.offsets) - 1
-        halves = 2 * np.maximum(1, sizes // rule.passage_chars)
-        counts = np.where(sizes >= rule.min_chars, halves - 1, 0)
-        item, half = run_numbers(counts), ranges(0, counts)
-        first, stop = (sizes[item] * edge // halves[item] for edge in (half, half + 2))
-        budgets = np.floor((stop - first) * rule.edit_rate + 1e-9).astype(np.int64)
-        starts = items.offsets[item] + first
-        return cls(items.codes, item_ids[item], first, starts, stop - first, budgets)
-
-    def distances(self, text: Characters, regions: np.ndarray) -> np.ndarray:
-        """Align each region ``(document, passage, band)``, with a margin of the edit budget."""
-        owners, passages, bands = regions.T
-        lengths, budgets = self.lengths[passages], self.budgets[passages]
-        rows = np.arange(lengths.max())[:, None]
-        patterns = self.codes.take(self.starts[passages] + rows, mode="clip")
-        reach = np.arange(len(rows) + 3 * budgets.max())[:, None]
-        places = bands * (budgets + 1) - budgets + reach
+        for gap in (1 << bit for bit in range(int(budgets[-1]).bit_length())):
+            np.minimum(costs[gap:], costs[:-gap] + gap, out=costs[gap:])
+        patterns, windows, edits = patterns[1:], windows[1:], costs.min(axis=0)
+        close = is_open & (length >= shortest) & (edits <= budgets[length])
+        found[0, pending[close]], found[1, pending[close]] = length, edits[close]
+        is_open &= ~close & (length < longest) & (edits <= budgets[longest])
+        if not is_open.any():
+            break
+        if 4 * np.count_nonzero(is_open) <= len(is_open):
+            state = (patterns, shortest, longest, windows, pending, costs, is_open)
+            state = [values.compress(is_open, axis=-1) for values in state]
+            patterns, shortest, longest, windows, pending, costs, is_open = state
+    return found
+
+
+class _Items:
+    """Benchmark items as ranges of ``codes``, and the lengths of the passages to look for."""
+
+    def __init__(self, ids: np.ndarray, texts: Sequence[str], rule: MatchRule) -> None:
+        folded = Characters.of(texts).folded()
+        sizes = np.diff(folded.offsets) - 1
+        kept = sizes >= rule.min_chars
+        self.rule, self.codes = rule, folded.codes
+        self.ids, self.starts, self.sizes = ids[kept], folded.offsets[:-1][kept], sizes[kept]
+        self.shortest = np.minimum(self.sizes, rule.passage_chars)
+        # If a still longer passage matches, so does one of its halves.
+        self.longest = np.minimum(self.sizes, 2 * rule.passage_chars - 1)
+        self.budgets = rule.budgets(self.longest)
+
+    def lengths_by_budget(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Yield each budget, which items have passages with it, and their least and most length."""
+        budgets = self.rule.budgets(np.arange(self.longest.max(initial=0) + 1))
+        for budget in range(budgets[-1] + 1):
+            first, stop = np.searchsorted(budgets, (budget, budget + 1))
+            least, most = np.maximum(self.shortest, first), np.minimum(self.longest, stop - 1)
+            if (applies := least <= most).any():
+                yield budget, applies, least, most
+
+    def _excerpts(self, text: Characters, regions: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+        """Per region, ``size`` item characters, and the band's text with a margin of the budget."""
+        owners, items, bands, offsets = regions.T
+        budgets, rows = self.budgets[items], np.arange(size)[:, None]
+        patterns = self.codes.take(self.starts[items] + offsets + rows, mode="clip")
+        reach = np.arange(size + 3 * budgets.max())[:, None]
+        places = bands * (budgets + 1) - budgets + offsets + reach
         inside = (places >= text.offsets[owners]) & (places < text.offsets[owners + 1] - 1)
-        windows = np.where(inside, text.codes.take(places, mode="clip"), _NO_CHARACTER)
-        return banded_distances(patterns, lengths, windows)
+        return patterns, np.where(inside, text.codes.take(places, mode="clip"), _NO_CHARACTER)
+
+    def sift(self, text: Characters, runs: np.ndarray, sizes: np.ndarray, q: int) -> np.ndarray:
+        """The regions in runs of offsets that also satisfy the q-gram lemma for this ``q``."""
+        span = (sizes - 1 + self.longest[runs[:, 1]]).max()
+        patterns, windows = self._excerpts(text, runs, span)
+        is_shared = np.zeros((span - q + 1, len(runs)), bool)
+        for diagonal in range(len(windows) - span + 1):
+            same = patterns == windows[diagonal : diagonal + span]
+            is_shared |= reduce(np.logical_and, (same[n : n + len(is_shared)] for n in range(q)))
+        before = np.pad(is_shared.cumsum(axis=0, dtype=np.int32), ((1, 0), (0, 0)))
+
+        each, shifts = run_numbers(sizes), ranges(0, sizes)
+        items, kept = runs[each, 1], np.zeros(len(each), bool)
+        for budget, applies, least, most in self.lengths_by_budget():
+            n_grams = np.maximum(most[items] - q + 1, 0)
+            shared = before[shifts + n_grams, each] - before[shifts, each]
+            kept |= applies[items] & (shared >= least[items] + 1 - q * (budget + 1))
+        regions = runs[each[kept]]
+        regions[:, -1] += shifts[kept]
+        return regions
+
+    def align(self, text: Characters, regions: np.ndarray) -> np.ndarray:
+        """Length and edits of the shortest match in each ``(document, item, band, offset)``."""
+        _, items, _, offsets = regions.T
+        longest = np.minimum(self.longest[items], self.sizes[items] - offsets)
+        patterns, windows = self._excerpts(text, regions, longest.max())
+        return _matching_prefixes(patterns, self.shortest[items], longest, windows, self.rule)
 
 
 class _GramIndex:
-    """The q-grams of some passages, in a hash table that lists where each occurs."""
-
-    def __init__(self, passages: _Passages, members: np.ndarray, q: int) -> None:
-        self.q, self.budgets = q, passages.budgets
-        self.needed = passages.lengths + 1 - q * (passages.budgets + 1)
-        self.reach = int((passages.lengths + passages.budgets).max())
-        n_grams = passages.lengths[members] - q + 1
+    """The q-grams of some items, in a hash table that lists where each occurs."""
+
+    def __init__(self, items: _Items, members: np.ndarray, q: int) -> None:
+        self.q, self.items, self.needed = q, items, items.longest.copy()
+        for budget, applies, least, _ in items.lengths_by_budget():
+            np.minimum(self.needed, least + 1 - q * (budget + 1), out=self.needed, where=applies)
+        self.reach = int((items.longest + items.budgets).max())
+        n_grams = items.sizes[members] - q + 1
         owners, places = np.repeat(members, n_grams), ranges(0, n_grams)
         self.bits = min(24, len(owners).bit_length() + 5)
-        slots = _gram_slots(passages.codes, q, self.bits)[passages.starts[owners] + places]
-        # Adding a text position to an entry gives the passage and the diagonal of the hit.
-        self.entries = ((owners << _DIAGONAL_BITS) + self.reach - places)[np.argsort(slots)]
+        slots = _gram_slots(items.codes, q, self.bits)[items.starts[owners] + places]
+        # Adding a text position to an entry gives the item and the diagonal of the hit.
+        self.entries = _hit_keys(owners, -places)[np.argsort(slots)]
         counts = np.bincount(slots, minlength=1 << self.bits)
         self.is_used, self.firsts = counts > 0, offsets_of(counts).astype(np.int32)
 
     def regions(self, text: Characters) -> Iterator[np.ndarray]:
-        """Yield ``(document, passage, band)`` wherever the q-gram lemma allows a match."""
+        """Yield ``(document, item, band, offset)`` wherever the q-gram lemma allows a match."""
         slots = _gram_slots(text.codes, self.q, self.bits)
         positions = np.flatnonzero(self.is_used.take(slots))
         firsts = self.firsts[slots[positions]]
@@ -150,46 +202,76 @@ class _GramIndex:
             step = slice(start, np.searchsorted(positions, positions[stop - 1] + self.reach))
             at = np.repeat(positions[step], counts[step])
             hits = self.entries[ranges(firsts[step], counts[step])] + at
-            yield self._full_bands(np.sort(hits), text)
-
-    def _full_bands(self, hits: np.ndarray, text: Characters) -> np.ndarray:
-        """Start a band at every hit's diagonal, and keep those that hold enough hits."""
-        passages = hits >> _DIAGONAL_BITS
-        last = np.arange(len(hits)) + self.needed[passages] - 1
-        full = (last < len(hits)) & (hits.take(last, mode="clip") - hits <= self.budgets[passages])
-        passages, diagonals = np.divmod(np.unique(hits[full]), 1 << _DIAGONAL_BITS)
-        diagonals -= self.reach
-        # A diagonal can run through several short texts, and each is aligned on its own.
-        first = np.maximum(text.owners(diagonals), 0)
-        counts = np.minimum(text.owners(diagonals + self.reach), len(text) - 1) - first + 1
-        bands, each = diagonals // (self.budgets[passages] + 1), run_numbers(counts)
-        regions = np.column_stack((ranges(first, counts), passages[each], bands[each]))
-        return np.unique(regions, axis=0)
+            order = np.argsort(hits)
+            runs, sizes = self._full_windows(hits[order], at[order], text)
+            for first in range(0, len(runs), REGIONS_PER_STEP):
+                some = slice(first, first + REGIONS_PER_STEP)
+                # A few common words fill a window with long q-grams, but not with short ones.
+                yield self.items.sift(text, runs[some], sizes[some], max(1, self.q // 2))
+
+    def _full_bands(self, hits: np.ndarray) -> np.ndarray:
+        """The items and bands in which a diagonal starts a run of diagonals with enough hits."""
+        items, budgets = hits >> _DIAGONAL_BITS, self.items.budgets
+        last = np.arange(len(hits)) + self.needed[items] - 1
+        full = (last < len(hits)) & (hits.take(last, mode="clip") - hits <= budgets[items])
+        items, diagonals = np.divmod(np.unique(hits[full]), 1 << _DIAGONAL_BITS)
+        bands = (diagonals - _MAIN_DIAGONAL) // (budgets[items] + 1)
+        return np.unique(np.stack((items, bands)), axis=1)
+
+    def _full_windows(
+        self, hits: np.ndarray, at: np.ndarray, text: Characters
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Runs of offsets whose window holds enough hits: each run's first region, and its size."""
+        items, bands = self._full_bands(hits)
+        budgets = self.items.budgets[items]
+        lowest = _hit_keys(items, bands * (budgets + 1))
+        firsts = np.searchsorted(hits, lowest)
+        counts = np.searchsorted(hits, lowest + 2 * budgets, "right") - firsts
+        held, each = ranges(firsts, counts), run_numbers(counts)
+        items, bands, owners = items[each], bands[each], text.owners(at[held])
+        places = _hit_keys(items, at[held]) - hits[held]
+        # A band can run through several short texts, and each is counted on its own.
+        lanes = each * len(text) + owners
+        order = np.lexsort((places, lanes))
+        lanes, owners, places = lanes[order], owners[order], places[order]
+
+        # A hit stands for the windows that hold no earlier one and reach enough later ones.
+        starts = places + 1
+        for budget, applies, least, most in self.items.lengths_by_budget():
+            last = np.arange(len(places)) + least[items] - self.q * (budget + 1)
+            full = applies[items] & (last < len(lanes)) & (lanes.take(last, mode="clip") == lanes)
+            reaching = places.take(last, mode="clip") + self.q - most[items]
+            np.minimum(starts, reaching, out=starts, where=full)
+        follows = np.diff(lanes, prepend=-1) == 0
+        starts = np.maximum(starts, np.where(follows, np.roll(places, 1) + 1, 0))
+        sizes = np.minimum(places, (self.items.sizes - self.items.shortest)[items]) + 1 - starts
+        return np.column_stack((owners, items, bands, starts))[sizes > 0], sizes[sizes > 0]
 
 
 class PassageFinder:
     """Searches texts for the passages of a bounded block of benchmark items."""
 
     def __init__(self, item_ids: np.ndarray, texts: Sequence[str], rule: MatchRule) -> None:
-        self.passages = _Passages.cut(item_ids, texts, rule)
+        self.items = _Items(item_ids, texts, rule)
         # A short passage needs shorter q-grams for the lemma to promise any shared one.
-        q = np.minimum(rule.q, self.passages.lengths // (self.passages.budgets + 1))
+        q = np.full(len(self.items.ids), rule.q)
+        for budget, applies, least, _ in self.items.lengths_by_budget():
+            np.minimum(q, least // (budget + 1), out=q, where=applies)
         self.indexes = [
-            _GramIndex(self.passages, np.flatnonzero(q == size), size)
+            _GramIndex(self.items, np.flatnonzero(q == size), size)
             for size in np.unique(q).tolist()
         ]
 
     def matches(self, doc_ids: np.ndarray, texts: Sequence[str]) -> Iterator[Columns]:
         """Yield document, item, passage start, passage length and edits of verified regions."""
-        text, passages = Characters.of(texts).folded(), self.passages
+        text, item_ids = Characters.of(texts).folded(), self.items.ids
         for regions in (found for index in self.indexes for found in index.regions(text)):
             for start in range(0, len(regions), REGIONS_PER_STEP):
                 step = regions[start : start + REGIONS_PER_STEP]
-                edits = passages.distances(text, step)
-                close = edits <= passages.budgets[step[:, 1]]
-                owners, found, _ = step[close].T
-                about = (passages.item_ids, passages.item_offsets, passages.lengths)
-                yield [doc_ids[owners], *(column[found] for column in about), edits[close]]
+                lengths, edits = self.items.align(text, step)
+                close = lengths > 0
+                owners, items, _, offsets = step[close].T
+                yield [doc_ids[owners], item_ids[items], offsets, lengths[close], edits[close]]
 
 
 def _blocks(items: DataFrame, max_chars: int) -> Iterator[DataFrame]:
@@ -229,19 +311,21 @@ def find_leaks(
     rule: MatchRule = MatchRule(),
     block_chars: int = 2_000_000,
 ) -> DataFrame:
-    """List every passage of ``benchmark`` (``item_id``, ``text``) that occurs in a document.
+    """List where passages of ``benchmark`` (``item_id``, ``text``) occur in the documents.
 
-    Returns ``doc_id``, ``item_id``, ``passage_start`` and ``passage_chars`` in the normalised item,
-    and the fewest ``edits``. Null and empty texts match nothing, items without an id are ignored,
-    and repeated rows are listed once.
+    Returns ``doc_id``, ``item_id``, each ``passage_start`` in the normalised item, and the
+    ``passage_chars`` and fewest ``edits`` of the shortest passage that matches from there. A match
+    of twice the rule's length or more is listed by its parts. Null and empty texts match nothing,
+    items without an id are ignored, and repeated rows are listed once.
 
     The texts are never shuffled. The benchmark is broadcast in blocks of at most ``block_chars``
     characters, and the corpus is read once per block.
     """
     items = id_and_text(benchmark, "item_id").distinct()
     found = [_search_block(docs, block, rule) for block in _blocks(items, block_chars)]
-    passage = ("doc_id", "item_id", "passage_start", "passage_chars")
-    return reduce(DataFrame.union, found).groupBy(*passage).agg(F.min("edits").alias("edits"))
+    starts = reduce(DataFrame.union, found).groupBy("doc_id", "item_id", "passage_start")
+    shortest = F.min(F.struct("passage_chars", "edits")).alias("shortest")
+    return starts.agg(shortest).select("doc_id", "item_id", "passage_start", "shortest.*")
 
 
 def flag_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:

@@ -19,25 +19,36 @@ def normalised(text):
     return " ".join(re.findall(r"[^\W_]+", (text or "").lower()))
 
 
-def fewest_edits(pattern, text):
-    codes, steps = np.array(list(map(ord, text)), int), np.arange(len(text) + 1)
-    costs = np.zeros(len(text) + 1, int)
-    for character in pattern:
-        below = np.minimum(costs[1:] + 1, costs[:-1] + (codes != ord(character)))
-        costs = np.minimum.accumulate(np.append(costs[0] + 1, below) - steps) + steps
-    return int(costs.min())
+def fewest_edits(item, text):
+    """For lengths from 1 up, the fewest edits of the item's part at each offset, without a band."""
+    pattern, codes = (np.array(list(map(ord, each)), int) for each in (item, text))
+    steps = np.arange(len(text) + 1, dtype=np.int16)
+    costs = np.zeros((len(item) + 1, len(steps)), np.int16)
+    for length in range(1, len(item) + 1):
+        above, costs = costs[:-1], costs[:-1] + 1
+        differs = codes != pattern[length - 1 :, None]
+        costs[:, 1:] = np.minimum(costs[:, 1:], above[:, :-1] + differs)
+        costs = np.minimum.accumulate(costs - steps, axis=1) + steps
+        yield costs.min(axis=1)
 
 
 def all_leaks(docs, items, rule):
     for item_id, item in items:
         item = normalised(item)
-        halves = 2 * max(1, len(item) // rule.passage_chars)
-        edges = [len(item) * half // halves for half in range(halves + 1)]
-        for start, stop in zip(edges, edges[2:]) if len(item) >= rule.min_chars else ():
-            for doc_id, text in docs:
-                edits = fewest_edits(item[start:stop], normalised(text))
-                if edits <= (stop - start) * rule.edit_rate + 1e-9:
-                    yield doc_id, item_id, start, stop - start, edits
+        for doc_id, text in docs if len(item) >= rule.min_chars else ():
+            shortest, lengths = {}, range(1, 2 * rule.passage_chars)
+            for length, edits in zip(lengths, fewest_edits(item, normalised(text))):
+                if edits.min() > 2 * rule.passage_chars * rule.edit_rate:
+                    break
+                if length >= min(len(item), rule.passage_chars):
+                    for start in np.flatnonzero(edits <= length * rule.edit_rate + 1e-9).tolist():
+                        shortest.setdefault(start, (length, int(edits[start])))
+            yield from ((doc_id, item_id, start, *match) for start, match in shortest.items())
+
+
+def leaking(item, texts):
+    finder = PassageFinder(np.arange(1), [item], MatchRule())
+    return {n for found in finder.matches(np.arange(len(texts)), texts) for n in found[0].tolist()}
 
 
 def corrupted(rng, text, n_edits, alphabet="abcdefgh"):
@@ -65,10 +76,29 @@ def test_the_filter_loses_no_match_on_a_tiny_alphabet(seed, monkeypatch):
     ]
     found = {}
     for columns in PassageFinder(np.arange(9), items, rule).matches(np.arange(40), texts):
-        for *passage, edits in zip(*(column.tolist() for column in columns)):
-            found[*passage,] = min(edits, found.get((*passage,), edits))
+        for leak in zip(*(column.tolist() for column in columns)):
+            found[leak[:3]] = min(leak[3:], found.get(leak[:3], leak[3:]))
     expected = all_leaks(list(enumerate(texts)), enumerate(items), rule)
-    assert found == {leak[:-1]: leak[-1] for leak in expected}
+    assert found == {leak[:3]: leak[3:] for leak in expected}
+
+
+@pytest.mark.parametrize("item_chars", [81, 159, 400])
+@pytest.mark.parametrize("n_edits", [0, 8, 9])
+def test_a_quote_within_the_budget_is_found_at_every_offset(item_chars, n_edits):
+    item = normalised(prose(random.Random(3), 200)).replace(" ", "")[:item_chars]
+    quotes = [list(item[start : start + 80]) for start in range(item_chars - 79)]
+    # Made up for the test: digits, which the item lacks, corrupt and surround the quotes.
+    for quote in quotes:
+        quote[7 : 7 + 8 * n_edits : 8] = "0" * n_edits
+    texts = [f"12345 {''.join(quote)} 67890" for quote in quotes]
+    assert leaking(item, texts) == (set(range(len(texts))) if n_edits <= 8 else set())
+
+
+def test_a_longer_quote_has_its_larger_budget_at_every_offset():
+    item = normalised(prose(random.Random(4), 200)).replace(" ", "")[:300]
+    # Made up for the test: every 80 characters of these quotes hold all 12 corrupted ones.
+    texts = [item[n : n + 54] + "0" * 12 + item[n + 66 : n + 120] for n in range(181)]
+    assert leaking(item, texts) == set(range(181))
 
 
 @pytest.mark.parametrize("block_chars", [600, 10**6], ids=["in blocks", "at once"])
