@@ -45,8 +45,8 @@ def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each piece of each document with its place in a sequence of 1,024 tokens."""
-    return place_pieces(cut_pieces(docs, Subwords.load(spark), with_ids=False))
+    """Return each piece of each document with its ids and place in a sequence of 1,024 tokens."""
+    return place_pieces(cut_pieces(docs, Subwords.load(spark)))
 
 
 STAGES = [
@@ -59,7 +59,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents and return the placed pieces."""
+    """Apply all stages to the folder's documents and return the placed pieces.
+
+    The pieces carry their ``ids``, so ``assemble_sequences`` needs nothing but this result.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = supersede(docs, stage(spark, docs, sf_dir))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from starcast.llm.packing import assemble_sequences
 from starcast.sources.storage import materialize
 from starcast.sources.tables import small_table
 from tests.llm.corpora import by_id, corpus_folder, documents, prose
@@ -61,6 +62,20 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, texts, plain_ids,
     assert dict(packed.collect()) == {n: len(plain_ids(row.text)) for n, row in kept.items()}
 
 
+def test_the_result_alone_gives_the_pseudonymised_sequences(spark, texts, plain_ids, tmp_path):
+    rows = documents(spark, [(n, texts[n]) for n in (1, 2, PRIVATE)])
+    tables = {"labels": small_table(spark, [], LABEL), "benchmark": small_table(spark, [], ITEM)}
+    folder = corpus_folder(tmp_path, documents=rows, **tables)
+    placed = corpus_pipeline.run(spark, folder)
+    sequences, rebuilt = by_id(assemble_sequences(placed)), {}
+    for piece in placed.orderBy("piece").collect():
+        ids = sequences[piece.sequence_id].ids[piece.offset : piece.offset + piece.length]
+        rebuilt.setdefault(piece.doc_id, []).extend(ids)
+    replaced = corpus_pipeline.pseudonymise(spark, rows, folder).collect()
+    assert rebuilt == {row.doc_id: plain_ids(row.text) for row in replaced}
+    assert rebuilt[PRIVATE] != plain_ids(texts[PRIVATE])
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     tables = {"labels": small_table(spark, [], LABEL), "benchmark": small_table(spark, [], ITEM)}
     folder = corpus_folder(tmp_path, documents=documents(spark, []), **tables)
