@@ -8,14 +8,18 @@ hubs and size, and the rest, which exists only between businesses that share an
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.operators.batches import Columns
 from starcast.operators.joins import attach, tiled_join
+from starcast.operators.keys import HashKeys
 from starcast.operators.similarity.index import SetIndex, as_side, build_index
-from starcast.operators.similarity.nearest import both_ways, direct_overlaps
+from starcast.operators.similarity.overlaps import Block, MemberLists, positions_by_value
 from starcast.operators.similarity.threshold import jaccard
 from starcast.operators.totals import mean_per_pair, overall_mean
 from starcast.sources.schemas import PAIR_KEY
@@ -25,6 +29,9 @@ from starcast.sources.storage import materialize
 MAX_NEIGHBOR_WEIGHT = 0.15
 HALF_WEIGHT_NEIGHBORS = 20
 
+# The ratings of at most so many users are sent to one task for the sake of one business.
+MAX_BLOCK_ASKERS = 10_000
+
 
 def _votes(rows: DataFrame, key: Sequence[str], count: str, weight: Column) -> DataFrame:
     """Sum the neighbour count, the weights and the weighted stars per key."""
@@ -35,31 +42,63 @@ def _votes(rows: DataFrame, key: Sequence[str], count: str, weight: Column) -> D
     )
 
 
+def _block_votes(block: Block, questions: pa.Table) -> Iterator[Columns]:
+    """Weigh the ``codes`` and ``stars`` of each user's ratings by their similarity to ``code``."""
+    users, asked, codes, stars = (
+        questions[name].combine_chunks() for name in ("user_id", "code", "codes", "stars")
+    )
+    counts, weights, weighted_stars = np.zeros((3, len(questions)))
+    for code, rows in positions_by_value(asked.to_numpy()).items():
+        if code in block.members:
+            partners, _, similarity = block.overlaps(code)
+            rated = codes.take(rows)
+            others, firsts = rated.values.to_numpy(), rated.offsets.to_numpy()[:-1]
+            places = np.minimum(partners.searchsorted(others), len(partners) - 1)
+            is_neighbor = partners[places] == others
+            weight = similarity[places] * is_neighbor
+            terms = is_neighbor, weight, weight * stars.take(rows).values.to_numpy()
+            counts[rows], weights[rows], weighted_stars[rows] = np.add.reduceat(terms, firsts, 1)
+    yield [users, asked, counts.astype(np.int64), weights, weighted_stars]
+
+
 def _direct_votes(asked: DataFrame, rated: DataFrame, index: SetIndex) -> DataFrame:
-    """An ordinary user's pair walks their ratings; a hub's walks the business's overlaps."""
-    overlaps = direct_overlaps(index)
-    if index.has_hubs:
-        overlaps = materialize(overlaps)
-    others = rated.withColumnRenamed("business_id", "other_id")
-    hubs = {"user_id": index.hub_entries.selectExpr("member AS user_id").distinct()}
-    ordered_ids = {
-        "set_id_a": F.least("business_id", "other_id"),
-        "set_id_b": F.greatest("business_id", "other_id"),
-    }
-    of_ordinary_users = (
-        tiled_join(attach(asked, hubs, "left_anti"), others, "user_id")
-        .withColumns(ordered_ids)
-        .join(overlaps, list(ordered_ids))
+    """An ordinary user's pair walks their ratings; a hub's walks the business's overlaps.
+
+    The walk happens in the business's block, unless it has too many raters or askers for one task.
+    """
+    hubs = index.hub_entries.select("member").distinct()
+    entries = rated.selectExpr("business_id AS set_id", "user_id AS member", "stars")
+    lists = MemberLists.of(index, attach(entries, {"member": hubs}, "left_anti"))
+    histories = lists.lists.withColumnRenamed("member", "user_id")
+    businesses = materialize(
+        lists.sets.withColumnRenamed("set_id", "business_id")
+        .join(asked.groupBy("business_id").count(), "business_id")
+        .selectExpr("business_id", "code", f"is_plain AND count <= {MAX_BLOCK_ASKERS} AS in_block")
+    )
+    questions = materialize(attach(asked, {"business_id": businesses}, "inner").drop("business_id"))
+    votes = lists.map_blocks(
+        _block_votes,
+        f"{questions.select('user_id').schema.toDDL()}, code_a int,"
+        " n_neighbors bigint, weight double, weighted_stars double",
+        attach(questions.where("in_block"), {"user_id": histories}, "inner").drop("in_block"),
+    )
+
+    spread = questions.where("NOT in_block")
+    of_hubs = attach(questions, {"user_id": hubs.toDF("user_id")}, "left_semi")
+    overlaps = materialize(lists.described(lists.counted(spread.union(of_hubs))))
+    neighbors = (
+        attach(spread, {"user_id": histories}, "inner")
+        .selectExpr("user_id", "code code_a", "inline(arrays_zip(codes, stars)) AS (code_b, stars)")
+        .join(overlaps, ["code_a", "code_b"])
     )
-    neighbors = of_ordinary_users.drop(*ordered_ids)
     if index.has_hubs:
-        partners = both_ways(overlaps).withColumnsRenamed(
-            {"set_id_a": "business_id", "set_id_b": "other_id"}
-        )
-        of_hubs = tiled_join(attach(asked, hubs, "left_semi"), partners, "business_id")
-        neighbors = neighbors.unionByName(of_hubs.join(others, ["user_id", "other_id"]))
+        partners = tiled_join(of_hubs.selectExpr("user_id", "code AS code_a"), overlaps, "code_a")
+        others = rated.withColumnRenamed("business_id", "set_id_b")
+        neighbors = neighbors.unionByName(partners.join(others, ["user_id", "set_id_b"]))
     beyond_hubs = jaccard() - jaccard("shared_hubs")
-    return _votes(neighbors, PAIR_KEY, "int(shared_hubs = 0)", beyond_hubs)
+    joined_votes = _votes(neighbors, ("user_id", "code_a"), "int(shared_hubs = 0)", beyond_hubs)
+    ids = {"code_a": businesses.selectExpr("code AS code_a", "business_id")}
+    return attach(materialize(votes.union(joined_votes)), ids, "inner").drop("code_a")
 
 
 def _hub_votes(asked: DataFrame, rated: DataFrame, index: SetIndex) -> DataFrame:
@@ -89,9 +128,11 @@ def predict_from_neighbors(
     pairs: DataFrame, ratings: DataFrame, hub_size: int | None = None
 ) -> DataFrame:
     """Add ``n_neighbors`` and ``prediction``, which is the overall mean without neighbours."""
-    rated = mean_per_pair(ratings)
+    users = HashKeys.of(ratings.select("user_id").union(pairs.select("user_id")), "user_id")
+    keyed = pairs.withColumns({"given_id": F.col("user_id"), "user_id": users.key("user_id")})
+    rated = mean_per_pair(ratings.withColumn("user_id", users.key("user_id")))
     index = build_index(rated.selectExpr("business_id AS set_id", "user_id AS member"), hub_size)
-    asked = materialize(pairs.select(*PAIR_KEY).distinct())
+    asked = materialize(keyed.select(*PAIR_KEY).distinct())
     votes = _direct_votes(asked, rated, index)
     if index.has_hubs:
         votes = votes.unionByName(_hub_votes(asked, rated, index))
@@ -104,7 +145,8 @@ def predict_from_neighbors(
         .where("n_neighbors > 0")
     )
     fallback = {"n_neighbors": 0, "prediction": overall_mean(ratings)}
-    return attach(pairs, {PAIR_KEY: answers}).fillna(fallback)
+    answered = attach(keyed, {PAIR_KEY: answers}).fillna(fallback)
+    return answered.withColumn("user_id", F.col("given_id")).drop("given_id")
 
 
 def neighbor_weight(n_neighbors: Column) -> Column:

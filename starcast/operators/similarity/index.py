@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import attach, fits_broadcast
-from starcast.sources.storage import materialize
+from starcast.sources.storage import materialize, release
 
 # Members are ordered by tier: a step on a log scale of popularity, subdivided by a hash.
 _STEPS_PER_DOUBLING = 4
 _TIERS_PER_STEP = 256
 
+# The members of a larger set are never sorted in one task.
+MAX_SORTED_SET = 100_000
+
 HUB_KEYS = ("hub_key_a", "hub_key_b")
 
 
@@ -109,25 +112,43 @@ def index_in_order(members: DataFrame, order: DataFrame) -> SetIndex:
     """Index sets under a result of :func:`order_members`; members that it lacks count as rare.
 
     Searches are exact under any order that all sets share, so some sets can be indexed again alone.
-    Places within a set come from a running total over its counts per tier. There are some tens of
-    thousands of tiers at most, so even the largest set is never sorted in one task.
+    Places within a set come from a running total by tier. For a set that would overfill a task,
+    that runs over its counts per tier, of which there are some tens of thousands at most.
     """
-    is_hub = F.col("is_hub")
-    tiered = attach(members, {"member": order}).withColumns(
-        {"tier": F.coalesce("tier", _tier(F.lit(1))), "is_hub": is_hub.eqNullSafe(True)}
-    )
+    is_hub, fingerprint = F.col("is_hub"), F.xxhash64("member")
     from_the_back = Window.partitionBy("set_id").orderBy(F.desc("tier"))
     whole_set = from_the_back.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    places = (
-        tiered.groupBy("set_id", "tier", "is_hub")
-        .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("member")).alias("fingerprint"))
-        .select(
-            "set_id",
-            "tier",
+
+    def tiered(rows: DataFrame) -> DataFrame:
+        return attach(rows, {"member": order}).withColumns(
+            {"tier": F.coalesce("tier", _tier(F.lit(1))), "is_hub": is_hub.eqNullSafe(True)}
+        )
+
+    def placed(counts: DataFrame) -> DataFrame:
+        return counts.select(
+            *counts.drop("n", "fingerprint").columns,
             F.sum("n").over(from_the_back).alias("tail"),
             F.sum("n").over(whole_set).alias("size"),
             F.sum(F.when(is_hub, F.col("n")).otherwise(0)).over(whole_set).alias("n_hubs"),
             F.bit_xor(F.when(is_hub, F.col("fingerprint"))).over(whole_set).alias("hub_key"),
         )
+
+    def row_by_row(rows: DataFrame) -> DataFrame:
+        return placed(tiered(rows).withColumns({"n": F.lit(1), "fingerprint": fingerprint}))
+
+    set_hash = F.xxhash64("set_id")
+    sizes = members.groupBy(set_hash).count().where(F.col("count") > MAX_SORTED_SET)
+    large = [code for code, _ in sizes.collect()]
+    if not large:
+        return SetIndex(materialize(row_by_row(members).drop("tier")))
+    order = materialize(order)
+    of_large = materialize(tiered(members.where(set_hash.isin(large))))
+    per_tier = of_large.groupBy("set_id", "tier", "is_hub").agg(
+        F.count("*").alias("n"), F.bit_xor(fingerprint).alias("fingerprint")
+    )
+    entries = row_by_row(members.where(~set_hash.isin(large))).unionByName(
+        of_large.join(placed(per_tier).drop("is_hub"), ["set_id", "tier"])
     )
-    return SetIndex(materialize(tiered.join(places, ["set_id", "tier"]).drop("tier")))
+    index = SetIndex(materialize(entries.drop("tier")))
+    release(order, of_large)
+    return index

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import csv
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from starcast.sources.schemas import TABLE_SCHEMAS
@@ -105,3 +106,18 @@ def root_mean_square(errors: Iterable[float]) -> float:
     """The RMSE of a list of errors."""
     squares = [error * error for error in errors]
     return math.sqrt(sum(squares) / len(squares))
+
+
+def shuffled_rows(spark: SparkSession, job: Callable[..., DataFrame], data_dir: str) -> list[int]:
+    """Run a job and return how many rows each of its stages wrote to a shuffle."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job(spark, data_dir).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {s for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds}
+    known = filter(tracker.getStageInfo, stages)
+    return [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in known]
