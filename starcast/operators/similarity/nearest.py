@@ -1,45 +1,38 @@
-"""Exact Jaccard similarities without a threshold: overlaps and nearest neighbours."""
+"""Exact Jaccard similarities without a threshold: each set's nearest neighbours."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.joins import attach, tiled_join
+from starcast.operators.batches import Columns
+from starcast.operators.joins import attach
 from starcast.operators.ordering import number_rows, top_per_group
 from starcast.operators.search import best_candidates
-from starcast.operators.similarity.index import HUB_KEYS, SetIndex, as_side
+from starcast.operators.similarity.index import SetIndex, as_side
+from starcast.operators.similarity.overlaps import Block, MemberLists
 from starcast.operators.similarity.threshold import PAIR, jaccard
 from starcast.sources.storage import materialize
 
 
-def direct_overlaps(index: SetIndex) -> DataFrame:
-    """List the sets that share a member other than a hub, once and with the smaller id first.
-
-    ``n_shared`` counts everything they share, and ``shared_hubs`` the hubs among that. Sets that
-    share only hubs are the caller's to handle.
-    """
-    described = ("set_id", "size", "hub_key")
-    sides = (as_side(index.ordinary_entries, side, *described, keep="member") for side in "ab")
-    carried = (F.max(name).alias(name) for name in ("size_a", "size_b", *HUB_KEYS))
-    counted = (
-        tiled_join(*sides, "member")
-        .where("set_id_a < set_id_b")
-        .groupBy("set_id_a", "set_id_b")
-        .agg(F.count("*").alias("shared_others"), *carried)
-    )
-    return index.with_shared_hubs(counted).selectExpr(
-        *PAIR, "shared_others + shared_hubs AS n_shared", "shared_hubs"
-    )
-
-
-def both_ways(overlaps: DataFrame) -> DataFrame:
-    """List every pair a second time, with its two sides swapped."""
-    swapped = "set_id_b AS set_id_a, set_id_a AS set_id_b, size_b AS size_a, size_a AS size_b"
-    sides = f"inline(array(struct({', '.join(PAIR)}), struct({swapped})))"
-    return overlaps.selectExpr(sides, "n_shared", "shared_hubs")
+def _contenders(block: Block, k: int) -> Iterator[Columns]:
+    """Each set's best ``k`` partners, and those that only their ids can tell from the last one."""
+    found = []
+    for code in block.members:
+        partners, shared, similarity = block.overlaps(code)
+        if len(partners) > k > 0:
+            last = np.partition(similarity, -k)[-k]
+            kept, tied = similarity > last, np.flatnonzero(similarity == last)
+            runs = block.runs(partners[tied])
+            kept[tied] = np.arange(len(tied)) - runs.searchsorted(runs) < k
+            partners, shared = partners[kept], shared[kept]
+        found.append((np.full(len(partners), code), partners, shared))
+    if found:
+        yield [np.concatenate(column) for column in zip(*found)]
 
 
 def _similarity_through_hubs(cohorts: pa.StructArray, partners: pa.StructArray) -> np.ndarray:
@@ -99,7 +92,12 @@ def nearest_sets(index: SetIndex, k: int) -> DataFrame:
         scored = overlaps.withColumn("similarity", jaccard())
         return top_per_group(scored, ["set_id_a"], [F.desc("similarity"), "set_id_b"], k)
 
-    nearest = best(both_ways(direct_overlaps(index)))
+    lists = MemberLists.of(index, index.ordinary_entries.select("set_id", "member"))
+    of_plain_sets = lists.map_blocks(
+        lambda block, _: _contenders(block, k), "code_a int, code_b int, shared_others bigint"
+    )
+    of_other_sets = lists.counted(lists.sets.where("NOT is_plain"))
+    nearest = best(lists.described(of_plain_sets.union(of_other_sets)))
     if index.has_hubs:
         contenders = nearest.select(*PAIR, "n_shared").unionByName(_best_through_hubs(index, k))
         nearest = best(contenders.groupBy(*PAIR).agg(F.max("n_shared").alias("n_shared")))

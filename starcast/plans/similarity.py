@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starcast.functions.stars import is_valid_rating
 from starcast.models.popularity import most_popular_unrated
 from starcast.operators.joins import attach
+from starcast.operators.keys import HashKeys
 from starcast.operators.ordering import number_rows, top_per_group
 from starcast.operators.similarity.graph import similar_groups, threshold_sweep
 from starcast.operators.similarity.index import (
@@ -42,7 +43,9 @@ def _raters(ratings: DataFrame) -> DataFrame:
 
 
 def _business_index(spark: SparkSession, data_dir: str) -> SetIndex:
-    return build_index(_raters(History(spark, data_dir).ratings))
+    ratings = History(spark, data_dir).ratings
+    users = HashKeys.of(ratings, "user_id")
+    return build_index(_raters(ratings.withColumn("user_id", users.key("user_id"))))
 
 
 def _as_business_pairs(pairs: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.operators.keys import HashKeys
-from starcast.plans import predictors, predictors_sql
+from starcast.plans import predictors, predictors_sql, similarity, similarity_sql
 from tests.helpers import assert_matches_sql, data_folder, numbered, shuffled_rows
 
 N_USERS, N_RATED = 40, 60
@@ -43,3 +43,13 @@ def test_ids_with_equal_hashes_keep_different_keys(spark, monkeypatch):
     monkeypatch.setattr("starcast.operators.keys._hash", F.length)
     rows = spark.range(30).selectExpr("string(id % 20) AS name")
     assert rows.select(HashKeys.of(rows, "name").key("name")).distinct().count() == 20
+
+
+def test_nearest_businesses_shuffle_only_their_contenders(spark, busy_users):
+    moved = shuffled_rows(spark, similarity.top_similar_businesses, busy_users)
+    assert max(moved) < 15 * N_USERS * N_RATED
+
+
+def test_nearest_businesses_of_large_businesses(spark, small_data, low_limits):
+    nearest = similarity.top_similar_businesses(spark, small_data)
+    assert_matches_sql(nearest, similarity_sql.NEAREST_BUSINESSES, small_data)
