@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starcast.functions.stars import is_valid_rating
 from starcast.models.popularity import most_popular_unrated
-from starcast.operators.joins import attach
-from starcast.operators.keys import HashKeys
+from starcast.operators.joins import attach, expand_per_key
+from starcast.operators.keys import HashKeys, ordered_keys, restore_ids
 from starcast.operators.ordering import number_rows, top_per_group
 from starcast.operators.similarity.graph import similar_groups, threshold_sweep
 from starcast.operators.similarity.index import (
@@ -148,25 +148,41 @@ def recommend_similar_businesses(spark: SparkSession, data_dir: str, top: int =
     ``score`` is a candidate's best similarity, and ``because_of`` the liked business behind it.
     """
     ratings = History(spark, data_dir).ratings
-    rated = materialize(ratings.groupBy(*PAIR_KEY).agg(F.max("stars").alias("stars")))
-    index = build_index(rated.selectExpr("business_id AS set_id", "user_id AS member"))
+    users, businesses = HashKeys.of(ratings, "user_id"), ordered_keys(ratings, "business_id")
+    keyed = ratings.select(users.key("user_id"), "business_id", "stars")
+    rated = materialize(
+        attach(keyed.toDF("user_id", "id", "stars"), {"id": businesses}, "inner")
+        .groupBy("user_id", F.col("key").alias("set_id"))
+        .agg(F.expr(f"max(stars) >= {LIKED_STARS} AS is_liked"))
+    )
     neighbors = materialize(
-        nearest_sets(index, 10).selectExpr(
-            "set_id AS because_of", "neighbor_id AS business_id", "similarity"
-        )
+        nearest_sets(build_index(rated.selectExpr("set_id", "user_id AS member")), 10)
+        .groupBy("set_id")
+        .agg(F.expr("collect_list(struct(neighbor_id, similarity)) AS nearest"))
+        .selectExpr("set_id", "nearest.neighbor_id AS ids", "nearest.similarity AS scores")
     )
-    liked = rated.where(f"stars >= {LIKED_STARS}").withColumnRenamed("business_id", "because_of")
-    candidates = (
-        attach(liked, {"because_of": neighbors}, "inner")
-        .groupBy(*PAIR_KEY)
-        .agg(
-            F.max("similarity").alias("score"),
-            F.expr("min(struct(-similarity, because_of)).because_of").alias("because_of"),
-        )
-        .join(rated, list(PAIR_KEY), "left_anti")
+    # A rated business is offered too, without a score, which rules it out.
+    offers = attach(rated, {"set_id": neighbors}, "inner").selectExpr(
+        "user_id",
+        "set_id",
+        "array_append(if(is_liked, ids, array()), set_id) AS ids",
+        "if(is_liked, scores, array()) AS scores",
     )
-    best = top_per_group(candidates, ["user_id"], [F.desc("score"), "business_id"], top)
-    return best.select("user_id", "rank_no", "business_id", "score", "because_of")
+
+    def best_unrated(rows: DataFrame) -> DataFrame:
+        each_offer = "inline(arrays_zip(ids, scores)) AS (business_id, similarity)"
+        candidates = (
+            rows.selectExpr("user_id", "set_id", each_offer)
+            .groupBy(*PAIR_KEY)
+            .agg(F.expr("min(struct(-similarity AS loss, set_id)) AS best"))
+            .selectExpr(*PAIR_KEY, "-best.loss AS score", "best.set_id AS because_of")
+            .where("score IS NOT NULL")
+        )
+        best = top_per_group(candidates, ["user_id"], [F.desc("score"), "business_id"], top)
+        return best.select("user_id", "rank_no", "business_id", "score", "because_of")
+
+    lists = expand_per_key(offers, "user_id", best_unrated, like=rated)
+    return restore_ids(lists, business_id=businesses, because_of=businesses, user_id=users.table)
 
 
 def recommendation_quality(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:

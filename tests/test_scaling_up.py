@@ -53,3 +53,10 @@ def test_nearest_businesses_shuffle_only_their_contenders(spark, busy_users):
 def test_nearest_businesses_of_large_businesses(spark, small_data, low_limits):
     nearest = similarity.top_similar_businesses(spark, small_data)
     assert_matches_sql(nearest, similarity_sql.NEAREST_BUSINESSES, small_data)
+
+
+def test_recommendations_shuffle_no_row_per_candidate(spark, tmp_path):
+    ratings = [(f"u{u}", f"b{(u + n * n) % 97}", 5.0) for u in range(200) for n in range(20)]
+    data_dir = data_folder(tmp_path, ratings=numbered(ratings))
+    moved = shuffled_rows(spark, similarity.recommend_similar_businesses, data_dir)
+    assert max(moved) <= len(ratings)
