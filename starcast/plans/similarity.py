@@ -149,12 +149,22 @@ def recommend_similar_businesses(spark: SparkSession, data_dir: str, top: int =
     """
     ratings = History(spark, data_dir).ratings
     users, businesses = HashKeys.of(ratings, "user_id"), ordered_keys(ratings, "business_id")
+    lists = _recommendations(_keyed_likes(ratings, users, businesses), top)
+    return restore_ids(lists, business_id=businesses, because_of=businesses, user_id=users.table)
+
+
+def _keyed_likes(ratings: DataFrame, users: HashKeys, businesses: DataFrame) -> DataFrame:
+    """Store each rated pair once with ``is_liked``, and with keys in place of its ids."""
     keyed = ratings.select(users.key("user_id"), "business_id", "stars")
-    rated = materialize(
+    return materialize(
         attach(keyed.toDF("user_id", "id", "stars"), {"id": businesses}, "inner")
-        .groupBy("user_id", F.col("key").alias("set_id"))
+        .groupBy("user_id", F.col("key").alias("business_id"))
         .agg(F.expr(f"max(stars) >= {LIKED_STARS} AS is_liked"))
     )
+
+
+def _recommendations(likes: DataFrame, top: int) -> DataFrame:
+    rated = likes.withColumnRenamed("business_id", "set_id")
     neighbors = materialize(
         nearest_sets(build_index(rated.selectExpr("set_id", "user_id AS member")), 10)
         .groupBy("set_id")
@@ -181,8 +191,7 @@ def recommend_similar_businesses(spark: SparkSession, data_dir: str, top: int =
         best = top_per_group(candidates, ["user_id"], [F.desc("score"), "business_id"], top)
         return best.select("user_id", "rank_no", "business_id", "score", "because_of")
 
-    lists = expand_per_key(offers, "user_id", best_unrated, like=rated)
-    return restore_ids(lists, business_id=businesses, because_of=businesses, user_id=users.table)
+    return expand_per_key(offers, "user_id", best_unrated, like=rated)
 
 
 def recommendation_quality(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
@@ -193,8 +202,11 @@ def recommendation_quality(spark: SparkSession, data_dir: str, top: int = 5) ->
     and of normalised discounted gain; a user without a list scores 0.
     """
     history = History(spark, data_dir)
-    rated = materialize(history.ratings.select(*PAIR_KEY).distinct())
-    liked = history.judged_pairs.where(f"stars >= {LIKED_STARS}").select(*PAIR_KEY).distinct()
+    both = history.ratings.unionByName(history.judged_pairs)
+    keys = HashKeys.of(both, "user_id"), ordered_keys(both, "business_id")
+    likes = _keyed_likes(history.ratings, *keys)
+    rated = likes.select(*PAIR_KEY)
+    liked = _keyed_likes(history.judged_pairs, *keys).where("is_liked").select(*PAIR_KEY)
     targets = materialize(liked.join(rated, list(PAIR_KEY), "left_anti"))
     users = materialize(targets.groupBy("user_id").agg(F.count("*").alias("n_targets")))
     n_users = users.count()
@@ -212,7 +224,7 @@ def recommendation_quality(spark: SparkSession, data_dir: str, top: int = 5) ->
             f"try_divide(ifnull(sum(hit / log2(rank_no + 1) / {ideal}), 0), {n_users}) AS ndcg",
         )
 
-    return judge("similar", recommend_similar_businesses(spark, data_dir, top)).union(
+    return judge("similar", _recommendations(likes, top)).union(
         judge("popular", most_popular_unrated(users, rated, top))
     )
 

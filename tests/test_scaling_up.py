@@ -60,3 +60,8 @@ def test_recommendations_shuffle_no_row_per_candidate(spark, tmp_path):
     data_dir = data_folder(tmp_path, ratings=numbered(ratings))
     moved = shuffled_rows(spark, similarity.recommend_similar_businesses, data_dir)
     assert max(moved) <= len(ratings)
+
+
+def test_judging_recommendations_shuffles_no_pairs_of_businesses(spark, busy_users):
+    moved = shuffled_rows(spark, similarity.recommendation_quality, busy_users)
+    assert max(moved) < 15 * N_USERS * N_RATED
