@@ -1,7 +1,11 @@
-"""How often boosting checkpoints its residuals."""
+"""How often boosting checkpoints its residuals, and how many fits run at once."""
 
 from __future__ import annotations
 
+import threading
+
+import pytest
+
 from starcast.models import boosting
 from starcast.models.boosting import Boosting, score, training_rows
 
@@ -21,3 +25,20 @@ def test_checkpoints_do_not_change_the_model(spark, monkeypatch):
         return sorted(score(model, rows, "score", features).collect())
 
     assert scores(1) == scores(10)
+
+
+@pytest.mark.parametrize(("n_rows", "side_by_side"), [(100, True), (50_000_000, False)])
+def test_fits_take_turns_unless_all_have_room_in_memory(spark, monkeypatch, n_rows, side_by_side):
+    meeting = threading.Barrier(2)
+
+    def meets_the_other_fit(trainer, rows):
+        try:
+            meeting.wait(60 if side_by_side else 3)
+        except threading.BrokenBarrierError:
+            return False
+        return True
+
+    monkeypatch.setattr(boosting.GBTRegressor, "fit", meets_the_other_fit)
+    rows = spark.range(n_rows).selectExpr("double(id) AS x", "3D AS stars")
+    met = boosting.concurrently(spark, lambda model: model.fit(rows, ["x"]), boosting.FULL_MODELS)
+    assert met == [side_by_side] * 2
