@@ -65,3 +65,8 @@ def test_recommendations_shuffle_no_row_per_candidate(spark, tmp_path):
 def test_judging_recommendations_shuffles_no_pairs_of_businesses(spark, busy_users):
     moved = shuffled_rows(spark, similarity.recommendation_quality, busy_users)
     assert max(moved) < 15 * N_USERS * N_RATED
+
+
+def test_fitting_offsets_shuffles_the_ratings_once(spark, busy_users):
+    moved = shuffled_rows(spark, predictors.bias_baseline_fit, busy_users)
+    assert sum(n_rows >= N_USERS * N_RATED for n_rows in moved) == 1
