@@ -7,15 +7,20 @@ bring about are kept per pair of cohorts. Only sets that share another member ar
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.operators.batches import Columns
 from starcast.operators.components import connected_components
 from starcast.operators.joins import attach
 from starcast.operators.similarity.index import SetIndex, as_side
+from starcast.operators.similarity.overlaps import Block, MemberLists
 from starcast.operators.similarity.threshold import (
     HALF,
     PAIR,
@@ -27,6 +32,9 @@ from starcast.sources.storage import materialize
 
 _BOTH_ENDS = "explode(array(set_id_a, set_id_b)) AS set_id"
 
+# Below this similarity a prefix is nearly the whole set, and counting all overlaps is cheaper.
+_PREFIXES_PAY_FROM = Fraction(1, 4)
+
 
 @dataclass(frozen=True)
 class _Graph:
@@ -49,15 +57,38 @@ class _Graph:
         return attach(sets, {cohort: per_cohort}, "inner").drop(*cohort)
 
 
-def _build_graph(index: SetIndex, threshold: Threshold) -> _Graph:
+def _filtered_links(index: SetIndex, threshold: Threshold) -> DataFrame:
     ordinary = index.ordinary_entries
     candidates = candidate_pairs(ordinary, ordinary, threshold, without_hubs=True)
-    direct = (
+    return (
         shared_members(candidates, index.entries.select("set_id", "member", "is_hub"))
         .groupBy(*PAIR)
         .agg(F.count("*").alias("n_shared"), F.count_if("is_hub").alias("shared_hubs"))
-        .where(f"n_shared >= {threshold.needed()}")
     )
+
+
+def _counted_links(index: SetIndex, threshold: Threshold) -> DataFrame:
+    # Rounding keeps the order of two fractions or makes them equal, so no link is lost here.
+    least = float(threshold.similarity)
+
+    def links_in(block: Block, _: pa.Table) -> Iterator[Columns]:
+        found = []
+        for code in block.members:
+            partners, shared, similarity = block.overlaps(code)
+            kept = (similarity >= least) & (partners > code)
+            found.append((np.full(kept.sum(), code), partners[kept], shared[kept]))
+        if found:
+            yield [np.concatenate(column) for column in zip(*found)]
+
+    lists = MemberLists.of(index, index.ordinary_entries.select("set_id", "member"))
+    of_plain_sets = lists.map_blocks(links_in, "code_a int, code_b int, shared_others bigint")
+    among_others = lists.counted(lists.sets.where("NOT is_plain")).where("code_a < code_b")
+    return lists.described(of_plain_sets.union(among_others)).drop("code_a", "code_b")
+
+
+def _build_graph(index: SetIndex, threshold: Threshold) -> _Graph:
+    links = _counted_links if threshold.similarity < _PREFIXES_PAY_FROM else _filtered_links
+    direct = links(index, threshold).where(f"n_shared >= {threshold.needed()}")
     return _Graph(index, materialize(direct), _cohort_links(index, threshold))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,3 +72,11 @@ def test_judging_recommendations_shuffles_no_pairs_of_businesses(spark, busy_use
 def test_fitting_offsets_shuffles_the_ratings_once(spark, busy_users):
     moved = shuffled_rows(spark, predictors.bias_baseline_fit, busy_users)
     assert sum(n_rows >= N_USERS * N_RATED for n_rows in moved) == 1
+
+
+def test_the_sweep_shuffles_no_pairs_below_its_lowest_threshold(spark, tmp_path):
+    rng = random.Random(3)
+    ratings = [(f"u{u}", f"b{b}", 5.0) for u in range(600) for b in rng.sample(range(400), 20)]
+    data_dir = data_folder(tmp_path, ratings=numbered(ratings))
+    moved = shuffled_rows(spark, similarity.similarity_threshold_sweep, data_dir)
+    assert max(moved) <= len(ratings)
