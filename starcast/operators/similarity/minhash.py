@@ -25,7 +25,7 @@ def bands_for(threshold: Threshold, miss_rate: float) -> int:
     return math.ceil(math.log(miss_rate, miss_per_band)) if miss_per_band else 1
 
 
-def _buckets(members: DataFrame, n_bands: int) -> DataFrame:
+def _buckets(members: DataFrame, n_bands: int, are_hashes: bool) -> DataFrame:
     def bucket(band: int) -> str:
         seeds = range(band * HASHES_PER_BAND, (band + 1) * HASHES_PER_BAND)
         minima = ", ".join(f"min(xxhash64({seed}, code))" for seed in seeds)
@@ -33,7 +33,7 @@ def _buckets(members: DataFrame, n_bands: int) -> DataFrame:
 
     every_band = F.expr(f"array({', '.join(map(bucket, range(n_bands)))})")
     return (
-        members.select("set_id", F.xxhash64("member").alias("code"))
+        members.withColumn("code", F.col("member") if are_hashes else F.xxhash64("member"))
         .groupBy("set_id")
         .agg(F.count("*").alias("size"), every_band.alias("buckets"))
         .select("set_id", "size", F.explode("buckets").alias("bucket"))
@@ -45,13 +45,14 @@ def approximate_pairs(
     threshold: Threshold = HALF,
     miss_rate: float = 0.001,
     crowded_at: int = 200,
+    members_are_hashes: bool = False,
 ) -> DataFrame:
     """Return ``(id_1, id_2, n_shared, similarity)``; equal sets are never missed.
 
     A popular member can put a large share of all sets into one bucket. The sets in such crowded
     buckets are not paired off but go through the exact search, which loses none of their pairs.
     """
-    buckets = materialize(_buckets(members, bands_for(threshold, miss_rate)))
+    buckets = materialize(_buckets(members, bands_for(threshold, miss_rate), members_are_hashes))
     occupancy = buckets.groupBy("bucket").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
     shared = materialize(attach(buckets, {"bucket": occupancy}, "inner"))
 

@@ -48,6 +48,19 @@ def _business_index(spark: SparkSession, data_dir: str) -> SetIndex:
     return build_index(_raters(ratings.withColumn("user_id", users.key("user_id"))))
 
 
+def _keyed_ratings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, HashKeys, HashKeys]:
+    """The ratings with keys in place of both ids, and the keys of users and of businesses."""
+    ratings = History(spark, data_dir).ratings
+    keys = {name: HashKeys.of(ratings, name) for name in PAIR_KEY}
+    return ratings.withColumns({name: keys[name].key(name) for name in keys}), *keys.values()
+
+
+def _with_ordered_ids(pairs: DataFrame, keys: HashKeys) -> DataFrame:
+    return restore_ids(pairs, id_1=keys.table, id_2=keys.table).withColumns(
+        {"id_1": F.least("id_1", "id_2"), "id_2": F.greatest("id_1", "id_2")}
+    )
+
+
 def _as_business_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.select("id_1", "id_2", "similarity").toDF(*BUSINESS_PAIR, "similarity")
 
@@ -98,7 +111,9 @@ def similar_pairs_with_profiles(
 
 def similar_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find nearly all similar businesses by MinHash, with exact similarities and no false pairs."""
-    return _as_business_pairs(approximate_pairs(_raters(History(spark, data_dir).ratings)))
+    ratings, users, businesses = _keyed_ratings(spark, data_dir)
+    pairs = approximate_pairs(_raters(ratings), members_are_hashes=users.is_hashed)
+    return _as_business_pairs(_with_ordered_ids(pairs, businesses))
 
 
 def similar_user_pairs(spark: SparkSession, data_dir: str, min_shared: int = 3) -> DataFrame:

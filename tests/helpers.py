@@ -108,8 +108,8 @@ def root_mean_square(errors: Iterable[float]) -> float:
     return math.sqrt(sum(squares) / len(squares))
 
 
-def shuffled_rows(spark: SparkSession, job: Callable[..., DataFrame], data_dir: str) -> list[int]:
-    """Run a job and return how many rows each of its stages wrote to a shuffle."""
+def stage_figures(spark: SparkSession, job: Callable[..., DataFrame], data_dir: str) -> list:
+    """Run a job and return what Spark has counted for each of its stages."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -120,4 +120,9 @@ def shuffled_rows(spark: SparkSession, job: Callable[..., DataFrame], data_dir:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {s for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds}
     known = filter(tracker.getStageInfo, stages)
-    return [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in known]
+    return [store.lastStageAttempt(stage) for stage in known]
+
+
+def shuffled_rows(spark: SparkSession, job: Callable[..., DataFrame], data_dir: str) -> list[int]:
+    """Run a job and return how many rows each of its stages wrote to a shuffle."""
+    return [stage.shuffleWriteRecords() for stage in stage_figures(spark, job, data_dir)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators.keys import HashKeys
 from starcast.plans import predictors, predictors_sql, similarity, similarity_sql
-from tests.helpers import assert_matches_sql, data_folder, numbered, shuffled_rows
+from tests.helpers import assert_matches_sql, data_folder, numbered, shuffled_rows, stage_figures
 
 N_USERS, N_RATED = 40, 60
 
@@ -80,3 +80,16 @@ def test_the_sweep_shuffles_no_pairs_below_its_lowest_threshold(spark, tmp_path)
     data_dir = data_folder(tmp_path, ratings=numbered(ratings))
     moved = shuffled_rows(spark, similarity.similarity_threshold_sweep, data_dir)
     assert max(moved) <= len(ratings)
+
+
+def shuffled_ids_per_rating(spark, job, folder):
+    """With ids so long that nothing else counts, how many a job shuffles for each rating."""
+    rng = random.Random(8)
+    users, businesses = ([rng.randbytes(5000).hex() for _ in range(100)] for _ in range(2))
+    ratings = [(user, business, 4.0) for user in users for business in rng.sample(businesses, 30)]
+    stages = stage_figures(spark, job, data_folder(folder, ratings=numbered(ratings)))
+    return sum(stage.shuffleWriteBytes() for stage in stages) / len(ratings) / len(users[0])
+
+
+def test_the_approximate_search_shuffles_keys_instead_of_ids(spark, tmp_path):
+    assert shuffled_ids_per_rating(spark, similarity.similar_pairs_approx, tmp_path) < 0.5
