@@ -121,8 +121,9 @@ def similar_user_pairs(spark: SparkSession, data_dir: str, min_shared: int = 3)
 
     They must share at least ``min_shared``, or any two raters of one popular business would match.
     """
-    index = build_index(memberships(History(spark, data_dir).ratings, "user_id", "business_id"))
-    pairs = similar_pairs(index, Threshold(min_shared=min_shared))
+    ratings, users, _ = _keyed_ratings(spark, data_dir)
+    index = build_index(memberships(ratings, "user_id", "business_id"))
+    pairs = _with_ordered_ids(similar_pairs(index, Threshold(min_shared=min_shared)), users)
     return pairs.withColumnsRenamed({"id_1": "user_id_1", "id_2": "user_id_2"})
 
 

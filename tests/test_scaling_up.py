@@ -93,3 +93,7 @@ def shuffled_ids_per_rating(spark, job, folder):
 
 def test_the_approximate_search_shuffles_keys_instead_of_ids(spark, tmp_path):
     assert shuffled_ids_per_rating(spark, similarity.similar_pairs_approx, tmp_path) < 0.5
+
+
+def test_the_search_for_similar_users_shuffles_keys_instead_of_ids(spark, tmp_path):
+    assert shuffled_ids_per_rating(spark, similarity.similar_user_pairs, tmp_path) < 0.5
