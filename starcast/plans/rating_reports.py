@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.text import list_items
 from starcast.operators.friends import friend_opinions
-from starcast.operators.joins import attach
+from starcast.operators.joins import attach, expand_per_key
 from starcast.operators.totals import leave_pair_out_means, per_entity, star_totals, with_mean
 from starcast.plans.history import History
 from starcast.sources.schemas import BUSINESS, ENTITIES, PAIR_KEY, USER, Entity
@@ -81,14 +81,19 @@ def category_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = materialize(businesses.withColumn("categories", list_items(F.col("categories"))))
     category = F.explode("categories").alias("category")
     sizes = listed.select(category).groupBy("category").agg(F.count("*").alias("n_businesses"))
+
+    def per_rater(ratings: DataFrame) -> DataFrame:
+        return star_totals(ratings.select(category, USER.key, "stars"), "category", USER.key)
+
+    described = attach(history.ratings, {BUSINESS.key: listed}, "inner")
+    described = described.select("categories", USER.key, "stars")
     rated = (
-        attach(history.ratings, {BUSINESS.key: listed}, "inner")
-        .select(category, USER.key, "stars")
+        expand_per_key(described, USER.key, per_rater, like=history.ratings)
         .groupBy("category")
         .agg(
-            F.count("*").alias("n_ratings"),
-            F.count_distinct(USER.key).alias("n_raters"),
-            F.avg("stars").alias("mean_stars"),
+            F.sum("n_ratings").alias("n_ratings"),
+            F.count("*").alias("n_raters"),
+            F.expr("sum(star_sum) / sum(n_ratings)").alias("mean_stars"),
         )
     )
     return sizes.join(rated, "category", "left").fillna(0, ["n_ratings", "n_raters"])

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.operators.keys import HashKeys
-from starcast.plans import predictors, predictors_sql, similarity, similarity_sql
+from starcast.plans import predictors, predictors_sql, rating_reports, similarity, similarity_sql
 from tests.helpers import assert_matches_sql, data_folder, numbered, shuffled_rows, stage_figures
 
 N_USERS, N_RATED = 40, 60
@@ -97,3 +97,11 @@ def test_the_approximate_search_shuffles_keys_instead_of_ids(spark, tmp_path):
 
 def test_the_search_for_similar_users_shuffles_keys_instead_of_ids(spark, tmp_path):
     assert shuffled_ids_per_rating(spark, similarity.similar_user_pairs, tmp_path) < 0.5
+
+
+def test_raters_per_category_are_counted_without_a_shuffled_row_for_each(spark, tmp_path):
+    profile = {"line_no": 1, "business_id": "b", "categories": "a, b, c, d, e"}
+    ratings = [(f"u{n}", "b", 4.0) for n in range(2000)]
+    data_dir = data_folder(tmp_path, ratings=numbered(ratings), business_profiles=[profile])
+    moved = shuffled_rows(spark, rating_reports.category_rating_summary, data_dir)
+    assert max(moved) < 2 * len(ratings)
