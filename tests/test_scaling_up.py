@@ -7,8 +7,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from starcast.operators.features import enrich
 from starcast.operators.keys import HashKeys
 from starcast.plans import predictors, predictors_sql, rating_reports, similarity, similarity_sql
+from starcast.plans.history import History
 from tests.helpers import assert_matches_sql, data_folder, numbered, shuffled_rows, stage_figures
 
 N_USERS, N_RATED = 40, 60
@@ -105,3 +107,10 @@ def test_raters_per_category_are_counted_without_a_shuffled_row_for_each(spark,
     data_dir = data_folder(tmp_path, ratings=numbered(ratings), business_profiles=[profile])
     moved = shuffled_rows(spark, rating_reports.category_rating_summary, data_dir)
     assert max(moved) < 2 * len(ratings)
+
+
+def test_ratings_get_their_features_without_being_sorted(spark_at_scale, awkward_data, capsys):
+    history = History(spark_at_scale, awkward_data)
+    enrich(history.ratings, history.users, history.businesses).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ShuffledHashJoin") == 2 and "Sort" not in plan
