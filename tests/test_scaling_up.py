@@ -114,3 +114,12 @@ def test_ratings_get_their_features_without_being_sorted(spark_at_scale, awkward
     enrich(history.ratings, history.users, history.businesses).explain()
     plan = capsys.readouterr().out
     assert plan.count("ShuffledHashJoin") == 2 and "Sort" not in plan
+
+
+def test_latent_factors_shuffle_the_ratings_only_a_few_times(spark_at_scale, tmp_path):
+    rng = random.Random(2)
+    pairs = [(f"u{u}", f"b{b}") for u in range(150) for b in rng.sample(range(100), 40)]
+    ratings = [(*pair, float(rng.randint(1, 5))) for pair in pairs]
+    data_dir = data_folder(tmp_path, ratings=numbered(ratings))
+    moved = shuffled_rows(spark_at_scale, predictors.latent_factor_predictions, data_dir)
+    assert sum(n_rows >= len(ratings) for n_rows in moved) <= 3
