@@ -3,13 +3,22 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from starcast.models.boosting import Boosting
 from starcast.operators.features import enrich
 from starcast.operators.keys import HashKeys
-from starcast.plans import predictors, predictors_sql, rating_reports, similarity, similarity_sql
+from starcast.plans import (
+    experiments,
+    predictors,
+    predictors_sql,
+    rating_reports,
+    similarity,
+    similarity_sql,
+)
 from starcast.plans.history import History
 from tests.helpers import assert_matches_sql, data_folder, numbered, shuffled_rows, stage_figures
 
@@ -123,3 +132,9 @@ def test_latent_factors_shuffle_the_ratings_only_a_few_times(spark_at_scale, tmp
     data_dir = data_folder(tmp_path, ratings=numbered(ratings))
     moved = shuffled_rows(spark_at_scale, predictors.latent_factor_predictions, data_dir)
     assert sum(n_rows >= len(ratings) for n_rows in moved) <= 3
+
+
+@pytest.mark.parametrize("job", [experiments.feature_importance, experiments.cross_validated_rmse])
+def test_experiments_store_no_second_copy_of_their_training_rows(spark, busy_users, job):
+    stages = stage_figures(spark, partial(job, model=Boosting(1, 1, 1.0)), busy_users)
+    assert max(stage.outputRecords() for stage in stages) < N_USERS * N_RATED
