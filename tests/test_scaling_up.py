@@ -138,3 +138,8 @@ def test_latent_factors_shuffle_the_ratings_only_a_few_times(spark_at_scale, tmp
 def test_experiments_store_no_second_copy_of_their_training_rows(spark, busy_users, job):
     stages = stage_figures(spark, partial(job, model=Boosting(1, 1, 1.0)), busy_users)
     assert max(stage.outputRecords() for stage in stages) < N_USERS * N_RATED
+
+
+def test_hybrid_predictions_shuffle_no_pairs_of_businesses(spark, busy_users):
+    job = partial(predictors.hybrid_predictions, model=Boosting(1, 1, 1.0))
+    assert max(shuffled_rows(spark, job, busy_users)) < 10 * N_USERS * N_RATED
