@@ -143,3 +143,12 @@ def test_experiments_store_no_second_copy_of_their_training_rows(spark, busy_use
 def test_hybrid_predictions_shuffle_no_pairs_of_businesses(spark, busy_users):
     job = partial(predictors.hybrid_predictions, model=Boosting(1, 1, 1.0))
     assert max(shuffled_rows(spark, job, busy_users)) < 10 * N_USERS * N_RATED
+
+
+def test_grouping_businesses_shuffles_keys_instead_of_user_ids(spark, tmp_path):
+    rng = random.Random(8)
+    users = [rng.randbytes(5000).hex() for _ in range(100)]
+    ratings = [(user, f"b{b}", 4.0) for user in users for b in rng.sample(range(100), 30)]
+    data_dir = data_folder(tmp_path, ratings=numbered(ratings))
+    stages = stage_figures(spark, similarity.similar_business_groups, data_dir)
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < len(ratings) * len(users[0]) / 2
