@@ -27,8 +27,9 @@ def test_checkpoints_do_not_change_the_model(spark, monkeypatch):
     assert scores(1) == scores(10)
 
 
-@pytest.mark.parametrize(("n_rows", "side_by_side"), [(100, True), (50_000_000, False)])
-def test_fits_take_turns_unless_all_have_room_in_memory(spark, monkeypatch, n_rows, side_by_side):
+@pytest.mark.parametrize(("share", "side_by_side"), [(0.001, True), (0.25, True), (0.7, False)])
+def test_fits_take_turns_unless_all_have_room_in_memory(spark, monkeypatch, share, side_by_side):
+    n_rows = int(share * boosting.cache_bytes(spark) / boosting.CACHED_ROW_BYTES)
     meeting = threading.Barrier(2)
 
     def meets_the_other_fit(trainer, rows):
