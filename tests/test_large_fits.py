@@ -112,3 +112,9 @@ def test_a_fit_with_nothing_to_split_predicts_the_mean_and_frees_its_cache(spark
 def test_all_variants_of_the_ablation_share_their_rows(spark, history, as_if_large):
     job = partial(experiments.feature_group_ablation, spark, history, MODEL)
     assert_same_from_one_binning(job, as_if_large)
+
+
+def test_all_cells_of_the_grid_share_their_rows(spark, history, as_if_large, monkeypatch):
+    monkeypatch.setattr(experiments, "GRID_DEPTHS", (1, 3))
+    job = partial(experiments.tune_boosting_grid, spark, history, trees=2)
+    assert_same_from_one_binning(job, as_if_large)
