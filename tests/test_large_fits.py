@@ -8,7 +8,7 @@ from functools import partial
 import numpy as np
 import pytest
 
-from starcast.models import binned, boosting
+from starcast.models import binned, boosting, trees
 from starcast.models.boosting import Boosting, score, training_rows
 from starcast.operators.features import FEATURES
 from starcast.plans import experiments
@@ -118,3 +118,11 @@ def test_all_cells_of_the_grid_share_their_rows(spark, history, as_if_large, mon
     monkeypatch.setattr(experiments, "GRID_DEPTHS", (1, 3))
     job = partial(experiments.tune_boosting_grid, spark, history, trees=2)
     assert_same_from_one_binning(job, as_if_large)
+
+
+def test_the_curve_grows_no_tree_twice_or_past_its_end(spark, history, as_if_large, monkeypatch):
+    job = partial(experiments.early_stopping_curve, spark, history, Boosting(40, 3, 1.9), 1)
+    expected, _, grown, grow = job().collect(), as_if_large(), [], trees._grow
+    monkeypatch.setattr(trees, "_grow", lambda *args: grown.append(args[-1]) or grow(*args))
+    assert_same_rows(job(), expected)
+    assert grown == sorted(row.iter for row in expected) and len(grown) < 40
