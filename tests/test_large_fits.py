@@ -11,7 +11,7 @@ import pytest
 from starcast.models import binned, boosting, trees
 from starcast.models.boosting import Boosting, score, training_rows
 from starcast.operators.features import FEATURES
-from starcast.plans import experiments
+from starcast.plans import experiments, predictors
 from starcast.sources.storage import materialize
 from tests.helpers import assert_same_rows, data_folder, numbered
 
@@ -126,3 +126,15 @@ def test_the_curve_grows_no_tree_twice_or_past_its_end(spark, history, as_if_lar
     monkeypatch.setattr(trees, "_grow", lambda *args: grown.append(args[-1]) or grow(*args))
     assert_same_rows(job(), expected)
     assert grown == sorted(row.iter for row in expected) and len(grown) < 40
+
+
+@pytest.fixture
+def tiny_models(monkeypatch):
+    models = (MODEL, Boosting(1, 3, 0.5))
+    monkeypatch.setattr(predictors, "COMPACT_MODELS", models)
+    return models
+
+
+def test_both_saved_models_share_their_rows(spark, history, as_if_large, tiny_models):
+    job = partial(predictors.score_with_saved_models, spark, history)
+    assert_same_from_one_binning(job, as_if_large)
