@@ -11,7 +11,7 @@ import pytest
 from starcast.models import binned, boosting, trees
 from starcast.models.boosting import Boosting, score, training_rows
 from starcast.operators.features import FEATURES
-from starcast.plans import experiments, predictors
+from starcast.plans import experiments, predictors, serving
 from starcast.sources.storage import materialize
 from tests.helpers import assert_same_rows, data_folder, numbered
 
@@ -138,3 +138,7 @@ def tiny_models(monkeypatch):
 def test_both_saved_models_share_their_rows(spark, history, as_if_large, tiny_models):
     job = partial(predictors.score_with_saved_models, spark, history)
     assert_same_from_one_binning(job, as_if_large)
+
+
+def test_models_from_binned_rows_are_explained_alike(spark, history, as_if_large, tiny_models):
+    assert_same_from_one_binning(partial(serving.explain_predictions, spark, history), as_if_large)
