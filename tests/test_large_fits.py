@@ -142,3 +142,9 @@ def test_both_saved_models_share_their_rows(spark, history, as_if_large, tiny_mo
 
 def test_models_from_binned_rows_are_explained_alike(spark, history, as_if_large, tiny_models):
     assert_same_from_one_binning(partial(serving.explain_predictions, spark, history), as_if_large)
+
+
+def test_both_models_of_the_blend_share_their_rows(spark, history, as_if_large, monkeypatch):
+    monkeypatch.setattr(experiments, "FULL_MODELS", (MODEL, Boosting(1, 3, 0.5)))
+    job = partial(experiments.blend_weight_search, spark, history, trees=2)
+    assert_same_from_one_binning(job, as_if_large)
