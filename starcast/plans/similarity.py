@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.stars import is_valid_rating
 from starcast.models.popularity import most_popular_unrated
-from starcast.operators.joins import attach, expand_per_key
+from starcast.operators.joins import attach, expand_per_key, prefer_hashing
 from starcast.operators.keys import HashKeys, ordered_keys, restore_ids
 from starcast.operators.ordering import number_rows, top_per_group
 from starcast.operators.similarity.graph import similar_groups, threshold_sweep
@@ -260,8 +260,48 @@ def _compare_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _new_numbers(raters: DataFrame, numbers: KeyedTable) -> DataFrame:
+    """Give the next free ``number`` to each ``member`` that has none yet."""
+    ids, n_taken = raters.select("member").distinct(), 0
+    if numbers.exists():
+        ids, n_taken = ids.join(numbers.read(), "member", "left_anti"), numbers.read().count()
+    placed = number_rows(materialize(ids), "member")
+    return materialize(placed.selectExpr("member", f"row_pos + {n_taken} AS number"))
+
+
+def _with_numbers(raters: DataFrame, numbers: DataFrame) -> DataFrame:
+    numbered = attach(raters, {"member": prefer_hashing(numbers)}, "inner")
+    return numbered.selectExpr("set_id", "number AS member")
+
+
+def _with_set_ids(entries: DataFrame, businesses: HashKeys) -> DataFrame:
+    ids = prefer_hashing(businesses.table.withColumnRenamed("key", "set_id"))
+    return attach(entries, {"set_id": ids}, "inner").withColumn("set_id", F.col("id")).drop("id")
+
+
+def _store_history(
+    pairs: KeyedTable, index: KeyedTable, numbers: KeyedTable, order_path: str, ratings: DataFrame
+) -> None:
+    """Raters are stored as numbers, and businesses travel as keys while they are searched."""
+    businesses = HashKeys.of(ratings, "business_id")
+    keyed = ratings.select(businesses.key("business_id"), "user_id").toDF(*index.key)
+    added = _new_numbers(keyed, numbers)
+    numbers.append(content_digest(added) if numbers.exists() else "start", added)
+    raters = memberships(_with_numbers(keyed, numbers.read()), *index.key)
+    built = index_in_order(raters, write_once(order_members(raters), order_path))
+    index.create(_with_set_ids(built.entries, businesses))
+    release(added, raters, built.entries)
+    stored = SetIndex(index.read().withColumn("set_id", businesses.key("set_id")))
+    pairs.create(_as_business_pairs(_with_ordered_ids(similar_pairs(stored), businesses)))
+
+
 def _apply_ratings(
-    pairs: KeyedTable, index: KeyedTable, order: DataFrame, batch: DataFrame, label: str
+    pairs: KeyedTable,
+    index: KeyedTable,
+    numbers: KeyedTable,
+    order: DataFrame,
+    batch: DataFrame,
+    label: str,
 ) -> None:
     """Index again only the businesses that gained a rater, and search only around them.
 
@@ -269,18 +309,29 @@ def _apply_ratings(
     count as new, and no later batch can overlook their businesses.
     """
     stored, key = index.read(), list(index.key)
+    businesses = HashKeys.of(stored.select("set_id").union(batch.select("set_id")), "set_id")
+    stored, batch = (t.withColumn("set_id", businesses.key("set_id")) for t in (stored, batch))
+    # An index that was stored with the raters' own ids keeps them.
+    if is_numbered := dict(stored.dtypes)["member"] != "string":
+        added = _new_numbers(batch, numbers)
+        batch = materialize(_with_numbers(batch, numbers.read().unionByName(added)))
     named = materialize(batch.select("set_id").distinct())
-    known = materialize(attach(stored.select(key), {"set_id": named}, "left_semi"))
-    changed = materialize(batch.join(known, key, "left_anti").select("set_id").distinct())
-    raters = materialize(attach(known.union(batch), {"set_id": changed}, "left_semi").distinct())
+    known = attach(stored.select(key), {"set_id": prefer_hashing(named)}, "left_semi")
+    both = known.selectExpr(*key, "false AS is_new").union(batch.selectExpr(*key, "true"))
+    merged = materialize(both.groupBy(key).agg(F.min("is_new").alias("is_new")))
+    changed = materialize(merged.where("is_new").select("set_id").distinct())
+    of_changed = {"set_id": prefer_hashing(changed)}
+    raters = materialize(attach(merged.select(key), of_changed, "left_semi"))
     renewed = index_in_order(raters, order)
     involved = {"member": raters.select("member").distinct()}
-    related = materialize(attach(stored, involved, "left_semi"))
-    others = SetIndex(attach(related, {"set_id": changed}, "left_anti"))
-    fresh = _as_business_pairs(similar_pairs_involving(renewed, others))
+    unchanged = materialize(attach(stored, of_changed, "left_anti"))
+    others = SetIndex(materialize(attach(unchanged, involved, "left_semi")))
+    found = similar_pairs_involving(renewed, others)
+    fresh = _as_business_pairs(_with_ordered_ids(found, businesses))
 
+    changed_ids = materialize(restore_ids(changed, set_id=businesses.table))
     flagged = {
-        key: changed.selectExpr(f"set_id AS {key}", f"true AS {key}_changed")
+        key: changed_ids.selectExpr(f"set_id AS {key}", f"true AS {key}_changed")
         for key in BUSINESS_PAIR
     }
     stale = attach(pairs.read(), flagged).where("business_id_1_changed OR business_id_2_changed")
@@ -291,8 +342,10 @@ def _apply_ratings(
         upserts.selectExpr(*BUSINESS_PAIR, "new_similarity AS similarity"),
         deletes=changes.where("change_kind = 'removed'"),
     )
-    index.merge(label, renewed.entries)
-    release(named, known, changed, raters, related, renewed.entries, changes)
+    if is_numbered:
+        numbers.append(label, added)
+    index.merge(label, _with_set_ids(renewed.entries, businesses))
+    release(named, merged, changed, raters, unchanged, others.entries, renewed.entries, changes)
 
 
 def similar_pairs_refresh(
@@ -309,14 +362,13 @@ def similar_pairs_refresh(
     folder = job_folder(spark, output_dir)
     index = KeyedTable(spark, f"{folder}/business_raters", ["set_id", "member"])
     pairs = KeyedTable(spark, f"{folder}/similar_pairs", BUSINESS_PAIR)
+    numbers = KeyedTable(spark, f"{folder}/rater_numbers", ["member"])
     order_path = f"{folder}/rater_order"
     if not pairs.exists():
-        raters = _raters(History(spark, data_dir).ratings)
-        index.create(index_in_order(raters, write_once(order_members(raters), order_path)).entries)
-        pairs.create(_as_business_pairs(similar_pairs(SetIndex(index.read()))))
+        _store_history(pairs, index, numbers, order_path, History(spark, data_dir).ratings)
 
     batch = _raters(read_table(spark, data_dir, "rating_feed").where(is_valid_rating()))
     label = content_digest(batch)
     if not index.holds(label):
-        _apply_ratings(pairs, index, spark.read.parquet(order_path), batch, label)
+        _apply_ratings(pairs, index, numbers, spark.read.parquet(order_path), batch, label)
     return _compare_pairs(pairs.read(before=label), pairs.read())

@@ -152,3 +152,13 @@ def test_grouping_businesses_shuffles_keys_instead_of_user_ids(spark, tmp_path):
     data_dir = data_folder(tmp_path, ratings=numbered(ratings))
     stages = stage_figures(spark, similarity.similar_business_groups, data_dir)
     assert sum(stage.shuffleWriteBytes() for stage in stages) < len(ratings) * len(users[0]) / 2
+
+
+def test_a_refresh_shuffles_each_rating_with_an_id_at_most_once(spark, tmp_path):
+    rng = random.Random(8)
+    users, businesses = ([rng.randbytes(5000).hex() for _ in range(100)] for _ in range(2))
+    ratings = [(user, business, 4.0) for user in users for business in rng.sample(businesses, 30)]
+    feed = [("newcomer", business, 4.0) for business in businesses[::2]]
+    data_dir = data_folder(tmp_path, ratings=numbered(ratings), rating_feed=numbered(feed))
+    stages = stage_figures(spark, similarity.similar_pairs_refresh, data_dir)
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 2 * len(ratings) * len(users[0])
