@@ -133,8 +133,13 @@ def similar_business_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per business with a similar partner. ``group_id`` is the group's smallest business id,
     and ``n_links`` counts the business's own partners.
     """
-    groups = similar_groups(_business_index(spark, data_dir))
-    return groups.withColumnRenamed("set_id", "business_id")
+    ratings, _, businesses = _keyed_ratings(spark, data_dir)
+    keyed = similar_groups(build_index(_raters(ratings)))
+    groups = materialize(restore_ids(keyed, set_id=businesses.table))
+    names = groups.groupBy("group_id").agg(F.min("set_id").alias("smallest"))
+    return attach(groups, {"group_id": names}).selectExpr(
+        "set_id AS business_id", "smallest AS group_id", "group_size", "n_links"
+    )
 
 
 def similarity_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

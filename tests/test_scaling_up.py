@@ -162,3 +162,7 @@ def test_a_refresh_shuffles_each_rating_with_an_id_at_most_once(spark, tmp_path)
     data_dir = data_folder(tmp_path, ratings=numbered(ratings), rating_feed=numbered(feed))
     stages = stage_figures(spark, similarity.similar_pairs_refresh, data_dir)
     assert sum(stage.shuffleWriteBytes() for stage in stages) < 2 * len(ratings) * len(users[0])
+
+
+def test_grouping_businesses_shuffles_keys_instead_of_their_ids(spark, tmp_path):
+    assert shuffled_ids_per_rating(spark, similarity.similar_business_groups, tmp_path) < 0.5
