@@ -148,3 +148,8 @@ def test_both_models_of_the_blend_share_their_rows(spark, history, as_if_large,
     monkeypatch.setattr(experiments, "FULL_MODELS", (MODEL, Boosting(1, 3, 0.5)))
     job = partial(experiments.blend_weight_search, spark, history, trees=2)
     assert_same_from_one_binning(job, as_if_large)
+
+
+def test_the_training_report_from_binned_rows(spark, history, as_if_large, tiny_models):
+    job = partial(predictors.train_and_save_models, spark, history, models=tiny_models)
+    assert_same_from_one_binning(job, as_if_large)
