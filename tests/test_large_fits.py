@@ -13,6 +13,7 @@ from starcast.models.boosting import Boosting, score, training_rows
 from starcast.operators.features import FEATURES
 from starcast.plans import experiments, predictors, serving
 from starcast.sources.storage import materialize
+from starcast.streaming.scoring import stream_score_pairs
 from tests.helpers import assert_same_rows, data_folder, numbered
 
 MODEL = Boosting(trees=2, depth=2, learning_rate=0.5, feature_share=0.7)
@@ -153,3 +154,7 @@ def test_both_models_of_the_blend_share_their_rows(spark, history, as_if_large,
 def test_the_training_report_from_binned_rows(spark, history, as_if_large, tiny_models):
     job = partial(predictors.train_and_save_models, spark, history, models=tiny_models)
     assert_same_from_one_binning(job, as_if_large)
+
+
+def test_a_stream_is_scored_alike_from_binned_rows(spark, history, as_if_large, tiny_models):
+    assert_same_from_one_binning(partial(stream_score_pairs, spark, history), as_if_large)
