@@ -158,3 +158,8 @@ def test_the_training_report_from_binned_rows(spark, history, as_if_large, tiny_
 
 def test_a_stream_is_scored_alike_from_binned_rows(spark, history, as_if_large, tiny_models):
     assert_same_from_one_binning(partial(stream_score_pairs, spark, history), as_if_large)
+
+
+def test_scaling_modes_compare_alike_from_binned_rows(spark, history, as_if_large):
+    job = partial(experiments.scaling_mode_comparison, spark, history, MODEL)
+    assert_same_from_one_binning(job, as_if_large)
