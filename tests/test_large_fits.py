@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from contextlib import closing
 from functools import partial
 
 import numpy as np
@@ -11,12 +12,15 @@ import pytest
 from starcast.models import binned, boosting, trees
 from starcast.models.boosting import Boosting, score, training_rows
 from starcast.operators.features import FEATURES
+from starcast.operators.matrix import joined
 from starcast.plans import experiments, predictors, serving
+from starcast.plans.history import History
 from starcast.sources.storage import materialize
 from starcast.streaming.scoring import stream_score_pairs
-from tests.helpers import assert_same_rows, data_folder, numbered
+from tests.helpers import assert_same_rows, data_folder, numbered, stage_figures
 
 MODEL = Boosting(trees=2, depth=2, learning_rate=0.5, feature_share=0.7)
+N_RATINGS = 12_000
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +42,7 @@ def history(tmp_path_factory):
     described = [{"business_id": b, "stars": stars} for b, stars in businesses.items()]
     return data_folder(
         tmp_path_factory.mktemp("history"),
-        ratings=numbered(rng.choices(rated, k=12_000)),
+        ratings=numbered(rng.choices(rated, k=N_RATINGS)),
         holdout_pairs=numbered(rated[::7]),
         user_profiles=numbered(users.items()),
         business_profiles=[{"line_no": n, **profile} for n, profile in enumerate(described)],
@@ -163,3 +167,35 @@ def test_a_stream_is_scored_alike_from_binned_rows(spark, history, as_if_large,
 def test_scaling_modes_compare_alike_from_binned_rows(spark, history, as_if_large):
     job = partial(experiments.scaling_mode_comparison, spark, history, MODEL)
     assert_same_from_one_binning(job, as_if_large)
+
+
+def assert_ratings_are_not_stored(spark, job, data_dir):
+    assert max(stage.outputRecords() for stage in stage_figures(spark, job, data_dir)) < N_RATINGS
+
+
+def test_a_large_grid_stores_no_features_per_rating(spark, history, as_if_large, monkeypatch):
+    monkeypatch.setattr(experiments, "GRID_DEPTHS", (1,))
+    as_if_large()
+    assert_ratings_are_not_stored(spark, partial(experiments.tune_boosting_grid, trees=1), history)
+
+
+def test_binned_profiles_give_the_bins_of_the_joined_rows(spark_at_scale, awkward_data):
+    stored = History(spark_at_scale, awkward_data)
+    unknown = stored.ratings.selectExpr("-1 - line_no", "'nobody'", "'nowhere'", "stars + 0.1")
+    parts = stored.parts(stored.ratings.union(unknown))
+    n_rows, whole = parts.rows.count(), materialize(joined(parts))
+    thresholds = binned.find_thresholds(whole, n_rows, FEATURES[::-1], seed=1)
+
+    def content(matrix):
+        with closing(binned.BinnedRows.of(matrix, n_rows, thresholds)) as rows:
+            return sorted(r for block in rows.blocks.collect() for r in np.vstack(block).T.tolist())
+
+    expected = content(whole)
+    assert content(parts) == expected
+    assert sorted(row[-1] for row in expected) == sorted(row.stars for row in whole.collect())
+
+
+def test_a_binned_row_takes_less_than_a_byte_per_feature(matrix):
+    with closing(boosting.TrainingSet(matrix)) as train:
+        words, stars = train.binned(seed=1).blocks.first()
+    assert words.nbytes + stars.nbytes < len(stars) * len(FEATURES)
