@@ -10,20 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.models.ensemble import MODEL_NAMES, load_ensemble
+from starcast.models.saved_trees import read_nodes
 from starcast.operators.batches import Batches, Columns, map_batches
 
-# The fields of a node in MLlib's saved form. A tree's nodes are numbered in pre-order.
-_NODE_FIELDS = (
-    "treeID AS tree",
-    "nodeData.id",
-    "nodeData.leftChild AS left",
-    "nodeData.rightChild AS right",
-    "nodeData.split.featureIndex AS feature",
-    "ifnull(get(nodeData.split.leftCategoriesOrThreshold, 0), 0) AS threshold",
-    "nodeData.impurityStats[0] AS n_rows",
-    "nodeData.prediction",
-)
-
 
 @dataclass(frozen=True)
 class Forest:
@@ -44,17 +33,12 @@ class Forest:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Forest:
         """Read a model folder. Its size depends on the models' settings, not on the data."""
-        ensemble, tables = load_ensemble(spark, folder), []
-        for name, model in zip(MODEL_NAMES, ensemble.models, strict=True):
-            saved = spark.read.parquet(f"{folder}/{name}/data").selectExpr(*_NODE_FIELDS).toArrow()
-            saved = saved.sort_by([("tree", "ascending"), ("id", "ascending")])
-            weights = np.array(model.treeWeights)[saved["tree"].to_numpy()] / len(MODEL_NAMES)
-            tables.append(saved.append_column("weight", pa.array(weights)))
-        table = pa.concat_tables(tables)
+        ensemble = load_ensemble(spark, folder)
+        table = pa.concat_tables(read_nodes(spark, f"{folder}/{name}") for name in MODEL_NAMES)
         nodes = {name: table[name].to_numpy() for name in table.column_names}
         root_of = np.arange(len(table)) - nodes["id"]
         left, right, n_rows = root_of + nodes["left"], root_of + nodes["right"], nodes["n_rows"]
-        value = nodes["prediction"] * nodes["weight"]
+        value = nodes["prediction"] * (nodes["weight"] / len(MODEL_NAMES))
         for node in np.flatnonzero(nodes["feature"] >= 0)[::-1]:
             a, b = left[node], right[node]
             value[node] = (value[a] * n_rows[a] + value[b] * n_rows[b]) / (n_rows[a] + n_rows[b])

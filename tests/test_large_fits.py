@@ -8,11 +8,13 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from starcast.models import binned, boosting, trees
+from starcast.models import binned, boosting, ensemble, trees
 from starcast.models.boosting import Boosting, score, training_rows
 from starcast.operators.features import FEATURES
 from starcast.operators.matrix import joined
+from starcast.operators.scaling import feature_list
 from starcast.plans import experiments, predictors, serving
 from starcast.plans.history import History
 from starcast.sources.storage import materialize
@@ -199,3 +201,26 @@ def test_a_binned_row_takes_less_than_a_byte_per_feature(matrix):
     with closing(boosting.TrainingSet(matrix)) as train:
         words, stars = train.binned(seed=1).blocks.first()
     assert words.nbytes + stars.nbytes < len(stars) * len(FEATURES)
+
+
+@pytest.fixture(scope="module")
+def ranges(spark):
+    return feature_list(spark).selectExpr("*", "0D AS min_value", "1D AS max_value")
+
+
+@pytest.mark.parametrize("other", [Boosting(1, 0, 0.5), Boosting(3, 7, 0.5, min_leaf_rows=300)])
+def test_large_models_score_alike_as_arrays(spark, matrix, ranges, tmp_path, monkeypatch, other):
+    folder = str(tmp_path)
+    ensemble.train_ensemble(matrix, ranges, (MODEL, other), folder)
+    root = spark.read.parquet(f"{folder}/a/data").where("nodeData.id = 0").first().nodeData.split
+    on_border = F.lit(root.leftCategoriesOrThreshold[0])
+    rows = matrix.where("line_no % 20 = 0")
+    rows = rows.union(
+        rows.withColumns({FEATURES[root.featureIndex]: on_border, "line_no": rows.line_no + 1})
+    )
+    expected = ensemble.load_ensemble(spark, folder).predict(rows)
+    monkeypatch.setattr(ensemble, "MAX_ROW_WISE_NODES", 0)
+    monkeypatch.setattr(ensemble, "GBTRegressionModel", None)
+    scored = ensemble.load_ensemble(spark, folder).predict(rows)
+    assert scored.dtypes == expected.dtypes
+    assert_same_rows(scored, expected)
