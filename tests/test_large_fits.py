@@ -224,3 +224,18 @@ def test_large_models_score_alike_as_arrays(spark, matrix, ranges, tmp_path, mon
     scored = ensemble.load_ensemble(spark, folder).predict(rows)
     assert scored.dtypes == expected.dtypes
     assert_same_rows(scored, expected)
+
+
+def test_grown_trees_are_saved_unloaded_and_can_be_replaced(matrix, as_if_large, tmp_path):
+    def saved_trees():
+        return boosting.GBTRegressionModel.load(path).toDebugString.splitlines()[1:]
+
+    path, _ = str(tmp_path / "model"), as_if_large()
+    with closing(boosting.TrainingSet(matrix)) as train:
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(boosting.GBTRegressionModel, "load", None)
+            MODEL.fit_and_save(train, path)
+        assert saved_trees() == MODEL.fit(train).toDebugString.splitlines()[1:]
+        stump = Boosting(1, 1, 0.5)
+        stump.fit_and_save(train, path)
+        assert saved_trees() == stump.fit(train).toDebugString.splitlines()[1:]
