@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from contextlib import closing
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from starcast.models import binned, boosting, ensemble, trees
 from starcast.models.boosting import Boosting, score, training_rows
 from starcast.operators.features import FEATURES
-from starcast.operators.matrix import joined
+from starcast.operators.matrix import digest, joined
 from starcast.operators.scaling import feature_list
 from starcast.plans import experiments, predictors, serving
 from starcast.plans.history import History
@@ -239,3 +240,20 @@ def test_grown_trees_are_saved_unloaded_and_can_be_replaced(matrix, as_if_large,
         stump = Boosting(1, 1, 0.5)
         stump.fit_and_save(train, path)
         assert saved_trees() == stump.fit(train).toDebugString.splitlines()[1:]
+
+
+def test_long_fits_on_few_rows_are_binned_too(spark, history, tiny_models, monkeypatch):
+    job = partial(predictors.train_and_save_models, spark, history, models=tiny_models)
+    expected = job().collect()
+    assert max(model.n_levels for model in boosting.FULL_MODELS) > boosting.MAX_UNBINNED_LEVELS
+    monkeypatch.setattr(boosting, "MAX_UNBINNED_LEVELS", MODEL.n_levels - 1)
+    monkeypatch.setattr(boosting.GBTRegressor, "fit", None)
+    assert_same_rows(job(), expected)
+
+
+def test_the_digest_of_parts_changes_only_with_the_matrix(spark, history):
+    stored = History(spark, history)
+    parts = stored.parts(stored.ratings.where("user_id != 'u0'"))
+    without = {u: replace(parts, users=parts.users.where(f"user_id != 'u{u}'")) for u in (0, 1)}
+    changed = digest(without[1]), digest(parts.where("stars > 2"))
+    assert digest(without[0]) == digest(parts) not in changed
