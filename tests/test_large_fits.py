@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from contextlib import closing
 from dataclasses import replace
@@ -16,7 +17,7 @@ from starcast.models.boosting import Boosting, score, training_rows
 from starcast.operators.features import FEATURES
 from starcast.operators.matrix import digest, joined
 from starcast.operators.scaling import feature_list
-from starcast.plans import experiments, predictors, serving
+from starcast.plans import delivery, experiments, predictors, serving
 from starcast.plans.history import History
 from starcast.sources.storage import materialize
 from starcast.streaming.scoring import stream_score_pairs
@@ -257,3 +258,17 @@ def test_the_digest_of_parts_changes_only_with_the_matrix(spark, history):
     without = {u: replace(parts, users=parts.users.where(f"user_id != 'u{u}'")) for u in (0, 1)}
     changed = digest(without[1]), digest(parts.where("stars > 2"))
     assert digest(without[0]) == digest(parts) not in changed
+
+
+def test_a_large_learning_curve_scores_no_row_again(spark, tmp_path, as_if_large, monkeypatch):
+    rng = random.Random(2)
+    users = [json.dumps({"user_id": f"u{n}", "average_stars": n / 10}) for n in range(50)]
+    ratings = [f"u{n % 50},b,{rng.uniform(1, 2 + n % 50 / 20)}" for n in range(500)]
+    files = {"ratings.csv": ["user_id,business_id,stars", *ratings], "user.json": users}
+    for name, lines in {**files, "business.json": ['{"business_id": "b"}']}.items():
+        (tmp_path / name).write_text("\n".join(lines))
+    model = Boosting(3, 2, 0.5)
+    job = partial(delivery.training_learning_curve, spark, str(tmp_path), model=model)
+    expected, _ = job().collect(), as_if_large()
+    monkeypatch.setattr(boosting.GBTRegressionModel, "evaluateEachIteration", None)
+    assert_same_rows(job(), expected)
