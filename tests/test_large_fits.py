@@ -272,3 +272,8 @@ def test_a_large_learning_curve_scores_no_row_again(spark, tmp_path, as_if_large
     expected, _ = job().collect(), as_if_large()
     monkeypatch.setattr(boosting.GBTRegressionModel, "evaluateEachIteration", None)
     assert_same_rows(job(), expected)
+
+
+def test_a_large_stream_job_stores_no_features_per_rating(spark, history, as_if_large, tiny_models):
+    as_if_large()
+    assert_ratings_are_not_stored(spark, stream_score_pairs, history)
