@@ -70,16 +70,19 @@ class Forest:
 
     def contributions(self, matrix: np.ndarray) -> np.ndarray:
         """Credit every split on a row's paths with the change in value, and sum per feature."""
-        credits = np.zeros(matrix.shape)
+        values, credits = matrix.T.ravel(), np.zeros(matrix.size)
         for root in self.roots:
             rows, nodes = np.arange(len(matrix)), np.full(len(matrix), root)
-            while (splitting := self.feature[nodes] >= 0).any():
-                rows, nodes = rows[splitting], nodes[splitting]
-                goes_left = matrix[rows, self.feature[nodes]] <= self.threshold[nodes]
-                children = np.where(goes_left, self.left[nodes], self.right[nodes])
-                credits[rows, self.feature[nodes]] += self.value[children] - self.value[nodes]
+            while (splitting := (features := self.feature.take(nodes)) >= 0).any():
+                if not splitting.all():
+                    rows, nodes, features = rows[splitting], nodes[splitting], features[splitting]
+                cells = features.astype(np.intp) * len(matrix) + rows
+                goes_right = ~(values.take(cells) <= self.threshold.take(nodes))
+                children = self.left.take(nodes)
+                children += goes_right * (self.right.take(nodes) - children)
+                np.add.at(credits, cells, self.value.take(children) - self.value.take(nodes))
                 nodes = children
-        return credits
+        return credits.reshape(matrix.T.shape).T
 
 
 def explain(forest: Forest, matrix: DataFrame) -> DataFrame:

@@ -277,3 +277,8 @@ def test_a_large_learning_curve_scores_no_row_again(spark, tmp_path, as_if_large
 def test_a_large_stream_job_stores_no_features_per_rating(spark, history, as_if_large, tiny_models):
     as_if_large()
     assert_ratings_are_not_stored(spark, stream_score_pairs, history)
+
+
+def test_large_explanations_store_no_features_per_rating(spark, history, as_if_large, tiny_models):
+    as_if_large()
+    assert_ratings_are_not_stored(spark, serving.explain_predictions, history)
