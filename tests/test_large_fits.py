@@ -282,3 +282,8 @@ def test_a_large_stream_job_stores_no_features_per_rating(spark, history, as_if_
 def test_large_explanations_store_no_features_per_rating(spark, history, as_if_large, tiny_models):
     as_if_large()
     assert_ratings_are_not_stored(spark, serving.explain_predictions, history)
+
+
+def test_a_large_blend_search_stores_no_features_per_rating(spark, history, as_if_large):
+    as_if_large()
+    assert_ratings_are_not_stored(spark, partial(experiments.blend_weight_search, trees=1), history)
