@@ -23,7 +23,7 @@ from starcast.functions.stars import clamp
 from starcast.models.forest import Forest
 from starcast.operators.batches import Batches, Columns, map_batches
 from starcast.operators.joins import attach
-from starcast.operators.ordering import number_rows, top_per_group
+from starcast.operators.ordering import number_rows
 from starcast.operators.search import BLOCK_ROWS, MAX_TEAMS, best_candidates
 from starcast.sources.schemas import PAIR_KEY
 from starcast.sources.storage import materialize
@@ -115,6 +115,23 @@ def _against_reference(
     return materialize(map_batches(searches, reference_scores, schema)), gains.reshape(-1, n_leaves)
 
 
+def first_unrated(asked: DataFrame, lists: DataFrame, rated: DataFrame, k: int) -> DataFrame:
+    """Give each user the first ``k`` unrated entries of their query's list, with a new ``rank_no``.
+
+    The places to skip are looked up from the ratings, so no list is copied whole for its users.
+    """
+    entries = lists.withColumnsRenamed({"candidate": "business_id", "rank_no": "place"})
+    seen = materialize(attach(rated, {"user_id": asked}, "inner"))
+    listed = attach(seen, {("query", "business_id"): entries.drop("score")}, "inner")
+    skipped = listed.groupBy("user_id").agg(F.collect_list("place").alias("skipped"))
+    taken = "ifnull(skipped, array())"
+    free = f"slice(array_except(sequence(1, {k} + size({taken})), {taken}), 1, {k}) AS free"
+    wanted = asked.join(skipped, "user_id", "left").selectExpr("user_id", "query", free)
+    picks = materialize(wanted).selectExpr("user_id", "query", "posexplode(free) AS (n, place)")
+    found = attach(picks, {("query", "place"): entries}, "inner")
+    return found.selectExpr("user_id", "n + 1 AS rank_no", "business_id", "score")
+
+
 def best_unrated(
     forest: Forest, users: DataFrame, businesses: DataFrame, ratings: DataFrame, k: int
 ) -> DataFrame:
@@ -147,8 +164,6 @@ def best_unrated(
     bound = F.expr("reference_score + next.lead")
     lists = best_candidates(searches, placed, leaves.scores, bound, first_wave=1 / 3)
     asked = materialize(attach(askers, {("open", "depth"): searches}).select("user_id", "query"))
-    offers = attach(asked, {"query": lists.withColumnRenamed("candidate", "business_id")}, "inner")
-    unrated = offers.join(rated, list(PAIR_KEY), "left_anti")
-    best = top_per_group(unrated, ["user_id"], [F.desc("score"), "business_id"], k)
     prediction = clamp(F.col("score")).alias("prediction")
+    best = first_unrated(asked, lists, rated, k)
     return best.select("user_id", "rank_no", "business_id", prediction)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.models.boosting import Boosting
+from starcast.models.ranking import first_unrated
 from starcast.operators.features import enrich
 from starcast.operators.keys import HashKeys
 from starcast.plans import (
@@ -166,3 +167,19 @@ def test_a_refresh_shuffles_each_rating_with_an_id_at_most_once(spark, tmp_path)
 
 def test_grouping_businesses_shuffles_keys_instead_of_their_ids(spark, tmp_path):
     assert shuffled_ids_per_rating(spark, similarity.similar_business_groups, tmp_path) < 0.5
+
+
+def test_a_shared_list_is_not_copied_whole_for_each_of_its_users(spark_at_scale):
+    table, n_users, depth = spark_at_scale.range, 200, 500
+    asked = table(n_users).selectExpr("string(id) AS user_id", "1L AS query")
+    entry = ("1L AS query", "string(id) AS candidate", "double(-id) AS score", "int(id) AS rank_no")
+    lists = table(1, depth + 1).selectExpr(*entry)
+    rated = asked.selectExpr("user_id", "user_id AS business_id")
+
+    def job(*_):
+        return first_unrated(asked, lists, rated, 2)
+
+    best = {user: [n for n in (1, 2, 3) if n != user][:2] for user in range(n_users)}
+    expected = [(str(u), rank, str(n), -n) for u in best for rank, n in enumerate(best[u], 1)]
+    assert sorted(job().collect()) == sorted(expected)
+    assert max(shuffled_rows(spark_at_scale, job, "")) < 10 * n_users
