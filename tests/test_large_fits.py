@@ -287,3 +287,15 @@ def test_large_explanations_store_no_features_per_rating(spark, history, as_if_l
 def test_a_large_blend_search_stores_no_features_per_rating(spark, history, as_if_large):
     as_if_large()
     assert_ratings_are_not_stored(spark, partial(experiments.blend_weight_search, trees=1), history)
+
+
+def test_a_large_refresh_stores_no_features_per_rating(
+    spark, history, as_if_large, tiny_models, tmp_path
+):
+    users, businesses = tmp_path / "user.json", tmp_path / "business.json"
+    users.write_text('{"user_id": "u1", "average_stars": 5}')
+    businesses.write_text('{"business_id": "b1", "stars": 1}')
+    files = {"users_file": str(users), "businesses_file": str(businesses)}
+    job = partial(serving.refresh_predictions, **files)
+    assert_same_from_one_binning(partial(job, spark, history), as_if_large)
+    assert_ratings_are_not_stored(spark, job, history)
