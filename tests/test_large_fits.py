@@ -299,3 +299,8 @@ def test_a_large_refresh_stores_no_features_per_rating(
     job = partial(serving.refresh_predictions, **files)
     assert_same_from_one_binning(partial(job, spark, history), as_if_large)
     assert_ratings_are_not_stored(spark, job, history)
+
+
+def test_a_large_scaling_comparison_stores_no_features_per_rating(spark, history, as_if_large):
+    job, _ = partial(experiments.scaling_mode_comparison, model=MODEL), as_if_large()
+    assert_ratings_are_not_stored(spark, job, history)
