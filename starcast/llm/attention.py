@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from starcast.llm.arrays import offsets_of, ranges, run_numbers
+from starcast.llm.arrays import offsets_of, run_numbers
 
 # Windows per batch; the working arrays of a batch stay in the processor's cache.
 BATCH_WINDOWS = 192
@@ -115,11 +115,12 @@ class Windows:
         """Lay texts of at least one id out. A position's input is the token before its target."""
         n_blocks = -(-lengths // stride)
         firsts = offsets_of(n_blocks)
-        places = ranges(firsts[:-1] * stride, lengths)
-        inputs, targets = np.full((2, firsts[-1] + 1, stride), _PADDING_ROW, np.int32)
-        is_token = np.zeros(inputs.shape, bool)
-        targets.ravel()[places], is_token.ravel()[places] = ids, True
-        inputs.ravel()[places + 1] = lexicon.rows[ids]
+        n_tokens = np.append(np.full(firsts[-1], stride), 0)
+        n_tokens[firsts[1:] - 1] -= -lengths % stride
+        is_token = np.tri(stride + 1, stride, -1, bool).take(n_tokens, axis=0)
+        inputs, targets = np.full((2, *is_token.shape), _PADDING_ROW, np.int32)
+        targets[is_token] = ids
+        inputs.ravel()[1:][is_token.ravel()[:-1]] = lexicon.rows.astype(np.int32).take(ids)
         inputs[firsts, 0] = _PADDING_ROW
         previous = np.arange(firsts[-1]) - 1
         previous[firsts[:-1]] = -1
@@ -130,30 +131,43 @@ class Windows:
 
     def context(self, blocks: np.ndarray) -> np.ndarray:
         """The inputs of the windows that end with the given blocks."""
-        return np.hstack((self.inputs[self.previous[blocks]], self.inputs[blocks]))
+        halves = np.column_stack((self.previous.take(blocks), blocks))
+        return self.inputs.take(halves, axis=0).reshape(len(blocks), -1)
+
+
+def _limited(values: np.ndarray, limit: float) -> np.ndarray:
+    if max(values.max(), -values.min()) > limit:
+        np.clip(values, -limit, limit, out=values)
+    return values
 
 
 def _powers_of_two(values: np.ndarray) -> np.ndarray:
-    if max(values.max(), -values.min()) > _MAX_EXPONENT:
-        np.clip(values, -_MAX_EXPONENT, _MAX_EXPONENT, out=values)
-    return np.exp2(values, out=values)
+    return np.exp2(_limited(values, _MAX_EXPONENT), out=values)
+
+
+def _powers_of_e(values: np.ndarray) -> np.ndarray:
+    """NumPy has vector code for this base on more processors than for base two."""
+    return np.exp(_limited(values, _MAX_EXPONENT / _LOG2_E), out=values)
 
 
-def _row_slices(matrix: np.ndarray) -> list[slice]:
-    return [slice(start, start + _SLICE_ROWS) for start in range(0, len(matrix), _SLICE_ROWS)]
+def _stacked(tall: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """View a matrix as a stack of slices, which one call can multiply, and the rows left over."""
+    end = len(tall) - len(tall) % _SLICE_ROWS
+    return tall[:end].reshape(-1, _SLICE_ROWS, tall.shape[1]), tall[end:]
 
 
 def _times(tall: np.ndarray, small: np.ndarray) -> np.ndarray:
     """``tall @ small``."""
     product, small = np.empty((len(tall), small.shape[1]), tall.dtype), np.ascontiguousarray(small)
-    for rows in _row_slices(tall):
-        np.dot(tall[rows], small, out=product[rows])
+    for rows, into in zip(_stacked(tall), _stacked(product)):
+        np.matmul(rows, small, out=into)
     return product
 
 
 def _crossed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """``first.T @ second``."""
-    return sum(first[rows].T @ second[rows] for rows in _row_slices(first))
+    stack, rest = (a.mT @ b for a, b in zip(_stacked(first), _stacked(second)))
+    return stack.sum(0) + rest
 
 
 def _sums_by_row(values: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
@@ -174,6 +188,48 @@ def _column_sums(matrix: np.ndarray) -> np.ndarray:
     return np.ones(len(matrix), matrix.dtype) @ matrix
 
 
+def _move_towards(average: np.ndarray, latest: np.ndarray, share: float) -> None:
+    """Update a moving average in place, using ``latest`` up."""
+    latest -= average
+    latest *= share
+    average += latest
+
+
+def _cells(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The flat place of one column in each row."""
+    return np.arange(0, matrix.size, matrix.shape[1]) + columns
+
+
+def _distances(window: int) -> np.ndarray:
+    """How far each predicted position lies after each position of its window."""
+    return np.arange(window // 2, window)[:, None] - np.arange(window)
+
+
+class _Predictor:
+    """The forward pass for fixed weights: what depends on one token alone is looked up."""
+
+    def __init__(self, weights: Weights) -> None:
+        self.weights, distances = weights, _distances(len(weights.distance_bias))
+        self.visibility = np.exp(weights.distance_bias)[distances] * (distances >= 0)
+        self.queries = weights.embedding @ weights.query_key
+        self.residuals = weights.embedding @ weights.residual
+        self.priors = np.exp(weights.class_bias)
+
+    def log_probabilities(self, context: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        current = context[:, context.shape[1] // 2 :].astype(np.intp)
+        keys = self.weights.embedding.take(context, axis=0)
+        attention = _powers_of_e(self.queries.take(current, axis=0) @ np.ascontiguousarray(keys.mT))
+        attention *= self.visibility
+        mixed = (attention @ keys).reshape(len(classes), -1)
+        mixed *= 1 / _row_sums(attention.reshape(len(classes), -1))
+        hidden = _times(mixed, self.weights.value)
+        hidden += self.residuals.take(current.ravel(), axis=0)
+        hidden *= hidden > 0
+        odds = _powers_of_e(_times(hidden, self.weights.output))
+        own = odds.take(_cells(odds, classes)) * self.priors.take(classes)
+        return np.log(own / (odds @ self.priors))
+
+
 class ForwardPass:
     """Masked attention over a batch of windows, up to the class probabilities of each position."""
 
@@ -181,7 +237,7 @@ class ForwardPass:
         n_windows, window = context.shape
         self.weights, self.context = weights, context
         self.batched = (n_windows, window // 2, -1)
-        self.distances = np.arange(window // 2, window)[:, None] - np.arange(window)
+        self.distances = _distances(window)
         visibility = np.exp(weights.distance_bias)[self.distances] * (self.distances >= 0)
 
         self.keys = weights.embedding.take(context, axis=0)
@@ -196,7 +252,7 @@ class ForwardPass:
 
         self.hidden = _times(self.mixed, weights.value)
         self.hidden += _times(self.current, weights.residual)
-        self.is_active = self.hidden > 0
+        self.is_active = (self.hidden > 0).astype(self.hidden.dtype)
         self.hidden *= self.is_active
         self.odds = _powers_of_two(_times(self.hidden, weights.output * _LOG2_E))
         self.priors = np.exp(weights.class_bias)
@@ -212,7 +268,7 @@ class ForwardPass:
         weights, shape = self.weights, self.current.shape
         by_logit = self.odds * (counted / self.totals)[:, None]
         by_logit *= self.priors
-        by_logit[np.arange(len(classes)), classes] -= counted
+        by_logit.ravel()[_cells(by_logit, classes)] -= counted
         by_hidden = _times(by_logit, weights.output.T)
         by_hidden *= self.is_active
 
@@ -263,14 +319,14 @@ class AttentionModel:
     def token_log_probabilities(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The natural log probability of every id, given the ids before it in its text."""
         windows = Windows.of(ids, lengths, self.lexicon, self.architecture.stride)
-        weights = self.architecture.unflatten(self.parameters)
+        predictor = _Predictor(self.architecture.unflatten(self.parameters))
         of_classes = []
         for start in range(0, len(windows), BATCH_WINDOWS):
             blocks = np.arange(start, min(start + BATCH_WINDOWS, len(windows)))
-            classes = self.lexicon.classes[windows.targets[blocks].ravel()]
-            predicted = ForwardPass(weights, windows.context(blocks)).log_probabilities(classes)
-            of_classes.append(predicted[windows.is_token[blocks].ravel()])
-        return np.concatenate(of_classes) + self.lexicon.log_shares[ids]
+            classes = self.lexicon.classes.take(windows.targets.take(blocks, axis=0).ravel())
+            predicted = predictor.log_probabilities(windows.context(blocks), classes)
+            of_classes.append(predicted[windows.is_token.take(blocks, axis=0).ravel()])
+        return np.concatenate(of_classes) + self.lexicon.log_shares.take(ids)
 
     def learn(self, ids: np.ndarray, lengths: np.ndarray, rate: float, seed: int) -> np.ndarray:
         """Return the parameters after Adam has seen every window of the texts once."""
@@ -281,13 +337,13 @@ class AttentionModel:
         n_steps = min(len(windows), max(MIN_STEPS, len(windows) // BATCH_WINDOWS))
         shuffled = np.random.default_rng(seed).permutation(len(windows))
         for step, blocks in enumerate(np.array_split(shuffled, n_steps), 1):
-            classes = self.lexicon.classes[windows.targets[blocks].ravel()]
-            counted = windows.is_token[blocks].ravel().astype(parameters.dtype)
+            classes = self.lexicon.classes.take(windows.targets.take(blocks, axis=0).ravel())
+            counted = windows.is_token.take(blocks, axis=0).ravel().astype(parameters.dtype)
             gradient = ForwardPass(weights, windows.context(blocks)).gradient(classes, counted)
             # Keeps the averages of unused weights from decaying into slow subnormal numbers.
             gradient += 1e-12
-            momentum += 0.1 * (gradient - momentum)
-            scale += 0.01 * (gradient * gradient - scale)
+            _move_towards(scale, gradient * gradient, 0.01)
+            _move_towards(momentum, gradient, 0.1)
             pace = rate * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
             parameters -= pace * momentum / (np.sqrt(scale) + 1e-3)
         return parameters

@@ -17,6 +17,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from starcast.llm.arrays import offsets_of, ranges, run_sums
 from starcast.llm.characters import scramble
@@ -30,9 +31,12 @@ MEMORY_BITS = 21
 _SLOT_BYTES = 24
 _SLOT_IDS = 12
 
+# The library spends as long on starting a text as on a word, so new words are joined by so many.
+_JOINED_WORDS = 64
+
 ID_TYPE = np.dtype("<u4")
 
-_Encode = Callable[[Sequence[str]], tuple[np.ndarray, np.ndarray]]
+_Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 def ids_crc32(ids: np.ndarray, lengths: np.ndarray) -> list[int]:
@@ -60,6 +64,17 @@ def _encodes_words_alone(settings: dict) -> bool:
     )
 
 
+def _token_sizes(settings: dict) -> np.ndarray | None:
+    """The bytes of text that each id of a byte-level model stands for, if its tokens tell that."""
+    model = settings["model"]
+    is_marked = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
+    if model.get("type") != "BPE" or is_marked or set(ByteLevel.alphabet()) - set(model["vocab"]):
+        return None
+    sizes = np.zeros(_highest_id(settings) + 1, np.int32)
+    sizes[list(model["vocab"].values())] = list(map(len, model["vocab"]))
+    return sizes
+
+
 def _bytes_and_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     texts = texts.cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
@@ -67,19 +82,28 @@ def _bytes_and_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where a space or line break follows a word; also return each text's first part."""
-    data, offsets = _bytes_and_offsets(texts)
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """For each byte, whether it is a space or line break after a word; then one for the end."""
     is_cut = np.append((data == ord(" ")) | (data == ord("\n")), True)
     is_cut[1:] &= data > ord(" ")
     # All other white space is encoded as two bytes from C2 or as three bytes from E1, E2 or E3.
     is_cut[2:] &= data[:-1] != 0xC2
     is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    return is_cut
+
+
+def _parts(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+
+
+def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where a space or line break follows a word; also return each text's first part."""
+    data, offsets = _bytes_and_offsets(texts)
+    is_cut = _word_ends(data)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-    parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-    return parts, np.searchsorted(cuts, offsets)
+    return _parts(data, cuts), np.searchsorted(cuts, offsets)
 
 
 class _WordMemory:
@@ -102,9 +126,8 @@ class _WordMemory:
         slots = (reduce(lambda h, part: scramble(h + part), keys.T, 0) >> 64 - self.bits).view("i8")
 
         new = np.flatnonzero((self.keys.take(slots, axis=0) != keys).any(axis=1))
-        texts = words.take(new).cast(pa.string()).to_numpy(zero_copy_only=False)
-        new_ids, new_lengths = encode_new(texts.tolist())
-        pool = np.concatenate((self.ids.take(slots, axis=0).ravel(), new_ids))
+        new_ids, new_lengths = encode_new(words.take(new))
+        pool = np.append(self.ids.take(slots, axis=0), new_ids.astype(self.ids.dtype))
         starts, lengths = np.arange(len(words)) * _SLOT_IDS, self.lengths[slots].astype(np.int64)
         starts[new] = len(words) * _SLOT_IDS + offsets_of(new_lengths)[:-1]
         lengths[new] = new_lengths
@@ -129,6 +152,7 @@ class _Encoder:
         self.tokenizer.no_padding()
         settings = json.loads(definition)
         self.by_word = _encodes_words_alone(settings)
+        self.token_sizes = _token_sizes(settings)
         self.memory = _WordMemory(np.min_scalar_type(_highest_id(settings)), MEMORY_BITS)
 
     def _encode_each(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -136,14 +160,25 @@ class _Encoder:
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
         return ids, np.fromiter(map(len, encodings), np.int64, len(encodings))
 
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Join words only where a text would be cut, and tell their ids apart by size."""
+        if self.token_sizes is None or not len(words):
+            return self._encode_each(words.cast(pa.string()).to_pylist())
+        data, offsets = _bytes_and_offsets(words)
+        is_apart = ~_word_ends(data)[offsets]
+        is_apart[::_JOINED_WORDS] = is_apart[-1] = True
+        ids, _ = self._encode_each(_parts(data, offsets[is_apart]).cast(pa.string()).to_pylist())
+        return ids, np.diff(np.searchsorted(offsets_of(self.token_sizes.take(ids)), offsets))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self.by_word:
             return self._encode_each(texts.to_pylist())
         parts, first_parts = _cut_after_words(texts)
         words = parts.dictionary_encode()
-        pool, starts, lengths = self.memory.encode(words.dictionary, self._encode_each)
+        pool, starts, lengths = self.memory.encode(words.dictionary, self._encode_words)
         places = words.indices.to_numpy().astype(np.intp)
-        return pool[ranges(starts[places], lengths[places])], run_sums(lengths[places], first_parts)
+        starts, lengths = starts.take(places), lengths.take(places)
+        return pool.take(ranges(starts, lengths)).astype(ID_TYPE), run_sums(lengths, first_parts)
 
 
 _encoder = lru_cache(maxsize=1)(_Encoder)

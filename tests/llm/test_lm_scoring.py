@@ -74,6 +74,15 @@ def test_next_token_probabilities_sum_to_one(model):
     assert np.ptp(scores[:, :-1], axis=0) == pytest.approx(0)
 
 
+def test_scoring_gives_the_training_pass_figures_without_running_it(model, monkeypatch):
+    ids, lexicon = np.array([7, 3, 3, 9]), model.lexicon
+    context = np.array([[0] * 5 + lexicon.rows[ids[:-1]].tolist()])
+    forward = ForwardPass(SMALL.unflatten(model.parameters), context)
+    expected = forward.log_probabilities(lexicon.classes[ids]) + lexicon.log_shares[ids]
+    monkeypatch.setattr("starcast.llm.attention.ForwardPass", None)
+    assert model.token_log_probabilities(ids, np.array([4])) == pytest.approx(expected, abs=1e-12)
+
+
 def test_the_gradient_matches_finite_differences(model):
     rng = np.random.default_rng(4)
     context, classes = rng.integers(0, 16, (3, 8)), rng.integers(0, 5, 12)

@@ -76,6 +76,17 @@ def test_words_that_share_or_overflow_a_slot_keep_their_ids(subwords, plain_ids,
         assert encoder.encode(pa.array([text]))[0].tolist() == plain_ids(text)[:-1]
 
 
+def test_new_words_are_encoded_many_at_a_time(subwords, plain_ids, monkeypatch):
+    encoder, passed = _Encoder(subwords.definition.value), []
+    each = encoder._encode_each
+    monkeypatch.setattr(encoder, "_encode_each", lambda texts: passed.extend(texts) or each(texts))
+    texts = [" ".join(f"w{n}é" for n in range(1000)), "ends in ", " starts", "glued", "on\n", "'s"]
+    ids, lengths = encoder.encode(pa.array(texts))
+    expected = [plain_ids(text)[:-1] for text in texts]
+    assert (ids.tolist(), lengths.tolist()) == (list(chain(*expected)), list(map(len, expected)))
+    assert len(passed) < 30
+
+
 def test_a_tokenizer_that_normalises_sees_whole_texts(spark):
     path = os.path.join(os.environ[TOKENIZER_FOLDER_VARIABLE], "word_bpe_49k.json")
     text = "Mixed  CASE, and\nlines"
