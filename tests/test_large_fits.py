@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from starcast.models import binned, boosting, ensemble, trees
 from starcast.models.boosting import Boosting, score, training_rows
 from starcast.operators.features import FEATURES
+from starcast.operators.joins import counted_hot_keys, hot_keys
 from starcast.operators.matrix import digest, joined
-from starcast.operators.scaling import feature_list
+from starcast.operators.scaling import counts_per_id, feature_list
 from starcast.plans import delivery, experiments, predictors, serving
 from starcast.plans.history import History
 from starcast.sources.storage import materialize
@@ -304,3 +305,23 @@ def test_a_large_refresh_stores_no_features_per_rating(
 def test_a_large_scaling_comparison_stores_no_features_per_rating(spark, history, as_if_large):
     job, _ = partial(experiments.scaling_mode_comparison, model=MODEL), as_if_large()
     assert_ratings_are_not_stored(spark, job, history)
+
+
+def test_a_large_stream_job_counts_each_ids_ratings_once(
+    spark_at_scale, history, as_if_large, tiny_models
+):
+    as_if_large()
+    stages = stage_figures(spark_at_scale, stream_score_pairs, history)
+    assert 0 < sum(stage.inputRecords() == N_RATINGS for stage in stages) <= 7
+
+
+def test_stored_counts_stand_in_for_the_rows(spark, awkward_data):
+    stored = History(spark, awkward_data)
+    counted, plain = stored.training_parts, stored.parts(stored.ratings)
+    assert_same_rows(counted.ranges, stored.ranges_of(stored.ratings))
+    assert (digest(counted), counted.count()) == (digest(plain), plain.count())
+    assert counted.where("stars > 3").count() == plain.where("stars > 3").count() < plain.count()
+    ids = "string(if(id % 2 = 0, 0, id)) AS user_id", "'b' AS business_id"
+    skewed = spark.range(2000).selectExpr(*ids)
+    for key, counts in counts_per_id(skewed).items():
+        assert counted_hot_keys(counts, [key]) == hot_keys(skewed, [key]) != {}
