@@ -325,3 +325,11 @@ def test_stored_counts_stand_in_for_the_rows(spark, awkward_data):
     skewed = spark.range(2000).selectExpr(*ids)
     for key, counts in counts_per_id(skewed).items():
         assert counted_hot_keys(counts, [key]) == hot_keys(skewed, [key]) != {}
+
+
+def test_a_large_blend_search_validates_on_bins(spark, history, as_if_large, monkeypatch):
+    monkeypatch.setattr(experiments, "FULL_MODELS", (MODEL, Boosting(1, 5, 0.5)))
+    job = partial(experiments.blend_weight_search, spark, history, trees=2)
+    expected, _ = job().collect(), as_if_large()
+    monkeypatch.setattr(boosting.GBTRegressionModel, "transform", None)
+    assert_same_rows(job(), expected)
