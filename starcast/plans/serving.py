@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.stars import is_valid_rating, rmse
@@ -21,7 +21,7 @@ from starcast.models.ensemble import (
 from starcast.models.forest import Forest, explain
 from starcast.operators.errors import prediction_error
 from starcast.operators.features import FEATURES, encode_businesses, encode_users, enrich
-from starcast.operators.joins import attach
+from starcast.operators.joins import attach, prefer_hashing
 from starcast.operators.scaling import scale
 from starcast.operators.totals import overall_mean
 from starcast.plans.history import History
@@ -47,11 +47,11 @@ def explain_predictions(
     return explain(Forest.load(spark, model_dir), matrix)
 
 
-def _feature_digests(features: DataFrame, entity: Entity) -> DataFrame:
-    """Each id with a hash of its features. It is null if all are, as for a missing profile."""
+def _feature_digest(features: DataFrame, entity: Entity) -> Column:
+    """A hash of the features that a table has. It is null if all are, as for a missing profile."""
     names = features.drop(entity.key).columns
     digest = F.when(F.coalesce(*names).isNotNull(), storage.row_hash(names))
-    return features.select(entity.key, digest.alias(f"{entity.kind}_digest"))
+    return digest.alias(f"{entity.kind}_digest")
 
 
 def refresh_predictions(
@@ -75,18 +75,19 @@ def refresh_predictions(
     tables = [KeyedTable(spark, f"{folder}/scored_{e.kind}_features", [e.key]) for e in ENTITIES]
 
     def with_digests(pairs: DataFrame, features: Sequence[DataFrame]) -> DataFrame:
-        return attach(pairs, {e.key: _feature_digests(f, e) for e, f in zip(ENTITIES, features)})
+        hashes = {e.key: f.select(e.key, _feature_digest(f, e)) for e, f in zip(ENTITIES, features)}
+        return attach(pairs, {key: prefer_hashing(table) for key, table in hashes.items()})
 
     def predict(pairs: DataFrame, features: Sequence[DataFrame]) -> DataFrame:
-        matrix = scale(enrich(pairs, *features).select(*pairs.columns, *FEATURES), ranges)
+        digests = map(_feature_digest, features, ENTITIES)
+        matrix = scale(enrich(pairs, *features).select(*pairs.columns, *digests, *FEATURES), ranges)
         return ensemble.predict(matrix).drop("score_a", "score_b")
 
     if not predictions.exists():
         starting = [encoded.drop("line_no") for encoded in (history.users, history.businesses)]
         for table, features in zip(tables, starting):
             table.create(features)
-        pairs = storage.materialize(with_digests(history.pairs, starting))
-        predictions.create(predict(pairs, starting))
+        predictions.create(predict(history.pairs, starting))
 
     labels = []
     for table, file, path, encode in (
@@ -102,7 +103,7 @@ def refresh_predictions(
     )
     changed = {e: f"NOT {e.kind}_digest <=> old_{e.kind}_digest" for e in ENTITIES}
     stale = with_digests(earlier, current).where(" OR ".join(changed.values()))
-    rescored = stale.select("line_no", *PAIR_KEY, "user_digest", "business_digest")
+    rescored = stale.select("line_no", *PAIR_KEY)
     predictions.merge(label, predict(storage.materialize(rescored), current))
     return earlier.join(predictions.read().drop(*PAIR_KEY), "line_no").selectExpr(
         "line_no",

@@ -333,3 +333,13 @@ def test_a_large_blend_search_validates_on_bins(spark, history, as_if_large, mon
     expected, _ = job().collect(), as_if_large()
     monkeypatch.setattr(boosting.GBTRegressionModel, "transform", None)
     assert_same_rows(job(), expected)
+
+
+def test_a_first_refresh_writes_all_pairs_only_once(spark, history, tiny_models, tmp_path):
+    users, businesses = tmp_path / "user.json", tmp_path / "business.json"
+    users.write_text('{"user_id": "u1", "average_stars": 5}')
+    businesses.write_text('{"business_id": "b1", "stars": 1}')
+    files = {"users_file": str(users), "businesses_file": str(businesses)}
+    stages = stage_figures(spark, partial(serving.refresh_predictions, **files), history)
+    n_pairs = History(spark, history).pairs.count()
+    assert sum(stage.outputRecords() == n_pairs for stage in stages) == 1
