@@ -343,3 +343,11 @@ def test_a_first_refresh_writes_all_pairs_only_once(spark, history, tiny_models,
     stages = stage_figures(spark, partial(serving.refresh_predictions, **files), history)
     n_pairs = History(spark, history).pairs.count()
     assert sum(stage.outputRecords() == n_pairs for stage in stages) == 1
+
+
+def test_both_scaling_modes_share_one_join_of_the_pairs(spark_at_scale, history):
+    report = experiments.scaling_mode_comparison(spark_at_scale, history, MODEL)
+    stages = stage_figures(spark_at_scale, lambda *_: report, history)
+    n_pairs = History(spark_at_scale, history).pairs.count()
+    assert sum(stage.inputRecords() == n_pairs for stage in stages) == 1
+    assert sum(stage.shuffleWriteRecords() == n_pairs for stage in stages) == 2
