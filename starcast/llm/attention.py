@@ -135,19 +135,10 @@ class Windows:
         return self.inputs.take(halves, axis=0).reshape(len(blocks), -1)
 
 
-def _limited(values: np.ndarray, limit: float) -> np.ndarray:
-    if max(values.max(), -values.min()) > limit:
-        np.clip(values, -limit, limit, out=values)
-    return values
-
-
 def _powers_of_two(values: np.ndarray) -> np.ndarray:
-    return np.exp2(_limited(values, _MAX_EXPONENT), out=values)
-
-
-def _powers_of_e(values: np.ndarray) -> np.ndarray:
-    """NumPy has vector code for this base on more processors than for base two."""
-    return np.exp(_limited(values, _MAX_EXPONENT / _LOG2_E), out=values)
+    if max(values.max(), -values.min()) > _MAX_EXPONENT:
+        np.clip(values, -_MAX_EXPONENT, _MAX_EXPONENT, out=values)
+    return np.exp2(values, out=values)
 
 
 def _stacked(tall: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -211,21 +202,22 @@ class _Predictor:
     def __init__(self, weights: Weights) -> None:
         self.weights, distances = weights, _distances(len(weights.distance_bias))
         self.visibility = np.exp(weights.distance_bias)[distances] * (distances >= 0)
-        self.queries = weights.embedding @ weights.query_key
+        self.queries = (weights.embedding @ weights.query_key) * _LOG2_E
         self.residuals = weights.embedding @ weights.residual
-        self.priors = np.exp(weights.class_bias)
+        self.output, self.priors = weights.output * _LOG2_E, np.exp(weights.class_bias)
 
     def log_probabilities(self, context: np.ndarray, classes: np.ndarray) -> np.ndarray:
         current = context[:, context.shape[1] // 2 :].astype(np.intp)
         keys = self.weights.embedding.take(context, axis=0)
-        attention = _powers_of_e(self.queries.take(current, axis=0) @ np.ascontiguousarray(keys.mT))
+        queries = self.queries.take(current, axis=0)
+        attention = _powers_of_two(queries @ np.ascontiguousarray(keys.mT))
         attention *= self.visibility
-        mixed = (attention @ keys).reshape(len(classes), -1)
-        mixed *= 1 / _row_sums(attention.reshape(len(classes), -1))
-        hidden = _times(mixed, self.weights.value)
+        by_position = attention.reshape(len(classes), -1)
+        by_position *= 1 / _row_sums(by_position)
+        hidden = _times((attention @ keys).reshape(len(classes), -1), self.weights.value)
         hidden += self.residuals.take(current.ravel(), axis=0)
         hidden *= hidden > 0
-        odds = _powers_of_e(_times(hidden, self.weights.output))
+        odds = _powers_of_two(_times(hidden, self.output))
         own = odds.take(_cells(odds, classes)) * self.priors.take(classes)
         return np.log(own / (odds @ self.priors))
 
