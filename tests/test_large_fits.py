@@ -315,8 +315,9 @@ def test_a_large_stream_job_counts_each_ids_ratings_once(
     assert 0 < sum(stage.inputRecords() == N_RATINGS for stage in stages) <= 7
 
 
-def test_stored_counts_stand_in_for_the_rows(spark, awkward_data):
-    stored = History(spark, awkward_data)
+def test_stored_counts_stand_in_for_the_rows(spark, spark_at_scale, awkward_data):
+    stored = History(spark_at_scale, awkward_data)
+    assert stored.rating_counts
     counted, plain = stored.training_parts, stored.parts(stored.ratings)
     assert_same_rows(counted.ranges, stored.ranges_of(stored.ratings))
     assert (digest(counted), counted.count()) == (digest(plain), plain.count())
